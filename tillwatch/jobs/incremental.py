@@ -5,6 +5,7 @@ Only those days are shuffled and only their months rewritten. The newest version
 order of arrival, which makes every merge safe to repeat.
 """
 
+from calendar import monthrange
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -120,12 +121,15 @@ def merge_checked_deliveries(
     return delivery_log.read() if delivery_log.exists() else literal_rows(warehouse.spark, [], _DELIVERY_LOG)
 
 
-def backfill_month(warehouse: Warehouse, raw: DataFrame, month: str) -> DataFrame:
-    """Rebuild one ``yyyy-MM`` month of the clean table from ``raw``. Other months' files stay as they are."""
+def backfill_month(warehouse: Warehouse, raw: DataFrame, month: str) -> Days:
+    """Rebuild one ``yyyy-MM`` month of the clean table from ``raw``, and return the month's days.
+
+    The files of all other months stay as they are.
+    """
     first_day = date.fromisoformat(f"{month}-01")
-    in_month = raw.date.between(F.lit(first_day), F.last_day(F.lit(first_day)))
-    warehouse.clean.replace_months(latest_versions(raw.where(in_month)), {first_day})
-    return warehouse.clean.read()
+    days = [first_day.replace(day=day + 1) for day in range(monthrange(first_day.year, first_day.month)[1])]
+    warehouse.clean.replace_months(latest_versions(raw.where(raw.date.between(first_day, days[-1]))), {first_day})
+    return set(days)
 
 
 def refresh_results(

@@ -37,7 +37,7 @@ def fit_store_revenue(totals: DataFrame, band: float = 0.2) -> DataFrame:
     """
     store = Window.partitionBy("store_id")
     sales = totals.daily_sales.cast("double")
-    fortnight = F.avg(sales).over(store.orderBy("sale_date").rowsBetween(-7, 7))
+    fortnight = F.avg(sales).over(store.orderBy("sale_date").rowsBetween(-7, 6))
     rhythm = F.median("to_fortnight").over(Window.partitionBy("store_id", "weekday_no"))
     is_recent = F.col("days_after") < MIN_TRAINING_DAYS
     days = (

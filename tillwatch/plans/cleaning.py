@@ -50,7 +50,8 @@ def month_backfill(spark: SparkSession, data_dir: str, month: str = "2024-03") -
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with_clean_history(inputs)
     before = warehouse.clean.read()
-    after = incremental.backfill_month(warehouse, inputs.fact.unionByName(inputs.deliveries.drop("delivery_date")), month)
+    incremental.backfill_month(warehouse, inputs.fact.unionByName(inputs.deliveries.drop("delivery_date")), month)
+    after = warehouse.clean.read()
 
     both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
     months = both.groupBy(month_start("date").alias("month")).agg(

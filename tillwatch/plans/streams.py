@@ -45,21 +45,24 @@ def stream_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's daily totals and labels, kept current while sales and corrections stream in."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    sales.keep_anomaly_results(_replay(inputs, _HISTORY, _INCREMENT), warehouse, inputs.calendar).awaitTermination()
+    warehouse.calendar.replace(inputs.calendar)
+    sales.keep_anomaly_results(_replay(inputs, _HISTORY, _INCREMENT), warehouse).awaitTermination()
     return warehouse.anomaly_results.read().drop("run_date")
 
 
 def stream_store_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store alerts that are still open once late sales have had their say."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    sales.keep_store_alerts(_replay(inputs, _HISTORY, _INCREMENT), warehouse, inputs.calendar).awaitTermination()
+    warehouse.calendar.replace(inputs.calendar)
+    sales.keep_store_alerts(_replay(inputs, _HISTORY, _INCREMENT), warehouse).awaitTermination()
     return with_doubles(warehouse.table("open_store_alerts").read())
 
 
 def stream_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of daily revenue and units per region."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    sales.keep_region_revenue(_replay(inputs, _HISTORY), warehouse, inputs.stores).awaitTermination()
+    warehouse.stores.replace(inputs.stores)
+    sales.keep_region_revenue(_replay(inputs, _HISTORY), warehouse).awaitTermination()
     return with_doubles(warehouse.table("region_daily_sales").read())
 
 

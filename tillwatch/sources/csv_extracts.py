@@ -1,5 +1,7 @@
 """Full CSV extracts: one UTF-8 file, or a folder of parts with the same header, per table."""
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -27,31 +29,32 @@ def read_extract(
     """
     if multiline is None:
         multiline = any(isinstance(field.dataType, StringType) for field in schema)
-    options = {**_DIALECT, "multiLine": multiline}
-
-    by_position = spark.read.options(**options).csv(path)
-    header = list(by_position.first() or ())
+    lines = spark.read.text(path, lineSep="\n")
+    first_line = next(iter(lines.where(~lines.value.isin("", "\r")).first() or [""]))
+    header = next(csv.reader([first_line]), [])
     missing = [name for name in schema.names if name not in header]
     if missing:
         raise HeaderError(f"missing column {', '.join(missing)} in {path}")
 
     names = _unambiguous(header, schema)
-    if names != header and len(by_position.inputFiles()) > 1:
+    if names != header and len(lines.inputFiles()) > 1:
         raise HeaderError(f"blank or repeated column names in the parts of {path}")
+    # Unless it is told the line ending, Spark also rewrites the line breaks inside quoted fields.
+    line_ending = ("\r\n" if first_line.endswith("\r") else "\n") if multiline else None
     texts = (
-        spark.read.options(**options, header=True, enforceSchema=names != header)
+        spark.read.options(**_DIALECT)
         .schema(StructType([StructField(name, StringType()) for name in names]))
-        .csv(path)
+        .csv(path, header=True, enforceSchema=names != header, multiLine=multiline, lineSep=line_ending)
         .select(F.struct(*schema.names).alias("record"), F.col("_metadata.file_name").alias("file_name"))
     )
     typed = texts.select("*", *parse_record(texts.record, schema))
     return refuse_problems(typed, first_misfit(texts.record, schema)).select(*schema.names)
 
 
-def _unambiguous(header: list[str | None], schema: StructType) -> list[str]:
+def _unambiguous(header: list[str], schema: StructType) -> list[str]:
     """Rename the blank and repeated names that Spark cannot address. The last of a repeat counts."""
-    bound = {position for name, position in dict(zip(header, range(len(header)))).items() if name in schema.names}
-    folded = [name and name.lower() for name in header]
+    bound = {name: position for position, name in enumerate(header) if name in schema.names}.values()
+    folded = [name.lower() for name in header]
     return [
         name if position in bound or (name and folded.count(name.lower()) == 1) else f"_unused_{position}"
         for position, name in enumerate(header)

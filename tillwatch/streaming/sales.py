@@ -5,6 +5,8 @@ state is therefore the stored tables, of which a batch reads only the days it to
 
 Spark replays a batch that was cut off. Each sink survives that: it either recomputes whole days
 from the clean table, which gives the same result twice, or tags its write with the batch number.
+
+The calendar and the store list are those stored in the warehouse.
 """
 
 from datetime import date
@@ -47,26 +49,22 @@ def keep_clean(stream: DataFrame, warehouse: Warehouse, every: str | None = None
     return start(stream, warehouse, "clean", lambda rows, _: upsert(warehouse.clean, rows), every)
 
 
-def keep_anomaly_results(
-    stream: DataFrame, warehouse: Warehouse, calendar: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def keep_anomaly_results(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the clean table and the chain-wide ``anomaly_results`` current."""
 
     def sink(rows: DataFrame, _: Batch) -> None:
-        refresh_results(warehouse, calendar, upsert(warehouse.clean, rows))
+        refresh_results(warehouse, warehouse.calendar.read(), upsert(warehouse.clean, rows))
 
     return start(stream, warehouse, "anomaly_results", sink, every)
 
 
-def keep_store_alerts(
-    stream: DataFrame, warehouse: Warehouse, calendar: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def keep_store_alerts(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``open_store_alerts`` current: an alert is raised for a drop and withdrawn once it is disproved."""
     totals, alerts = warehouse.table("store_day_totals"), warehouse.table("open_store_alerts")
 
     def sink(rows: DataFrame, _: Batch) -> None:
         days = upsert(warehouse.clean, rows)
-        totals.replace_days(store_day_totals(warehouse.clean.read_days(days), calendar), days)
+        totals.replace_days(store_day_totals(warehouse.clean.read_days(days), warehouse.calendar.read()), days)
         # A changed total feeds later baselines, however far off, but never earlier ones.
         since = min(months_of(days) - {None}, default=date.max)
         still_open = shortfalls(totals.read()).where(F.col("sale_date") >= since)
@@ -75,14 +73,12 @@ def keep_store_alerts(
     return start(stream, warehouse, "store_alerts", sink, every)
 
 
-def keep_region_revenue(
-    stream: DataFrame, warehouse: Warehouse, stores: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def keep_region_revenue(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``region_daily_sales`` current. A correction replaces the amount it supersedes."""
 
     def sink(rows: DataFrame, _: Batch) -> None:
         days = upsert(warehouse.clean, rows)
-        totals = by_region_and_day(warehouse.clean.read_days(days), stores)
+        totals = by_region_and_day(warehouse.clean.read_days(days), warehouse.stores.read())
         warehouse.table("region_daily_sales").replace_days(totals, days)
 
     return start(stream, warehouse, "region_revenue", sink, every)
