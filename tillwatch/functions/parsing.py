@@ -6,7 +6,7 @@ values, so each cast is guarded by the one written form that its type may take.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructField
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _INTEGER = r"[+-]?\d+"
@@ -42,26 +42,22 @@ def field_text(field: Column) -> Column:
 def parse_value(text: Column, data_type: DataType) -> Column:
     """``text`` as ``data_type``, ignoring outer spaces; null if it is malformed or overflows."""
     if isinstance(data_type, StringType):
-        return F.when(text != "", text)
+        return text
     well_formed = text.rlike(rf"\A *{_FORMS[data_type.typeName()]} *\z")
     return F.when(well_formed, F.trim(text).try_cast(data_type))
 
 
-def parse_record(record: Column, schema: StructType) -> list[Column]:
-    """One typed column for each field of ``schema``, from a struct of texts under the same names."""
-    return [parse_value(record[field.name], field.dataType).alias(field.name) for field in schema]
-
-
-def first_misfit(record: Column, schema: StructType) -> Column:
-    """Describe the first text of ``record`` that ``parse_record`` turned into null, if there is one."""
-    return F.coalesce(
-        *(
-            F.when(
-                F.col(field.name).isNull() & (record[field.name] != ""),
-                F.concat(
-                    F.lit(f"{field.name} does not fit {field.dataType.simpleString()}: "), record[field.name]
-                ),
-            )
-            for field in schema
-        )
-    )
+def misfit_message(text: Column, field: StructField) -> Column:
+    """Say that ``text`` does not fit ``field``; null for a null text."""
+    return F.concat(F.lit(f"{field.name} does not fit {field.dataType.simpleString()}: "), text)
+
+
+def parse_or_fail(text: Column, field: StructField, file_name: Column) -> Column:
+    """``parse_value`` for loads that are all or nothing: text that does not fit fails the action."""
+    value = F.coalesce(parse_value(text, field.dataType), refuse(file_name, misfit_message(text, field)))
+    return F.when(text != "", value).alias(field.name)
+
+
+def refuse(file_name: Column, problem: Column) -> Column:
+    """Fail the running action, naming the file at fault."""
+    return F.raise_error(F.concat(file_name, F.lit(": "), problem))

@@ -15,7 +15,7 @@ LOADED, MISSING_COLUMN, BAD_VALUE = "LOADED", "MISSING_COLUMN", "BAD_VALUE"
 def scan_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     """Return every uploaded line as text, and list the files without a full header in ``unreadable_uploads``."""
     warehouse.table("unreadable_uploads").replace(refused_for_header(uploads))
-    return upload_records(uploads).select("file_id", "record.*")
+    return upload_records(uploads).drop("file_name")
 
 
 def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     The rows of sound files replace ``uploaded_sales``. The other files are set aside in
     ``refused_uploads``, with their content and a problem to fix.
     """
-    records = materialize(typed_records(uploads).drop("file_name"))
+    records = materialize(typed_records(uploads))
     contents = records.groupBy("file_id").agg(
         F.min("problem").alias("misfit"),
         F.count("*").alias("row_count"),

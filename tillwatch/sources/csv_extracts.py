@@ -2,11 +2,10 @@
 
 import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillwatch.functions.parsing import first_misfit, parse_record
+from tillwatch.functions.parsing import parse_or_fail
 
 # Quotes inside a field are doubled, and outer spaces belong to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -45,10 +44,9 @@ def read_extract(
         spark.read.options(**_DIALECT)
         .schema(StructType([StructField(name, StringType()) for name in names]))
         .csv(path, header=True, enforceSchema=names != header, multiLine=multiline, lineSep=line_ending)
-        .select(F.struct(*schema.names).alias("record"), F.col("_metadata.file_name").alias("file_name"))
     )
-    typed = texts.select("*", *parse_record(texts.record, schema))
-    return refuse_problems(typed, first_misfit(texts.record, schema)).select(*schema.names)
+    file_name = texts.metadataColumn("_metadata").file_name
+    return texts.select(*(parse_or_fail(texts[field.name], field, file_name) for field in schema))
 
 
 def _unambiguous(header: list[str], schema: StructType) -> list[str]:
@@ -61,12 +59,6 @@ def _unambiguous(header: list[str], schema: StructType) -> list[str]:
     ]
 
 
-def refuse_problems(rows: DataFrame, problem: Column) -> DataFrame:
-    """Pass ``rows`` on, but fail the action at the first row that has a ``problem``."""
-    message = F.concat(F.col("file_name"), F.lit(": "), problem)
-    return rows.where(F.when(problem.isNull(), True).otherwise(F.raise_error(message)))
-
-
 def write_extract(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to a new folder as an extract that ``read_extract`` restores exactly."""
     has_text = any(isinstance(field.dataType, StringType) for field in rows.schema)

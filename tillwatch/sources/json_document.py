@@ -28,15 +28,11 @@ class Section:
     order: Sequence[Column]
 
 
-def _record_text(names: Sequence[str]) -> Column:
+def _record_text() -> Column:
     """A row as an indented JSON object, led by the comma that separates it from the one before."""
-
-    def member(name: str) -> Column:
-        listed = F.to_json(F.array(F.col(name)))
-        return F.concat(F.lit(f"{_RECORD_INDENT}  {json.dumps(name)}: "), listed.substr(F.lit(2), F.length(listed) - 2))
-
-    members = F.concat_ws(",", *map(member, names))
-    return F.concat(F.lit(f",{_RECORD_INDENT}{{"), members, F.lit(f"{_RECORD_INDENT}}}"))
+    pretty = F.to_json(F.struct("*"), {"pretty": "true", "ignoreNullFields": "false"})
+    tidy = F.regexp_replace(pretty, r'(\n  "[^"]*") :', "$1:")
+    return F.replace(F.concat(F.lit(",\n"), tidy), F.lit("\n"), F.lit(_RECORD_INDENT))
 
 
 def _render(sections: Sequence[Section], parts: Location) -> None:
@@ -47,7 +43,7 @@ def _render(sections: Sequence[Section], parts: Location) -> None:
         return section.rows.select(
             F.lit(section.name).alias("section"),
             sort_key.alias(f"{section.name}_order"),
-            _record_text(section.rows.columns).alias("text"),
+            _record_text().alias("text"),
         )
 
     records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(rendered, sections))

@@ -4,13 +4,14 @@ Spark's CSV reader applies one header to every file, so uploads are taken apart
 functions instead. No field of an upload spans lines.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DataType, DoubleType
 
-from tillwatch.functions.parsing import field_text, first_misfit, parse_record, parse_value, split_fields
+from tillwatch.functions.parsing import field_text, misfit_message, parse_or_fail, parse_value, refuse, split_fields
 from tillwatch.schemas import FACT, FACT_COLUMNS, MEASURES, SALE_KEY
-from tillwatch.sources.csv_extracts import refuse_problems
 
 # Lines are dealt out to tasks in blocks of this size, so that a huge file is parsed in parallel.
 BLOCK_LINES = 2000
@@ -51,8 +52,8 @@ def refused_for_header(uploads: DataFrame) -> DataFrame:
 def upload_records(uploads: DataFrame) -> DataFrame:
     """One row per data line of the files with a full header.
 
-    ``record`` holds the seven fact fields as untouched text. Columns bind by exact header name, the
-    last of a repeated name counting. Empty lines are skipped; empty and absent fields are null.
+    The seven fact columns hold untouched text. They bind by exact header name, the last of a
+    repeated name counting. Empty lines are skipped; empty and absent fields are null.
     """
     files = uploads.select(
         "file_id",
@@ -80,27 +81,34 @@ def upload_records(uploads: DataFrame) -> DataFrame:
         .withColumn("line", F.explode("block"))
         .withColumn("fields", split_fields(F.col("line")))
     )
-    record = F.struct(*(field_text(F.get("fields", lines.positions[name])).alias(name) for name in FACT_COLUMNS))
-    return lines.select("file_id", "file_name", record.alias("record"))
+    texts = [field_text(F.get("fields", lines.positions[name])).alias(name) for name in FACT_COLUMNS]
+    return lines.select("file_id", "file_name", *texts)
+
+
+def _with_parsed(records: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Parse some columns leniently, keeping the text of each as ``<name>_text``."""
+    return records.withColumns({f"{name}_text": records[name] for name in types}).withColumns(
+        {name: parse_value(records[name], data_type) for name, data_type in types.items()}
+    )
 
 
 def typed_records(uploads: DataFrame) -> DataFrame:
     """The data lines in the fact's types, with a ``problem`` wherever a field does not fit."""
-    records = upload_records(uploads)
-    typed = records.select("*", *parse_record(records.record, FACT))
-    return typed.withColumn("problem", first_misfit(records.record, FACT)).drop("record")
+    typed = _with_parsed(upload_records(uploads), {field.name: field.dataType for field in FACT})
+    misfits = [F.when(F.isnull(field.name), misfit_message(typed[f"{field.name}_text"], field)) for field in FACT]
+    return typed.select("file_id", *FACT_COLUMNS, F.coalesce(*misfits).alias("problem"))
 
 
 def all_or_nothing(uploads: DataFrame) -> DataFrame:
     """Every uploaded row as a fact row. Reading the result fails if any file is broken."""
-    rows = refused_for_header(uploads).unionByName(typed_records(uploads), allowMissingColumns=True)
-    return refuse_problems(rows, rows.problem).select(*FACT_COLUMNS)
+    file_name = F.col("file_name")
+    failures = refused_for_header(uploads).select(refuse(file_name, F.col("problem")).cast("date").alias("date"))
+    rows = upload_records(uploads).select(*(parse_or_fail(F.col(field.name), field, file_name) for field in FACT))
+    return rows.unionByName(failures, allowMissingColumns=True)
 
 
 def coerce_measures(uploads: DataFrame) -> DataFrame:
     """The data lines with lenient numeric measures: bad text turns null and is counted."""
-    records = upload_records(uploads)
-    numbers = records.withColumns({name: parse_value(records.record[name], DoubleType()) for name in MEASURES})
-    lost = [(records.record[name].isNotNull() & numbers[name].isNull()).cast("int") for name in MEASURES]
-    keys = [records.record[name].alias(name) for name in SALE_KEY]
-    return numbers.select("file_id", *keys, *MEASURES, sum(lost).alias("bad_values"))
+    numbers = _with_parsed(upload_records(uploads), dict.fromkeys(MEASURES, DoubleType()))
+    lost = [(F.isnull(name) & F.isnotnull(f"{name}_text")).cast("int") for name in MEASURES]
+    return numbers.select("file_id", *SALE_KEY, *MEASURES, sum(lost).alias("bad_values"))
