@@ -124,7 +124,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     stores += [(4, " Füñf 𝄞 ", None, "Elm", None), (5, "", "South", None, day(-5)), (None, "Lost", "West", "Oak", None)]
     stores += [(6, "Six", "West", "Oak", day(-9)), (6, "Six", "West", "Elm", day(-9)), (9, "Idle", "East", "Oak", None)]
     products = [(number, "Item", category, money(10)) for number, category in zip((1, 2, 2, 3, None), "BAABA")]
-    products += [(3, "Item", "b", money(9)), (4, None, None, money(0)), (5, "Item", "A", None), (6, "Item", None, money(10))]
+    products += [(3, "Item", "b", money(9)), (4, None, None, money(0)), (5, "Item", "A", None)]
+    products += [(6, "Item", None, money(10))]
     dates = calendar_rows([number for number in range(100) if number != 33] + [5, 31, 31])
     dates += [(day(9), 2024, 1, 10, None), (day(12), 2024, 1, 13, "Holiday"), (None, None, None, None, "Monday")]
 
@@ -137,7 +138,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "dim_product": products,
         "dim_date": dates,
         "sales_csv_files": [
-            (number, f"upload_{number % 25}.csv", moment(number), _messy_upload(random.Random(seed + number % 30), history))
+            (number, f"upload_{number % 25}.csv", moment(number), _messy_upload(seed + number % 30, history))
             for number in range(40)
         ],
         "data_load_log": [
@@ -146,12 +147,14 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
             for status in rng.choices(statuses)
         ],
         "store_day_reviews": [
-            (number, rng.randrange(1, 10), day(rng.randrange(95)), rng.choice(causes), moment(99)) for number in range(200)
+            (number, rng.randrange(1, 10), day(rng.randrange(95)), rng.choice(causes), moment(99))
+            for number in range(200)
         ],
     }
 
 
-def _messy_upload(rng: random.Random, sales: list[tuple]) -> str:
+def _messy_upload(seed: int, sales: list[tuple]) -> str:
+    rng = random.Random(seed)
     names = rng.sample([*schemas.FACT_COLUMNS, "note"], k=rng.choice([8, 8, 8, 8, 7]))
     names = ["net_sales"] * (rng.random() < 0.2) + names
     odd_values = ["n/a", "NaN", "1,204.50", " 7 ", "1e2", "99999999999", "-0.005", " ", "2024-02-30", "+3", ""]

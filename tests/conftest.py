@@ -51,7 +51,8 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Make small tables take the routes of large ones: hot groups and several partitions."""
+    """Make small tables take the routes of large ones: hot groups, salted joins and several partitions."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf(HOT_GROUP_ROWS_SETTING, 150)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", 3)

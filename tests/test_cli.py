@@ -37,11 +37,14 @@ def test_a_refused_upload_makes_the_command_fail(warehouse, tmp_path, command):
     assert refused.file_name == "short.csv" and abs(refused.received_at - utc_now()) < timedelta(minutes=10)
 
 
-def test_a_stream_catches_up_and_ends(warehouse, tmp_path, command):
+def test_a_stream_carries_on_from_a_stored_clean_table(spark, warehouse, tmp_path, command):
+    warehouse.clean.replace(fact(spark, [sale(0), sale(1, amount=10)]))
+    warehouse.calendar.replace(calendar(spark))
     for number in range(2):
-        write_parquet(tmp_path / f"input/{number}.parquet", [sale(hours=number)], FACT)
-    assert command("stream", "clean", "--files-per-batch", "1") == 0
-    assert warehouse.clean.read().collect() == [sale(hours=1)]
+        write_parquet(tmp_path / f"input/{number}.parquet", [sale(40, amount=number, hours=number)], FACT)
+    assert command("stream", "clean", "--follow", "anomalies", "store-alerts", "--files-per-batch", "1") == 0
+    assert daily_sales(warehouse) == {day(0): 100, day(1): 10, day(40): 1}
+    assert {row.sale_date for row in warehouse.table("open_store_alerts").read().collect()} == {day(1), day(40)}
 
 
 def test_a_query_is_written_as_parquet(spark, small_dir, tmp_path):

@@ -42,7 +42,8 @@ def test_duplicate_rates(spark, data_dir):
 
 def test_sale_quantiles(spark, data_dir):
     sql = f"""SELECT category, {MONTH}, list(net_sales::DOUBLE ORDER BY net_sales)
-        FROM {CLEAN} JOIN dim_product USING (product_id) WHERE date IS NOT NULL AND net_sales IS NOT NULL GROUP BY 1, 2"""
+        FROM {CLEAN} JOIN dim_product USING (product_id)
+        WHERE date IS NOT NULL AND net_sales IS NOT NULL GROUP BY 1, 2"""
     for row, amounts in paired(estimates.approx_sale_quantiles(spark, data_dir).collect(), data_dir, sql, 2):
         count, slack = len(amounts), 0.002 * len(amounts) + 1
         assert row.row_count == count

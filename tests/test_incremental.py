@@ -23,8 +23,10 @@ def log_entries(delivery_log) -> list:
     return delivery_log.orderBy("checked_at").drop("checked_at").collect()
 
 
-@pytest.fixture
-def stored(spark, warehouse):
+@pytest.fixture(params=["few arrivals", "many arrivals"])
+def stored(spark, warehouse, request, monkeypatch):
+    if request.param == "many arrivals":
+        monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", 0)
     rebuild_clean(warehouse, fact(spark, HISTORY))
     return warehouse
 

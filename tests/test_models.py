@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import day, totals
@@ -76,7 +77,7 @@ def test_trends_equal_a_full_least_squares_fit(spark):
     days = {on: 500 + 3 * on + 80 * (on % 7 == 5) + rng.randrange(40) for on in rng.sample(range(90), 60)}
     design = np.array([[on, *(on % 7 == weekday for weekday in range(7))] for on in days], dtype=float)
     solution, (squared_error,), *_ = np.linalg.lstsq(design, list(days.values()))
-    fit = (float(solution[0]), float(np.sqrt(squared_error / 60)), float(1 - squared_error / 60 / np.var([*days.values()])))
+    fit = map(float, (solution[0], np.sqrt(squared_error / 60), 1 - squared_error / 60 / np.var([*days.values()])))
     sales = totals(spark, {1: days, 2: dict.fromkeys(range(28), 0.1), 3: dict.fromkeys(range(27), 5)})
     assert_same_rows(regression.store_trends(sales).collect(), [(1, 60, *fit), (2, 28, 0.0, 0.0, None)])
 
@@ -177,6 +178,8 @@ def test_a_saved_cause_model_ignores_later_reviews_and_row_order(spark, messy_di
 
 
 def test_causes_with_one_verdict_or_none(spark, messy_dir, messy_features):
+    # Loads observe their row counts, and the model must still work in such a session.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     reviews = Inputs(spark, messy_dir).reviews
     for cause, expected in (("OUTAGE", ("OUTAGE", 1.0)), ("never given", (None, None))):
         model = causes.train(messy_features, reviews.where(reviews.cause == cause))

@@ -28,9 +28,8 @@ def test_planted_events_are_found(spark):
     ]
     stores = [(store, None, f"region {store // 20}", f"city {store // 10}", None) for store in [*range(39), 5]]
     products = [(product, None, f"category {product % 2}", money(1)) for product in range(12)]
-    found = root_causes(
-        fact(spark, sales), calendar(spark), literal_rows(spark, stores, STORES), literal_rows(spark, products, PRODUCTS)
-    )
+    dimensions = literal_rows(spark, stores, STORES), literal_rows(spark, products, PRODUCTS)
+    found = root_causes(fact(spark, sales), calendar(spark), *dimensions)
 
     causes, explained = defaultdict(list), {}
     for row in sorted(found.collect()):

@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 from decimal import Decimal
@@ -66,9 +67,12 @@ def test_rounded_ratio_equals_exact_arithmetic(spark, places):
     def number() -> int:
         return rng.choice([-1, 1]) * rng.randrange(1, 10 ** rng.randrange(1, 19))
 
-    halves = [(odd * scale + nudge, 2 * 10**places * scale) for odd in (1, -3) for scale in (1, 10**14) for nudge in (-1, 0, 1)]
-    pairs = halves + [(number(), number()) for _ in range(2000)]
-    rows = literal_rows(spark, pairs, "a bigint, b bigint").withColumn("q", rounded_ratio(F.col("a"), F.col("b"), places))
+    near_halves = [
+        (odd * scale + nudge, 2 * 10**places * scale)
+        for odd, scale, nudge in itertools.product((1, -3), (1, 10**14), (-1, 0, 1))
+    ]
+    pairs = literal_rows(spark, near_halves + [(number(), number()) for _ in range(2000)], "a bigint, b bigint")
+    rows = pairs.withColumn("ratio", rounded_ratio(F.col("a"), F.col("b"), places))
     for a, b, found in rows.collect():
         steps = math.floor(abs(Fraction(a, b)) * 10**places + Fraction(1, 2))
         assert Fraction(found) == Fraction(steps if a * b > 0 else -steps, 10**places), (a, b)

@@ -1,6 +1,7 @@
 """Each run below is a restart: a new query and a new warehouse object over the same folders."""
 
 import itertools
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -15,6 +16,10 @@ from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming import feed, sales
 from tillwatch.streaming.files import arriving_sales
 
+keep_anomaly_results = partial(sales.keep_clean, followers=[sales.follow_anomaly_results])
+keep_store_alerts = partial(sales.keep_clean, followers=[sales.follow_store_alerts])
+keep_region_revenue = partial(sales.keep_clean, followers=[sales.follow_region_revenue])
+
 
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
@@ -65,7 +70,7 @@ def test_a_late_correction_wins_and_a_late_stale_version_does_not(deliver):
 
 def test_a_correction_replaces_its_amount_and_relabels_later_days(spark, deliver, warehouse):
     def labels(rows, **options) -> list[tuple]:
-        results = deliver(sales.keep_anomaly_results, rows, "anomaly_results", **options)
+        results = deliver(keep_anomaly_results, rows, "anomaly_results", **options)
         return sorted((row.sale_date, row.daily_sales, row.anomaly_type) for row in results)
 
     warehouse.calendar.replace(calendar(spark))
@@ -76,7 +81,7 @@ def test_a_correction_replaces_its_amount_and_relabels_later_days(spark, deliver
 
 def test_alerts_are_withdrawn_when_later_rows_disprove_them(spark, deliver, warehouse):
     def alerts(rows, **options) -> set[tuple]:
-        return {row[:2] for row in deliver(sales.keep_store_alerts, rows, "open_store_alerts", **options)}
+        return {row[:2] for row in deliver(keep_store_alerts, rows, "open_store_alerts", **options)}
 
     warehouse.calendar.replace(calendar(spark))
     first = [sale(0), sale(1, amount=10), sale(40, store=2, amount=1000), sale(70, store=2)]
@@ -88,8 +93,8 @@ def test_alerts_are_withdrawn_when_later_rows_disprove_them(spark, deliver, ware
 def test_superseded_versions_leave_no_trace_in_region_totals(spark, deliver, warehouse):
     warehouse.stores.replace(literal_rows(spark, [(1, "One", "North", "Ash", None)], STORES))
     table = "region_daily_sales"
-    deliver(sales.keep_region_revenue, [sale(0), sale(0, product=2), sale(1), sale(None)], table)
-    found = deliver(sales.keep_region_revenue, [sale(0, amount=7, units=3, hours=99)], table, crash_after=table)
+    deliver(keep_region_revenue, [sale(0), sale(0, product=2), sale(1), sale(None)], table)
+    found = deliver(keep_region_revenue, [sale(0, amount=7, units=3, hours=99)], table, crash_after=table)
     expected = [(day(0), money(107), 4), (day(1), money(100), 1), (None, money(100), 1)]
     assert_same_rows(found, [("North", *row) for row in expected])
 

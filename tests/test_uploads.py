@@ -32,7 +32,7 @@ SOUND = csv_text(FACT.names, [sale(), sale()])
         ),
         (
             FACT["net_sales"].dataType,
-            {"-0.005": money("-0.01"), "1.004": money(1), ".5": money("0.5"), "3.": money(3), "0." + "9" * 60: money(1)},
+            {"-0.005": money("-0.01"), "1.004": money(1), ".5": money("0.5"), "3.": 3, "0." + "9" * 60: 1},
             ["9999999999.995", "1,204.50", "NaN", "1e2", ".", "9" * 60],
         ),
         (

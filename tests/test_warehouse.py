@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows
 from tillwatch.session import literal_rows, shared_folder
 from tillwatch.sources.files import Location
 from tillwatch.sources.json_document import Section, read_leaves, write_document
-from tillwatch.sources.warehouse import Warehouse
+from tillwatch.sources.warehouse import Batch, Warehouse
 
 
 def test_an_unpublished_table_cannot_be_read(warehouse):
@@ -45,8 +45,9 @@ def test_replacing_days_keeps_other_days_and_does_not_rewrite_other_months(spark
 
 
 def test_a_batch_is_appended_once(spark, warehouse):
-    for batch in [("a", 0), ("a", 0), ("b", 0), ("a", 1), ("a", 0)]:
+    for batch in [Batch("a"), Batch("a"), Batch("b"), Batch("a", 1), Batch("a")]:
         warehouse.raw.append(fact(spark, [sale()]), batch)
+        warehouse.raw.compact()
     assert warehouse.raw.read().count() == 3
 
 
@@ -83,11 +84,13 @@ def test_a_document_is_written_and_read_in_parts(spark, tmp_path, set_conf):
     records = [{"id": number, "name": names[number % 5]} for number in range(300)]
     rows = literal_rows(spark, [record.values() for record in records], "id bigint, name string").repartition(4)
     target = Location(spark, str(tmp_path / "document.json"))
-    write_document(target, {"count": 300}, [Section("rows", rows, [-rows.id]), Section("none", rows.limit(0), [rows.id])])
+    sections = [Section("rows", rows, [-rows.id]), Section("none", rows.limit(0), [rows.id])]
+    write_document(target, {"count": 300}, sections)
 
     expected = {"count": 300, "rows": records[::-1], "none": []}
     assert Path(target.path).read_text() == json.dumps(expected, indent=2, ensure_ascii=False) + "\n"
     leaves = [("summary", 0, "count", None, 300.0)]
     for position, record in enumerate(expected["rows"], start=1):
-        leaves += [("rows", position, "id", None, float(record["id"])), ("rows", position, "name", record["name"], None)]
+        leaves.append(("rows", position, "id", None, float(record["id"])))
+        leaves.append(("rows", position, "name", record["name"], None))
     assert_same_rows(read_leaves(target, {"id": "rows"}).collect(), leaves)

@@ -51,13 +51,16 @@ _QUERY_MODULES = (
 _STREAMS = {
     "ingest": sales.ingest,
     "clean": sales.keep_clean,
-    "anomalies": sales.keep_anomaly_results,
-    "store-alerts": sales.keep_store_alerts,
-    "region-revenue": sales.keep_region_revenue,
     "load-quality": feed.keep_hourly_quality,
     "upload-sessions": feed.keep_upload_sessions,
 }
 
+_FOLLOWERS = {
+    "anomalies": sales.follow_anomaly_results,
+    "store-alerts": sales.follow_store_alerts,
+    "region-revenue": sales.follow_region_revenue,
+}
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``(spark, data_dir)`` in ``tillwatch.plans``, by name."""
@@ -118,7 +121,8 @@ def _uploads(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     arrivals = arriving_sales(spark, args.input, files_per_batch=args.files_per_batch)
-    _STREAMS[args.job](arrivals, Warehouse(spark, args.warehouse), every=args.every).awaitTermination()
+    options = {"followers": [_FOLLOWERS[name] for name in args.follow]} if args.job == "clean" else {}
+    _STREAMS[args.job](arrivals, Warehouse(spark, args.warehouse), every=args.every, **options).awaitTermination()
     return 0
 
 
@@ -167,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "keep a table current as files arrive", "folder of arriving Parquet sales")
     stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--follow", nargs="+", choices=_FOLLOWERS, default=[], help="what else 'clean' keeps current")
     stream.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
 

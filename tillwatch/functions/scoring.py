@@ -57,9 +57,16 @@ class Comparison:
         """The deviation, rounded to four places."""
         return rounded_ratio(self.scaled_excess * 100, self.frame_cents, places=4)
 
+    def direction(self, threshold_pct: float = THRESHOLD_PCT) -> Column:
+        """1 or -1 for a deviation strictly beyond the threshold; 0 within it or without a deviation."""
+        return self._judge(threshold_pct, above=1, below=-1, within=0)
+
     def label(self, threshold_pct: float = THRESHOLD_PCT) -> Column:
-        """SPIKE or DROP strictly beyond the threshold; NORMAL within it or without a deviation."""
+        """The ``direction`` as SPIKE, DROP or NORMAL."""
+        return self._judge(threshold_pct, above=SPIKE, below=DROP, within=NORMAL)
+
+    def _judge(self, threshold_pct: float, *, above: object, below: object, within: object) -> Column:
         threshold = int(threshold_pct) if threshold_pct % 1 == 0 else Decimal(str(threshold_pct))
         excess = self.scaled_excess * 100 * F.signum(self.frame_cents).cast("int")
         bound = F.abs(self.frame_cents) * threshold
-        return F.when(excess > bound, SPIKE).when(excess < -bound, DROP).otherwise(NORMAL)
+        return F.when(excess > bound, above).when(excess < -bound, below).otherwise(within)

@@ -1,12 +1,11 @@
 """Keeping the clean table and the anomaly results current without reloading all history.
 
-The sale's date is part of its key, so new rows can only compete with stored rows of the same days.
-Only those days are shuffled and only their months rewritten. The newest version wins whatever the
-order of arrival, which makes every merge safe to repeat.
+The sale's date is part of its key, so new rows can only compete with stored rows of the same days,
+and only those days' months are rewritten. The newest version wins whatever the order of arrival,
+which makes every merge safe to repeat.
 """
 
 from calendar import monthrange
-from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
@@ -16,16 +15,21 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import on_days, timestamp_literal
 from tillwatch.functions.money import total
+from tillwatch.functions.scoring import THRESHOLD_PCT, WINDOW_ROWS
+from tillwatch.jobs.transform import rebuild_results
 from tillwatch.operators.anomalies import chain_trailing, daily_totals, score_chain
 from tillwatch.operators.calendar import days_in
-from tillwatch.operators.dedup import first_per_group, latest_versions, newest_first, rows_and_revenue
+from tillwatch.operators.dedup import first_per_group, latest_versions, newest_first, rows_and_revenue, sale_fingerprint
 from tillwatch.operators.quality import GateRules, gate_report
 from tillwatch.schemas import FACT_COLUMNS, SALE_KEY
 from tillwatch.session import literal_rows, utc_now
-from tillwatch.sources.warehouse import Table, Warehouse
+from tillwatch.sources.warehouse import Batch, Table, Warehouse, months_of
 
 Days = set[date | None]
 
+# The keys of at most this many arriving rows are broadcast, as eight-byte fingerprints.
+MAX_BROADCAST_KEYS = 2_000_000
+
 # A delivery may be of any size; otherwise it is held to the rules for a full extract.
 DELIVERY_RULES = GateRules(min_rows=0)
 
@@ -35,28 +39,65 @@ _DELIVERY_LOG = (
 )
 
 
-def upsert(clean: Table, arrivals: DataFrame, days: Days | None = None) -> Days:
-    """Merge raw ``arrivals`` into the clean table and return their sale dates (``days``, if known)."""
-    days = days_in(arrivals) if days is None else days
-    versions = arrivals.select(*FACT_COLUMNS)
-    if clean.exists():
-        versions = versions.unionByName(clean.read_days(days))
-    clean.replace_days(latest_versions(versions), days)
-    return days
+@dataclass(frozen=True)
+class Arrivals:
+    """Raw sales that are about to be merged, with their number and their sale dates."""
+
+    rows: DataFrame
+    row_count: int
+    days: Days
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Arrivals":
+        per_day = dict(rows.groupBy("date").count().collect())
+        return cls(rows, sum(per_day.values()), set(per_day))
+
+    @classmethod
+    def per_delivery(cls, deliveries: DataFrame) -> dict[date, "Arrivals"]:
+        """Each ``delivery_date``'s rows, oldest delivery first."""
+        sizes: dict[date, dict] = {}
+        for delivered, day, row_count in deliveries.groupBy("delivery_date", "date").count().collect():
+            sizes.setdefault(delivered, {})[day] = row_count
+        return {
+            delivered: cls(deliveries.where(deliveries.delivery_date == delivered), sum(per_day.values()), set(per_day))
+            for delivered, per_day in sorted(sizes.items())
+        }
+
+
+def _split_stored(clean: Table, arrivals: Arrivals) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the touched months: those that ``arrivals`` may replace, and the rest.
+
+    Only the former are shuffled. Few arrivals pick them out by key; many, by day.
+    """
+    stored = clean.read(months_of(arrivals.days))
+    if arrivals.row_count > MAX_BROADCAST_KEYS:
+        touched = on_days(stored.date, arrivals.days)
+        return stored.where(touched), stored.where(~touched)
+    keys = F.broadcast(arrivals.rows.select(sale_fingerprint().alias("arriving")))
+    same_key = sale_fingerprint() == F.col("arriving")
+    return stored.join(keys, same_key, "left_semi"), stored.join(keys, same_key, "left_anti")
+
+
+def _merge(clean: Table, arrivals: Arrivals) -> None:
+    if not clean.exists():
+        clean.replace(latest_versions(arrivals.rows))
+        return
+    contested, rest = _split_stored(clean, arrivals)
+    winners = latest_versions(contested.unionByName(arrivals.rows.select(*FACT_COLUMNS)))
+    clean.replace_months(winners.unionByName(rest), months_of(arrivals.days))
 
 
-def _days_per_delivery(deliveries: DataFrame) -> dict[date, Days]:
-    """The sale dates in each delivery, oldest delivery first."""
-    days = defaultdict(set)
-    for delivery_date, day in deliveries.select("delivery_date", "date").distinct().collect():
-        days[delivery_date].add(day)
-    return dict(sorted(days.items()))
+def upsert(clean: Table, rows: DataFrame) -> Days:
+    """Merge raw ``rows`` into the clean table and return their sale dates."""
+    arrivals = Arrivals.of(rows)
+    _merge(clean, arrivals)
+    return arrivals.days
 
 
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Upsert one ``delivery_date`` at a time, unchecked, and return the clean table."""
-    for delivery_date, days in _days_per_delivery(deliveries).items():
-        upsert(warehouse.clean, deliveries.where(deliveries.delivery_date == delivery_date), days)
+    for arrivals in Arrivals.per_delivery(deliveries).values():
+        _merge(warehouse.clean, arrivals)
     return warehouse.clean.read()
 
 
@@ -69,18 +110,18 @@ class MergeEffect:
     revenue_change: Decimal = Decimal(0)
 
 
-def _measured_upsert(clean: Table, arrivals: DataFrame, days: Days) -> MergeEffect:
-    """``upsert`` that also counts its effect while writing. A stored row wins against its own copy."""
-    stored = clean.read_days(days)
-    before = rows_and_revenue(stored).first()
-    versions = stored.withColumn("arrived", F.lit(False)).unionByName(
-        arrivals.select(*FACT_COLUMNS, F.lit(True).alias("arrived"))
+def _measured_merge(clean: Table, arrivals: Arrivals) -> MergeEffect:
+    """A merge that also counts its effect while writing. A stored row wins against its own copy."""
+    contested, rest = _split_stored(clean, arrivals)
+    before = rows_and_revenue(contested).first()
+    versions = contested.withColumn("arrived", F.lit(False)).unionByName(
+        arrivals.rows.select(*FACT_COLUMNS, F.lit(True).alias("arrived"))
     )
     after = Observation()
     winners = first_per_group(versions, SALE_KEY, [*newest_first(versions), "arrived"]).observe(
         after, F.count("*").alias("rows"), F.count_if("arrived").alias("changed"), total("net_sales").alias("revenue")
     )
-    clean.replace_days(winners.drop("arrived"), days)
+    clean.replace_months(winners.drop("arrived").unionByName(rest), months_of(arrivals.days))
     inserted = after.get["rows"] - before.row_count
     return MergeEffect(inserted, after.get["changed"] - inserted, after.get["revenue"] - before.total_revenue)
 
@@ -99,23 +140,18 @@ def merge_checked_deliveries(
         deliveries = deliveries.where(~on_days(deliveries.delivery_date, days_in(merged, "delivery_date")))
 
     report = gate_report(deliveries, rules, by=["delivery_date"])
-    verdicts = report.groupBy("delivery_date").agg(
-        F.max(F.when(report.check_name == "row_count", report.observed)).cast("long"),
-        F.max(F.when(report.stops_run, report.check_name)),
-    )
-    days = _days_per_delivery(deliveries)
+    failed_checks = dict(report.where("stops_run").select("delivery_date", "check_name").collect())
     clean_count, clean_revenue = rows_and_revenue(warehouse.clean.read()).first()
 
-    for delivery_date, row_count, failed_check in sorted(verdicts.collect()):
-        rows = deliveries.where(deliveries.delivery_date == delivery_date)
-        if failed_check:
-            held.append(rows.withColumn("failed_check", F.lit(failed_check)), batch=(str(delivery_date), 0))
+    for delivered, arrivals in Arrivals.per_delivery(deliveries).items():
+        if failed_check := failed_checks.get(delivered):
+            held.append(arrivals.rows.withColumn("failed_check", F.lit(failed_check)), Batch(str(delivered)))
             effect = MergeEffect()
         else:
-            effect = _measured_upsert(warehouse.clean, rows, days[delivery_date])
+            effect = _measured_merge(warehouse.clean, arrivals)
         clean_count += effect.inserted
         clean_revenue += effect.revenue_change
-        verdict = (utc_now(), delivery_date, row_count, failed_check)
+        verdict = (utc_now(), delivered, arrivals.row_count, failed_check)
         entry = (*verdict, effect.inserted, effect.updated, clean_count, clean_revenue)
         delivery_log.append(literal_rows(warehouse.spark, [entry], _DELIVERY_LOG))
     return delivery_log.read() if delivery_log.exists() else literal_rows(warehouse.spark, [], _DELIVERY_LOG)
@@ -133,7 +169,12 @@ def backfill_month(warehouse: Warehouse, raw: DataFrame, month: str) -> Days:
 
 
 def refresh_results(
-    warehouse: Warehouse, calendar: DataFrame, days: Days, run_time: datetime | None = None
+    warehouse: Warehouse,
+    calendar: DataFrame,
+    days: Days,
+    run_time: datetime | None = None,
+    window_rows: int = WINDOW_ROWS,
+    threshold_pct: float = THRESHOLD_PCT,
 ) -> DataFrame:
     """Update ``anomaly_results`` after the clean rows of ``days`` have changed.
 
@@ -141,10 +182,11 @@ def refresh_results(
     days, and the later ones whose baseline they feed, get a new ``run_date``.
     """
     results = warehouse.anomaly_results
-    totals = daily_totals(warehouse.clean.read_days(days), calendar)
-    totals = totals.withColumn("run_date", F.lit(None).cast("timestamp_ntz"))
-    if results.exists():
-        totals = totals.unionByName(results.read().where(~on_days(F.col("sale_date"), days)).select(*totals.columns))
-    affected = F.bool_or(F.isnull("run_date")).over(chain_trailing())
+    if not results.exists():
+        return rebuild_results(warehouse, calendar, run_time, window_rows, threshold_pct)
+    columns = ["sale_date", "weekday", "daily_sales"]
+    unchanged = results.read().where(~on_days(F.col("sale_date"), days)).select("run_date", *columns)
+    totals = unchanged.unionByName(daily_totals(warehouse.clean.read_days(days), calendar), allowMissingColumns=True)
+    affected = F.bool_or(F.isnull("run_date")).over(chain_trailing(window_rows=window_rows))
     run_date = F.when(affected, timestamp_literal(run_time or utc_now())).otherwise(F.col("run_date"))
-    return results.replace(score_chain(totals.select(run_date.alias("run_date"), *totals.columns[:-1])))
+    return results.replace(score_chain(totals.withColumn("run_date", run_date), window_rows, threshold_pct))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total
+from tillwatch.operators.skew import join_lookup
 from tillwatch.schemas import FACT_COLUMNS
 from tillwatch.session import materialize
 from tillwatch.sources.uploads import refused_for_header, typed_records, upload_records, with_header_problem
@@ -44,6 +45,7 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
         )
     )
     refused = outcomes.where(outcomes.status != LOADED).select("file_id", "status", "problem")
-    warehouse.table("uploaded_sales").replace(records.join(refused, "file_id", "left_anti").select(*FACT_COLUMNS))
+    accepted = join_lookup(records, refused.select("file_id"), ["file_id"], "left_anti", spread_by=FACT_COLUMNS)
+    warehouse.table("uploaded_sales").replace(accepted.select(*FACT_COLUMNS))
     warehouse.table("refused_uploads").replace(uploads.join(refused, "file_id"))
     return outcomes.drop("problem")

@@ -7,7 +7,7 @@ the store's own habits, so that one model serves stores of every size.
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import ratio
 from tillwatch.models.layout import repeatable_layout
 from tillwatch.operators.calendar import in_calendar
-from tillwatch.operators.products import list_prices
+from tillwatch.operators.dimensions import join_dimension, list_prices
 from tillwatch.operators.store_anomalies import STORE_DAY
 
 _VOLUMES = ("sales", "units", "transactions", "lines")
@@ -27,13 +27,17 @@ FEATURES = (
     *(f"{name}_over_usual" for name in _SHARES),
 )
 
+# A two-class forest keeps the session in its summary, and Spark 4.1 cannot send a session to tasks
+# once it has observed any metrics. Declaring unused classes avoids that and changes no prediction.
+_MIN_CLASSES = 3
+
 
 def store_day_figures(clean: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
     """Volumes and shares of every store-day in the calendar."""
     list_value = F.when(clean.net_sales.isNotNull(), clean.units_sold * F.col("price"))
+    sales = in_calendar(clean.dropna(subset="store_id"), calendar)
     return (
-        in_calendar(clean.dropna(subset="store_id"), calendar)
-        .join(list_prices(products), "product_id", "left")
+        join_dimension(sales, list_prices(products), "product_id", "left")
         .groupBy("store_id", F.col("date").alias("sale_date"))
         .agg(
             F.sum("net_sales").cast("double").alias("sales"),
@@ -71,20 +75,19 @@ def with_verdicts(store_days: DataFrame, reviews: DataFrame) -> DataFrame:
 def train(features: DataFrame, reviews: DataFrame) -> PipelineModel | None:
     """Fit a random forest to the reviewed store-days, or return ``None`` if there are none."""
     examples = with_verdicts(features, reviews)
-    example_count = examples.count()
-    if not example_count:
+    counts = dict(examples.groupBy("cause").count().collect())
+    if not counts:
         return None
-    examples = repeatable_layout(examples, ["review_id"], example_count)
-    # Keeping a spare class lets the forest train even when all reviews agree.
-    indexer = StringIndexer(
-        inputCol="cause", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"
-    ).fit(examples)
+    names = sorted(counts)
+    number = (F.array_position(F.lit(names), F.col("cause")) - 1).cast("double")
+    label = number.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(names), _MIN_CLASSES)}})
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=0),
-        IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=indexer.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=names),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(examples))
+    arranged = repeatable_layout(examples, ["review_id"], sum(counts.values()))
+    return Pipeline(stages=stages).fit(arranged.select("*", label))
 
 
 def classify(model: PipelineModel | None, features: DataFrame) -> DataFrame:

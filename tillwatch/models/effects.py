@@ -53,8 +53,8 @@ def expected_sales(totals: DataFrame, tolerance: float = 1e-11, max_passes: int
     day_revenue = np.array([revenue for _, revenue, _ in days])
     day_stores = np.array([stores for _, _, stores in days])
 
-    numbering = [(day, number) for number, (day, _, _) in enumerate(days)]
-    rows = positive.join(F.broadcast(literal_rows(totals.sparkSession, numbering, "sale_date date, day_no int")), "sale_date")
+    numbering = literal_rows(totals.sparkSession, enumerate(day for day, _, _ in days), "day_no int, sale_date date")
+    rows = positive.join(F.broadcast(numbering), "sale_date")
     # Stores that traded on the same days act as one in every pass.
     schedules = materialize(
         rows.groupBy("store_id")

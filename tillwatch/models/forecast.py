@@ -2,23 +2,25 @@
 
 Promotions, outages and bulk orders cannot be foreseen, so both models limit extreme days before
 they average. Each series is fitted by windows and aggregates over its own days only.
+
+A fitted model is a table with one row per series: its key, a ``level`` and seven ``rhythms``,
+Monday first.
 """
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.calendar import in_calendar
+from tillwatch.operators.calendar import days_in, in_calendar
+from tillwatch.operators.skew import Transform, join_lookup
 from tillwatch.schemas import SALE_KEY, SERIES_KEY
 from tillwatch.session import materialize
 
 MIN_TRAINING_DAYS = 28
 HALF_LIFE_DAYS = 14
 
-# Decimal sums do not depend on the order of their terms, which keeps forecasts repeatable.
-_SUMMAND = "decimal(28,10)"
+_GRID = 2.0**20
 
 
 def _recency(day: str, last_day: Column) -> Column:
@@ -26,11 +28,18 @@ def _recency(day: str, last_day: Column) -> Column:
 
 
 def _repeatable_sum(value: Column) -> Column:
-    return F.sum(value.cast(_SUMMAND)).cast("double")
+    """A sum that does not depend on the order of its terms: doubles on a coarse binary grid add exactly."""
+    return F.sum(F.rint(value * _GRID)) / _GRID
+
+
+def _weekly_rhythms() -> Column:
+    """Aggregate: the ``rhythm`` of each ``weekday_no`` as an array, with 1 where nothing is known."""
+    known = [F.max(F.when(F.col("weekday_no") == number, F.col("rhythm"))) for number in range(7)]
+    return F.array(*(F.coalesce(rhythm, F.lit(1.0)) for rhythm in known)).alias("rhythms")
 
 
 def fit_store_revenue(totals: DataFrame, band: float = 0.2) -> DataFrame:
-    """Expected revenue (``forecast``) per ``store_id`` and ``weekday_no``, for stores with enough history.
+    """A model of daily revenue for each store with enough history.
 
     The rhythm is the median ratio of a weekday to the fortnight around it. The level is a
     recency-weighted mean of the totals net of rhythm, each held within ``band`` of their recent median.
@@ -59,25 +68,18 @@ def fit_store_revenue(totals: DataFrame, band: float = 0.2) -> DataFrame:
     )
     limited = F.least(F.greatest(days.net, days.usual * (1 - band)), days.usual * (1 + band))
     level = F.try_divide(_repeatable_sum(days.weight * limited), _repeatable_sum(days.weight))
-    rhythms = [F.coalesce(F.max(F.when(days.weekday_no == number, days.rhythm)), F.lit(1.0)) for number in range(7)]
-    return (
-        days.groupBy("store_id")
-        .agg(F.count("*").alias("days"), level.alias("level"), F.array(*rhythms).alias("rhythms"))
-        .where(F.col("days") >= MIN_TRAINING_DAYS)
-        .select("store_id", "level", F.posexplode("rhythms").alias("weekday_no", "rhythm"))
-        .select("store_id", "weekday_no", F.greatest(F.col("level") * F.col("rhythm"), F.lit(0.0)).alias("forecast"))
-    )
+    stores = days.groupBy("store_id").agg(F.count("*").alias("days"), level.alias("level"), _weekly_rhythms())
+    return stores.where(stores.days >= MIN_TRAINING_DAYS).drop("days")
 
 
-def daily_units(clean: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The rows that demand is learnt from: calendar days with known ids and no refund."""
-    return in_calendar(clean.dropna(subset=list(SERIES_KEY)), calendar).where(clean.units_sold >= 0).select(
-        *SALE_KEY, "units_sold"
-    )
+def daily_units(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The rows that demand is learnt from: calendar days with both ids and no refund."""
+    units = sales.select(*SALE_KEY, "units_sold").dropna().where(sales.units_sold >= 0)
+    return in_calendar(units, calendar)
 
 
 def fit_product_demand(units: DataFrame, max_factor: float = 3) -> DataFrame:
-    """Expected units (``forecast``) per store, product and ``weekday_no``, for series with enough history.
+    """A model of daily units for each store and product with enough history.
 
     Units are held within ``max_factor`` of the series' median. A single product sells too little to
     show a rhythm of its own, so it borrows that of its whole store.
@@ -98,37 +100,43 @@ def fit_product_demand(units: DataFrame, max_factor: float = 3) -> DataFrame:
         .withColumns(
             {
                 "series_days": F.sum("days").over(series),
-                "series_units": F.sum(F.col("units").cast(_SUMMAND)).over(series).cast("double"),
+                "series_units": F.sum("units").over(series),
             }
         )
         .where(F.col("series_days") >= MIN_TRAINING_DAYS)
     )
     without_rhythm = weekdays.days * weekdays.series_units / weekdays.series_days
-    rhythms = weekdays.groupBy("store_id", "weekday_no").agg(
-        F.try_divide(_repeatable_sum(weekdays.units), _repeatable_sum(without_rhythm)).alias("rhythm")
-    )
-    level = F.try_divide(
-        _repeatable_sum(F.col("recent_units")), _repeatable_sum(F.col("recent_days") * F.col("rhythm"))
-    )
-    return (
-        weekdays.join(rhythms, ["store_id", "weekday_no"])
-        .groupBy(*SERIES_KEY)
-        .agg(F.zeroifnull(level).alias("level"))
-        .withColumn("weekday_no", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .join(rhythms, ["store_id", "weekday_no"], "left")
-        .select(*SERIES_KEY, "weekday_no", (F.col("level") * F.coalesce("rhythm", F.lit(1.0))).alias("forecast"))
-    )
+    rhythm = F.try_divide(_repeatable_sum(weekdays.units), _repeatable_sum(without_rhythm))
+    store_weekdays = weekdays.groupBy("store_id", "weekday_no").agg(rhythm.alias("rhythm"))
+    stores = materialize(store_weekdays.groupBy("store_id").agg(_weekly_rhythms()))
+
+    exposure = F.col("recent_days") * F.col("rhythms")[F.col("weekday_no")]
+    level = F.try_divide(_repeatable_sum(F.col("recent_units")), _repeatable_sum(exposure))
+    with_rhythms = join_lookup(weekdays, stores, ["store_id"], spread_by=["product_id"])
+    return with_rhythms.groupBy(*SERIES_KEY, "rhythms").agg(level.alias("level"))
 
 
 def predict(model: DataFrame, targets: DataFrame, day: str) -> DataFrame:
-    """Add the ``forecast`` to those ``targets`` whose series the model knows."""
-    key = [name for name in model.columns if name != "forecast"]
-    return targets.withColumn("weekday_no", F.weekday(day)).join(model, key).select(*targets.columns, "forecast")
+    """Add a non-negative ``forecast`` to those ``targets`` whose series the model knows."""
+    key = [name for name in model.columns if name not in ("level", "rhythms")]
+    forecast = F.greatest(F.col("level") * F.col("rhythms")[F.weekday(day)], F.lit(0.0))
+    return targets.join(model, key).select(*targets.columns, forecast.alias("forecast"))
 
 
-def backtest(rows: DataFrame, day: str, fit: Callable[[DataFrame], DataFrame], held_out_days: int) -> DataFrame:
-    """Fit on all but the last ``held_out_days`` calendar days, and return those days' rows with forecasts."""
-    rows = materialize(rows)
-    last_day = rows.agg(F.max(day)).first()[0] or date.max
-    is_training = F.col(day) <= last_day - timedelta(days=held_out_days)
+def backtest(
+    rows: DataFrame, day: str, fit: Transform, held_out_days: int, raw_rows: DataFrame | None = None
+) -> DataFrame:
+    """Fit on all but the last ``held_out_days`` calendar days, and return those days' rows with forecasts.
+
+    Finding the last day takes a pass over ``rows``, which are therefore materialized. For large
+    inputs pass the ``raw_rows`` that they are cleaned from: the last day is then found among those
+    rows' dates by cleaning one day at a time, latest first.
+    """
+    if raw_rows is None:
+        rows = materialize(rows)
+        latest = rows.agg(F.max(day)).first()[0]
+    else:
+        candidates = sorted(days_in(raw_rows, day), reverse=True)
+        latest = next((each for each in candidates if not rows.where(F.col(day) == each).isEmpty()), None)
+    is_training = F.col(day) <= (latest or date.max) - timedelta(days=held_out_days)
     return predict(fit(rows.where(is_training)), rows.where(~is_training), day)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import to_cents
+from tillwatch.operators.dimensions import join_dimension
 from tillwatch.schemas import SERIES_KEY
 
 
@@ -18,7 +19,8 @@ def store_trends(totals: DataFrame, min_days: int = 28) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     squared_error = F.avg(F.pow(y - F.col("slope") * x, 2))
     return (
-        totals.withColumns({"cents": cents, "x": day - F.avg(day).over(weekday), "y": cents - F.avg(cents).over(weekday)})
+        totals.withColumn("cents", cents)
+        .withColumns({"x": day - F.avg(day).over(weekday), "y": cents - F.avg(cents).over(weekday)})
         .withColumn("slope", F.try_divide(F.sum(x * y).over(store), F.sum(x * x).over(store)))
         .groupBy("store_id")
         .agg(
@@ -48,7 +50,7 @@ def price_responses(clean: DataFrame) -> DataFrame:
 def category_elasticities(responses: DataFrame, products: DataFrame) -> DataFrame:
     """Pool ``price_responses`` into one elasticity for each category under which a product is listed."""
     return (
-        responses.join(products.select("product_id", "category").distinct(), "product_id")
+        join_dimension(responses, products.select("product_id", "category").distinct(), "product_id")
         .groupBy("category")
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -46,4 +46,5 @@ def assign_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's number of stores and mean profile."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("stores"), *(F.avg(name).alias(name) for name in WEEKDAYS))
+    means = [F.avg(name).alias(name) for name in WEEKDAYS]
+    return segmented.groupBy("segment").agg(F.count("*").alias("stores"), *means)

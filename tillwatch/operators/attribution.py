@@ -14,6 +14,7 @@ from tillwatch.functions.scoring import NORMAL, SPIKE, Comparison
 from tillwatch.operators.anomalies import compare, trailing
 from tillwatch.operators.calendar import in_calendar
 from tillwatch.operators.dedup import first_per_group
+from tillwatch.operators.dimensions import join_dimension
 from tillwatch.session import materialize
 
 # The ways of slicing sales that the search for root causes tries.
@@ -95,11 +96,11 @@ def _sales_per_slice(clean: DataFrame, calendar: DataFrame, stores: DataFrame, p
     attributes = list(dict.fromkeys(name for slicing in SLICINGS for name in slicing))
     used = {name: F.grouping(name) == 0 for name in attributes}
     values = {name: F.coalesce(F.col(name).cast("string"), F.lit("(unknown)")) for name in attributes}
+    sales = in_calendar(clean.where(clean.net_sales.isNotNull()), calendar)
+    sales = join_dimension(sales, single_listing(stores, "store_id", "region", "city"), "store_id", "left")
+    sales = join_dimension(sales, single_listing(products, "product_id", "category"), "product_id", "left")
     return (
-        in_calendar(clean.where(clean.net_sales.isNotNull()), calendar)
-        .join(single_listing(stores, "store_id", "region", "city"), "store_id", "left")
-        .join(single_listing(products, "product_id", "category"), "product_id", "left")
-        .groupingSets([["date", *slicing] for slicing in SLICINGS], "date", *attributes)
+        sales.groupingSets([["date", *slicing] for slicing in SLICINGS], "date", *attributes)
         .agg(
             F.concat_ws(" / ", *(F.when(used[name], name) for name in attributes)).alias("slicing"),
             F.concat_ws(" / ", *(F.when(used[name], values[name]) for name in attributes)).alias("slice"),

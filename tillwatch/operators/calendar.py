@@ -5,10 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.skew import fits_broadcast
+
 
 def in_calendar(rows: DataFrame, calendar: DataFrame, day: str = "date") -> DataFrame:
     """The rows whose ``day`` the calendar lists. Listing a day twice changes nothing."""
-    return rows.join(calendar.select(F.col("date").alias("_listed")), F.col(day) == F.col("_listed"), "left_semi")
+    listed = calendar.select(F.col("date").alias("_listed"))
+    # However often days repeat, one row per date is small enough to broadcast.
+    bounded = listed if fits_broadcast(listed) else listed.distinct()
+    return rows.join(F.broadcast(bounded), F.col(day) == F.col("_listed"), "left_semi")
 
 
 def numbered_days(rows: DataFrame, day: str = "date") -> DataFrame:

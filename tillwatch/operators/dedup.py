@@ -61,6 +61,11 @@ def per_clean_group(
     return per_group(deciding_columns(fact, measures), key, clean_and_transform)
 
 
+def sale_fingerprint(seed: int = 0) -> Column:
+    """A 64-bit hash of the sale's key. Hashing skips nulls, so flags keep (1, null) apart from (null, 1)."""
+    return F.xxhash64(F.lit(seed), *SALE_KEY, *(F.isnull(name) for name in SALE_KEY))
+
+
 def rows_and_revenue(sales: DataFrame) -> DataFrame:
     """One row: ``row_count`` and ``total_revenue``."""
     return sales.agg(F.count("*").alias("row_count"), total("net_sales").alias("total_revenue"))

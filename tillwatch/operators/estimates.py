@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_label, month_start
 from tillwatch.functions.money import percent, total
-from tillwatch.schemas import SALE_KEY
+from tillwatch.operators.dedup import sale_fingerprint
+from tillwatch.operators.dimensions import join_dimension
 
 
 def duplicate_rates(fact: DataFrame, sketch_bits: int = 17) -> DataFrame:
@@ -13,10 +14,8 @@ def duplicate_rates(fact: DataFrame, sketch_bits: int = 17) -> DataFrame:
 
     The standard error of the count is about ``1.04 / sqrt(2 ** sketch_bits)``, or 0.3%.
     """
-    # Hashing skips nulls, so the null flags keep (1, null) apart from (null, 1).
-    fingerprint = F.xxhash64(*SALE_KEY, *(F.isnull(name) for name in SALE_KEY))
     months = fact.groupBy(month_start("date").alias("month")).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(fingerprint, sketch_bits).alias("sketch")
+        F.count("*").alias("row_count"), F.hll_sketch_agg(sale_fingerprint(), sketch_bits).alias("sketch")
     )
     overall = months.agg(F.lit("ALL"), total("row_count"), F.hll_union_agg("sketch"))
     rows, keys = F.col("row_count"), F.col("approx_keys")
@@ -35,9 +34,9 @@ def sale_quantiles(clean: DataFrame, products: DataFrame, accuracy: int = 2000)
     """
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx(clean.net_sales.cast("double"), list(levels.values()), accuracy)
+    priced = clean.dropna(subset=["date", "net_sales"])
     groups = (
-        clean.dropna(subset=["date", "net_sales"])
-        .join(products.select("product_id", "category"), "product_id")
+        join_dimension(priced, products.select("product_id", "category"), "product_id")
         .groupBy("category", month_start("date").alias("month"))
         .agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
     )
@@ -53,8 +52,7 @@ def _units_sold(clean: DataFrame) -> DataFrame:
 def assortment_sketches(clean: DataFrame, stores: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """A HyperLogLog ``sketch`` of the products sold in each region and month."""
     return (
-        _units_sold(clean)
-        .join(stores.select("store_id", "region"), "store_id")
+        join_dimension(_units_sold(clean), stores.select("store_id", "region").distinct(), "store_id")
         .groupBy("region", "month")
         .agg(F.hll_sketch_agg("product_id", sketch_bits).alias("sketch"))
         .withColumn("month", month_label("month"))

@@ -8,7 +8,7 @@ from tillwatch.functions.money import to_cents, total
 from tillwatch.functions.scoring import WINDOW_ROWS
 from tillwatch.operators.anomalies import chain_trailing, score
 from tillwatch.operators.dedup import deciding_columns, first_per_group, newest_first
-from tillwatch.operators.skew import SLICE, join_null_safe, per_group, range_slices, with_running_sums
+from tillwatch.operators.skew import OrderedSlices, join_null_safe, per_group
 from tillwatch.schemas import FACT_COLUMNS, SALE_KEY, VERSION_ORDER
 from tillwatch.session import materialize
 
@@ -17,36 +17,33 @@ def _distinct_versions(fact: DataFrame) -> DataFrame:
     return fact.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
 
 
-def _history_row(version_no: Column, successor: Column) -> list[Column | str]:
+def _history(versions: DataFrame, version_no: Column, successor: Column) -> DataFrame:
     """``successor`` is a struct that holds the next version's load time, or null for the last version."""
-    return [
+    return versions.withColumns({"version_no": version_no.cast("int"), "successor": successor}).select(
         *FACT_COLUMNS,
-        version_no.cast("int").alias("version_no"),
+        "version_no",
         "copies",
-        successor.load_timestamp.alias("valid_to"),
-        successor.isNull().alias("is_current"),
-    ]
+        F.col("successor.load_timestamp").alias("valid_to"),
+        F.isnull("successor").alias("is_current"),
+    )
 
 
 def _number_versions(fact: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*SALE_KEY).orderBy(*VERSION_ORDER)
-    versions = _distinct_versions(fact).withColumns(
-        {"place": F.row_number().over(in_order), "successor": F.lead(F.struct("load_timestamp")).over(in_order)}
-    )
-    return versions.select(*_history_row(versions.place, versions.successor))
+    successor = F.lead(F.struct("load_timestamp")).over(in_order)
+    return _history(_distinct_versions(fact), F.row_number().over(in_order), successor)
 
 
 def _number_versions_in_slices(fact: DataFrame) -> DataFrame:
     """``_number_versions`` for sales with too many versions to sort in one task."""
-    sliced = range_slices(_distinct_versions(fact), [*SALE_KEY, *VERSION_ORDER])
-    openings = sliced.groupBy(*SALE_KEY, SLICE).agg(F.min(F.struct("load_timestamp")).alias("opening"))
-    next_openings = openings.withColumn("opening", F.lead("opening").over(Window.partitionBy(*SALE_KEY).orderBy(SLICE)))
-    counted = with_running_sums(
-        join_null_safe(sliced, next_openings, [*SALE_KEY, SLICE]), SALE_KEY, VERSION_ORDER, versions=F.lit(1)
+    slices, loaded = OrderedSlices(_distinct_versions(fact), SALE_KEY, VERSION_ORDER), F.struct("load_timestamp")
+    versions = slices.rows_with(
+        slices.summaries(F.count("*").alias("size"), F.min(loaded).alias("opening")),
+        earlier_versions=F.sum("size").over(slices.across) - F.col("size"),
+        next_opening=F.lead("opening").over(slices.across),
     )
-    within = Window.partitionBy(*SALE_KEY, SLICE).orderBy(*VERSION_ORDER)
-    versions = counted.withColumn("successor", F.coalesce(F.lead(F.struct("load_timestamp")).over(within), "opening"))
-    return versions.select(*_history_row(versions.versions_before + 1, versions.successor))
+    version_no = F.zeroifnull("earlier_versions") + F.row_number().over(slices.within)
+    return _history(versions, version_no, F.coalesce(F.lead(loaded).over(slices.within), "next_opening"))
 
 
 def sale_versions(fact: DataFrame) -> DataFrame:

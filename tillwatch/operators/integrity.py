@@ -81,6 +81,27 @@ def section_totals(clean: DataFrame, calendar: DataFrame, stores: DataFrame, pro
     return reduce(DataFrame.unionByName, explained)
 
 
+def spelling_variants(clean: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Regions and categories that differ from a commoner ``usual_spelling`` only in case or outer spaces.
+
+    Reports compare text exactly, so each variant splits its ``sales`` off into a line of its own.
+    """
+    totals = totals_per_key(clean)
+
+    def variants(attribute: str, key: str, dimension: DataFrame) -> DataFrame:
+        listed = dimension.where(F.isnotnull(attribute)).select(key, F.col(attribute).alias("spelling"))
+        spellings = listed.join(totals[key], key, "left").groupBy("spelling")
+        commonest_first = Window.partitionBy(F.lower(F.trim("spelling"))).orderBy(F.desc("listings"), "spelling")
+        return (
+            spellings.agg(F.count("*").alias("listings"), total("net_sales").alias("sales"))
+            .withColumn("usual_spelling", F.first("spelling").over(commonest_first))
+            .where(F.col("spelling") != F.col("usual_spelling"))
+            .select(F.lit(attribute).alias("attribute"), "spelling", "usual_spelling", "listings", "sales")
+        )
+
+    return variants("region", "store_id", stores).unionByName(variants("category", "product_id", products))
+
+
 def silent_stretches(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Runs of trading days on which a store that had reported before sent nothing.
 

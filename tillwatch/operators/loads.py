@@ -88,7 +88,9 @@ def quality_marks(fact: DataFrame) -> DataFrame:
 def hourly_quality(marks: DataFrame, rules: GateRules = GateRules()) -> DataFrame:
     """Null, negative and surplus rows per hour of load time, and whether the hour would pass the gate."""
     sales = marks.groupBy("window_start", *SALE_KEY).agg(
-        F.count("*").alias("copies"), F.count_if("has_null").alias("nulls"), F.count_if("has_negative").alias("negatives")
+        F.count("*").alias("copies"),
+        F.count_if("has_null").alias("nulls"),
+        F.count_if("has_negative").alias("negatives"),
     )
     hours = sales.groupBy("window_start").agg(
         F.sum("copies").alias("row_count"),

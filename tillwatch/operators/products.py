@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import month_label
 from tillwatch.functions.money import percent, ratio, total
 from tillwatch.operators.calendar import in_calendar
+from tillwatch.operators.dimensions import join_dimension, list_prices
 from tillwatch.operators.reports import best_first, series_months
 from tillwatch.operators.skew import running_sums
 from tillwatch.schemas import SALE_KEY, SERIES_KEY
@@ -99,11 +100,6 @@ def abc_classes(clean: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame
     )
 
 
-def list_prices(products: DataFrame) -> DataFrame:
-    """One positive ``price`` per product: the greatest under which it is listed."""
-    return products.where(products.price > 0).groupBy("product_id").agg(F.max("price").alias("price"))
-
-
 def series_discounts(clean: DataFrame, products: DataFrame, discount_pct: int = 10) -> DataFrame:
     """Per store and product: the discounted sales, and the units that regular sales would have brought.
 
@@ -113,9 +109,9 @@ def series_discounts(clean: DataFrame, products: DataFrame, discount_pct: int =
     units, paid = F.col("units_sold"), F.col("net_sales")
     list_value = units * F.col("price")
     discounted = F.col("discounted")
+    sold = clean.where(clean.store_id.isNotNull() & (units > 0) & (paid > 0))
     series = (
-        clean.where(clean.store_id.isNotNull() & (units > 0) & (paid > 0))
-        .join(list_prices(products), "product_id")
+        join_dimension(sold, list_prices(products), "product_id")
         .withColumn("discounted", paid * 100 < list_value * (100 - discount_pct))
         .groupBy(*SERIES_KEY)
         .agg(

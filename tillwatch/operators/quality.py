@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import percent, total
+from tillwatch.operators.dimensions import join_dimension
 from tillwatch.schemas import FACT_COLUMNS, MEASURES, REQUIRED_COLUMNS, SALE_KEY
 
 
@@ -147,7 +148,7 @@ def with_reject_reason(fact: DataFrame, calendar: DataFrame, stores: DataFrame,
     }
     judged, reason = fact, value_problem()
     for label, (key, dimension) in lookups.items():
-        known = dimension.select(F.col(key).alias(f"known_{key}")).distinct()
-        judged = judged.join(known, F.col(key) == F.col(f"known_{key}"), "left")
+        known = dimension.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
+        judged = join_dimension(judged, known, key, "left")
         reason = reason.when(F.isnull(f"known_{key}"), label)
     return judged.select(*fact.columns, reason.alias("reason"))

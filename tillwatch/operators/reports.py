@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_label, month_start
 from tillwatch.functions.money import percent, total
+from tillwatch.operators.dimensions import counted_listings, join_dimension
 from tillwatch.schemas import MEASURES, SALE_KEY
 from tillwatch.session import materialize
 
@@ -18,6 +19,13 @@ def _sum_measures(clean: DataFrame, *key: Column | str) -> DataFrame:
     return clean.groupBy(*key).agg(*(F.sum(name).alias(name) for name in MEASURES if name in clean.columns))
 
 
+def _with_attribute(sales: DataFrame, dimension: DataFrame, key: str, attribute: str) -> DataFrame:
+    """Add one attribute for summing by it: the measures count as often as the id is listed with it."""
+    joined = join_dimension(sales, counted_listings(dimension, key, attribute), key)
+    listings = joined[f"{attribute}_listings"].cast("long")
+    return joined.withColumns({name: joined[name] * listings for name in MEASURES if name in sales.columns})
+
+
 def _sales_and_units() -> list[Column]:
     return [total("net_sales").alias("sales"), total("units_sold").alias("units")]
 
@@ -48,10 +56,20 @@ def by_region(clean: DataFrame, stores: DataFrame) -> DataFrame:
 
 def by_region_and_day(clean: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue and units per region and ``sale_date``."""
-    joined = _sum_measures(clean, "store_id", "date").join(stores, "store_id")
+    joined = _with_attribute(clean, stores, "store_id", "region")
     return joined.groupBy("region", F.col("date").alias("sale_date")).agg(*_sales_and_units())
 
 
+def by_region_category_and_day(clean: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """``daily_sales`` per region, category and ``sale_date``, where there is any revenue figure."""
+    located = _with_attribute(clean.where(clean.net_sales.isNotNull()), stores, "store_id", "region")
+    return (
+        _with_attribute(located, products, "product_id", "category")
+        .groupBy("region", "category", F.col("date").alias("sale_date"))
+        .agg(F.sum("net_sales").alias("daily_sales"))
+    )
+
+
 def by_month(clean: DataFrame) -> DataFrame:
     """Revenue per month of the sale's own date, oldest first. No dimension is consulted."""
     months = clean.groupBy(month_start("date").alias("month")).agg(total("net_sales").alias("sales"))
@@ -91,12 +109,10 @@ def leaders(clean: DataFrame, stores: DataFrame, products: DataFrame, top: int =
 
 def enrich(clean: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """The star join: each clean sale with its calendar, store and product attributes."""
-    return (
-        clean.join(calendar.select("date", month_label("date").alias("month"), "weekday"), "date")
-        .join(products.select("product_id", "category", "price"), "product_id")
-        .join(stores.select("store_id", "store_name", "region", "city"), "store_id")
-        .select(*SALE_KEY, *MEASURES, "month", "weekday", "store_name", "region", "city", "category", "price")
-    )
+    wide = clean.join(calendar.select("date", month_label("date").alias("month"), "weekday"), "date")
+    wide = join_dimension(wide, products.select("product_id", "category", "price"), "product_id")
+    wide = join_dimension(wide, stores.select("store_id", "store_name", "region", "city"), "store_id")
+    return wide.select(*SALE_KEY, *MEASURES, "month", "weekday", "store_name", "region", "city", "category", "price")
 
 
 def series_months(clean: DataFrame) -> DataFrame:
@@ -110,10 +126,9 @@ def cube(monthly: DataFrame, stores: DataFrame, products: DataFrame) -> DataFram
     ``monthly`` is ``series_months``. It is reduced to one row per store, month and category before
     the cube copies each row eight times. ``rolled_up`` tells subtotals from real nulls.
     """
-    categorized = monthly.join(products.select("product_id", "category"), "product_id")
+    categorized = _with_attribute(monthly, products, "product_id", "category")
     return (
-        _sum_measures(categorized, "store_id", "month", "category")
-        .join(stores.select("store_id", "region"), "store_id")
+        _with_attribute(_sum_measures(categorized, "store_id", "month", "category"), stores, "store_id", "region")
         .cube("month", "region", "category")
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),

@@ -4,35 +4,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import quotient
-from tillwatch.operators.dedup import latest_versions
-from tillwatch.operators.skew import per_group, running_sums
-from tillwatch.schemas import FACT_COLUMNS, SALE_KEY
+from tillwatch.operators.dedup import latest_versions, sale_fingerprint
+from tillwatch.operators.skew import join_null_safe, per_group, running_sums
+from tillwatch.schemas import FACT_COLUMNS
+from tillwatch.session import materialize
+
+_BAND_BITS = 10
 
 
 def sample_per_store(fact: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     """Draw ``ceil(n / one_in)`` of each store's ``n`` clean sales, each with the ``weight`` it stands for.
 
-    The sales with the smallest seeded hash of their key are drawn, so the sample depends neither on
-    row order nor on partitioning, and a recomputed task draws the same rows.
+    Each sale's ticket is a seeded hash of its key, and the smallest tickets are drawn. The sample
+    depends neither on row order nor on partitioning, and a recomputed task draws the same rows.
     """
-    order = ["ticket", "date", "product_id"]
+    store, order = Window.partitionBy("store_id"), ["ticket", "date", "product_id"]
+    size = quotient(F.col("population") + (one_in - 1), F.lit(one_in))
 
     def tickets(rows: DataFrame) -> DataFrame:
-        ticket = F.xxhash64(F.lit(seed), *SALE_KEY, *(F.isnull(name) for name in SALE_KEY))
-        return latest_versions(rows).withColumn("ticket", ticket)
+        return latest_versions(rows).withColumn("ticket", sale_fingerprint(seed))
 
     def draw(ranked: DataFrame) -> DataFrame:
-        size = quotient(ranked.sales_total + (one_in - 1), F.lit(one_in))
         drawn = ranked.where(ranked.sales_before < size)
-        return drawn.select(*FACT_COLUMNS, (ranked.sales_total / size).alias("weight"))
+        return drawn.select(*FACT_COLUMNS, (ranked.population / size).alias("weight"))
 
     def ordinary_store(rows: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("store_id").orderBy(*order)
+        in_order = store.orderBy(*order)
         whole_store = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        places = {"sales_before": F.row_number().over(in_order) - 1, "sales_total": F.count("*").over(whole_store)}
+        places = {"sales_before": F.row_number().over(in_order) - 1, "population": F.count("*").over(whole_store)}
         return draw(tickets(rows).withColumns(places))
 
     def hot_store(rows: DataFrame) -> DataFrame:
-        return draw(running_sums(tickets(rows), ["store_id"], order, sales=F.lit(1)))
+        # A histogram of tickets shows in which band the sample ends; later bands need no ranking.
+        sales = tickets(rows).withColumn("band", F.shiftright("ticket", 64 - _BAND_BITS))
+        counts = {"population": F.sum("count").over(store), "reached": F.sum("count").over(store.orderBy("band"))}
+        bands = sales.groupBy("store_id", "band").count().withColumns(counts).where(F.col("reached") >= size)
+        ends = bands.groupBy("store_id", "population").agg(F.min("band").alias("last_band"))
+        # There is one row per hot store, and per_group bounds their number.
+        candidates = join_null_safe(sales, F.broadcast(ends), ["store_id"]).where(F.col("band") <= F.col("last_band"))
+        return draw(running_sums(materialize(candidates), ["store_id"], order, sales=F.lit(1)))
 
     return per_group(fact, ["store_id"], ordinary_store, hot_store)

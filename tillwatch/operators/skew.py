@@ -2,24 +2,27 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.session import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A group with more rows than this session setting is never sent to one task unreduced.
+# A group is hot if it has more rows than this session setting, or more than a task's fair share.
 HOT_GROUP_ROWS_SETTING = "spark.tillwatch.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 1_000_000
 
-# Group sizes are estimated from about this many rows of a group that is just hot.
-_PROBE_ROWS = 200
+# A fair share is never taken to be less than this; a task gets through so few rows at once.
+_MIN_FAIR_SHARE = 10_000
+
+# Group sizes are estimated from at least this many rows of any group that could be hot.
+_PROBE_ROWS = 100
 
 # Any group beyond this many largest ones holds less than a ten-thousandth of the rows.
 _MAX_HOT_GROUPS = 10_000
 
-SLICE = "_slice"
+_SALTS = 16
 
 
 def per_group(
@@ -35,7 +38,7 @@ def per_group(
     the route; every row is processed and the result is the same on both.
     """
     fingerprint = F.xxhash64(*key)
-    hot = _hot_fingerprints(rows, fingerprint)
+    hot = _hot_fingerprints(rows.select(fingerprint.alias("group")))
     if not hot:
         return transform(rows.repartition(*key))
     is_hot = fingerprint.isin(hot)
@@ -43,12 +46,37 @@ def per_group(
     return ordinary.unionByName((hot_transform or transform)(rows.where(is_hot)))
 
 
-def _hot_fingerprints(rows: DataFrame, fingerprint: Column) -> list[int]:
-    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    fraction = min(1.0, _PROBE_ROWS / hot_rows)
-    sizes = rows.sample(fraction, seed=0).groupBy(fingerprint.alias("group")).count()
-    hot = sizes.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)
-    return [row.group for row in hot.collect()]
+def _hot_fingerprints(groups: DataFrame) -> list[int]:
+    conf = groups.sparkSession.conf
+    max_rows = int(conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    min_rows = min(max_rows, _MIN_FAIR_SHARE)
+    fraction = min(1.0, _PROBE_ROWS / min_rows)
+    sizes = groups.sample(fraction, seed=0).rollup("group").agg((F.count("*") / fraction).alias("rows"))
+    large = dict(sizes.where(sizes.rows > min_rows).orderBy(F.desc("rows")).limit(_MAX_HOT_GROUPS + 1).collect())
+    fair_share = large.pop(None, 0) / int(conf.get("spark.sql.shuffle.partitions"))
+    return [group for group, rows in large.items() if rows > min(max_rows, fair_share)]
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate of ``rows`` is within the session's broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a far smaller table that still grows with the data.
+
+    A lookup within the broadcast threshold is broadcast. A larger one is joined on a salted key,
+    which spreads each key's rows by their ``spread_by`` columns. That also gives the join shuffles
+    of its own, without which adaptive execution could not split what is still too large.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,46 +86,53 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``SLICE``, which cuts ``order`` into ascending ranges of about equal size.
+class OrderedSlices:
+    """Ordered groups cut into slices of about equal size, so that a window over any group runs in many tasks.
 
-    Rows that tie share a slice. The result is materialized because Spark picks new range bounds
-    every time it plans the query.
+    A computation has two halves. ``across`` is a window over the one-row ``summaries`` of a group's
+    slices; ``within`` is a window over the rows of one slice, to which ``rows_with`` adds what the
+    first half found. Rows that tie in ``order`` share a slice.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]):
+        # Materialized because Spark picks new range bounds every time it plans the query.
+        self._rows = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+        self._key = ["_slice", *group]
+        self.within = Window.partitionBy(*self._key).orderBy(*order)
+        self.across = Window.partitionBy(*group).orderBy("_slice")
 
-def with_running_sums(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
-) -> DataFrame:
-    """Running sums over groups of any size, for rows that ``range_slices`` cut by group and order.
+    def summaries(self, *aggregates: Column) -> DataFrame:
+        return self._rows.groupBy(*self._key).agg(*aggregates)
+
+    def rows_with(self, summaries: DataFrame, **carried: Column) -> DataFrame:
+        """The rows with ``carried`` columns of ``summaries``, which are null for a group in a single slice."""
+        slices = F.count("*").over(_whole(self.across))
+        straddling = summaries.withColumns({**carried, "_slices": slices}).where(F.col("_slices") > 1)
+        # Only a slice's first and last group can reach into another, which bounds the broadcast.
+        facts = F.broadcast(straddling.select(*self._key, *carried))
+        rows = self._rows.repartitionById(max(self._rows.rdd.getNumPartitions(), 1), "_slice")
+        return join_null_safe(rows, facts, self._key, "left")
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def running_sums(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """Running sums over groups of any size.
 
     For each named amount this adds ``<name>_before``, its sum over the group's rows that come
-    strictly earlier, and ``<name>_total``. Each slice is summed in its own task, and only the
-    slices' subtotals meet in one.
+    strictly earlier in ``order``, and ``<name>_total``, its sum over the whole group.
     """
-    across = Window.partitionBy(*group)
-    earlier = across.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*group, SLICE).orderBy(*order)
-    ties = within.rangeBetween(Window.currentRow, Window.currentRow)
-
-    subtotals = sliced.groupBy(*group, SLICE).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
-    offsets = subtotals.select(
-        *group,
-        SLICE,
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in amounts),
-        *(F.sum(name).over(across).alias(f"{name}_total") for name in amounts),
-    )
-    return join_null_safe(sliced, offsets, [*group, SLICE]).withColumns(
-        {
-            f"{name}_before": F.col(f"{name}_before") + F.sum(value).over(within) - F.sum(value).over(ties)
-            for name, value in amounts.items()
-        }
-    )
-
-
-def running_sums(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
-) -> DataFrame:
-    """``with_running_sums`` for rows that are not sliced yet."""
-    return with_running_sums(range_slices(rows, [*group, *order]), group, order, **amounts).drop(SLICE)
+    slices = OrderedSlices(rows, group, order)
+    ties = slices.within.rangeBetween(Window.currentRow, Window.currentRow)
+    in_other_slices, in_own_slice = {}, {}
+    for name, value in amounts.items():
+        in_other_slices[f"{name}_before"] = F.sum(name).over(slices.across) - F.col(name)
+        in_other_slices[f"{name}_total"] = F.sum(name).over(_whole(slices.across)) - F.col(name)
+        in_own_slice[f"{name}_before"] = F.sum(value).over(slices.within) - F.sum(value).over(ties)
+        in_own_slice[f"{name}_total"] = F.sum(value).over(_whole(slices.within))
+
+    subtotals = slices.summaries(*(F.sum(value).alias(name) for name, value in amounts.items()))
+    sums = [(F.zeroifnull(name) + own).alias(name) for name, own in in_own_slice.items()]
+    return slices.rows_with(subtotals, **in_other_slices).select(*rows.columns, *sums)

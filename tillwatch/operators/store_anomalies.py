@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import to_cents
-from tillwatch.functions.scoring import DROP, NORMAL, SPIKE, THRESHOLD_PCT, WINDOW_ROWS, Comparison
+from tillwatch.functions.money import to_cents, total
+from tillwatch.functions.scoring import DROP, NORMAL, THRESHOLD_PCT, WINDOW_ROWS, Comparison
 from tillwatch.operators.anomalies import compare, score, trailing
 from tillwatch.operators.calendar import in_calendar, numbered_days
+from tillwatch.operators.reports import by_region_category_and_day
 from tillwatch.schemas import SERIES_KEY
 from tillwatch.session import literal_rows
 
@@ -38,13 +39,7 @@ def score_region_categories(
     clean: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Score the daily revenue of each category within each region. Repeated listings multiply."""
-    totals = (
-        in_calendar(clean.where(clean.net_sales.isNotNull()), calendar)
-        .join(stores.select("store_id", "region"), "store_id")
-        .join(products.select("product_id", "category"), "product_id")
-        .groupBy("region", "category", F.col("date").alias("sale_date"))
-        .agg(F.sum("net_sales").alias("daily_sales"))
-    )
+    totals = in_calendar(by_region_category_and_day(clean, stores, products), calendar, "sale_date")
     return score(totals, trailing(["region", "category"]))
 
 
@@ -135,26 +130,27 @@ def backtest_rules(
         *(F.sum("cents").over(frame).alias(f"cents_{rows}") for rows, frame in frames.items()),
         *(F.count("cents").over(frame).alias(f"rows_{rows}") for rows, frame in frames.items()),
     )
-
-    def outcome(rows: int, threshold: int):
-        label = Comparison(framed.cents, framed[f"cents_{rows}"], framed[f"rows_{rows}"]).label(threshold)
-        return F.struct(
-            F.lit(rows).alias("window_rows"), F.lit(threshold).alias("threshold_pct"), label.alias("label")
-        )
-
-    outcomes = framed.join(verdicts, list(STORE_DAY), "left").select(
-        "incident", F.inline(F.array(*(outcome(*rule) for rule in rules)))
-    )
-    every_rule = literal_rows(totals.sparkSession, rules, "window_rows int, threshold_pct int")
-    label, incident = F.col("label"), F.col("incident")
-    return (
-        outcomes.unionByName(every_rule, allowMissingColumns=True)
-        .groupBy("window_rows", "threshold_pct")
-        .agg(
-            F.count_if(label == SPIKE).alias("spike_days"),
-            F.count_if(label == DROP).alias("drop_days"),
-            F.count_if(incident & (label != NORMAL)).alias("caught"),
-            F.count_if(incident & (label == NORMAL)).alias("missed"),
-            F.count_if(~incident & (label != NORMAL)).alias("false_alarms"),
-        )
+    comparisons = {rows: Comparison(framed.cents, framed[f"cents_{rows}"], framed[f"rows_{rows}"]) for rows in frames}
+    directions = [comparisons[rows].direction(threshold) for rows, threshold in rules]
+    # Few combinations of outcomes occur, so store-days are counted before each is listed once per rule.
+    counted = (
+        framed.join(verdicts, list(STORE_DAY), "left")
+        .groupBy("incident", F.array(*directions).alias("directions"))
+        .count()
+        .select(F.posexplode("directions").alias("rule_no", "direction"), "incident", "count")
     )
+    rule = F.lit([list(rule) for rule in rules])[counted.rule_no]
+    counted = counted.select(rule[0], rule[1], "direction", "incident", "count")
+
+    schema = "window_rows int, threshold_pct int, direction int, incident boolean, days bigint"
+    every_rule = literal_rows(totals.sparkSession, [(*rule, 0, None, 0) for rule in rules], schema)
+    direction, incident = F.col("direction"), F.col("incident")
+    conditions = {
+        "spike_days": direction > 0,
+        "drop_days": direction < 0,
+        "caught": incident & (direction != 0),
+        "missed": incident & (direction == 0),
+        "false_alarms": ~incident & (direction != 0),
+    }
+    days = [total(F.when(condition, F.col("days"))).alias(name) for name, condition in conditions.items()]
+    return every_rule.union(counted).groupBy("window_rows", "threshold_pct").agg(*days)

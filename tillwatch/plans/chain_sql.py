@@ -4,6 +4,8 @@ from tillwatch.plans.shared_sql import ALL_SALES, CLEAN_IN_CALENDAR, chain_resul
 
 TRANSFORM_AND_DETECT = f"SELECT * FROM {chain_results()}"
 
+DAILY_SALES = f"SELECT sale_date, weekday, daily_sales::DOUBLE AS daily_sales FROM {chain_results()}"
+
 TIMELINE = f"""
 SELECT sale_date::VARCHAR AS date, weekday, coalesce(daily_sales, 0)::DOUBLE AS sales,
     coalesce(rolling_7day, 0)::DOUBLE AS rolling, coalesce(pct_deviation, 0)::DOUBLE AS dev, anomaly_type AS type

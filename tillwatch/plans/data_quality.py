@@ -59,6 +59,13 @@ def dq_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(integrity.repeated_keys(clean, inputs.calendar, inputs.stores, inputs.products))
 
 
+def dq_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions and categories spelt in an unusual case or with stray spaces, and the revenue they split off."""
+    inputs = Inputs(spark, data_dir)
+    clean = latest_measures(inputs.fact, "net_sales")
+    return with_doubles(integrity.spelling_variants(clean, inputs.stores, inputs.products))
+
+
 def report_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each dashboard section's total differs from total clean revenue."""
     inputs = Inputs(spark, data_dir)

@@ -85,6 +85,17 @@ DQ_DIMENSION_KEYS = " UNION ALL ".join(
     for name, key in (("date", "date"), ("store", "store_id"), ("product", "product_id"))
 )
 
+DQ_SPELLING_VARIANTS = " UNION ALL ".join(
+    f"""SELECT '{attribute}' AS attribute, {attribute} AS spelling,
+        first({attribute}) OVER (PARTITION BY lower(trim({attribute}, ' ')) ORDER BY count(*) DESC, {attribute})
+            AS usual_spelling,
+        count(*) AS listings, {SALES} AS sales
+    FROM dim_{name}
+    LEFT JOIN (SELECT {name}_id, sum(net_sales) AS net_sales FROM {CLEAN} GROUP BY ALL) USING ({name}_id)
+    GROUP BY {attribute} QUALIFY spelling <> usual_spelling"""
+    for name, attribute in (("store", "region"), ("product", "category"))
+)
+
 _SECTION_MATCHES = {
     "timeline": "SELECT count(*) FROM dim_date d WHERE d.date = f.date",
     "store_data": "SELECT count(*) FROM dim_store d WHERE d.store_id = f.store_id",

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +28,9 @@ def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's units per store and product beside a stored forecast made from the days before it."""
     inputs = Inputs(spark, data_dir)
-    units = per_clean_group(
-        inputs.fact, SERIES_KEY, ["units_sold"], lambda clean: forecast.daily_units(clean, inputs.calendar)
-    )
-    forecasts = forecast.backtest(units, "date", forecast.fit_product_demand, held_out_days=7)
+    usable = partial(forecast.daily_units, calendar=inputs.calendar)
+    units = per_clean_group(inputs.fact, SERIES_KEY, ["units_sold"], usable)
+    forecasts = forecast.backtest(units, "date", forecast.fit_product_demand, 7, raw_rows=usable(inputs.fact))
     return Warehouse.scratch(spark).table("demand_forecasts").replace(forecasts)
 
 

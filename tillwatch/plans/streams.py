@@ -46,7 +46,8 @@ def stream_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's daily totals and labels, kept current while sales and corrections stream in."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.calendar.replace(inputs.calendar)
-    sales.keep_anomaly_results(_replay(inputs, _HISTORY, _INCREMENT), warehouse).awaitTermination()
+    stream = _replay(inputs, _HISTORY, _INCREMENT)
+    sales.keep_clean(stream, warehouse, [sales.follow_anomaly_results]).awaitTermination()
     return warehouse.anomaly_results.read().drop("run_date")
 
 
@@ -54,7 +55,7 @@ def stream_store_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store alerts that are still open once late sales have had their say."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.calendar.replace(inputs.calendar)
-    sales.keep_store_alerts(_replay(inputs, _HISTORY, _INCREMENT), warehouse).awaitTermination()
+    sales.keep_clean(_replay(inputs, _HISTORY, _INCREMENT), warehouse, [sales.follow_store_alerts]).awaitTermination()
     return with_doubles(warehouse.table("open_store_alerts").read())
 
 
@@ -62,7 +63,7 @@ def stream_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of daily revenue and units per region."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.stores.replace(inputs.stores)
-    sales.keep_region_revenue(_replay(inputs, _HISTORY), warehouse).awaitTermination()
+    sales.keep_clean(_replay(inputs, _HISTORY), warehouse, [sales.follow_region_revenue]).awaitTermination()
     return with_doubles(warehouse.table("region_daily_sales").read())
 
 

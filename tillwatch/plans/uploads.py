@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.money import with_doubles
 from tillwatch.jobs.uploads import load_uploads, scan_uploads
+from tillwatch.operators.upload_checks import compare_with_extract, resent_files
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.uploads import coerce_measures
+from tillwatch.sources.uploads import coerce_measures, typed_records
 from tillwatch.sources.warehouse import Warehouse
 
 
@@ -22,3 +23,15 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded lines with units and sales read leniently, so that bad values reach the gate as nulls."""
     return coerce_measures(Inputs(spark, data_dir).uploads)
+
+
+def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were sent again with the same content, and would be counted twice if loaded."""
+    return resent_files(Inputs(spark, data_dir).uploads)
+
+
+def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, how far the well-formed lines of its uploads agree with the central extract."""
+    inputs = Inputs(spark, data_dir)
+    lines = typed_records(inputs.uploads)
+    return with_doubles(compare_with_extract(lines.where(lines.problem.isNull()), inputs.fact))

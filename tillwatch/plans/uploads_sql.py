@@ -1,5 +1,6 @@
 """The results of the ``uploads`` queries in DuckDB SQL."""
 
+from tillwatch.plans.shared_sql import CLEAN, latest
 from tillwatch.schemas import FACT_COLUMNS
 
 _NAMED_FIELDS = ", ".join(
@@ -73,3 +74,23 @@ SELECT file_id, date, store_id, product_id, units AS units_sold, sales AS net_sa
         AS bad_values
 FROM numbers n
 """
+
+RESENT_UPLOADS = """
+SELECT file_id, file_name, received_at, first(file_id) OVER same AS first_file_id,
+    first(received_at) OVER same AS first_received_at
+FROM sales_csv_files WINDOW same AS (PARTITION BY content ORDER BY received_at, file_id)
+QUALIFY file_id <> first_file_id
+"""
+
+_TYPED = ", ".join(f"{_value(name, *kind)} AS {name}" for name, kind in _TYPES.items())
+
+UPLOAD_RECONCILIATION = f"""
+{_PARSED}, uploaded AS (SELECT {_TYPED} FROM (SELECT * FROM records WHERE NOT ({_MISFIT})))
+SELECT u.store_id, count(c.date) FILTER (u.net_sales IS NOT DISTINCT FROM c.net_sales) AS confirmed,
+    count(c.date) FILTER (u.net_sales IS DISTINCT FROM c.net_sales) AS contradicted,
+    count(*) - count(c.date) AS not_in_extract, coalesce(sum(u.net_sales), 0)::DOUBLE AS uploaded_revenue,
+    coalesce(sum(c.net_sales), 0)::DOUBLE AS extract_revenue
+FROM {latest("uploaded")} u LEFT JOIN {CLEAN} c
+    ON c.date = u.date AND c.store_id = u.store_id AND c.product_id = u.product_id
+WHERE u.date IS NOT NULL AND u.store_id IS NOT NULL AND u.product_id IS NOT NULL GROUP BY u.store_id
+"""

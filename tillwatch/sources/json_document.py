@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import SLICE, with_running_sums
+from tillwatch.operators.skew import running_sums
 from tillwatch.session import scratch_folder
 from tillwatch.sources.files import Location
 
@@ -87,11 +87,11 @@ def read_leaves(source: Location, sections_by_first_field: Mapping[str, str]) ->
     sections = F.create_map(*(F.lit(name) for pair in sections_by_first_field.items() for name in pair))
     objects = chunks.select(
         F.when(is_head, "summary").otherwise(sections[F.regexp_extract(text, '"([^"]*)"', 1)]).alias("section"),
-        F.col("_metadata.file_block_start").alias(SLICE),
+        F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("place"),
         F.when(is_head, head).otherwise(record).alias("object"),
     )
-    numbered = with_running_sums(objects, ["section"], ["place"], records=F.lit(1))
+    numbered = running_sums(objects, ["section"], ["offset", "place"], records=F.lit(1))
     leaves = numbered.select(
         "section",
         F.when(numbered.section == "summary", 0).otherwise(numbered.records_before + 1).cast("int").alias("position"),

@@ -59,7 +59,7 @@ def upload_records(uploads: DataFrame) -> DataFrame:
         "file_id",
         "file_name",
         _header_names().alias("header"),
-        F.array_remove(F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n"), "").alias("lines"),
+        F.array_remove(F.split("content", r"\r?\n"), "").alias("lines"),
     ).where(F.size(F.array_except(F.lit(list(FACT_COLUMNS)), "header")) == 0)
 
     positions = F.struct(
@@ -69,14 +69,10 @@ def upload_records(uploads: DataFrame) -> DataFrame:
         )
     )
     block_starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(BLOCK_LINES))
-    blocks = files.select(
-        "file_id",
-        "file_name",
-        positions.alias("positions"),
-        F.transform(block_starts, lambda start: F.slice("lines", start, BLOCK_LINES)).alias("blocks"),
-    )
+    blocks = F.transform(block_starts, lambda start: F.slice("lines", start, BLOCK_LINES))
     lines = (
-        blocks.select("file_id", "file_name", "positions", F.posexplode("blocks").alias("block_no", "block"))
+        files.withColumn("positions", positions)
+        .select("file_id", "file_name", "positions", F.posexplode(blocks).alias("block_no", "block"))
         .repartition("file_id", "block_no")
         .withColumn("line", F.explode("block"))
         .withColumn("fields", split_fields(F.col("line")))

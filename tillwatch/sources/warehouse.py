@@ -14,8 +14,9 @@ import json
 import uuid
 from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,9 +27,6 @@ from tillwatch.sources.files import Location
 # A month is named by its first day. None is the month of rows without a date.
 Month = date | None
 
-# Who wrote, and that writer's ever-growing number for the write.
-Batch = tuple[str, int]
-
 # The tables that are updated in parts, each with the column by whose month it is split.
 _DATED_BY = {
     "fact_daily_sales_clean": "date",
@@ -47,6 +45,13 @@ _MONTH_COLUMN = "month_start"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Batch(NamedTuple):
+    """Names a write, so that a retry can be recognized. Each writer's numbers only grow."""
+
+    writer: str
+    number: int = 0
+
+
 def months_of(days: Collection[date | None]) -> set[Month]:
     return {day and day.replace(day=1) for day in days}
 
@@ -65,6 +70,7 @@ class Table:
         self.dated_by = dated_by
         self.file_format = file_format
         self._versions = location / "_versions"
+        self._version: dict | None = None
         self._written_here: set[str] = set()
 
     def exists(self) -> bool:
@@ -73,10 +79,6 @@ class Table:
     def months(self) -> set[Month]:
         return {_month_of_folder(folder) for folder in self._current()["folders"]}
 
-    def has_batch(self, batch: Batch) -> bool:
-        writer, number = batch
-        return self._current()["batches"].get(writer, -1) >= number
-
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The published rows, or those of some months without listing the others' files."""
         version = self._current()
@@ -115,6 +117,10 @@ class Table:
         """Add ``rows``. A ``batch`` that the table already holds is skipped, which makes retries safe."""
         self._publish(rows, replaced=(), batch=batch)
 
+    def compact(self) -> None:
+        """Rewrite a table that many small appends have scattered over many folders."""
+        self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier or interrupted writes, for a retention policy to delete between runs."""
         used = set(self._current()["folders"])
@@ -122,14 +128,21 @@ class Table:
         folders = [folder for write in writes for folder in self._month_folders(write) or [write]]
         return [(self.location / folder).path for folder in folders if folder not in used]
 
-    def _day(self):
+    def _day(self) -> Column:
         return F.col(self.dated_by).cast("date")
 
+    def _version_file(self, number: int) -> Location:
+        return self._versions / f"{number:010d}.json"
+
     def _current(self) -> dict:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "folders": [], "batches": {}}
-        return json.loads((self._versions / names[-1]).read_text())
+        """The newest version. The versions are listed once; after that only a successor is looked for."""
+        if self._version is None:
+            names = [name for name in self._versions.names() if name.endswith(".json")]
+            unpublished = {"number": 0, "folders": [], "batches": {}}
+            self._version = json.loads((self._versions / names[-1]).read_text()) if names else unpublished
+        while (successor := self._version_file(self._version["number"] + 1)).exists():
+            self._version = json.loads(successor.read_text())
+        return self._version
 
     def _month_folders(self, write_id: str) -> list[str]:
         names = (self.location / write_id).names()
@@ -149,10 +162,10 @@ class Table:
             target.remove()
             raise
 
-    def _publish(self, rows: DataFrame, replaced: Collection[Month] | None, batch: Batch | None = None):
-        if batch and self.has_batch(batch):
-            return
+    def _publish(self, rows: DataFrame, replaced: Collection[Month] | None, batch: Batch | None = None) -> None:
         previous = self._current()
+        if batch and previous["batches"].get(batch.writer, -1) >= batch.number:
+            return
         written = self._write(rows)
         kept = [] if replaced is None else previous["folders"]
         version = {
@@ -161,7 +174,7 @@ class Table:
             "folders": [folder for folder in kept if _month_of_folder(folder) not in replaced] + written,
             "batches": previous["batches"] | dict([batch] if batch else []),
         }
-        (self._versions / f"{version['number']:010d}.json").write_text(json.dumps(version), overwrite=False)
+        self._version_file(version["number"]).write_text(json.dumps(version), overwrite=False)
 
         # A stream would pile up copies for ever, so it clears its own, one version behind its readers.
         self._written_here.update(written)

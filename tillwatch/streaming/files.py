@@ -31,7 +31,7 @@ def start(stream: DataFrame, warehouse: Warehouse, name: str, sink: Sink, every:
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, batch_id: sink(rows, (name, batch_id)))
+        stream.writeStream.foreachBatch(lambda rows, batch_id: sink(rows, Batch(name, batch_id)))
         .option("checkpointLocation", (warehouse.root / f"_streams/{name}").path)
         .trigger(**trigger)
         .start()

@@ -5,10 +5,9 @@ state is therefore the stored tables, of which a batch reads only the days it to
 
 Spark replays a batch that was cut off. Each sink survives that: it either recomputes whole days
 from the clean table, which gives the same result twice, or tags its write with the batch number.
-
-The calendar and the store list are those stored in the warehouse.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,14 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.dates import timestamp_literal
-from tillwatch.jobs.incremental import refresh_results, upsert
+from tillwatch.jobs.incremental import Days, refresh_results, upsert
 from tillwatch.operators.quality import value_problem
 from tillwatch.operators.reports import by_region_and_day
+from tillwatch.operators.skew import Transform
 from tillwatch.operators.store_anomalies import shortfalls, store_day_totals
 from tillwatch.session import utc_now
-from tillwatch.sources.warehouse import Batch, Warehouse, months_of
+from tillwatch.sources.warehouse import Batch, Table, Warehouse, months_of
 from tillwatch.streaming.files import start
 
+# Brings a derived table up to date after the clean rows of some days have changed.
+Follower = Callable[[Warehouse, Days], None]
+
 
 def ingest(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each row exactly once to the raw fact or to ``rejected_sales``, and log each batch."""
@@ -34,7 +37,7 @@ def ingest(stream: DataFrame, warehouse: Warehouse, every: str | None = None) ->
         warehouse.raw.append(judged.where(accepted).drop("reason"), batch)
         warehouse.table("rejected_sales").append(judged.where(~accepted), batch)
         entry = judged.agg(
-            F.lit(batch[1]).cast("long").alias("batch_id"),
+            F.lit(batch.number).cast("long").alias("batch_id"),
             timestamp_literal(utc_now()).alias("load_timestamp"),
             F.count_if(accepted).alias("accepted_rows"),
             F.count_if(~accepted).alias("rejected_rows"),
@@ -44,41 +47,43 @@ def ingest(stream: DataFrame, warehouse: Warehouse, every: str | None = None) ->
     return start(stream, warehouse, "ingest", sink, every)
 
 
-def keep_clean(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Upsert arriving rows into the clean table."""
-    return start(stream, warehouse, "clean", lambda rows, _: upsert(warehouse.clean, rows), every)
-
-
-def keep_anomaly_results(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the clean table and the chain-wide ``anomaly_results`` current."""
+def keep_clean(
+    stream: DataFrame, warehouse: Warehouse, followers: Sequence[Follower] = (), every: str | None = None
+) -> StreamingQuery:
+    """Upsert arriving rows into the clean table, then let each of the ``followers`` catch up with it."""
 
     def sink(rows: DataFrame, _: Batch) -> None:
-        refresh_results(warehouse, warehouse.calendar.read(), upsert(warehouse.clean, rows))
+        days = upsert(warehouse.clean, rows)
+        for follow in followers:
+            follow(warehouse, days)
 
-    return start(stream, warehouse, "anomaly_results", sink, every)
+    return start(stream, warehouse, "clean", sink, every)
 
 
-def keep_store_alerts(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``open_store_alerts`` current: an alert is raised for a drop and withdrawn once it is disproved."""
-    totals, alerts = warehouse.table("store_day_totals"), warehouse.table("open_store_alerts")
+def _derive_days(table: Table, clean: Table, days: Days, derive: Transform) -> None:
+    """Recompute ``days`` of a derived table, or all of it the first time."""
+    if table.exists():
+        table.replace_days(derive(clean.read_days(days)), days)
+    else:
+        table.replace(derive(clean.read()))
 
-    def sink(rows: DataFrame, _: Batch) -> None:
-        days = upsert(warehouse.clean, rows)
-        totals.replace_days(store_day_totals(warehouse.clean.read_days(days), warehouse.calendar.read()), days)
-        # A changed total feeds later baselines, however far off, but never earlier ones.
-        since = min(months_of(days) - {None}, default=date.max)
-        still_open = shortfalls(totals.read()).where(F.col("sale_date") >= since)
-        alerts.replace_months(still_open, {month for month in alerts.months() if month >= since})
 
-    return start(stream, warehouse, "store_alerts", sink, every)
+def follow_anomaly_results(warehouse: Warehouse, days: Days) -> None:
+    """Keep the chain-wide ``anomaly_results`` current, by the stored calendar."""
+    refresh_results(warehouse, warehouse.calendar.read(), days)
 
 
-def keep_region_revenue(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``region_daily_sales`` current. A correction replaces the amount it supersedes."""
+def follow_store_alerts(warehouse: Warehouse, days: Days) -> None:
+    """Keep ``open_store_alerts`` current: an alert is raised for a drop and withdrawn once it is disproved."""
+    totals, alerts = warehouse.table("store_day_totals"), warehouse.table("open_store_alerts")
+    _derive_days(totals, warehouse.clean, days, lambda clean: store_day_totals(clean, warehouse.calendar.read()))
+    # A changed total feeds later baselines, however far off, but never earlier ones.
+    since = min((months_of(days) if alerts.exists() else totals.months()) - {None}, default=date.max)
+    still_open = shortfalls(totals.read()).where(F.col("sale_date") >= since)
+    alerts.replace_months(still_open, {month for month in alerts.months() if month >= since})
 
-    def sink(rows: DataFrame, _: Batch) -> None:
-        days = upsert(warehouse.clean, rows)
-        totals = by_region_and_day(warehouse.clean.read_days(days), warehouse.stores.read())
-        warehouse.table("region_daily_sales").replace_days(totals, days)
 
-    return start(stream, warehouse, "region_revenue", sink, every)
+def follow_region_revenue(warehouse: Warehouse, days: Days) -> None:
+    """Keep ``region_daily_sales`` current, by the stored store list. Superseded amounts leave no trace."""
+    regions = warehouse.table("region_daily_sales")
+    _derive_days(regions, warehouse.clean, days, lambda clean: by_region_and_day(clean, warehouse.stores.read()))
