@@ -15,13 +15,15 @@ EVENTS = {
     20: lambda store, product: 0 if store // 10 == 2 else 1,
     30: lambda store, product: 5 if product == 3 else 1,
     40: lambda store, product: 6 if store in (1, 38) else 1,
+    50: lambda store, product: 5 if store == 0 or product == 7 else 1,
+    60: lambda store, product: 1.2,
 }
 
 
 def test_planted_events_are_found(spark):
     sales = [
         sale(on, store, product, amount=10 * factor)
-        for on in range(42)
+        for on in range(62)
         for store in range(40)
         for product in range(12)
         if (factor := EVENTS[on](store, product) if on in EVENTS else 1)
@@ -41,5 +43,7 @@ def test_planted_events_are_found(spark):
         (day(20), "DROP"): [("city", "city 2")],
         (day(30), "SPIKE"): [("product_id", "3")],
         (day(40), "SPIKE"): [("store_id", "1"), ("store_id", "38")],
+        (day(50), "SPIKE"): [("product_id", "7"), ("store_id", "0")],
+        (day(60), "SPIKE"): [("chain", "all other sales")],
     }
-    assert list(explained.values()) == pytest.approx([100] * 4)
+    assert list(explained.values()) == pytest.approx([100] * len(EVENTS))

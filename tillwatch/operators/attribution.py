@@ -4,18 +4,21 @@ A slice's contribution is its revenue that day minus its own mean over the chain
 days counting as 0. The contributions of slices that partition the sales add up to the chain's excess.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import on_days
 from tillwatch.functions.money import percent, to_cents, total
 from tillwatch.functions.scoring import NORMAL, SPIKE, Comparison
 from tillwatch.operators.anomalies import compare, trailing
 from tillwatch.operators.calendar import in_calendar
 from tillwatch.operators.dedup import first_per_group
 from tillwatch.operators.dimensions import join_dimension
-from tillwatch.session import materialize
+from tillwatch.schemas import SERIES_KEY
+from tillwatch.session import literal_rows, materialize
 
 # The ways of slicing sales that the search for root causes tries.
 SLICINGS = (
@@ -26,6 +29,10 @@ SLICINGS = (
     ("store_id",),
     ("product_id",),
 )
+_ATTRIBUTES = ("region", "city", "store_id", "category", "product_id")
+
+# What is known of an abnormal day as a whole.
+_DAY_COLUMNS = ("sale_date", "anomaly_type", "frame_rows", "chain_frame_cents", "chain_excess")
 
 
 def _abnormal_frames(sales: DataFrame) -> DataFrame:
@@ -48,12 +55,11 @@ def _abnormal_frames(sales: DataFrame) -> DataFrame:
 
 def _slice_figures(sales: DataFrame, frames: DataFrame, slice_key: Sequence[str]) -> DataFrame:
     """Per abnormal day and slice, the figures that ``Comparison.of_columns`` reads."""
-    day_columns = [name for name in frames.columns if name != "date"]
     cents = to_cents(F.col("net_sales"))
     # The frames hold at most seven rows per calendar day, which bounds the broadcast.
     return (
         sales.join(F.broadcast(frames), "date")
-        .groupBy(*day_columns, *slice_key)
+        .groupBy(*_DAY_COLUMNS, *slice_key)
         .agg(
             total(F.when(F.col("date") == F.col("sale_date"), cents)).alias("cents"),
             F.sum(cents).alias("frame_cents"),
@@ -87,27 +93,43 @@ def leading_stores(store_sales: DataFrame, top: int = 5) -> DataFrame:
     ).where(F.col("driver_rank") <= top)
 
 
-def _sales_per_slice(clean: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Daily ``net_sales`` of every ``slice`` of every ``slicing``. Each sale counts once per slicing."""
+def _labelled_cells(clean: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """The figures of each store and product on each abnormal day. An id listed twice counts once."""
 
     def single_listing(dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
-        return first_per_group(dimension.select(key, *attributes), [key], [F.asc_nulls_last(a) for a in attributes])
+        return first_per_group(dimension.select(key, *attributes), [key], [*map(F.asc_nulls_last, attributes)])
 
-    attributes = list(dict.fromkeys(name for slicing in SLICINGS for name in slicing))
-    used = {name: F.grouping(name) == 0 for name in attributes}
-    values = {name: F.coalesce(F.col(name).cast("string"), F.lit("(unknown)")) for name in attributes}
     sales = in_calendar(clean.where(clean.net_sales.isNotNull()), calendar)
-    sales = join_dimension(sales, single_listing(stores, "store_id", "region", "city"), "store_id", "left")
-    sales = join_dimension(sales, single_listing(products, "product_id", "category"), "product_id", "left")
-    return (
-        sales.groupingSets([["date", *slicing] for slicing in SLICINGS], "date", *attributes)
-        .agg(
-            F.concat_ws(" / ", *(F.when(used[name], name) for name in attributes)).alias("slicing"),
-            F.concat_ws(" / ", *(F.when(used[name], values[name]) for name in attributes)).alias("slice"),
-            F.sum("net_sales").alias("net_sales"),
-        )
-        .drop(*attributes)
-    )
+    cells = _slice_figures(sales, _abnormal_frames(sales), SERIES_KEY)
+    cells = join_dimension(cells, single_listing(stores, "store_id", "region", "city"), "store_id", "left")
+    return join_dimension(cells, single_listing(products, "product_id", "category"), "product_id", "left")
+
+
+def _figure_sums() -> list[Column]:
+    return [F.sum("cents").alias("cents"), F.sum("frame_cents").alias("frame_cents")]
+
+
+def _share_of_baseline() -> Column:
+    return percent(F.col("frame_cents"), F.col("chain_frame_cents"))
+
+
+def _most_telling_slices(cells: DataFrame, concentration: float, min_gain_pct: float) -> DataFrame:
+    """Per day, the slice whose share of the excess goes furthest beyond what its size accounts for."""
+    fixed = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in _ATTRIBUTES)))
+    groupings = [[*_DAY_COLUMNS, *slicing] for slicing in SLICINGS]
+    gain = _share_of_excess(Comparison.of_columns().scaled_excess) - concentration * F.abs(_share_of_baseline())
+    slices = cells.groupingSets(groupings, *_DAY_COLUMNS, *_ATTRIBUTES).agg(fixed.alias("fixed"), *_figure_sums())
+    order = [gain.desc(), F.size("fixed"), "fixed", *_ATTRIBUTES]
+    return first_per_group(slices.where(gain >= min_gain_pct), ["sale_date"], order)
+
+
+def _outside(cells: DataFrame, slices: DataFrame) -> DataFrame:
+    """The cells that none of their day's ``slices`` covers."""
+    taken = F.col("taken")
+    matches = [~F.array_contains(taken.fixed, name) | taken[name].eqNullSafe(F.col(name)) for name in _ATTRIBUTES]
+    # There are only a few slices per calendar day, which bounds the broadcast.
+    nested = F.broadcast(slices.select(F.struct("*").alias("taken")))
+    return cells.join(nested, [taken.sale_date == F.col("sale_date"), *matches], "left_anti")
 
 
 def root_causes(
@@ -115,60 +137,56 @@ def root_causes(
     calendar: DataFrame,
     stores: DataFrame,
     products: DataFrame,
-    max_slices: int = 5,
-    target_pct: float = 60,
+    max_slices: int = 4,
+    target_pct: float = 80,
+    concentration: float = 1.5,
+    min_gain_pct: float = 3,
 ) -> DataFrame:
-    """For each abnormal day, a few disjoint slices that explain ``target_pct`` of its excess.
+    """For each abnormal day, a few slices of any kind that together explain ``target_pct`` of its excess.
 
-    Within each slicing, slices are taken in order of contribution until the target is met. Of the
-    slicings that meet it with at most ``max_slices``, the most specific wins: the one whose slices
-    normally carry the least revenue. If none meets it, the one that explains most is reported, and
-    ``cumulative_pct`` shows how far it got. Shares are of the whole chain's excess and baseline.
+    Any large slice explains much of a general move, so a slice scores its share of the excess less
+    ``concentration`` times its share of ordinary revenue. The best one is taken, its sales are
+    removed so that overlaps count once, and the search repeats on the rest for all days at once.
+
+    A day that ``max_slices`` slices scoring ``min_gain_pct`` cannot explain moved broadly. Its last
+    row says so, under the slicing 'chain'.
     """
-    sales = materialize(_sales_per_slice(clean, calendar, stores, products))
     own = Comparison.of_columns()
-    frames = _abnormal_frames(sales.where(sales.slicing == " / ".join(SLICINGS[0])))
-    slices = _slice_figures(sales, frames, ["slicing", "slice"]).withColumn(
-        "share_pct", _share_of_excess(own.scaled_excess)
-    )
-
-    candidate = Window.partitionBy("sale_date", "slicing")
-    in_order = candidate.orderBy(F.desc("share_pct"), "slice")
-    so_far = F.sum(own.scaled_excess).over(in_order)
-    needed = (
-        slices.where(slices.share_pct > 0)
-        .withColumn("cause_rank", F.row_number().over(in_order))
-        .where(F.col("cause_rank") <= max_slices)
-        .withColumns(
-            {
-                "cumulative_pct": _share_of_excess(so_far),
-                "explained_before": _share_of_excess(so_far - own.scaled_excess),
-            }
-        )
-        .where(F.col("explained_before") < target_pct)
-        .withColumns(
-            {
-                "explained": F.least(F.max("cumulative_pct").over(candidate), F.lit(target_pct)),
-                "usual_size": F.sum("frame_cents").over(candidate),
-                "slice_count": F.count("*").over(candidate),
-            }
-        )
-    )
-    merit = Window.partitionBy("sale_date").orderBy(F.desc("explained"), "usual_size", "slice_count", "slicing")
-    return (
-        needed.withColumn("merit", F.rank().over(merit))
-        .where(F.col("merit") == 1)
-        .select(
-            "sale_date",
-            "anomaly_type",
-            "cause_rank",
-            "slicing",
-            "slice",
-            (own.cents / 100).alias("sales"),
-            own.baseline().alias("baseline"),
-            own.excess().alias("contribution"),
-            "share_pct",
-            "cumulative_pct",
-            percent(own.frame_cents, F.col("chain_frame_cents")).alias("baseline_share_pct"),
-        )
+    share = _share_of_excess(own.scaled_excess)
+    cells = materialize(_labelled_cells(clean, calendar, stores, products))
+    found, explained, remaining = [], Counter(), cells
+    for rank in range(1, max_slices + 1):
+        best = _most_telling_slices(remaining, concentration, min_gain_pct)
+        best = best.withColumns({"cause_rank": F.lit(rank), "share_pct": share})
+        picks = best.collect()
+        found += picks
+        explained.update({pick.sale_date: pick.share_pct for pick in picks})
+        causes = literal_rows(cells.sparkSession, found, best.schema.toNullable())
+        open_days = {pick.sale_date for pick in picks if explained[pick.sale_date] < target_pct}
+        if not open_days:
+            break
+        remaining = _outside(cells.where(on_days(cells.sale_date, open_days)), causes)
+
+    settled_days = {day for day, pct in explained.items() if pct >= target_pct}
+    unexplained = _outside(cells.where(~on_days(cells.sale_date, settled_days)), causes)
+    broad_moves = unexplained.groupBy(*_DAY_COLUMNS).agg(*_figure_sums())
+
+    in_order = Window.partitionBy("sale_date").orderBy(F.asc_nulls_last("cause_rank"))
+    is_broad = F.isnull("fixed")
+    values = [
+        F.when(F.array_contains("fixed", name), F.coalesce(F.col(name).cast("string"), F.lit("(unknown)")))
+        for name in _ATTRIBUTES
+    ]
+    return causes.unionByName(broad_moves, allowMissingColumns=True).select(
+        "sale_date",
+        "anomaly_type",
+        F.row_number().over(in_order).alias("cause_rank"),
+        F.when(is_broad, "chain").otherwise(F.array_join("fixed", " / ")).alias("slicing"),
+        F.when(is_broad, "all other sales").otherwise(F.concat_ws(" / ", *values)).alias("slice"),
+        (own.cents / 100).alias("sales"),
+        own.baseline().alias("baseline"),
+        own.excess().alias("contribution"),
+        share.alias("share_pct"),
+        _share_of_excess(F.sum(own.scaled_excess).over(in_order)).alias("cumulative_pct"),
+        _share_of_baseline().alias("baseline_share_pct"),
     )
