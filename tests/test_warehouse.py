@@ -10,7 +10,7 @@ from tests.builders import day, fact, sale
 from tests.comparison import assert_same_rows
 from tillwatch.session import literal_rows, shared_folder
 from tillwatch.sources.files import Location
-from tillwatch.sources.json_document import Section, read_leaves, write_document
+from tillwatch.sources.json_document import read_leaves, write_document
 from tillwatch.sources.warehouse import Batch, Warehouse
 
 
@@ -84,8 +84,7 @@ def test_a_document_is_written_and_read_in_parts(spark, tmp_path, set_conf):
     records = [{"id": number, "name": names[number % 5]} for number in range(300)]
     rows = literal_rows(spark, [record.values() for record in records], "id bigint, name string").repartition(4)
     target = Location(spark, str(tmp_path / "document.json"))
-    sections = [Section("rows", rows, [-rows.id]), Section("none", rows.limit(0), [rows.id])]
-    write_document(target, {"count": 300}, sections)
+    write_document(target, {"count": 300}, {"rows": rows.orderBy(F.desc("id")), "none": rows.limit(0)})
 
     expected = {"count": 300, "rows": records[::-1], "none": []}
     assert Path(target.path).read_text() == json.dumps(expected, indent=2, ensure_ascii=False) + "\n"

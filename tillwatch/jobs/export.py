@@ -13,7 +13,7 @@ from tillwatch.operators.anomalies import compare, headline_figures, trailing
 from tillwatch.operators.dedup import side_by_side
 from tillwatch.session import utc_now
 from tillwatch.sources.files import Location
-from tillwatch.sources.json_document import Section, read_leaves, write_document
+from tillwatch.sources.json_document import read_leaves, write_document
 from tillwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,8 +29,8 @@ _SECTIONS = {
 
 
 def timeline(results: DataFrame) -> DataFrame:
-    """Anomaly results under the dashboard's names, with 0 for missing figures."""
-    return results.select(
+    """Anomaly results under the dashboard's names, oldest first, with 0 for missing figures."""
+    return results.orderBy("sale_date", F.asc_nulls_last("weekday")).select(
         results.sale_date.cast("string").alias("date"),
         "weekday",
         F.zeroifnull("daily_sales").alias("sales"),
@@ -54,17 +54,13 @@ def publish_dashboard(
     dupes = (figures.raw_count - figures.clean_count).alias("dupes")
     summary = with_doubles(figures.select(*figures.columns[:2], dupes, *figures.columns[2:])).first().asDict()
 
-    def section(name: str, rows: DataFrame, *key: str, best_first: bool = False) -> Section:
-        return Section(name, rows, ([-rows.sales] if best_first else []) + [rows[column] for column in key])
-
-    by_store = reports.by_store(totals["store_id"], stores)
-    sections = [
-        section("timeline", timeline(results), "date", "weekday"),
-        section("store_data", by_store, "store_id", "name", "region", "city", best_first=True),
-        section("cat_data", reports.by_category(totals["product_id"], products), "cat", best_first=True),
-        section("region_data", reports.by_region(totals["store_id"], stores), "region", best_first=True),
-        section("monthly_data", reports.by_month(totals["date"]), "month"),
-    ]
+    sections = {
+        "timeline": timeline(results),
+        "store_data": reports.by_store(totals["store_id"], stores),
+        "cat_data": reports.by_category(totals["product_id"], products),
+        "region_data": reports.by_region(totals["store_id"], stores),
+        "monthly_data": reports.by_month(totals["date"]),
+    }
     write_document(warehouse.dashboard, {"generated_at": (run_time or utc_now()).isoformat(), **summary}, sections)
     log.info("Published %s: %s", warehouse.dashboard.path, summary)
 

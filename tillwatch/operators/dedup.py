@@ -42,10 +42,18 @@ def deciding_columns(fact: DataFrame, measures: Sequence[str]) -> DataFrame:
     return fact.select(*SALE_KEY, *VERSION_ORDER[:depth])
 
 
-def latest_measures(fact: DataFrame, *measures: str) -> DataFrame:
-    """The key and some ``measures`` of the clean fact, from a narrower scan and shuffle."""
+def latest_measures(fact: DataFrame, *measures: str, together: Sequence[str] = ()) -> DataFrame:
+    """The key and some ``measures`` of the clean fact, from a narrower scan and shuffle.
+
+    Sales that agree on the key columns in ``together`` land in the same task. A sum per store or
+    product that follows is then complete before it shuffles, however many of those there are.
+    """
+
+    def clean(versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, SALE_KEY, newest_first(versions)).select(*SALE_KEY, *measures)
+
     versions = deciding_columns(fact, measures)
-    return first_per_group(versions, SALE_KEY, newest_first(versions)).select(*SALE_KEY, *measures)
+    return per_group(versions, together, clean) if together else clean(versions)
 
 
 def per_clean_group(

@@ -1,5 +1,8 @@
 """Estimates from fixed-size, mergeable summaries: tasks exchange sketches instead of rows."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,9 +80,7 @@ def heavy_hitters(clean: DataFrame, min_share: float = 0.005, counters: int = 20
     the month (Agarwal et al., "Mergeable Summaries", 2012), and the cut-off is lowered by as much.
     """
 
-    def summarize(batches):
-        import pandas as pd
-
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summaries, month_units = {}, {}
         for batch in batches:
             for month, sales in batch.groupby("month"):

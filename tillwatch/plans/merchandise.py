@@ -26,7 +26,8 @@ def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by revenue and classed A, B or C by cumulative share."""
-    return with_doubles(products.abc_classes(latest_measures(Inputs(spark, data_dir).fact, "net_sales")))
+    clean = latest_measures(Inputs(spark, data_dir).fact, "net_sales", together=["product_id"])
+    return with_doubles(products.abc_classes(clean))
 
 
 def robust_sale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,19 +25,22 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units per store, highest revenue first."""
     inputs = Inputs(spark, data_dir)
-    return with_doubles(reports.by_store(latest_measures(inputs.fact, *MEASURES), inputs.stores))
+    clean = latest_measures(inputs.fact, *MEASURES, together=["store_id"])
+    return with_doubles(reports.by_store(clean, inputs.stores))
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units per product category, highest revenue first."""
     inputs = Inputs(spark, data_dir)
-    return with_doubles(reports.by_category(latest_measures(inputs.fact, *MEASURES), inputs.products))
+    clean = latest_measures(inputs.fact, *MEASURES, together=["product_id"])
+    return with_doubles(reports.by_category(clean, inputs.products))
 
 
 def region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per region, highest first."""
     inputs = Inputs(spark, data_dir)
-    return with_doubles(reports.by_region(latest_measures(inputs.fact, "net_sales"), inputs.stores))
+    clean = latest_measures(inputs.fact, "net_sales", together=["store_id"])
+    return with_doubles(reports.by_region(clean, inputs.stores))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,8 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month growth per region, leaving out newly opened stores."""
     inputs = Inputs(spark, data_dir)
-    return with_doubles(stores.comparable_growth(latest_measures(inputs.fact, "net_sales"), inputs.stores))
+    clean = latest_measures(inputs.fact, "net_sales", together=["store_id"])
+    return with_doubles(stores.comparable_growth(clean, inputs.stores))
 
 
 def store_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

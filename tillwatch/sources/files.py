@@ -31,6 +31,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         file_system, path = self._resolve()

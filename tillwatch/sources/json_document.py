@@ -5,9 +5,7 @@ records; the finished text is then only copied, part by part, into the single fi
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +17,6 @@ from tillwatch.sources.files import Location
 _RECORD_INDENT = "\n    "
 
 
-@dataclass(frozen=True)
-class Section:
-    """An array of the document: ``rows`` ascending by the ``order`` expressions, nulls last."""
-
-    name: str
-    rows: DataFrame
-    order: Sequence[Column]
-
-
 def _record_text() -> Column:
     """A row as an indented JSON object, led by the comma that separates it from the one before."""
     pretty = F.to_json(F.struct("*"), {"pretty": "true", "ignoreNullFields": "false"})
@@ -35,41 +24,29 @@ def _record_text() -> Column:
     return F.replace(F.concat(F.lit(",\n"), tidy), F.lit("\n"), F.lit(_RECORD_INDENT))
 
 
-def _render(sections: Sequence[Section], parts: Location) -> None:
-    """Write the records' text to a folder per section, in which file order is record order."""
-
-    def rendered(section: Section) -> DataFrame:
-        sort_key = F.struct(*(part for value in section.order for part in (value.isNull(), value)))
-        return section.rows.select(
-            F.lit(section.name).alias("section"),
-            sort_key.alias(f"{section.name}_order"),
-            _record_text().alias("text"),
-        )
-
-    records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(rendered, sections))
-    ordered = records.orderBy("section", *(f"{section.name}_order" for section in sections))
+def _render(rows: DataFrame, folder: Location) -> list[Location]:
+    """Write the records' text to ``folder`` and return the files that hold any, in record order."""
     # The text writer ends each row with a separator, so each record's closing brace serves as one.
-    unclosed = ordered.text.substr(F.lit(1), F.length("text") - 1)
-    ordered.select("section", unclosed).write.partitionBy("section").text(parts.path, lineSep="}")
+    rows.select(F.rtrim(_record_text(), F.lit("}"))).write.text(folder.path, lineSep="}")
+    names = sorted((name for name in folder.names() if name.startswith("part-")), key=lambda name: (len(name), name))
+    return [folder / name for name in names if (folder / name).size()]
 
 
-def write_document(target: Location, scalars: Mapping[str, object], sections: Sequence[Section]) -> None:
-    """Replace ``target`` with the document in one step."""
-    parts = Location(target.spark, scratch_folder(target.spark))
+def write_document(target: Location, scalars: Mapping[str, object], arrays: Mapping[str, DataFrame]) -> None:
+    """Replace ``target`` with the document in one step. Each array keeps the order of its sorted rows."""
+    scratch = Location(target.spark, scratch_folder(target.spark))
     try:
-        _render(sections, parts)
+        parts = {name: _render(rows, scratch / name) for name, rows in arrays.items()}
         with target.publishing() as draft:
             draft.write(json.dumps(scalars, indent=2).removesuffix("\n}"))
-            for section in sections:
-                folder = parts / f"section={section.name}"
-                names = [name for name in folder.names() if name.startswith("part-")]
-                draft.write(f",\n  {json.dumps(section.name)}: [")
-                for position, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1]))):
-                    draft.append_file(folder / name, skip_bytes=0 if position else len(","))
-                draft.write("\n  ]" if names else "]")
+            for name, files in parts.items():
+                draft.write(f",\n  {json.dumps(name)}: [")
+                for position, file in enumerate(files):
+                    draft.append_file(file, skip_bytes=0 if position else len(","))
+                draft.write("\n  ]" if files else "]")
             draft.write("\n}\n")
     finally:
-        parts.remove()
+        scratch.remove()
 
 
 def read_leaves(source: Location, sections_by_first_field: Mapping[str, str]) -> DataFrame:
