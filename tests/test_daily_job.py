@@ -6,9 +6,9 @@ from unittest import mock
 
 import pytest
 
-from tests.builders import calendar_rows, csv_text, sale
+from tests.builders import calendar_rows, csv_text, fact, sale
 from tillwatch.cli import main
-from tillwatch.jobs.daily import Settings, run_daily
+from tillwatch.jobs.daily import Settings, SupersededRunError, run_daily
 from tillwatch.jobs.ingest import LoadError, csv_sources, reload_tables
 from tillwatch.operators.quality import GateRules
 from tillwatch.schemas import STAR_SCHEMA
@@ -121,6 +121,16 @@ def test_a_failed_stage_is_retried_only_once(warehouse, tmp_path):
         assert outcomes[1].failed_check == "unknown_ids"
 
 
+def test_a_run_cannot_resume_on_tables_that_a_later_run_loaded(spark, warehouse, tmp_path):
+    folder = write_extracts(tmp_path / "input")
+    with mock.patch.object(warehouse.clean, "replace", side_effect=OSError("disk full")):
+        assert run_daily(warehouse, folder, "monday", LENIENT)[2].error == "disk full"
+    warehouse.raw.replace(fact(spark, [sale(amount=-1)]))
+    with pytest.raises(SupersededRunError):
+        run_daily(warehouse, folder, "monday", LENIENT)
+    assert not warehouse.clean.exists()
+
+
 def test_a_reload_stops_at_the_first_broken_table_and_keeps_its_old_rows(spark, warehouse, tmp_path):
     reload_tables(warehouse, csv_sources(spark, write_extracts(tmp_path / "good")))
     # The price is made-up nonsense, long enough to be cut off in the log.

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import calendar, fact, money, sale
 from tillwatch.functions.money import rounded_ratio
+from tillwatch.functions.scoring import AnomalyRule
 from tillwatch.operators import anomalies
 from tillwatch.session import literal_rows
 
 
 def scored(spark, amounts: dict[int, object], **rule):
     sales = fact(spark, [sale(on, amount=amount) for on, amount in amounts.items()])
-    return anomalies.score_chain(anomalies.daily_totals(sales, calendar(spark)), **rule)
+    return anomalies.score_chain(anomalies.daily_totals(sales, calendar(spark)), AnomalyRule(**rule))
 
 
 def last_day(results) -> tuple:

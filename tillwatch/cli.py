@@ -5,14 +5,16 @@ import inspect
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.scoring import THRESHOLD_PCT, WINDOW_ROWS, AnomalyRule
 from tillwatch.jobs import daily, incremental
 from tillwatch.jobs.export import run_export
 from tillwatch.jobs.uploads import LOADED, load_uploads
 from tillwatch.operators.calendar import days_in
-from tillwatch.operators.quality import GateRules
+from tillwatch.operators.quality import EXTRACT_RULES, GateRules
 from tillwatch.plans import (
     chain,
     cleaning,
@@ -55,12 +57,6 @@ _STREAMS = {
     "upload-sessions": feed.keep_upload_sessions,
 }
 
-_FOLLOWERS = {
-    "anomalies": sales.follow_anomaly_results,
-    "store-alerts": sales.follow_store_alerts,
-    "region-revenue": sales.follow_region_revenue,
-}
-
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``(spark, data_dir)`` in ``tillwatch.plans``, by name."""
@@ -72,12 +68,15 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _rule(args: argparse.Namespace) -> AnomalyRule:
+    return AnomalyRule(args.window_rows, args.threshold_pct)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     settings = daily.Settings(
         gate=GateRules(args.min_rows, args.max_duplicate_pct, allow_zero=not args.reject_zero),
         require_known_ids=args.require_known_ids,
-        window_rows=args.window_rows,
-        threshold_pct=args.threshold_pct,
+        rule=_rule(args),
         multiline=args.multiline,
     )
     warehouse, run_id = Warehouse(spark, args.warehouse), args.run_id or daily.new_run_id()
@@ -96,14 +95,14 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
         incremental.merge_deliveries(warehouse, deliveries)
     else:
         incremental.merge_checked_deliveries(warehouse, deliveries)
-    incremental.refresh_results(warehouse, warehouse.calendar.read(), days_in(deliveries))
+    incremental.refresh_results(warehouse, warehouse.calendar.read(), days_in(deliveries), rule=_rule(args))
     return 0
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     days = incremental.backfill_month(warehouse, conform(spark.read.parquet(args.input), FACT), args.month)
-    incremental.refresh_results(warehouse, warehouse.calendar.read(), days)
+    incremental.refresh_results(warehouse, warehouse.calendar.read(), days, rule=_rule(args))
     return 0
 
 
@@ -121,7 +120,12 @@ def _uploads(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     arrivals = arriving_sales(spark, args.input, files_per_batch=args.files_per_batch)
-    options = {"followers": [_FOLLOWERS[name] for name in args.follow]} if args.job == "clean" else {}
+    followers = {
+        "anomalies": partial(sales.follow_anomaly_results, rule=_rule(args)),
+        "store-alerts": sales.follow_store_alerts,
+        "region-revenue": sales.follow_region_revenue,
+    }
+    options = {"followers": [followers[name] for name in args.follow]} if args.job == "clean" else {}
     _STREAMS[args.job](arrivals, Warehouse(spark, args.warehouse), every=args.every, **options).awaitTermination()
     return 0
 
@@ -148,16 +152,13 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--warehouse", required=True, help="folder of the stored tables and the dashboard")
         return added
 
-    defaults = daily.Settings()
     run = command("daily", _daily, "reload, check, score and publish", "folder of the four <table>.csv extracts")
     run.add_argument("--run-id", help="name of the run; give it again to resume a run that stopped")
     run.add_argument("--retry-after", type=float, metavar="SECONDS", help="retry a failed stage once")
-    run.add_argument("--min-rows", type=int, default=defaults.gate.min_rows)
-    run.add_argument("--max-duplicate-pct", type=float, default=defaults.gate.max_duplicate_pct)
+    run.add_argument("--min-rows", type=int, default=EXTRACT_RULES.min_rows)
+    run.add_argument("--max-duplicate-pct", type=float, default=EXTRACT_RULES.max_duplicate_pct)
     run.add_argument("--reject-zero", action="store_true", help="fail on zero units or sales too")
     run.add_argument("--require-known-ids", action="store_true", help="fail on unlisted stores and products")
-    run.add_argument("--window-rows", type=int, default=defaults.window_rows)
-    run.add_argument("--threshold-pct", type=float, default=defaults.threshold_pct)
     run.add_argument("--multiline", action=argparse.BooleanOptionalAction, help="whether CSV fields may span lines")
 
     merge = command("merge", _merge, "merge daily deliveries and rescore", "Parquet sales with a delivery_date")
@@ -171,10 +172,15 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "keep a table current as files arrive", "folder of arriving Parquet sales")
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--follow", nargs="+", choices=_FOLLOWERS, default=[], help="what else 'clean' keeps current")
+    followers = ("anomalies", "store-alerts", "region-revenue")
+    stream.add_argument("--follow", nargs="+", choices=followers, default=[], help="what else 'clean' keeps current")
     stream.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
 
+    for scoring in (run, merge, backfill, stream):
+        scoring.add_argument("--window-rows", type=int, default=WINDOW_ROWS, help="totals in the chain's baseline")
+        scoring.add_argument("--threshold-pct", type=float, default=THRESHOLD_PCT, help="largest normal deviation")
+
     query = command("query", _query, "run a ready-made query", "folder of <table>.parquet inputs")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")

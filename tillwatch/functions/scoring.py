@@ -8,11 +8,26 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import from_cents, percent, ratio, rounded_ratio
 
+SPIKE, DROP, NORMAL = "SPIKE", "DROP", "NORMAL"
+
 # The standard rule: a day more than 7% from the mean of the latest seven totals is abnormal.
 WINDOW_ROWS = 7
 THRESHOLD_PCT = 7
 
-SPIKE, DROP, NORMAL = "SPIKE", "DROP", "NORMAL"
+
+@dataclass(frozen=True)
+class AnomalyRule:
+    """How many totals form a baseline, the day's own included, and how far from it is abnormal."""
+
+    window_rows: int = WINDOW_ROWS
+    threshold_pct: float = THRESHOLD_PCT
+
+    def __post_init__(self):
+        if self.window_rows < 1 or self.threshold_pct < 0:
+            raise ValueError(f"A rule needs at least one row and a threshold of at least 0: {self}")
+
+
+STANDARD_RULE = AnomalyRule()
 
 
 @dataclass(frozen=True)

@@ -2,15 +2,16 @@
 
 import json
 import logging
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
 
-from tillwatch.functions.scoring import THRESHOLD_PCT, WINDOW_ROWS
+from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
 from tillwatch.jobs.export import run_export
 from tillwatch.jobs.gate import GateError, run_gate
 from tillwatch.jobs.ingest import csv_sources, reload_tables
 from tillwatch.jobs.transform import run_transform
-from tillwatch.operators.quality import GateRules
+from tillwatch.operators.quality import EXTRACT_RULES, GateRules
+from tillwatch.schemas import STAR_SCHEMA
 from tillwatch.session import utc_now
 from tillwatch.sources.warehouse import Warehouse
 
@@ -22,14 +23,17 @@ SUCCESS, FAILED, SKIPPED = "SUCCESS", "FAILED", "SKIPPED"
 MAX_ATTEMPTS = 2
 
 
+class SupersededRunError(RuntimeError):
+    """A run cannot be resumed, because it would publish sales that its gate never saw."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """The choices that a daily run leaves open."""
 
-    gate: GateRules = field(default_factory=GateRules)
+    gate: GateRules = EXTRACT_RULES
     require_known_ids: bool = False
-    window_rows: int = WINDOW_ROWS
-    threshold_pct: float = THRESHOLD_PCT
+    rule: AnomalyRule = STANDARD_RULE
     multiline: bool | None = None
 
 
@@ -54,44 +58,58 @@ def new_run_id() -> str:
 
 def _stages(warehouse: Warehouse, csv_folder: str, settings: Settings) -> dict[str, Callable[[], object]]:
     sources = csv_sources(warehouse.spark, csv_folder, multiline=settings.multiline)
-    rule = {"window_rows": settings.window_rows, "threshold_pct": settings.threshold_pct}
+    raw, calendar = warehouse.raw, warehouse.calendar
     return {
         "ingest": lambda: reload_tables(warehouse, sources),
         "dq_checks": lambda: run_gate(warehouse, settings.gate, require_known_ids=settings.require_known_ids),
-        "transform": lambda: run_transform(warehouse, warehouse.raw.read(), warehouse.calendar.read(), **rule),
+        "transform": lambda: run_transform(warehouse, raw.read(), calendar.read(), rule=settings.rule),
         "export": lambda: run_export(warehouse),
     }
 
 
+class _RunRecord:
+    """A run's progress, kept in the warehouse so that it outlives the process."""
+
+    def __init__(self, warehouse: Warehouse, run_id: str, stages: Iterable[str]):
+        self._warehouse = warehouse
+        self._file = warehouse.root / f"_runs/{run_id}.json"
+        self.outcomes = [StageOutcome(name) for name in stages]
+        if self._file.exists():
+            saved = json.loads(self._file.read_text())
+            self.outcomes = [StageOutcome(**outcome) for outcome in saved["outcomes"]]
+            relies_on_its_load = self.outcomes[0].status == SUCCESS and not succeeded(self.outcomes)
+            if relies_on_its_load and saved["input_versions"] != self._input_versions():
+                raise SupersededRunError(f"The tables that run {run_id} loaded have been replaced since.")
+
+    def _input_versions(self) -> dict[str, int]:
+        return {name: self._warehouse.table(name).version() for name in STAR_SCHEMA}
+
+    def save(self) -> None:
+        record = {"input_versions": self._input_versions(), "outcomes": [asdict(each) for each in self.outcomes]}
+        self._file.write_text(json.dumps(record, indent=2))
+
+
 def run_daily(
     warehouse: Warehouse, csv_folder: str, run_id: str | None = None, settings: Settings = Settings()
 ) -> list[StageOutcome]:
     """Run the four stages in order until one fails, and return the outcome of each.
 
-    Outcomes are kept in the warehouse under ``run_id``. Starting the same run again skips the
-    stages that succeeded and gives the one that failed or was cut off a second, last attempt.
+    Starting the same ``run_id`` again skips the stages that succeeded and gives the one that failed
+    or was cut off a second, last attempt.
     """
     stages = _stages(warehouse, csv_folder, settings)
-    record = warehouse.root / f"_runs/{run_id or new_run_id()}.json"
-    if record.exists():
-        outcomes = [StageOutcome(**saved) for saved in json.loads(record.read_text())]
-    else:
-        outcomes = [StageOutcome(name) for name in stages]
-
-    def save() -> None:
-        record.write_text(json.dumps([asdict(outcome) for outcome in outcomes], indent=2))
-
-    for outcome in outcomes:
+    record = _RunRecord(warehouse, run_id or new_run_id(), stages)
+    for outcome in record.outcomes:
         if outcome.status != SUCCESS and outcome.attempts < MAX_ATTEMPTS:
             # Saved as failed beforehand, because a process that is killed cannot say so afterwards.
             outcome.attempts += 1
             outcome.status, outcome.error, outcome.failed_check = FAILED, "did not finish", None
-            save()
+            record.save()
             _attempt(stages[outcome.stage], outcome)
-            save()
+            record.save()
         if outcome.status != SUCCESS:
             break
-    return outcomes
+    return record.outcomes
 
 
 def _attempt(stage: Callable[[], object], outcome: StageOutcome) -> None:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from tillwatch.operators.integrity import orphan_ids
-from tillwatch.operators.quality import GateRules, gate_report, with_reject_reason
+from tillwatch.operators.quality import EXTRACT_RULES, GateRules, gate_report, with_reject_reason
 from tillwatch.schemas import FACT
 from tillwatch.sources.inputs import conform
 from tillwatch.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ class GateError(RuntimeError):
         self.check_name = check_name
 
 
-def enforce_gate(fact: DataFrame, rules: GateRules = GateRules()) -> None:
+def enforce_gate(fact: DataFrame, rules: GateRules = EXTRACT_RULES) -> None:
     """Raise a ``GateError`` for the first check that ``fact`` fails. No row is changed or filtered."""
     for check in sorted(gate_report(conform(fact, FACT), rules).collect()):
         if check.stops_run:
@@ -29,7 +29,7 @@ def enforce_gate(fact: DataFrame, rules: GateRules = GateRules()) -> None:
         log.info("Check %s passed with %s", check.check_name, check.observed)
 
 
-def run_gate(warehouse: Warehouse, rules: GateRules = GateRules(), *, require_known_ids: bool = False) -> None:
+def run_gate(warehouse: Warehouse, rules: GateRules = EXTRACT_RULES, *, require_known_ids: bool = False) -> None:
     """Gate the stored raw fact and, on request, require its stores and products to be listed."""
     raw = warehouse.raw.read()
     enforce_gate(raw, rules)

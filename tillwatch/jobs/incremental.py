@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import on_days, timestamp_literal
 from tillwatch.functions.money import total
-from tillwatch.functions.scoring import THRESHOLD_PCT, WINDOW_ROWS
+from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
 from tillwatch.jobs.transform import rebuild_results
 from tillwatch.operators.anomalies import chain_trailing, daily_totals, score_chain
 from tillwatch.operators.calendar import days_in
@@ -173,8 +173,7 @@ def refresh_results(
     calendar: DataFrame,
     days: Days,
     run_time: datetime | None = None,
-    window_rows: int = WINDOW_ROWS,
-    threshold_pct: float = THRESHOLD_PCT,
+    rule: AnomalyRule = STANDARD_RULE,
 ) -> DataFrame:
     """Update ``anomaly_results`` after the clean rows of ``days`` have changed.
 
@@ -183,10 +182,10 @@ def refresh_results(
     """
     results = warehouse.anomaly_results
     if not results.exists():
-        return rebuild_results(warehouse, calendar, run_time, window_rows, threshold_pct)
+        return rebuild_results(warehouse, calendar, run_time, rule)
     columns = ["sale_date", "weekday", "daily_sales"]
     unchanged = results.read().where(~on_days(F.col("sale_date"), days)).select("run_date", *columns)
     totals = unchanged.unionByName(daily_totals(warehouse.clean.read_days(days), calendar), allowMissingColumns=True)
-    affected = F.bool_or(F.isnull("run_date")).over(chain_trailing(window_rows=window_rows))
+    affected = F.bool_or(F.isnull("run_date")).over(chain_trailing(window_rows=rule.window_rows))
     run_date = F.when(affected, timestamp_literal(run_time or utc_now())).otherwise(F.col("run_date"))
-    return results.replace(score_chain(totals.withColumn("run_date", run_date), window_rows, threshold_pct))
+    return results.replace(score_chain(totals.withColumn("run_date", run_date), rule))

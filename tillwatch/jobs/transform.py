@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.dates import timestamp_literal
-from tillwatch.functions.scoring import THRESHOLD_PCT, WINDOW_ROWS
+from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
 from tillwatch.operators.anomalies import daily_totals, impact_by_type, score_chain
 from tillwatch.operators.dedup import latest_versions, reconcile
 from tillwatch.session import utc_now
@@ -21,14 +21,10 @@ def rebuild_clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def rebuild_results(
-    warehouse: Warehouse,
-    calendar: DataFrame,
-    run_time: datetime | None = None,
-    window_rows: int = WINDOW_ROWS,
-    threshold_pct: float = THRESHOLD_PCT,
+    warehouse: Warehouse, calendar: DataFrame, run_time: datetime | None = None, rule: AnomalyRule = STANDARD_RULE
 ) -> DataFrame:
     """Replace ``anomaly_results`` from the stored clean table, with one ``run_date`` on every row."""
-    scored = score_chain(daily_totals(warehouse.clean.read(), calendar), window_rows, threshold_pct)
+    scored = score_chain(daily_totals(warehouse.clean.read(), calendar), rule)
     run_date = timestamp_literal(run_time or utc_now()).alias("run_date")
     return warehouse.anomaly_results.replace(scored.select(run_date, "*"))
 
@@ -38,12 +34,11 @@ def run_transform(
     raw: DataFrame,
     calendar: DataFrame,
     run_time: datetime | None = None,
-    window_rows: int = WINDOW_ROWS,
-    threshold_pct: float = THRESHOLD_PCT,
+    rule: AnomalyRule = STANDARD_RULE,
 ) -> DataFrame:
     """Rebuild both tables, log what duplicates and anomalies amount to, and return the stored results."""
     clean = rebuild_clean(warehouse, raw)
-    results = rebuild_results(warehouse, calendar, run_time, window_rows, threshold_pct)
+    results = rebuild_results(warehouse, calendar, run_time, rule)
     for line in reconcile(raw, clean).collect():
         log.info("%s: %d rows, revenue %s, %d duplicates inflating it by %s%%", *line)
     for line in impact_by_type(results).collect():

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import to_cents, total
-from tillwatch.functions.scoring import DROP, NORMAL, SPIKE, THRESHOLD_PCT, WINDOW_ROWS, Comparison
+from tillwatch.functions.scoring import (
+    DROP,
+    NORMAL,
+    SPIKE,
+    STANDARD_RULE,
+    THRESHOLD_PCT,
+    WINDOW_ROWS,
+    AnomalyRule,
+    Comparison,
+)
 
 
 def trailing(series: Sequence[str], window_rows: int = WINDOW_ROWS) -> WindowSpec:
@@ -56,11 +65,9 @@ def daily_totals(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def score_chain(
-    totals: DataFrame, window_rows: int = WINDOW_ROWS, threshold_pct: float = THRESHOLD_PCT
-) -> DataFrame:
+def score_chain(totals: DataFrame, rule: AnomalyRule = STANDARD_RULE) -> DataFrame:
     """The rows of ``anomaly_results`` for ``daily_totals``. The window sees one row per day."""
-    scored = score(totals, chain_trailing(window_rows=window_rows), threshold_pct)
+    scored = score(totals, chain_trailing(window_rows=rule.window_rows), rule.threshold_pct)
     return scored.withColumns(
         {
             "daily_sales": scored.daily_sales.cast("decimal(15,2)"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import RUN_HOUR, SECONDS_PER_DAY, SECONDS_PER_HOUR, hour_start, seconds_since
-from tillwatch.operators.quality import GateRules, has_negative, has_null
+from tillwatch.operators.quality import EXTRACT_RULES, GateRules, has_negative, has_null
 from tillwatch.operators.skew import per_group, running_sums
 from tillwatch.schemas import SALE_KEY
 
@@ -85,7 +85,7 @@ def quality_marks(fact: DataFrame) -> DataFrame:
     )
 
 
-def hourly_quality(marks: DataFrame, rules: GateRules = GateRules()) -> DataFrame:
+def hourly_quality(marks: DataFrame, rules: GateRules = EXTRACT_RULES) -> DataFrame:
     """Null, negative and surplus rows per hour of load time, and whether the hour would pass the gate."""
     sales = marks.groupBy("window_start", *SALE_KEY).agg(
         F.count("*").alias("copies"),

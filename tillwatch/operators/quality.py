@@ -26,6 +26,9 @@ class GateRules:
         return surplus_rows * 100 <= row_count * Decimal(str(self.max_duplicate_pct))
 
 
+EXTRACT_RULES = GateRules()
+
+
 def has_null() -> Column:
     """Whether a row lacks a required value."""
     return reduce(or_, (F.col(name).isNull() for name in REQUIRED_COLUMNS))
@@ -61,7 +64,7 @@ def _gate_statistics(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     return both.groupBy(*by).agg(*(F.max(name).alias(name) for name in both.columns if name not in by))
 
 
-def gate_report(fact: DataFrame, rules: GateRules = GateRules(), by: Sequence[str] = ()) -> DataFrame:
+def gate_report(fact: DataFrame, rules: GateRules = EXTRACT_RULES, by: Sequence[str] = ()) -> DataFrame:
     """The nine checks of the gate, for the whole of ``fact`` or for each ``by`` group.
 
     All nine are always reported. One without an observed value fails, and ``stops_run`` marks the

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import to_cents, total
-from tillwatch.functions.scoring import DROP, NORMAL, THRESHOLD_PCT, WINDOW_ROWS, Comparison
+from tillwatch.functions.scoring import DROP, NORMAL, STANDARD_RULE, THRESHOLD_PCT, AnomalyRule, Comparison
 from tillwatch.operators.anomalies import compare, score, trailing
 from tillwatch.operators.calendar import in_calendar, numbered_days
 from tillwatch.operators.reports import by_region_category_and_day
@@ -28,11 +28,9 @@ def store_day_totals(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     return totals.withColumnRenamed("date", "sale_date")
 
 
-def score_stores(
-    totals: DataFrame, window_rows: int = WINDOW_ROWS, threshold_pct: float = THRESHOLD_PCT
-) -> DataFrame:
+def score_stores(totals: DataFrame, rule: AnomalyRule = STANDARD_RULE) -> DataFrame:
     """Score each of the ``store_day_totals`` against its store's own trailing mean."""
-    return score(totals, trailing(STORE, window_rows), threshold_pct)
+    return score(totals, trailing(STORE, rule.window_rows), rule.threshold_pct)
 
 
 def score_region_categories(
@@ -108,42 +106,40 @@ def shortfalls(totals: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> DataF
     )
 
 
-def backtest_rules(
-    totals: DataFrame,
-    reviews: DataFrame,
-    window_lengths: Sequence[int] = (7, 14, 28),
-    thresholds_pct: Sequence[int] = (5, 7, 10, 15, 20),
-) -> DataFrame:
-    """For every window length and threshold: the days flagged, and how they match analysts' verdicts.
-
-    A reviewed store-day is an incident if any of its causes is not NONE.
-    """
-    verdicts = (
-        reviews.where(reviews.cause.isNotNull())
-        .groupBy("store_id", reviews.date.alias("sale_date"))
-        .agg(F.bool_or(reviews.cause != "NONE").alias("incident"))
-    )
-    rules = [(rows, threshold) for rows in window_lengths for threshold in thresholds_pct]
-    frames = {rows: trailing(STORE, rows) for rows in window_lengths}
+def _directions(totals: DataFrame, rules: Sequence[AnomalyRule]) -> DataFrame:
+    """Each store-day with ``directions``: for each of the ``rules`` 1 for a spike, -1 for a drop, else 0."""
+    frames = {rule.window_rows: trailing(STORE, rule.window_rows) for rule in rules}
     framed = totals.withColumn("cents", to_cents(totals.daily_sales)).select(
         "*",
         *(F.sum("cents").over(frame).alias(f"cents_{rows}") for rows, frame in frames.items()),
         *(F.count("cents").over(frame).alias(f"rows_{rows}") for rows, frame in frames.items()),
     )
     comparisons = {rows: Comparison(framed.cents, framed[f"cents_{rows}"], framed[f"rows_{rows}"]) for rows in frames}
-    directions = [comparisons[rows].direction(threshold) for rows, threshold in rules]
+    directions = [comparisons[rule.window_rows].direction(rule.threshold_pct) for rule in rules]
+    return framed.select(*STORE_DAY, F.array(*directions).alias("directions"))
+
+
+def backtest_rules(totals: DataFrame, reviews: DataFrame, rules: Sequence[AnomalyRule]) -> DataFrame:
+    """For each rule: the store-days that it flags, and how they match analysts' verdicts.
+
+    A reviewed store-day is an incident if any of its causes is not NONE.
+    """
+    verdicts = reviews.groupBy("store_id", reviews.date.alias("sale_date")).agg(
+        F.bool_or(reviews.cause != "NONE").alias("incident")
+    )
     # Few combinations of outcomes occur, so store-days are counted before each is listed once per rule.
-    counted = (
-        framed.join(verdicts, list(STORE_DAY), "left")
-        .groupBy("incident", F.array(*directions).alias("directions"))
-        .count()
-        .select(F.posexplode("directions").alias("rule_no", "direction"), "incident", "count")
+    outcomes = (
+        _directions(totals, rules)
+        .join(verdicts, list(STORE_DAY), "left")
+        .groupBy("incident", "directions")
+        .agg(F.count("*").alias("days"))
+        .select(F.posexplode("directions").alias("rule_no", "direction"), "incident", "days")
+    )
+    numbered_rules = literal_rows(
+        totals.sparkSession,
+        [(number, rule.window_rows, rule.threshold_pct) for number, rule in enumerate(rules)],
+        "rule_no int, window_rows int, threshold_pct double",
     )
-    rule = F.lit([list(rule) for rule in rules])[counted.rule_no]
-    counted = counted.select(rule[0], rule[1], "direction", "incident", "count")
-
-    schema = "window_rows int, threshold_pct int, direction int, incident boolean, days bigint"
-    every_rule = literal_rows(totals.sparkSession, [(*rule, 0, None, 0) for rule in rules], schema)
     direction, incident = F.col("direction"), F.col("incident")
     conditions = {
         "spike_days": direction > 0,
@@ -153,4 +149,4 @@ def backtest_rules(
         "false_alarms": ~incident & (direction != 0),
     }
     days = [total(F.when(condition, F.col("days"))).alias(name) for name, condition in conditions.items()]
-    return every_rule.union(counted).groupBy("window_rows", "threshold_pct").agg(*days)
+    return numbered_rules.join(outcomes, "rule_no", "left").groupBy("window_rows", "threshold_pct").agg(*days)

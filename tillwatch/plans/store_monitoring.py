@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import with_doubles
+from tillwatch.functions.scoring import AnomalyRule
 from tillwatch.jobs.export import publish_store_dashboards
 from tillwatch.operators import baselines, incidents
 from tillwatch.operators import store_anomalies as rules
@@ -81,7 +82,9 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen variants of the anomaly rule, back-tested against analysts' verdicts."""
     inputs = Inputs(spark, data_dir)
-    return rules.backtest_rules(store_totals(inputs), inputs.reviews)
+    variants = [AnomalyRule(rows, threshold) for rows in (7, 14, 28) for threshold in (5, 7, 10, 15, 20)]
+    results = rules.backtest_rules(store_totals(inputs), inputs.reviews, variants)
+    return results.withColumn("threshold_pct", results.threshold_pct.cast("int"))
 
 
 def store_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,6 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
+    """Run a few independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+    return {name: future.result() for name, future in running.items()}
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of rows, such as an audit entry, as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -29,7 +29,7 @@ def read_extract(
     if multiline is None:
         multiline = any(isinstance(field.dataType, StringType) for field in schema)
     lines = spark.read.text(path, lineSep="\n")
-    first_line = next(iter(lines.where(~lines.value.isin("", "\r")).first() or [""]))
+    (first_line,) = lines.where(~lines.value.isin("", "\r")).first() or ("",)
     header = next(csv.reader([first_line]), [])
     missing = [name for name in schema.names if name not in header]
     if missing:

@@ -6,12 +6,13 @@ records; the finished text is then only copied, part by part, into the single fi
 
 import json
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import running_sums
-from tillwatch.session import scratch_folder
+from tillwatch.session import concurrently, scratch_folder
 from tillwatch.sources.files import Location
 
 _RECORD_INDENT = "\n    "
@@ -27,7 +28,7 @@ def _record_text() -> Column:
 def _render(rows: DataFrame, folder: Location) -> list[Location]:
     """Write the records' text to ``folder`` and return the files that hold any, in record order."""
     # The text writer ends each row with a separator, so each record's closing brace serves as one.
-    rows.select(F.rtrim(_record_text(), F.lit("}"))).write.text(folder.path, lineSep="}")
+    rows.select(F.rtrim(_record_text(), F.lit("}"))).write.text(folder.path, compression="none", lineSep="}")
     names = sorted((name for name in folder.names() if name.startswith("part-")), key=lambda name: (len(name), name))
     return [folder / name for name in names if (folder / name).size()]
 
@@ -36,7 +37,8 @@ def write_document(target: Location, scalars: Mapping[str, object], arrays: Mapp
     """Replace ``target`` with the document in one step. Each array keeps the order of its sorted rows."""
     scratch = Location(target.spark, scratch_folder(target.spark))
     try:
-        parts = {name: _render(rows, scratch / name) for name, rows in arrays.items()}
+        renderings = {name: partial(_render, rows, scratch / name) for name, rows in arrays.items()}
+        parts = concurrently(target.spark, renderings)
         with target.publishing() as draft:
             draft.write(json.dumps(scalars, indent=2).removesuffix("\n}"))
             for name, files in parts.items():

@@ -73,8 +73,12 @@ class Table:
         self._version: dict | None = None
         self._written_here: set[str] = set()
 
+    def version(self) -> int:
+        """How many times the table has been published."""
+        return self._current()["number"]
+
     def exists(self) -> bool:
-        return self._current()["number"] > 0
+        return self.version() > 0
 
     def months(self) -> set[Month]:
         return {_month_of_folder(folder) for folder in self._current()["folders"]}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.dates import timestamp_literal
+from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
 from tillwatch.jobs.incremental import Days, refresh_results, upsert
 from tillwatch.operators.quality import value_problem
 from tillwatch.operators.reports import by_region_and_day
@@ -68,9 +69,9 @@ def _derive_days(table: Table, clean: Table, days: Days, derive: Transform) -> N
         table.replace(derive(clean.read()))
 
 
-def follow_anomaly_results(warehouse: Warehouse, days: Days) -> None:
+def follow_anomaly_results(warehouse: Warehouse, days: Days, rule: AnomalyRule = STANDARD_RULE) -> None:
     """Keep the chain-wide ``anomaly_results`` current, by the stored calendar."""
-    refresh_results(warehouse, warehouse.calendar.read(), days)
+    refresh_results(warehouse, warehouse.calendar.read(), days, rule=rule)
 
 
 def follow_store_alerts(warehouse: Warehouse, days: Days) -> None:
