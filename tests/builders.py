@@ -113,6 +113,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         ]
 
     history = sales([-400, *range(-3, 92), 500], 0.02) + [version(40, 3, 1) for _ in range(300)]
+    history += [(date(24, 3, 1), *sale()[1:-1], datetime.min), (date.max, *sale()[1:])]
     history += rng.choices(history, k=100)
     rng.shuffle(history)
 

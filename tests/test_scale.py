@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tests.builders import fact, sale
 from tillwatch.cli import ready_made_queries
 from tillwatch.operators.history import sale_versions
+from tillwatch.operators.quality import with_reject_reason
 from tillwatch.operators.skew import HOT_GROUP_ROWS_SETTING, running_sums
 from tillwatch.session import literal_rows
+from tillwatch.sources.inputs import Inputs
 
 
 @pytest.fixture
@@ -53,10 +55,17 @@ def test_the_versions_of_one_hot_sale_are_spread_over_tasks(spark, set_conf):
     set_conf("spark.sql.shuffle.partitions", 8)
     set_conf(HOT_GROUP_ROWS_SETTING, 1000)
     versions = sale_versions(fact(spark, [sale(hours=number) for number in range(4000)]))
-    assert largest_task_share(versions) < 0.6
+    assert largest_task_share(versions) < 0.25
     assert sorted(row.version_no for row in versions.collect()) == list(range(1, 4001))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_copies_of_one_row_are_spread_over_the_tasks_of_a_salted_join(spark, messy_dir, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 8)
+    inputs, copies = Inputs(spark, messy_dir), fact(spark, [sale()] * 4000).repartition(32)
+    assert largest_task_share(with_reject_reason(copies, inputs.calendar, inputs.stores, inputs.products)) < 0.4
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_running_sums_over_slices_equal_direct_sums(spark):
     rng = random.Random(0)

@@ -71,6 +71,16 @@ def test_a_file_appears_whole_or_not_at_all(spark, tmp_path):
     assert (target.read_text(), Location(spark, str(tmp_path)).names()) == ("old", ["note.txt"])
 
 
+def test_a_file_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path):
+    target = Location(spark, str(tmp_path / "note.txt"))
+    target.write_text("old")
+    file_system, path = target._resolve()
+    like_hdfs = mock.Mock(wraps=file_system, **{"rename.return_value": False})
+    with mock.patch.object(target, "_resolve", return_value=(like_hdfs, path)):
+        target.write_text("new and longer")
+    assert target.read_text() == "new and longer"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -12,6 +12,11 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 
+def date_literal(day: date) -> Column:
+    """A ``date`` of any year. ``lit`` refuses those before 1000, which typing errors produce."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A naive ``datetime`` as a timestamp without time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -29,7 +34,7 @@ def month_label(day: Column | str) -> Column:
 
 def on_days(day: Column, days: set[date | None]) -> Column:
     """Whether ``day`` is one of ``days``, in which ``None`` stands for a null date. Never null."""
-    listed = day.isNotNull() & day.isin(sorted(days - {None}))
+    listed = day.isNotNull() & day.isin([date_literal(each) for each in sorted(days - {None})])
     return listed | day.isNull() if None in days else listed
 
 

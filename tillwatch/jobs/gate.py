@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillwatch.operators.integrity import orphan_ids
 from tillwatch.operators.quality import EXTRACT_RULES, GateRules, gate_report, with_reject_reason
+from tillwatch.operators.skew import fits_broadcast
 from tillwatch.schemas import FACT
+from tillwatch.session import materialize
 from tillwatch.sources.inputs import conform
 from tillwatch.sources.warehouse import Warehouse
 
@@ -44,5 +46,8 @@ def quarantine_rows(
 ) -> DataFrame:
     """Split ``fact`` into ``accepted_sales`` and ``quarantined_sales``, and return the latter."""
     judged = with_reject_reason(fact, calendar, stores, products)
+    if not (fits_broadcast(stores) and fits_broadcast(products)):
+        # Scanning twice is cheaper than storing the verdicts, but shuffling twice is not.
+        judged = materialize(judged)
     warehouse.table("accepted_sales").replace(judged.where(judged.reason.isNull()).drop("reason"))
     return warehouse.table("quarantined_sales").replace(judged.where(judged.reason.isNotNull()))

@@ -163,9 +163,9 @@ def backfill_month(warehouse: Warehouse, raw: DataFrame, month: str) -> Days:
     The files of all other months stay as they are.
     """
     first_day = date.fromisoformat(f"{month}-01")
-    days = [first_day.replace(day=day + 1) for day in range(monthrange(first_day.year, first_day.month)[1])]
-    warehouse.clean.replace_months(latest_versions(raw.where(raw.date.between(first_day, days[-1]))), {first_day})
-    return set(days)
+    days = {first_day.replace(day=day + 1) for day in range(monthrange(first_day.year, first_day.month)[1])}
+    warehouse.clean.replace_months(latest_versions(raw.where(on_days(raw.date, days))), {first_day})
+    return days
 
 
 def refresh_results(

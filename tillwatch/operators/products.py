@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_label
-from tillwatch.functions.money import percent, ratio, total
+from tillwatch.functions.money import percent, ratio, to_cents, total
 from tillwatch.operators.calendar import in_calendar
 from tillwatch.operators.dimensions import join_dimension, list_prices
 from tillwatch.operators.reports import best_first, series_months
@@ -40,7 +40,7 @@ def stockouts(clean: DataFrame, min_days: int = 3) -> DataFrame:
     whole_series = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         clean.dropna(subset=list(SALE_KEY))
-        .withColumn("usual_sales", F.avg(F.when(units > 0, clean.net_sales.cast("double"))).over(whole_series))
+        .withColumn("usual_cents", F.avg(F.when(units > 0, to_cents(clean.net_sales))).over(whole_series))
         .where(units == 0)
         .withColumn("run", F.date_sub("date", F.row_number().over(by_date)))
         .groupBy(*SERIES_KEY, "run")
@@ -48,7 +48,7 @@ def stockouts(clean: DataFrame, min_days: int = 3) -> DataFrame:
             F.min("date").alias("start_date"),
             F.max("date").alias("end_date"),
             F.count("*").alias("days_count"),
-            (F.count("*") * F.max("usual_sales")).alias("lost_sales"),
+            (F.count("*") * F.max("usual_cents") / 100).alias("lost_sales"),
         )
         .where(F.col("days_count") >= min_days)
         .drop("run")

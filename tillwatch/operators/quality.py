@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import percent, total
-from tillwatch.operators.dimensions import join_dimension
+from tillwatch.operators.skew import join_lookup
 from tillwatch.schemas import FACT_COLUMNS, MEASURES, REQUIRED_COLUMNS, SALE_KEY
 
 
@@ -144,14 +144,20 @@ def column_profile(fact: DataFrame) -> DataFrame:
 
 def with_reject_reason(fact: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``reason``: the first thing wrong with the row, or null if it can be accepted."""
-    lookups = {
-        "UNKNOWN_STORE": ("store_id", stores),
-        "UNKNOWN_PRODUCT": ("product_id", products),
-        "UNKNOWN_DATE": ("date", calendar),
-    }
-    judged, reason = fact, value_problem()
-    for label, (key, dimension) in lookups.items():
-        known = dimension.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
-        judged = join_dimension(judged, known, key, "left")
-        reason = reason.when(F.isnull(f"known_{key}"), label)
+
+    def known(dimension: DataFrame, key: str) -> DataFrame:
+        return dimension.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
+
+    # There is one known row per date, which bounds the broadcast.
+    judged = fact.join(F.broadcast(known(calendar, "date")), "date", "left")
+    # Raw rows may be countless copies of one, which only the task that read them can tell apart.
+    judged = judged.withColumn("reader", F.spark_partition_id())
+    for dimension, key in ((stores, "store_id"), (products, "product_id")):
+        judged = join_lookup(judged, known(dimension, key), [key], "left", spread_by=[*SALE_KEY, "reader"])
+    reason = (
+        value_problem()
+        .when(F.isnull("known_store_id"), "UNKNOWN_STORE")
+        .when(F.isnull("known_product_id"), "UNKNOWN_PRODUCT")
+        .when(F.isnull("known_date"), "UNKNOWN_DATE")
+    )
     return judged.select(*fact.columns, reason.alias("reason"))

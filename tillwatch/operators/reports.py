@@ -109,7 +109,7 @@ def leaders(clean: DataFrame, stores: DataFrame, products: DataFrame, top: int =
 
 def enrich(clean: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """The star join: each clean sale with its calendar, store and product attributes."""
-    wide = clean.join(calendar.select("date", month_label("date").alias("month"), "weekday"), "date")
+    wide = join_dimension(clean, calendar.select("date", month_label("date").alias("month"), "weekday"), "date")
     wide = join_dimension(wide, products.select("product_id", "category", "price"), "product_id")
     wide = join_dimension(wide, stores.select("store_id", "store_name", "region", "city"), "store_id")
     return wide.select(*SALE_KEY, *MEASURES, "month", "weekday", "store_name", "region", "city", "category", "price")

@@ -48,7 +48,7 @@ WITH sales AS {_KEYED}, empty_days AS (
     SELECT *, date - (row_number() OVER (PARTITION BY store_id, product_id ORDER BY date))::INT AS run
     FROM sales WHERE units_sold = 0
 ), usual AS (
-    SELECT store_id, product_id, avg(net_sales::DOUBLE) AS usual_sales FROM sales WHERE units_sold > 0 GROUP BY ALL
+    SELECT store_id, product_id, avg(net_sales) AS usual_sales FROM sales WHERE units_sold > 0 GROUP BY ALL
 )
 SELECT store_id, product_id, min(date) AS start_date, max(date) AS end_date, count(*) AS days_count,
     count(*) * usual_sales AS lost_sales

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.money import with_doubles
 from tillwatch.jobs.uploads import load_uploads, scan_uploads
 from tillwatch.operators.upload_checks import compare_with_extract, resent_files
+from tillwatch.session import materialize
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.uploads import coerce_measures, typed_records
 from tillwatch.sources.warehouse import Warehouse
@@ -33,5 +34,6 @@ def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, how far the well-formed lines of its uploads agree with the central extract."""
     inputs = Inputs(spark, data_dir)
-    lines = typed_records(inputs.uploads)
+    # Otherwise Spark pushes the filter below the parsing, and parses each line once for every field it tests.
+    lines = materialize(typed_records(inputs.uploads))
     return with_doubles(compare_with_extract(lines.where(lines.problem.isNull()), inputs.fact))

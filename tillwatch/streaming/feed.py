@@ -1,12 +1,12 @@
 """Streaming jobs that watch the feed itself, by load time. No row is too late for them."""
 
-from datetime import date, timedelta
+import math
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.dates import month_start
+from tillwatch.functions.dates import SECONDS_PER_DAY
 from tillwatch.operators.calendar import days_in
 from tillwatch.operators.loads import (
     SESSION_GAP_MINUTES,
@@ -43,9 +43,9 @@ def keep_upload_sessions(
 
     def sink(rows: DataFrame, batch: Batch) -> None:
         # Only sessions that ended within a gap of the batch's earliest row, or later, can change.
-        reach = F.min("load_timestamp") - F.lit(timedelta(minutes=gap_minutes))
-        since = rows.agg(month_start(reach.cast("date"))).first()[0] or date.max
-        months = {month for month in sessions.months() if month >= since}
+        earliest = min(days_in(rows, "load_timestamp") - {None}, default=date.max)
+        reach = date.fromordinal(max(earliest.toordinal() - math.ceil(60 * gap_minutes / SECONDS_PER_DAY), 1))
+        months = {month for month in sessions.months() if month >= reach.replace(day=1)}
         pieces = session_pieces(rows, gap_minutes)
         if months:
             pieces = pieces.unionByName(sessions.read(months))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.dates import timestamp_literal
+from tillwatch.functions.dates import date_literal, timestamp_literal
 from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
 from tillwatch.jobs.incremental import Days, refresh_results, upsert
 from tillwatch.operators.quality import value_problem
@@ -80,7 +80,7 @@ def follow_store_alerts(warehouse: Warehouse, days: Days) -> None:
     _derive_days(totals, warehouse.clean, days, lambda clean: store_day_totals(clean, warehouse.calendar.read()))
     # A changed total feeds later baselines, however far off, but never earlier ones.
     since = min((months_of(days) if alerts.exists() else totals.months()) - {None}, default=date.max)
-    still_open = shortfalls(totals.read()).where(F.col("sale_date") >= since)
+    still_open = shortfalls(totals.read()).where(F.col("sale_date") >= date_literal(since))
     alerts.replace_months(still_open, {month for month in alerts.months() if month >= since})
 
 
