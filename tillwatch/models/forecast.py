@@ -78,18 +78,14 @@ def daily_units(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     return in_calendar(units, calendar)
 
 
-def fit_product_demand(units: DataFrame, max_factor: float = 3) -> DataFrame:
-    """A model of daily units for each store and product with enough history.
-
-    Units are held within ``max_factor`` of the series' median. A single product sells too little to
-    show a rhythm of its own, so it borrows that of its whole store.
-    """
+def _units_per_weekday(units: DataFrame, max_factor: float) -> DataFrame:
+    """Plain and recency-weighted sums per series and weekday, for series with enough history."""
     series = Window.partitionBy(*SERIES_KEY)
     days = units.withColumns(
         {"usual": F.median("units_sold").over(series), "weight": _recency("date", F.max("date").over(series))}
     )
     limited = F.least(F.greatest(days.units_sold, days.usual / max_factor), days.usual * max_factor + 1)
-    weekdays = materialize(
+    return (
         days.groupBy(*SERIES_KEY, F.weekday("date").alias("weekday_no"))
         .agg(
             F.count("*").alias("days"),
@@ -97,14 +93,18 @@ def fit_product_demand(units: DataFrame, max_factor: float = 3) -> DataFrame:
             _repeatable_sum(days.weight * limited).alias("recent_units"),
             _repeatable_sum(days.weight).alias("recent_days"),
         )
-        .withColumns(
-            {
-                "series_days": F.sum("days").over(series),
-                "series_units": F.sum("units").over(series),
-            }
-        )
+        .withColumns({"series_days": F.sum("days").over(series), "series_units": F.sum("units").over(series)})
         .where(F.col("series_days") >= MIN_TRAINING_DAYS)
     )
+
+
+def fit_product_demand(units: DataFrame, max_factor: float = 3) -> DataFrame:
+    """A model of daily units for each store and product with enough history.
+
+    Units are held within ``max_factor`` of the series' median. A single product sells too little to
+    show a rhythm of its own, so it borrows that of its whole store.
+    """
+    weekdays = materialize(_units_per_weekday(units, max_factor))
     without_rhythm = weekdays.days * weekdays.series_units / weekdays.series_days
     rhythm = F.try_divide(_repeatable_sum(weekdays.units), _repeatable_sum(without_rhythm))
     store_weekdays = weekdays.groupBy("store_id", "weekday_no").agg(rhythm.alias("rhythm"))

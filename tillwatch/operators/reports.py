@@ -1,8 +1,8 @@
 """Revenue breakdowns of the clean fact.
 
 Dimensions are inner-joined as they are: unknown ids drop out and an id listed twice counts twice.
-``operators.integrity`` measures both effects. Sales are summed per id before each join, so a hot
-store or product reaches the join as one row, and Spark broadcasts a dimension only if it is small.
+``operators.integrity`` measures both effects. A report on one dimension sums sales per id first, so a
+hot store or product reaches the join as one row. The others go through ``join_dimension``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ def _sum_measures(clean: DataFrame, *key: Column | str) -> DataFrame:
 def _with_attribute(sales: DataFrame, dimension: DataFrame, key: str, attribute: str) -> DataFrame:
     """Add one attribute for summing by it: the measures count as often as the id is listed with it."""
     joined = join_dimension(sales, counted_listings(dimension, key, attribute), key)
-    listings = joined[f"{attribute}_listings"].cast("long")
+    listings = joined[f"{attribute}_listings"]
     return joined.withColumns({name: joined[name] * listings for name in MEASURES if name in sales.columns})
 
 
@@ -88,9 +88,7 @@ def totals_per_key(clean: DataFrame) -> dict[str, DataFrame]:
             kept.alias("kept"), F.count("*").alias("row_count"), *sums
         )
     )
-    return {
-        name: totals.where(totals.kept == name).drop("kept", *(set(SALE_KEY) - {name})) for name in SALE_KEY
-    }
+    return {name: totals.where(totals.kept == name).drop("kept", *(set(SALE_KEY) - {name})) for name in SALE_KEY}
 
 
 def leaders(clean: DataFrame, stores: DataFrame, products: DataFrame, top: int = 1) -> DataFrame:

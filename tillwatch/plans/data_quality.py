@@ -1,4 +1,4 @@
-"""Queries that judge the raw data and the feed that delivers it."""
+"""Queries that check the raw data and the feed that delivers it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
