@@ -1,10 +1,9 @@
 """Queries that replay the sales tables through a streaming job and return what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.money import total, with_doubles
+from tillwatch.functions.money import with_doubles
 from tillwatch.schemas import DELIVERIES, FACT
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.warehouse import Warehouse
@@ -24,15 +23,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into the raw and rejected tables, and count what each delivery left in them."""
     warehouse = Warehouse.scratch(spark)
     sales.ingest(_replay(Inputs(spark, data_dir), _INCREMENT, schema=DELIVERIES), warehouse).awaitTermination()
-    stored = warehouse.raw.read().unionByName(warehouse.table("rejected_sales").read(), allowMissingColumns=True)
-    accepted = stored.reason.isNull()
-    deliveries = stored.groupBy("delivery_date").agg(
-        F.count_if(accepted).alias("accepted_rows"),
-        F.count_if(~accepted).alias("rejected_rows"),
-        total(F.when(accepted, stored.net_sales)).alias("accepted_revenue"),
-        total(F.when(~accepted, stored.net_sales)).alias("rejected_revenue"),
-    )
-    return with_doubles(deliveries)
+    return with_doubles(sales.ingested_per_delivery(warehouse))
 
 
 def stream_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:

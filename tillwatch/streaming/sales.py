@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.dates import date_literal, timestamp_literal
+from tillwatch.functions.money import total
 from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
 from tillwatch.jobs.incremental import Days, refresh_results, upsert
 from tillwatch.operators.quality import value_problem
@@ -48,6 +49,18 @@ def ingest(stream: DataFrame, warehouse: Warehouse, every: str | None = None) ->
     return start(stream, warehouse, "ingest", sink, every)
 
 
+def ingested_per_delivery(warehouse: Warehouse) -> DataFrame:
+    """The rows and revenue that ``ingest`` accepted and rejected, for a stream with a ``delivery_date``."""
+    stored = warehouse.raw.read().unionByName(warehouse.table("rejected_sales").read(), allowMissingColumns=True)
+    accepted = stored.reason.isNull()
+    return stored.groupBy("delivery_date").agg(
+        F.count_if(accepted).alias("accepted_rows"),
+        F.count_if(~accepted).alias("rejected_rows"),
+        total(F.when(accepted, stored.net_sales)).alias("accepted_revenue"),
+        total(F.when(~accepted, stored.net_sales)).alias("rejected_revenue"),
+    )
+
+
 def keep_clean(
     stream: DataFrame, warehouse: Warehouse, followers: Sequence[Follower] = (), every: str | None = None
 ) -> StreamingQuery:
