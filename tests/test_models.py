@@ -97,9 +97,9 @@ def test_expected_sales_match_every_margin_and_factorize(spark, messy_dir):
 def test_day_effects_settle_where_stores_barely_overlap(spark):
     # Each store shares one day with the next, so the exact fit reproduces every total.
     rng = random.Random(4)
-    chain = {store: {store: rng.randrange(50, 500), store + 1: rng.randrange(50, 500)} for store in range(12)}
-    rows = effects.expected_sales(totals(spark, chain | {99: {50: 1, 51: 1000}}), max_passes=100).collect()
-    assert [row.performance for row in rows] == pytest.approx([1] * 26, rel=1e-8)
+    chain = {store: {store: rng.randrange(50, 500), store + 1: rng.randrange(50, 500)} for store in range(60)}
+    rows = effects.expected_sales(totals(spark, chain | {99: {80: 1, 81: 1000}}), max_passes=30).collect()
+    assert [row.performance for row in rows] == pytest.approx([1] * 122, rel=1e-8)
 
 
 def test_segments_are_tight_and_repeatable(spark, medium_dir):

@@ -1,79 +1,98 @@
 """Revenue as a store factor times a day factor, fitted on the store-days that exist.
 
-Iterative proportional fitting alternates between the two sets of factors. Store factors follow
-directly from day factors, so only the latter, one number per calendar day, are kept between passes.
+Store factors follow directly from day factors, so only the latter, one number per calendar day, are
+kept between passes. Each pass runs over ``schedules``: the distinct sets of ``days`` on which stores
+traded, each with the ``revenue`` of its stores.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.session import literal_rows, materialize
 
+# One pass over the schedules, as a function of the day factors.
+Pass = Callable[[np.ndarray], np.ndarray]
 
-def _fixed_point(
-    step: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float, max_passes: int
-) -> np.ndarray:
-    """Solve ``x = step(x)`` with Anderson acceleration.
 
-    Plain iteration takes thousands of passes where stores' trading periods barely overlap.
-    Extrapolating from earlier passes avoids that; a guess that turns out far worse is discarded.
+def _array_literal(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
+
+
+def _expected_per_day(schedules: DataFrame, day_factors: np.ndarray) -> np.ndarray:
+    """Each day's revenue if every store spread its own over its days in proportion to ``day_factors``."""
+    factors = _array_literal(day_factors)
+    store_factor = schedules.revenue / F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + factors[day])
+    trading = schedules.withColumn("factor", store_factor).select(F.explode("days").alias("day_no"), "factor")
+    return day_factors * [factor for _, factor in sorted(trading.groupBy("day_no").sum("factor").collect())]
+
+
+def _shared_between_days(schedules: DataFrame, day_factors: np.ndarray) -> np.ndarray:
+    """How much expected revenue each day would take from each other day by raising its log factor."""
+    size = len(day_factors)
+
+    def sum_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shared = np.zeros((size, size))
+        for batch in batches:
+            shares = np.zeros((len(batch), size))
+            for row, days in zip(shares, batch["days"]):
+                row[days] = day_factors[days] / day_factors[days].sum()
+            shared += (shares.T * batch["revenue"].to_numpy()) @ shares
+        yield pd.DataFrame({"cell": np.arange(size * size), "revenue": shared.ravel()})
+
+    cells = schedules.mapInPandas(sum_in_task, "cell bigint, revenue double").groupBy("cell").sum("revenue")
+    return cells.toArrow().sort_by("cell").column(1).to_numpy().reshape(size, size)
+
+
+def _fit_day_factors(actual: np.ndarray, expected: Pass, shared: Pass, tolerance: float, max_passes: int) -> np.ndarray:
+    """The factors under which every day's ``expected`` revenue equals its ``actual`` one.
+
+    Proportional fitting is cheap and settles in a few passes when most stores trade on most days.
+    It stalls where their trading periods barely overlap, and damped Newton steps then take over.
     """
-    results, residuals, guess = [], [], start
+    factors, previous_error, stalled = np.ones_like(actual), np.inf, False
     for _ in range(max_passes):
-        result = step(guess)
-        residual = result - guess
-        if np.abs(residual).max(initial=0) < tolerance:
-            return result
-        if len(results) > 1 and not np.linalg.norm(residual) < 2 * np.linalg.norm(residuals[-1]):
-            results, residuals, guess = [], [], results[-1]
-            continue
-        results.append(result)
-        residuals.append(residual)
-        mix = np.linalg.lstsq(np.diff(residuals, axis=0).T, residual, rcond=1e-10)[0]
-        guess = result - np.clip(np.diff(results, axis=0).T @ mix, -5, 5)
+        fitted = expected(factors)
+        misfit = actual / fitted - 1
+        error = np.abs(misfit).max(initial=0)
+        if error < tolerance:
+            return factors
+        stalled, previous_error = stalled or error > previous_error / 2, error
+        if stalled:
+            step = np.linalg.lstsq(np.eye(len(actual)) - shared(factors) / fitted[:, None], misfit, rcond=1e-13)[0]
+            factors = factors * np.exp(step * np.log1p(np.ptp(step)) / np.ptp(step))
+        else:
+            factors = factors * (1 + misfit)
     raise RuntimeError(f"The day factors did not settle within {max_passes} passes.")
 
 
-def _array_literal(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
-
-
-def expected_sales(totals: DataFrame, tolerance: float = 1e-11, max_passes: int = 1000) -> DataFrame:
+def expected_sales(totals: DataFrame, tolerance: float = 1e-11, max_passes: int = 200) -> DataFrame:
     """Add ``expected_sales`` and ``performance`` (actual over expected) to the positive store-day totals.
 
     Expected sales add up to the actual ones for every store and for every date.
     """
     positive = materialize(totals.where(totals.daily_sales > 0))
-    per_day = positive.groupBy("sale_date").agg(F.sum("daily_sales").cast("double"), F.count("*"))
-    days = sorted(per_day.collect())
-    day_revenue = np.array([revenue for _, revenue, _ in days])
-    day_stores = np.array([stores for _, _, stores in days])
-
-    numbering = literal_rows(totals.sparkSession, enumerate(day for day, _, _ in days), "day_no int, sale_date date")
-    rows = positive.join(F.broadcast(numbering), "sale_date")
-    # Stores that traded on the same days act as one in every pass.
+    revenue = dict(sorted(positive.groupBy("sale_date").agg(F.sum("daily_sales").cast("double")).collect()))
+    # There is one number per calendar day, which bounds the broadcast.
+    numbering = F.broadcast(literal_rows(totals.sparkSession, enumerate(revenue), "day_no int, sale_date date"))
+    rows = positive.join(numbering, "sale_date")
     schedules = materialize(
         rows.groupBy("store_id")
         .agg(F.sort_array(F.collect_list("day_no")).alias("days"), F.sum("daily_sales").alias("revenue"))
         .groupBy("days")
         .agg(F.sum("revenue").cast("double").alias("revenue"))
     )
+    passes = partial(_expected_per_day, schedules), partial(_shared_between_days, schedules)
+    factors = _fit_day_factors(np.array(list(revenue.values())), *passes, tolerance, max_passes)
 
-    def refit(log_factors: np.ndarray) -> np.ndarray:
-        factors = _array_literal(np.exp(log_factors))
-        store_factor = schedules.revenue / F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + factors[day])
-        trading = schedules.withColumn("factor", store_factor).select(F.explode("days").alias("day_no"), "factor")
-        store_factors = [factor for _, factor in sorted(trading.groupBy("day_no").sum("factor").collect())]
-        return np.log(day_revenue / store_factors)
-
-    log_factors = _fixed_point(refit, np.log(day_revenue / day_stores), tolerance, max_passes)
     store, day_factor = Window.partitionBy("store_id"), F.col("day_factor")
     return (
-        rows.withColumn("day_factor", _array_literal(np.exp(log_factors))[rows.day_no])
+        rows.withColumn("day_factor", _array_literal(factors)[rows.day_no])
         .withColumn("expected_sales", day_factor * F.sum("daily_sales").over(store) / F.sum(day_factor).over(store))
         .select(*totals.columns, "expected_sales", (rows.daily_sales / F.col("expected_sales")).alias("performance"))
     )
