@@ -65,6 +65,12 @@ def test_forecasts_ignore_held_out_values_and_row_order(spark, messy_dir, grain)
     assert all(0 <= row.forecast < np.inf for row in first)
 
 
+def test_demand_forecasts_are_the_same_without_adaptive_execution(spark, messy_dir, set_conf):
+    adaptive = modelling.product_demand_forecast(spark, messy_dir).collect()
+    set_conf("spark.sql.adaptive.enabled", "false")
+    assert sorted(modelling.product_demand_forecast(spark, messy_dir).collect()) == sorted(adaptive) != []
+
+
 def test_a_steady_weekly_rhythm_is_forecast_closely(spark):
     week = [100, 100, 100, 100, 150, 250, 0]
     sales = totals(spark, {1: {on: week[on % 7] for on in range(84)}, 2: dict.fromkeys(range(84), 0)})

@@ -48,7 +48,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Naming the columns anew lets the result be joined to its own source without clashing with it.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
