@@ -1,6 +1,8 @@
 """The broken files in these tests are made up."""
 
+import csv
 from datetime import date, datetime
+from itertools import cycle
 
 import pytest
 
@@ -38,6 +40,20 @@ def test_text_survives_from_another_writer(spark, tmp_path, ending):
     assert_same_rows(read(spark, tmp_path, csv_text(STORES.names, rows, lineterminator=ending), STORES), rows)
 
 
+@pytest.mark.parametrize("endings", [("\r\n", "\n", "\n"), ("\n", "\r\n", "\r\n\r\n")])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_line_endings_may_be_mixed(spark, tmp_path, endings, quoting):
+    rows = [(number, text, None, "Ash", None) for number, text in enumerate([*AWKWARD_TEXTS, None, None, "a", "b"])]
+    # The name comes last, where a stray carriage return would stick to it.
+    records = [csv_text([*row[2:], *row[:2]], [], quoting=quoting)[:-2] for row in (STORES.names, *rows)]
+    text = "".join(record + ending for record, ending in zip(records, cycle(endings)))
+    assert_same_rows(read(spark, tmp_path, text, STORES), rows)
+
+
+def test_a_short_record_loses_its_line_ending_too(spark, tmp_path):
+    assert read(spark, tmp_path, csv_text(STORES.names, [[1, "One"]]), STORES) == [(1, "One", None, None, None)]
+
+
 def test_numbers_and_times_survive_a_round_trip(spark, tmp_path):
     in_a_clock_change = datetime(2024, 3, 10, 2, 30, 0, 1)
     rows = [(date(9999, 12, 31), 2**63 - 1, -(2**63), -(2**31), money("-9999999999.99"), 0, in_a_clock_change)]

@@ -2,7 +2,8 @@
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwatch.functions.parsing import parse_or_fail
@@ -22,6 +23,8 @@ def read_extract(
 
     Extra columns are ignored and empty fields are null. A missing column raises here. A value that
     does not fit its type, or a part with another header, fails the action that reads the rows.
+    Records end at LF or CRLF outside quotes, in any mixture; a CR that ends a record's last value is
+    taken to be part of that ending.
 
     A file whose fields may span lines cannot be split between tasks, so by default only tables
     with text columns are read as ``multiline``. The fact has none and is read in parallel.
@@ -38,15 +41,37 @@ def read_extract(
     names = _unambiguous(header, schema)
     if names != header and len(lines.inputFiles()) > 1:
         raise HeaderError(f"blank or repeated column names in the parts of {path}")
-    # Unless it is told the line ending, Spark also rewrites the line breaks inside quoted fields.
-    line_ending = ("\r\n" if first_line.endswith("\r") else "\n") if multiline else None
+    # Left to detect the line ending, Spark trusts the first line and rewrites line breaks inside quoted
+    # fields. So records that may span lines are cut at LF, and the CR before it is taken off afterwards.
+    unquoted_return = multiline and first_line.endswith("\r") and not first_line.endswith('"\r')
+    as_read = [*names[:-1], names[-1] + "\r"] if unquoted_return else names
     texts = (
-        spark.read.options(**_DIALECT)
-        .schema(StructType([StructField(name, StringType()) for name in names]))
-        .csv(path, header=True, enforceSchema=names != header, multiLine=multiline, lineSep=line_ending)
+        spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
+        .schema(StructType([StructField(name, StringType()) for name in as_read]))
+        .csv(path, header=True, enforceSchema=names != header, multiLine=multiline, lineSep="\n" if multiline else None)
     )
     file_name = texts.metadataColumn("_metadata").file_name
-    return texts.select(*(parse_or_fail(texts[field.name], field, file_name) for field in schema))
+    fields = [texts[f"`{name.replace('`', '``')}`"] for name in as_read]
+    if multiline:
+        is_blank_line = fields[0].eqNullSafe("\r") & _all_null(fields[1:])
+        texts, fields = texts.where(~is_blank_line), _without_final_return(fields, first_line.endswith("\r"))
+    return texts.select(*(parse_or_fail(fields[names.index(field.name)], field, file_name) for field in schema))
+
+
+def _all_null(fields: list[Column]) -> Column:
+    return F.coalesce(*fields, F.lit(None)).isNull()
+
+
+def _without_final_return(fields: list[Column], also_short_records: bool) -> list[Column]:
+    """Take one CR off the end of the record: off the last column, or off the last field that a short record has."""
+
+    def trimmed(place: int) -> Column:
+        field = fields[place]
+        is_final = field.endswith("\r") & _all_null(fields[place + 1 :])
+        return F.when(is_final, F.nullif(F.left(field, F.length(field) - 1), F.lit(""))).otherwise(field)
+
+    first = 0 if also_short_records else len(fields) - 1
+    return [*fields[:first], *map(trimmed, range(first, len(fields)))]
 
 
 def _unambiguous(header: list[str], schema: StructType) -> list[str]:
