@@ -20,15 +20,17 @@ EVENTS = {
 }
 
 
-def test_planted_events_are_found(spark):
+def search(spark, events, store_count=40, region_size=20) -> tuple[dict, dict]:
+    """The causes found for each abnormal day, and how much of its excess they add up to."""
     sales = [
         sale(on, store, product, amount=10 * factor)
-        for on in range(62)
-        for store in range(40)
+        for on in range(max(events) + 1)
+        for store in range(store_count)
         for product in range(12)
-        if (factor := EVENTS[on](store, product) if on in EVENTS else 1)
+        if (factor := events[on](store, product) if on in events else 1)
     ]
-    stores = [(store, None, f"region {store // 20}", f"city {store // 10}", None) for store in [*range(39), 5]]
+    listed = [*range(store_count - 1), 5]
+    stores = [(store, None, f"region {store // region_size}", f"city {store // 10}", None) for store in listed]
     products = [(product, None, f"category {product % 2}", money(1)) for product in range(12)]
     dimensions = literal_rows(spark, stores, STORES), literal_rows(spark, products, PRODUCTS)
     found = root_causes(fact(spark, sales), calendar(spark), *dimensions)
@@ -38,6 +40,31 @@ def test_planted_events_are_found(spark):
         causes[row.sale_date, row.anomaly_type].append((row.slicing, row.slice))
         explained[row.sale_date] = row.cumulative_pct
         assert row.contribution == pytest.approx(row.sales - row.baseline)
+    return causes, explained
+
+
+def test_large_and_scattered_events_are_not_called_chain_wide(spark):
+    eight_stores = range(3, 91, 11)
+    events = {
+        10: lambda store, product: 1.5 if store < 70 else 1,
+        20: lambda store, product: 4 if store in eight_stores else 1,
+        30: lambda store, product: 2 if store % 10 < 3 else 1,
+        40: lambda store, product: 12 if store == 4 else 1.1,
+        50: lambda store, product: 0.8,
+    }
+    causes, explained = search(spark, events, store_count=100, region_size=70)
+    assert causes == {
+        (day(10), "SPIKE"): [("region", "region 0")],
+        (day(20), "SPIKE"): [("store_id", str(store)) for store in eight_stores],
+        (day(30), "SPIKE"): [("unexplained", "all other sales")],
+        (day(40), "SPIKE"): [("store_id", "4"), ("chain", "all other sales")],
+        (day(50), "DROP"): [("chain", "all other sales")],
+    }
+    assert list(explained.values()) == pytest.approx([100] * len(events))
+
+
+def test_planted_events_are_found(spark):
+    causes, explained = search(spark, EVENTS)
     assert causes == {
         (day(10), "SPIKE"): [("store_id", "5")],
         (day(20), "DROP"): [("city", "city 2")],

@@ -4,14 +4,14 @@ A slice's contribution is its revenue that day minus its own mean over the chain
 days counting as 0. The contributions of slices that partition the sales add up to the chain's excess.
 """
 
-from collections import Counter
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import on_days
-from tillwatch.functions.money import percent, to_cents, total
+from tillwatch.functions.money import percent, ratio, to_cents, total
 from tillwatch.functions.scoring import NORMAL, SPIKE, Comparison
 from tillwatch.operators.anomalies import compare, trailing
 from tillwatch.operators.calendar import in_calendar
@@ -31,6 +31,10 @@ SLICINGS = (
 )
 _ATTRIBUTES = ("region", "city", "store_id", "category", "product_id")
 
+# A move is broad if stores, categories and products with these shares of the baseline went at least half
+# as far. Single products are so erratic that even a general move takes only about half of them along.
+_BROAD_SHARES = {"store_id": 0.5, "category": 0.5, "product_id": 0.25}
+
 # What is known of an abnormal day as a whole.
 _DAY_COLUMNS = ("sale_date", "anomaly_type", "frame_rows", "chain_frame_cents", "chain_excess")
 
@@ -68,7 +72,7 @@ def _slice_figures(sales: DataFrame, frames: DataFrame, slice_key: Sequence[str]
 
 
 def _share_of_excess(scaled_excess: Column) -> Column:
-    return percent(scaled_excess, F.col("chain_excess"))
+    return percent(scaled_excess.cast("double"), F.col("chain_excess"))
 
 
 def daily_store_sales(clean: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -110,17 +114,65 @@ def _figure_sums() -> list[Column]:
 
 
 def _share_of_baseline() -> Column:
-    return percent(F.col("frame_cents"), F.col("chain_frame_cents"))
+    return percent(F.col("frame_cents").cast("double"), F.col("chain_frame_cents"))
+
+
+def _slices_beside_rest(cells: DataFrame, slicings: Sequence[Sequence[str]]) -> DataFrame:
+    """The figures of every slice, beside the ``rest_excess`` and ``rest_frame`` of all its day's ``cells``."""
+    attributes = [name for name in _ATTRIBUTES if any(name in slicing for slicing in slicings)]
+    fixed = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in attributes)))
+    groupings = [[*_DAY_COLUMNS, *slicing] for slicing in slicings]
+    slices = cells.groupingSets(groupings, *_DAY_COLUMNS, *attributes).agg(fixed.alias("fixed"), *_figure_sums())
+    rest = cells.groupBy("sale_date").agg(
+        F.sum(Comparison.of_columns().scaled_excess).alias("rest_excess"), F.sum("frame_cents").alias("rest_frame")
+    )
+    # There is one row per calendar day, which bounds the broadcast.
+    return slices.join(F.broadcast(rest), "sale_date")
+
 
+def _move(scaled_excess: Column, frame_cents: Column) -> Column:
+    """An excess relative to its baseline, positive in the direction in which the chain went."""
+    return ratio(scaled_excess, frame_cents) * F.signum("chain_excess")
 
-def _most_telling_slices(cells: DataFrame, concentration: float, min_gain_pct: float) -> DataFrame:
-    """Per day, the slice whose share of the excess goes furthest beyond what its size accounts for."""
-    fixed = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in _ATTRIBUTES)))
-    groupings = [[*_DAY_COLUMNS, *slicing] for slicing in SLICINGS]
-    gain = _share_of_excess(Comparison.of_columns().scaled_excess) - concentration * F.abs(_share_of_baseline())
-    slices = cells.groupingSets(groupings, *_DAY_COLUMNS, *_ATTRIBUTES).agg(fixed.alias("fixed"), *_figure_sums())
-    order = [gain.desc(), F.size("fixed"), "fixed", *_ATTRIBUTES]
-    return first_per_group(slices.where(gain >= min_gain_pct), ["sale_date"], order)
+
+def _most_telling_slices(cells: DataFrame, contrast: float, min_share_pct: float) -> DataFrame:
+    """Per day, the slice whose move differs most from that of all other cells, and its peers of the same kind.
+
+    The measure is the sum of squares between the two, weighted by their baselines, as in a regression
+    tree. It peaks where a slice holds all of an event and nothing else, however large the slice is.
+    """
+    excess, frame = Comparison.of_columns().scaled_excess, F.col("frame_cents")
+    other_frame = F.col("rest_frame") - frame
+    own_move, other_move = _move(excess, frame), _move(F.col("rest_excess") - excess, other_frame)
+    surplus = (own_move - F.greatest(other_move, F.lit(0.0))) * frame
+    stands_out = (own_move >= contrast * other_move) & (percent(surplus, F.abs("chain_excess")) >= min_share_pct)
+    worth_explaining = _share_of_excess(F.col("rest_excess")) >= min_share_pct
+    candidates = (
+        _slices_beside_rest(cells, SLICINGS)
+        .where((frame > 0) & (other_frame > 0) & stands_out & worth_explaining)
+        .withColumn("gain", (own_move - other_move) ** 2 * frame * ratio(other_frame, F.col("rest_frame")))
+    )
+    best_first = Window.partitionBy("sale_date").orderBy(F.desc("gain"), F.size("fixed"), "fixed", *_ATTRIBUTES)
+    best = F.first(F.struct("fixed", "gain")).over(best_first)
+    is_peer = (F.col("fixed") == best["fixed"]) & (2 * F.col("gain") > best["gain"])
+    # No more slices than this are needed to explain a whole day; any others can follow in the next pass.
+    enough = max(int(100 / min_share_pct), 1)
+    ranked = candidates.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= enough)
+    taken = ranked.withColumn("is_peer", is_peer).where("is_peer")
+    return taken.select(*_DAY_COLUMNS, "fixed", *_ATTRIBUTES, "cents", "frame_cents", "place")
+
+
+def _remainders(cells: DataFrame) -> DataFrame:
+    """Per day, the figures of all its ``cells`` and whether their move ``is_broad``."""
+    slices = _slices_beside_rest(cells, [(name,) for name in _BROAD_SHARES])
+    rest_move = ratio(F.col("rest_excess"), F.col("rest_frame"))
+    went_along = F.try_divide(ratio(Comparison.of_columns().scaled_excess, F.col("frame_cents")), rest_move) >= 0.5
+    per_slicing = slices.groupBy(*_DAY_COLUMNS, F.col("fixed")[0].alias("name")).agg(
+        *_figure_sums(), total(F.when(went_along, F.col("frame_cents"))).alias("along")
+    )
+    needed = F.coalesce(*(F.when(F.col("name") == name, share) for name, share in _BROAD_SHARES.items()))
+    is_broad = F.bool_and(ratio(F.col("along"), F.col("frame_cents")) > needed)
+    return per_slicing.groupBy(*_DAY_COLUMNS, "cents", "frame_cents").agg(is_broad.alias("is_broad"))
 
 
 def _outside(cells: DataFrame, slices: DataFrame) -> DataFrame:
@@ -137,52 +189,48 @@ def root_causes(
     calendar: DataFrame,
     stores: DataFrame,
     products: DataFrame,
-    max_slices: int = 4,
-    target_pct: float = 80,
-    concentration: float = 1.5,
-    min_gain_pct: float = 3,
+    contrast: float = 2,
+    min_share_pct: float = 5,
 ) -> DataFrame:
-    """For each abnormal day, a few slices of any kind that together explain ``target_pct`` of its excess.
+    """For each abnormal day, the slices of any kind that explain its excess.
 
-    Any large slice explains much of a general move, so a slice scores its share of the excess less
-    ``concentration`` times its share of ordinary revenue. The best one is taken, its sales are
-    removed so that overlaps count once, and the search repeats on the rest for all days at once.
+    A slice is a cause if it moved ``contrast`` times as far, relative to its size, as the sales outside
+    it, and that difference amounts to ``min_share_pct`` of the day's excess. The most telling ones are
+    taken, their sales are removed so that overlaps count once, and the search repeats on the rest, for
+    all days at once, until no slice qualifies.
 
-    A day that ``max_slices`` slices scoring ``min_gain_pct`` cannot explain moved broadly. Its last
-    row says so, under the slicing 'chain'.
+    A last row holds what is left, if it matters. Its slicing is 'chain' only if those sales moved
+    broadly, and 'unexplained' if the move is scattered over pieces too small to name.
     """
     own = Comparison.of_columns()
     share = _share_of_excess(own.scaled_excess)
     cells = materialize(_labelled_cells(clean, calendar, stores, products))
-    found, explained, remaining = [], Counter(), cells
-    for rank in range(1, max_slices + 1):
-        best = _most_telling_slices(remaining, concentration, min_gain_pct)
-        best = best.withColumns({"cause_rank": F.lit(rank), "share_pct": share})
+    found, remaining = [], cells
+    for search_pass in itertools.count():
+        best = _most_telling_slices(remaining, contrast, min_share_pct).withColumn("search_pass", F.lit(search_pass))
         picks = best.collect()
         found += picks
-        explained.update({pick.sale_date: pick.share_pct for pick in picks})
         causes = literal_rows(cells.sparkSession, found, best.schema.toNullable())
-        open_days = {pick.sale_date for pick in picks if explained[pick.sale_date] < target_pct}
-        if not open_days:
+        if not picks:
             break
-        remaining = _outside(cells.where(on_days(cells.sale_date, open_days)), causes)
+        remaining = _outside(cells.where(on_days(cells.sale_date, {pick.sale_date for pick in picks})), causes)
 
-    settled_days = {day for day, pct in explained.items() if pct >= target_pct}
-    unexplained = _outside(cells.where(~on_days(cells.sale_date, settled_days)), causes)
-    broad_moves = unexplained.groupBy(*_DAY_COLUMNS).agg(*_figure_sums())
+    has_causes = on_days(F.col("sale_date"), {cause.sale_date for cause in found})
+    remainders = _remainders(_outside(cells, causes)).where(~has_causes | (F.abs(share) >= min_share_pct))
 
-    in_order = Window.partitionBy("sale_date").orderBy(F.asc_nulls_last("cause_rank"))
-    is_broad = F.isnull("fixed")
+    in_order = Window.partitionBy("sale_date").orderBy(F.asc_nulls_last("search_pass"), "place")
+    is_rest = F.isnull("fixed")
+    kind_of_rest = F.when(F.col("is_broad"), "chain").otherwise("unexplained")
     values = [
         F.when(F.array_contains("fixed", name), F.coalesce(F.col(name).cast("string"), F.lit("(unknown)")))
         for name in _ATTRIBUTES
     ]
-    return causes.unionByName(broad_moves, allowMissingColumns=True).select(
+    return causes.unionByName(remainders, allowMissingColumns=True).select(
         "sale_date",
         "anomaly_type",
         F.row_number().over(in_order).alias("cause_rank"),
-        F.when(is_broad, "chain").otherwise(F.array_join("fixed", " / ")).alias("slicing"),
-        F.when(is_broad, "all other sales").otherwise(F.concat_ws(" / ", *values)).alias("slice"),
+        F.when(is_rest, kind_of_rest).otherwise(F.array_join("fixed", " / ")).alias("slicing"),
+        F.when(is_rest, "all other sales").otherwise(F.concat_ws(" / ", *values)).alias("slice"),
         (own.cents / 100).alias("sales"),
         own.baseline().alias("baseline"),
         own.excess().alias("contribution"),
