@@ -77,7 +77,7 @@ def test_best_sellers(spark, data_dir):
     assert_heavy_hitters(estimates.approx_best_sellers(spark, data_dir).collect(), run_sql(data_dir, sql)[1])
 
 
-def test_best_sellers_among_more_products_than_counters(spark):
+def test_best_sellers_among_many_products(spark):
     products = [*range(100, 40_000), *(product for product in range(60) for _ in range(150 + 4 * product))]
     random.Random(0).shuffle(products)
     sales = fact(spark, [sale(0, store, product) for store, product in enumerate(products)]).repartition(2)

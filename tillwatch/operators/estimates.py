@@ -1,8 +1,5 @@
 """Estimates from fixed-size, mergeable summaries: tasks exchange sketches instead of rows."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,40 +69,20 @@ def assortment_sizes(sketches: DataFrame) -> DataFrame:
     return sizes.select("level", "region", "month", "approx_products")
 
 
-def heavy_hitters(clean: DataFrame, min_share: float = 0.005, counters: int = 2000) -> DataFrame:
-    """The products with at least ``min_share`` of a month's units.
+def heavy_hitters(clean: DataFrame, one_in: int = 200) -> DataFrame:
+    """The products with at least one in ``one_in`` of a month's units.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` products per month, so the shuffle
-    does not grow with the assortment. Summed summaries undercount by less than ``1 / counters`` of
-    the month (Agarwal et al., "Mergeable Summaries", 2012), and the cut-off is lowered by as much.
+    The counts are exact: after deduplication, partial sums cost less than a sketch would save. At most
+    ``one_in`` products can qualify, so each task forwards only that many per month.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries, month_units = {}, {}
-        for batch in batches:
-            for month, sales in batch.groupby("month"):
-                units = sales.groupby("product_id")["units"].sum()
-                month_units[month] = month_units.get(month, 0) + int(units.sum())
-                merged = pd.concat([summaries.get(month), units]).groupby(level=0).sum()
-                if len(merged) > counters:
-                    merged -= merged.nlargest(counters + 1).iloc[-1]
-                summaries[month] = merged[merged > 0]
-        for month, summary in summaries.items():
-            yield summary.reset_index().assign(month=month)
-            yield pd.DataFrame({"month": [month], "product_id": [None], "units": [month_units[month]]})
-
-    sold = _units_sold(clean).select(
-        F.unix_date("month").alias("month"), "product_id", F.col("units_sold").cast("long").alias("units")
-    )
-    counts = sold.mapInPandas(summarize, sold.schema.toNullable()).groupBy("month", "product_id")
-    # A null product carries the month's exact total. No more products than this can reach the cut-off.
-    cut_off = min_share - 1 / counters
+    # A null product carries the month's total, and so comes first.
+    counts = _units_sold(clean).groupingSets([["month", "product_id"], ["month"]], "month", "product_id")
     largest_first = Window.partitionBy("month").orderBy(F.desc("approx_units"), "product_id")
     return (
-        counts.agg(F.sum("units").alias("approx_units"))
+        counts.agg(F.sum("units_sold").alias("approx_units"))
         .withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") <= int(1 / cut_off) + 2)
+        .where(F.col("place") <= one_in + 1)
         .withColumn("month_units", F.first("approx_units").over(largest_first))
-        .where(F.col("product_id").isNotNull() & (F.col("approx_units") >= F.col("month_units") * cut_off))
-        .select(month_label(F.date_from_unix_date("month")).alias("month"), "product_id", "approx_units", "month_units")
+        .where(F.col("product_id").isNotNull() & (F.col("approx_units") * one_in >= F.col("month_units")))
+        .select(month_label("month").alias("month"), "product_id", "approx_units", "month_units")
     )

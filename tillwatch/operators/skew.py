@@ -22,7 +22,7 @@ _PROBE_ROWS = 100
 # Any group beyond this many largest ones holds less than a ten-thousandth of the rows.
 _MAX_HOT_GROUPS = 10_000
 
-_SALTS = 16
+_MIN_SALTS = 16
 
 
 def per_group(
@@ -57,10 +57,19 @@ def _hot_fingerprints(groups: DataFrame) -> list[int]:
     return [group for group, rows in large.items() if rows > min(max_rows, fair_share)]
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of ``rows`` is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def salt_count(rows: DataFrame, lookup: DataFrame) -> int:
+    """Enough salts to spread one key over every task, as far as the lookup's copies stay under a tenth of ``rows``."""
+    affordable = _estimated_bytes(rows) // (10 * _estimated_bytes(lookup) + 1)
+    return max(min(affordable, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), _MIN_SALTS)
 
 
 def join_lookup(
@@ -74,8 +83,9 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salts = salt_count(rows, lookup)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 

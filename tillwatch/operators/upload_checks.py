@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import on_days
 from tillwatch.functions.money import total
 from tillwatch.operators.skew import join_lookup
 from tillwatch.schemas import SALE_KEY
 
+MAX_BROADCAST_STORE_DAYS = 2_000_000
+
 
 def resent_files(uploads: DataFrame) -> DataFrame:
     """Each upload whose content arrived before, under any name, beside the file that first brought it."""
@@ -32,8 +35,14 @@ def resent_files(uploads: DataFrame) -> DataFrame:
 def compare_with_extract(uploaded: DataFrame, extract: DataFrame) -> DataFrame:
     """Per uploading store: how many of its uploaded sales the central extract confirms, contradicts or lacks.
 
-    Both inputs are raw. The latest version on each side is compared, by ``net_sales``.
+    Both inputs are raw. The latest version on each side is compared, by ``net_sales``. The extract is
+    cut down to the uploaded days, and to the uploaded store-days if they are few, before it is shuffled.
     """
+    stores_per_day = dict(uploaded.groupBy("date").agg(F.count_distinct("store_id")).collect())
+    extract = extract.where(on_days(extract.date, set(stores_per_day)))
+    if sum(stores_per_day.values()) <= MAX_BROADCAST_STORE_DAYS:
+        store_days = uploaded.select("date", "store_id").distinct()
+        extract = extract.join(F.broadcast(store_days), store_days.columns, "left_semi")
 
     def versions(sales: DataFrame, side: str) -> DataFrame:
         version = F.struct("load_timestamp", "net_sales")
