@@ -40,8 +40,8 @@ def assign_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, predictionCol="segment").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise ValueError(f"K-means cannot tell {clusters} groups of weekly profiles apart; ask for fewer segments.")
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
