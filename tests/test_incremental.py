@@ -56,12 +56,46 @@ def test_a_bad_delivery_is_held_whole_until_it_is_repaired(spark, stored):
     assert log_entries(delivery_log) == [
         (day(90), 3, None, 0, 1, 3, 270),
         (day(91), 2, "min_net_sales", 0, 0, 3, 270),
-        (day(91), 2, "min_net_sales", 0, 0, 3, 270),
         (day(91), 1, None, 1, 0, 4, 370),
     ]
     assert_same_rows(stored.clean.read().collect(), MERGED)
 
 
+def test_other_rows_under_a_known_date_are_a_new_delivery(spark, stored):
+    first_bad, second_bad = [sale(71, amount=-5)], [sale(72, amount=-5), sale(73)]
+    for good, bad in [([CORRECTION], first_bad), ([NEW, STALE], second_bad), ([STALE, NEW], second_bad[::-1])]:
+        delivery_log = incremental.merge_checked_deliveries(stored, deliveries(spark, good, bad))
+    logged = [entry[:2] for entry in log_entries(delivery_log)]
+    assert logged == [(day(90), 1), (day(91), 1), (day(90), 2), (day(91), 2)]
+    assert_same_rows(stored.clean.read().collect(), MERGED)
+    assert_same_rows([row[:7] for row in stored.table("held_deliveries").read().collect()], first_bad + second_bad)
+
+
+def test_an_interrupted_release_loses_and_doubles_nothing(spark, stored):
+    stored.raw.replace(fact(spark, HISTORY))
+    overtaken, refund, held = sale(0, amount=60, hours=40), sale(71, amount=-5), stored.table("held_deliveries")
+    incremental.merge_checked_deliveries(stored, deliveries(spark, [NEW, NEW, overtaken, refund], [CORRECTION]))
+    with mock.patch.object(held, "replace_days", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        incremental.release_held(stored)
+    assert incremental.release_held(stored).drop("released_at").collect() == [(day(90), 3, 1, 1, 0, 4, 370)]
+    assert [row[:7] for row in held.read().collect()] == [refund]
+    assert_same_rows(stored.clean.read().collect(), MERGED)
+    assert_same_rows(stored.raw.read().collect(), [*HISTORY, NEW, NEW, overtaken, CORRECTION])
+
+
+def test_a_merge_writes_only_its_winners_until_the_table_is_compacted(spark, stored):
+    clean, reader = stored.clean, stored.clean.read()
+    before, newest, no_key = set(clean.folders()), sale(0, amount=1, hours=99), sale(None, None, None)
+    incremental.merge_deliveries(stored, deliveries(spark, [CORRECTION, STALE, NEW, sale(40), (None,) * 7]))
+    assert_same_rows(clean.read_folders(set(clean.folders()) - before).collect(), [CORRECTION, NEW, (None,) * 7])
+    incremental.upsert(clean, fact(spark, [newest, no_key]))
+    assert_same_rows(clean.read().collect(), [newest, no_key, *MERGED[1:]])
+
+    assert clean.compact() == {day(0), None} and not clean.compact()
+    assert_same_rows(clean.read_folders(clean.folders()).collect(), [newest, no_key, *MERGED[1:]])
+    assert_same_rows(reader.collect(), HISTORY)
+
+
 def test_a_backfill_replaces_its_month_and_touches_no_other(spark, stored):
     february = stored.clean.read({day(31)}).inputFiles()
     for _ in range(2):

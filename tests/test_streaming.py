@@ -7,12 +7,12 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import calendar, day, moment, money, sale, write_parquet
+from tests.builders import calendar, day, fact, moment, money, sale, write_parquet
 from tests.comparison import assert_same_rows
 from tillwatch.schemas import FACT, STORES
 from tillwatch.session import literal_rows
 from tillwatch.sources.files import Location
-from tillwatch.sources.warehouse import Warehouse
+from tillwatch.sources.warehouse import Batch, Warehouse
 from tillwatch.streaming import feed, sales
 from tillwatch.streaming.files import arriving_sales
 
@@ -61,6 +61,12 @@ def test_every_row_is_stored_exactly_once(deliver, warehouse):
     assert sorted(warehouse.table("batch_log").read().drop("load_timestamp").collect()) == [(0, 2, 1), (1, 1, 1)]
 
 
+def test_a_stream_without_its_checkpoint_stops_rather_than_skip_rows(spark, deliver, warehouse):
+    warehouse.raw.append(fact(spark, [sale()]), Batch("ingest", 0, "id in the lost checkpoint"))
+    with pytest.raises(StreamingQueryException, match="checkpoint that is gone"):
+        deliver(sales.ingest, [sale(1)], "fact_daily_sales")
+
+
 def test_a_late_correction_wins_and_a_late_stale_version_does_not(deliver):
     table, correction = "fact_daily_sales_clean", sale(0, amount=5, hours=9000)
     deliver(sales.keep_clean, [sale(0), sale(1), sale(400)], table)

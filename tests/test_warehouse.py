@@ -1,4 +1,5 @@
 import json
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, fact, sale
 from tests.comparison import assert_same_rows
-from tillwatch.session import literal_rows, shared_folder
+from tillwatch.session import literal_rows, shared_folder, utc_now
 from tillwatch.sources.files import Location
 from tillwatch.sources.json_document import read_leaves, write_document
 from tillwatch.sources.warehouse import Batch, Warehouse
@@ -32,7 +33,10 @@ def test_rows_written_but_not_published_stay_invisible(spark, warehouse):
     with mock.patch.object(Location, "write_text", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
         warehouse.clean.replace(fact(spark, [sale(1)]))
     assert warehouse.clean.read().collect() == [sale()]
-    assert len(warehouse.clean.unused_folders()) == 1
+    # It could belong to a write that is still going on, until a later version shows otherwise.
+    assert not warehouse.clean.expired_folders(utc_now())
+    warehouse.clean.append(fact(spark, [sale(2)]))
+    assert len(warehouse.clean.expired_folders(utc_now())) == 1
 
 
 def test_replacing_days_keeps_other_days_and_does_not_rewrite_other_months(spark, warehouse):
@@ -51,13 +55,18 @@ def test_a_batch_is_appended_once(spark, warehouse):
     assert warehouse.raw.read().count() == 3
 
 
-def test_a_run_clears_its_own_old_copies_and_no_others(spark, warehouse):
+def test_a_run_frees_its_own_copies_by_age_and_no_others(spark, warehouse):
     earlier_run = warehouse.raw.replace(fact(spark, [sale()]))
     table = Warehouse(spark, warehouse.root.path).raw
-    copies = [table.replace(fact(spark, [sale(number)])) for number in range(1, 5)]
-    assert earlier_run.collect() == [sale()]
-    assert copies[-2].collect() == [sale(3)]
-    assert len(table.unused_folders()) == 2
+    copies, times = zip(*[(table.replace(fact(spark, [sale(number)])), utc_now()) for number in range(1, 5)])
+    assert [copy.collect() for copy in copies] == [[sale(number)] for number in range(1, 5)]
+
+    assert len(table.expired_folders(times[1])) == 2
+    assert len(table.free_own_copies(times[1])) == 1 and not table.free_own_copies(times[1])
+    assert copies[1].collect() == [sale(2)]
+    assert len(table.free_own_copies(datetime.max)) == 2
+    assert (earlier_run.collect(), table.read().collect()) == ([sale()], [sale(4)])
+    assert len(table.expired_folders(datetime.max)) == 1
 
 
 def test_a_file_appears_whole_or_not_at_all(spark, tmp_path):

@@ -62,7 +62,7 @@ class Comparison:
 
     def deviation(self) -> Column:
         """The excess as an unrounded percentage of the mean; null if the mean is 0."""
-        return percent(self.scaled_excess, self.frame_cents)
+        return percent(self.scaled_excess.cast("double"), self.frame_cents)
 
     def rounded_baseline(self) -> Column:
         """The mean, rounded to cents."""
@@ -70,7 +70,7 @@ class Comparison:
 
     def rounded_deviation(self) -> Column:
         """The deviation, rounded to four places."""
-        return rounded_ratio(self.scaled_excess * 100, self.frame_cents, places=4)
+        return (rounded_ratio(self.scaled_excess, self.frame_cents, places=6) * 100).cast("decimal(28,4)")
 
     def direction(self, threshold_pct: float = THRESHOLD_PCT) -> Column:
         """1 or -1 for a deviation strictly beyond the threshold; 0 within it or without a deviation."""
@@ -82,6 +82,10 @@ class Comparison:
 
     def _judge(self, threshold_pct: float, *, above: object, below: object, within: object) -> Column:
         threshold = int(threshold_pct) if threshold_pct % 1 == 0 else Decimal(str(threshold_pct))
-        excess = self.scaled_excess * 100 * F.signum(self.frame_cents).cast("int")
-        bound = F.abs(self.frame_cents) * threshold
-        return F.when(excess > bound, above).when(excess < -bound, below).otherwise(within)
+        excess, frame = self.scaled_excess * F.signum(self.frame_cents).cast("int"), F.abs(self.frame_cents)
+        # Longs are fast; decimals take over for totals so large that the products would overflow.
+        beyond = F.coalesce(
+            F.try_multiply(F.abs(excess), F.lit(100)) > F.try_multiply(frame, F.lit(threshold)),
+            F.abs(excess).cast("decimal(20,0)") * 100 > frame.cast("decimal(20,0)") * threshold,
+        )
+        return F.when(beyond, F.when(excess > 0, above).otherwise(below)).otherwise(within)

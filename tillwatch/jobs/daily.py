@@ -4,10 +4,14 @@ import json
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
 from tillwatch.jobs.export import run_export
 from tillwatch.jobs.gate import GateError, run_gate
+from tillwatch.jobs.incremental import Days, merge_checked_deliveries, refresh_results
 from tillwatch.jobs.ingest import csv_sources, reload_tables
 from tillwatch.jobs.transform import run_transform
 from tillwatch.operators.quality import EXTRACT_RULES, GateRules
@@ -112,6 +116,20 @@ def run_daily(
     return record.outcomes
 
 
+def run_incremental(warehouse: Warehouse, deliveries: DataFrame, rule: AnomalyRule = STANDARD_RULE) -> DataFrame:
+    """The daily job without a full reload: gate and merge each delivery, then rescore and republish.
+
+    Returns ``delivery_log``. After a stop, handing over the same deliveries again finishes the work.
+    """
+    return merge_checked_deliveries(warehouse, deliveries, after_merge=partial(republish, warehouse, rule=rule))
+
+
+def republish(warehouse: Warehouse, days: Days, rule: AnomalyRule = STANDARD_RULE) -> None:
+    """Bring the results and the dashboard up to date after the clean rows of ``days`` have changed."""
+    refresh_results(warehouse, warehouse.calendar.read(), days, rule=rule)
+    run_export(warehouse)
+
+
 def _attempt(stage: Callable[[], object], outcome: StageOutcome) -> None:
     log.info("Starting %s, attempt %d", outcome.stage, outcome.attempts)
     try:

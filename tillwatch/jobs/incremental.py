@@ -1,14 +1,17 @@
-"""Keeping the clean table and the anomaly results current without reloading all history.
+"""Keeping the raw and clean tables and the anomaly results current without reloading all history.
 
-The sale's date is part of its key, so new rows can only compete with stored rows of the same days,
-and only those days' months are rewritten. The newest version wins whatever the order of arrival,
-which makes every merge safe to repeat.
+The sale's date is part of its key, so new rows can only compete with stored rows of the same days.
+Only the winners are written. The newest version wins whatever the order of arrival, which makes every
+merge safe to repeat. Where the warehouse has a raw table, whatever is merged is added to it once, so
+that both stay what a full reload of the same rows would make them.
 """
 
 from calendar import monthrange
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,14 +19,13 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import on_days, timestamp_literal
 from tillwatch.functions.money import total
 from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
-from tillwatch.jobs.transform import rebuild_results
+from tillwatch.jobs.transform import rebuild_results, store_results
 from tillwatch.operators.anomalies import chain_trailing, daily_totals, score_chain
-from tillwatch.operators.calendar import days_in
-from tillwatch.operators.dedup import first_per_group, latest_versions, newest_first, rows_and_revenue, sale_fingerprint
-from tillwatch.operators.quality import GateRules, gate_report
-from tillwatch.schemas import FACT_COLUMNS, SALE_KEY
+from tillwatch.operators.dedup import latest_versions, rows_and_revenue, sale_fingerprint
+from tillwatch.operators.quality import GateRules, gate_report, value_problem
+from tillwatch.schemas import FACT, FACT_COLUMNS, SALE_KEY, VERSION_ORDER
 from tillwatch.session import literal_rows, utc_now
-from tillwatch.sources.warehouse import Batch, Table, Warehouse, months_of
+from tillwatch.sources.warehouse import PATCH_COLUMN, Batch, CleanTable, Table, Warehouse
 
 Days = set[date | None]
 
@@ -33,138 +35,190 @@ MAX_BROADCAST_KEYS = 2_000_000
 # A delivery may be of any size; otherwise it is held to the rules for a full extract.
 DELIVERY_RULES = GateRules(min_rows=0)
 
-_DELIVERY_LOG = (
-    "checked_at timestamp_ntz, delivery_date date, row_count bigint, failed_check string, "
-    "inserted bigint, updated bigint, clean_count bigint, clean_revenue decimal(32,2)"
-)
+_EFFECTS = "inserted bigint, updated bigint, clean_count bigint, clean_revenue decimal(32,2)"
+_DELIVERY_LOG = f"checked_at timestamp_ntz, delivery_date date, row_count bigint, failed_check string, {_EFFECTS}"
+_RELEASE_LOG = f"released_at timestamp_ntz, delivery_date date, released_rows bigint, still_held bigint, {_EFFECTS}"
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """Raw sales that are about to be merged, with their number and their sale dates."""
+    """Raw sales that are about to be merged, with their number, their sale dates and a digest of them.
+
+    The digest is the same for the same rows in any order.
+    """
 
     rows: DataFrame
     row_count: int
     days: Days
+    digest: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Arrivals":
-        per_day = dict(rows.groupBy("date").count().collect())
-        return cls(rows, sum(per_day.values()), set(per_day))
+        return cls._summed(rows, cls._per_day(rows).collect())
 
     @classmethod
     def per_delivery(cls, deliveries: DataFrame) -> dict[date, "Arrivals"]:
         """Each ``delivery_date``'s rows, oldest delivery first."""
-        sizes: dict[date, dict] = {}
-        for delivered, day, row_count in deliveries.groupBy("delivery_date", "date").count().collect():
-            sizes.setdefault(delivered, {})[day] = row_count
+        per_day = cls._per_day(deliveries, "delivery_date").orderBy("delivery_date").collect()
         return {
-            delivered: cls(deliveries.where(deliveries.delivery_date == delivered), sum(per_day.values()), set(per_day))
-            for delivered, per_day in sorted(sizes.items())
+            delivered: cls._summed(deliveries.where(on_days(deliveries.delivery_date, {delivered})), list(days))
+            for delivered, days in groupby(per_day, key=lambda day: day.delivery_date)
         }
 
+    @staticmethod
+    def _per_day(rows: DataFrame, *by: str) -> DataFrame:
+        row_hash = F.xxhash64(*FACT_COLUMNS, *map(F.isnull, FACT_COLUMNS)).cast("decimal(28,0)")
+        return rows.groupBy(*by, "date").agg(F.count("*").alias("rows"), F.sum(row_hash).alias("digest"))
 
-def _split_stored(clean: Table, arrivals: Arrivals) -> tuple[DataFrame, DataFrame]:
-    """The stored rows of the touched months: those that ``arrivals`` may replace, and the rest.
+    @classmethod
+    def _summed(cls, rows: DataFrame, days: list) -> "Arrivals":
+        row_count, digest = sum(day.rows for day in days), sum(int(day.digest) for day in days)
+        return cls(rows, row_count, {day.date for day in days}, digest)
 
-    Only the former are shuffled. Few arrivals pick them out by key; many, by day.
-    """
-    stored = clean.read(months_of(arrivals.days))
-    if arrivals.row_count > MAX_BROADCAST_KEYS:
-        touched = on_days(stored.date, arrivals.days)
-        return stored.where(touched), stored.where(~touched)
-    keys = F.broadcast(arrivals.rows.select(sale_fingerprint().alias("arriving")))
-    same_key = sale_fingerprint() == F.col("arriving")
-    return stored.join(keys, same_key, "left_semi"), stored.join(keys, same_key, "left_anti")
+    def batch(self, *purpose: object) -> Batch:
+        """The name under which these rows are written for one purpose, and so written only once."""
+        return Batch(" ".join(map(str, (*purpose, self.row_count, self.digest))))
 
 
-def _merge(clean: Table, arrivals: Arrivals) -> None:
+@dataclass(frozen=True)
+class MergeEffect:
+    """What a merge did to the clean table."""
+
+    inserted: int = 0
+    updated: int = 0
+    revenue_change: Decimal = Decimal(0)
+
+
+def merge(clean: CleanTable, arrivals: Arrivals) -> MergeEffect:
+    """Append the arriving versions that win: new sales as they are, corrections as patches."""
     if not clean.exists():
-        clean.replace(latest_versions(arrivals.rows))
-        return
-    contested, rest = _split_stored(clean, arrivals)
-    winners = latest_versions(contested.unionByName(arrivals.rows.select(*FACT_COLUMNS)))
-    clean.replace_months(winners.unionByName(rest), months_of(arrivals.days))
+        clean.replace(literal_rows(clean.spark, [], FACT))
+    if not arrivals.row_count:
+        return MergeEffect()
+    contested = clean.read_days(arrivals.days)
+    if arrivals.row_count <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(arrivals.rows.select(sale_fingerprint().alias("arriving")))
+        contested = contested.join(keys, sale_fingerprint() == F.col("arriving"), "left_semi")
+
+    old, new, version = F.col("old"), F.col("new"), F.struct(*VERSION_ORDER)
+    sales = (
+        contested.select(*SALE_KEY, version.alias("old"))
+        .unionByName(arrivals.rows.select(*SALE_KEY, version.alias("new")), allowMissingColumns=True)
+        .groupBy(*SALE_KEY)
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+    )
+    effect = Observation()
+    winners = sales.where(old.isNull() | (new > old)).observe(
+        effect,
+        F.count_if(old.isNull()).alias("inserted"),
+        F.count(old).alias("updated"),
+        (total(new.net_sales) - total(old.net_sales)).alias("revenue_change"),
+    )
+    flagged = winners.select(*SALE_KEY, "new.*", old.isNotNull().alias(PATCH_COLUMN))
+    clean.append(flagged.select(*FACT_COLUMNS, PATCH_COLUMN))
+    return MergeEffect(**effect.get)
 
 
-def upsert(clean: Table, rows: DataFrame) -> Days:
-    """Merge raw ``rows`` into the clean table and return their sale dates."""
+def upsert(clean: CleanTable, rows: DataFrame) -> Days:
+    """Merge raw ``rows`` into the clean table alone and return their sale dates."""
     arrivals = Arrivals.of(rows)
-    _merge(clean, arrivals)
+    merge(clean, arrivals)
     return arrivals.days
 
 
+def accept(warehouse: Warehouse, arrivals: Arrivals, batch: Batch) -> MergeEffect:
+    """Merge ``arrivals`` and add them to the raw table, if there is one, unless it holds their ``batch``."""
+    if warehouse.raw.holds(batch):
+        return MergeEffect()
+    effect = merge(warehouse.clean, arrivals)
+    if warehouse.raw.exists():
+        warehouse.raw.append(arrivals.rows.select(*FACT_COLUMNS), batch)
+    return effect
+
+
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """Upsert one ``delivery_date`` at a time, unchecked, and return the clean table."""
-    for arrivals in Arrivals.per_delivery(deliveries).values():
-        _merge(warehouse.clean, arrivals)
+    """Accept one ``delivery_date`` at a time, unchecked, and return the clean table."""
+    for delivered, arrivals in Arrivals.per_delivery(deliveries).items():
+        accept(warehouse, arrivals, arrivals.batch(delivered))
     return warehouse.clean.read()
 
 
-@dataclass(frozen=True)
-class MergeEffect:
-    """What a merge did to the clean table."""
+class _EffectLog:
+    """An audit table whose rows end with what a merge did, and with the clean table's size after it."""
 
-    inserted: int = 0
-    updated: int = 0
-    revenue_change: Decimal = Decimal(0)
+    def __init__(self, table: Table, schema: str, clean: CleanTable):
+        self.table, self._schema = table, schema
+        self._rows, self._revenue = rows_and_revenue(clean.read()).first() if clean.exists() else (0, Decimal(0))
 
+    def add(self, batch: Batch, effect: MergeEffect, *details: object) -> None:
+        self._rows += effect.inserted
+        self._revenue += effect.revenue_change
+        entry = (utc_now(), *details, effect.inserted, effect.updated, self._rows, self._revenue)
+        self.table.append(literal_rows(self.table.spark, [entry], self._schema), batch)
 
-def _measured_merge(clean: Table, arrivals: Arrivals) -> MergeEffect:
-    """A merge that also counts its effect while writing. A stored row wins against its own copy."""
-    contested, rest = _split_stored(clean, arrivals)
-    before = rows_and_revenue(contested).first()
-    versions = contested.withColumn("arrived", F.lit(False)).unionByName(
-        arrivals.rows.select(*FACT_COLUMNS, F.lit(True).alias("arrived"))
-    )
-    after = Observation()
-    winners = first_per_group(versions, SALE_KEY, [*newest_first(versions), "arrived"]).observe(
-        after, F.count("*").alias("rows"), F.count_if("arrived").alias("changed"), total("net_sales").alias("revenue")
-    )
-    clean.replace_months(winners.drop("arrived").unionByName(rest), months_of(arrivals.days))
-    inserted = after.get["rows"] - before.row_count
-    return MergeEffect(inserted, after.get["changed"] - inserted, after.get["revenue"] - before.total_revenue)
+    def read(self) -> DataFrame:
+        return self.table.read() if self.table.exists() else literal_rows(self.table.spark, [], self._schema)
 
 
 def merge_checked_deliveries(
-    warehouse: Warehouse, deliveries: DataFrame, rules: GateRules = DELIVERY_RULES
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    rules: GateRules = DELIVERY_RULES,
+    after_merge: Callable[[Days], object] = lambda days: None,
 ) -> DataFrame:
-    """Merge the deliveries that pass the gate and put the others, whole, in ``held_deliveries``.
+    """Accept the deliveries that pass the gate and put the others, whole, in ``held_deliveries``.
 
-    Each delivery adds a row to ``delivery_log``, which is returned. One that the log already shows
-    as merged is skipped; one that was held is checked again, in case it has been repaired.
+    A delivery is its date and its rows: the same rows again change nothing, and other rows under a
+    known date are a new delivery. Each adds one row to ``delivery_log``, which is returned. That row
+    is written last, after ``after_merge``, so a delivery that was cut off is taken up again.
     """
-    held, delivery_log = warehouse.table("held_deliveries"), warehouse.table("delivery_log")
-    if delivery_log.exists():
-        merged = delivery_log.read().where(F.isnull("failed_check"))
-        deliveries = deliveries.where(~on_days(deliveries.delivery_date, days_in(merged, "delivery_date")))
-
     report = gate_report(deliveries, rules, by=["delivery_date"])
     failed_checks = dict(report.where("stops_run").select("delivery_date", "check_name").collect())
-    clean_count, clean_revenue = rows_and_revenue(warehouse.clean.read()).first()
-
+    audit = _EffectLog(warehouse.table("delivery_log"), _DELIVERY_LOG, warehouse.clean)
     for delivered, arrivals in Arrivals.per_delivery(deliveries).items():
-        if failed_check := failed_checks.get(delivered):
-            held.append(arrivals.rows.withColumn("failed_check", F.lit(failed_check)), Batch(str(delivered)))
-            effect = MergeEffect()
+        failed_check, effect = failed_checks.get(delivered), MergeEffect()
+        if audit.table.holds(verdict := arrivals.batch(delivered, failed_check)):
+            continue
+        if failed_check:
+            rows = arrivals.rows.withColumn("failed_check", F.lit(failed_check))
+            warehouse.table("held_deliveries").append(rows, arrivals.batch(delivered))
         else:
-            effect = _measured_merge(warehouse.clean, arrivals)
-        clean_count += effect.inserted
-        clean_revenue += effect.revenue_change
-        verdict = (utc_now(), delivered, arrivals.row_count, failed_check)
-        entry = (*verdict, effect.inserted, effect.updated, clean_count, clean_revenue)
-        delivery_log.append(literal_rows(warehouse.spark, [entry], _DELIVERY_LOG))
-    return delivery_log.read() if delivery_log.exists() else literal_rows(warehouse.spark, [], _DELIVERY_LOG)
+            effect = accept(warehouse, arrivals, arrivals.batch(delivered))
+            after_merge(arrivals.days)
+        audit.add(verdict, effect, delivered, arrivals.row_count, failed_check)
+    return audit.read()
+
+
+def release_held(warehouse: Warehouse, after_merge: Callable[[Days], object] = lambda days: None) -> DataFrame:
+    """Accept the sound rows of each held delivery, oldest first, and return ``release_log``.
+
+    Rows with a missing or negative value stay held; repeats are no obstacle. The quarantine is changed
+    last, so a release that was cut off finds the same rows again and recognizes what it has done.
+    """
+    held = warehouse.table("held_deliveries")
+    audit = _EffectLog(warehouse.table("release_log"), _RELEASE_LOG, warehouse.clean)
+    for delivered, delivery in Arrivals.per_delivery(held.read()).items() if held.exists() else ():
+        sound, effect = Arrivals.of(delivery.rows.where(value_problem().isNull())), MergeEffect()
+        if sound.row_count:
+            effect = accept(warehouse, sound, sound.batch(delivered))
+            after_merge(sound.days)
+        audit.add(delivery.batch(delivered), effect, delivered, sound.row_count, delivery.row_count - sound.row_count)
+        if sound.row_count:
+            held.replace_days(delivery.rows.where(value_problem().isNotNull()), {delivered})
+    return audit.read()
 
 
 def backfill_month(warehouse: Warehouse, raw: DataFrame, month: str) -> Days:
-    """Rebuild one ``yyyy-MM`` month of the clean table from ``raw``, and return the month's days.
+    """Rebuild one ``yyyy-MM`` month of the clean table, and of any raw table, from ``raw``. Returns its days.
 
     The files of all other months stay as they are.
     """
     first_day = date.fromisoformat(f"{month}-01")
     days = {first_day.replace(day=day + 1) for day in range(monthrange(first_day.year, first_day.month)[1])}
-    warehouse.clean.replace_months(latest_versions(raw.where(on_days(raw.date, days))), {first_day})
+    versions = raw.where(on_days(raw.date, days)).select(*FACT_COLUMNS)
+    warehouse.clean.replace_months(latest_versions(versions), {first_day})
+    if warehouse.raw.exists():
+        warehouse.raw.replace_months(versions, {first_day})
     return days
 
 
@@ -188,4 +242,4 @@ def refresh_results(
     totals = unchanged.unionByName(daily_totals(warehouse.clean.read_days(days), calendar), allowMissingColumns=True)
     affected = F.bool_or(F.isnull("run_date")).over(chain_trailing(window_rows=rule.window_rows))
     run_date = F.when(affected, timestamp_literal(run_time or utc_now())).otherwise(F.col("run_date"))
-    return results.replace(score_chain(totals.withColumn("run_date", run_date), rule))
+    return store_results(warehouse, score_chain(totals.withColumn("run_date", run_date), rule))

@@ -20,13 +20,19 @@ def rebuild_clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return warehouse.clean.replace(latest_versions(raw))
 
 
+def store_results(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
+    """Replace ``anomaly_results``. Its amounts are declared as ``decimal(15,2)``, so a greater day fails the write."""
+    amounts = {name: scored[name].cast("decimal(15,2)") for name in ("daily_sales", "rolling_7day")}
+    return warehouse.anomaly_results.replace(scored.withColumns(amounts))
+
+
 def rebuild_results(
     warehouse: Warehouse, calendar: DataFrame, run_time: datetime | None = None, rule: AnomalyRule = STANDARD_RULE
 ) -> DataFrame:
     """Replace ``anomaly_results`` from the stored clean table, with one ``run_date`` on every row."""
     scored = score_chain(daily_totals(warehouse.clean.read(), calendar), rule)
     run_date = timestamp_literal(run_time or utc_now()).alias("run_date")
-    return warehouse.anomaly_results.replace(scored.select(run_date, "*"))
+    return store_results(warehouse, scored.select(run_date, "*"))
 
 
 def run_transform(

@@ -66,15 +66,9 @@ def daily_totals(clean: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def score_chain(totals: DataFrame, rule: AnomalyRule = STANDARD_RULE) -> DataFrame:
-    """The rows of ``anomaly_results`` for ``daily_totals``. The window sees one row per day."""
+    """Score the chain's ``daily_totals``. The window sees one row per day."""
     scored = score(totals, chain_trailing(window_rows=rule.window_rows), rule.threshold_pct)
-    return scored.withColumns(
-        {
-            "daily_sales": scored.daily_sales.cast("decimal(15,2)"),
-            "rolling_7day": scored.rolling_7day.cast("decimal(15,2)"),
-            "pct_deviation": scored.pct_deviation.try_cast("decimal(8,4)"),
-        }
-    )
+    return scored.withColumn("pct_deviation", scored.pct_deviation.try_cast("decimal(8,4)"))
 
 
 def abnormal_days(results: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from tillwatch.plans.shared_sql import ALL_SALES, CLEAN_IN_CALENDAR, chain_results, framed, label, latest
 
-TRANSFORM_AND_DETECT = f"SELECT * FROM {chain_results()}"
+TRANSFORM_AND_DETECT = f"SELECT * FROM {chain_results(digits=15)}"
 
 DAILY_SALES = f"SELECT sale_date, weekday, daily_sales::DOUBLE AS daily_sales FROM {chain_results()}"
 
@@ -19,8 +19,8 @@ FROM {chain_results()} r WHERE anomaly_type <> 'NORMAL'
 """
 
 ANOMALY_IMPACT = f"""
-SELECT anomaly_type, count(*) AS days_count, sum(impact::DECIMAL(18, 2))::DOUBLE AS total_rupees_impact
-FROM ({ANOMALY_DAYS}) GROUP BY ALL
+SELECT anomaly_type, count(*) AS days_count, sum(daily_sales - rolling_7day)::DOUBLE AS total_rupees_impact
+FROM {chain_results()} WHERE anomaly_type <> 'NORMAL' GROUP BY ALL
 """
 
 ANOMALY_KPIS = f"""
@@ -35,7 +35,7 @@ ANOMALY_BY_WEEKDAY = f"SELECT weekday, anomaly_type, count(*) AS days_count FROM
 
 ANOMALY_REFRESH = f"""
 SELECT b.*, a.anomaly_type AS previous_type
-FROM {chain_results(ALL_SALES)} b
+FROM {chain_results(ALL_SALES, digits=15)} b
 LEFT JOIN {chain_results()} a ON a.sale_date = b.sale_date AND a.weekday IS NOT DISTINCT FROM b.weekday
 """
 

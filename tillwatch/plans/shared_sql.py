@@ -68,15 +68,15 @@ SCORES = f"""daily_sales::DOUBLE AS daily_sales, {BASELINE}::DOUBLE AS rolling_7
 STORE_FRAMES = framed(STORE_TOTALS, "PARTITION BY store_id ORDER BY sale_date")
 
 
-def chain_results(rows: str = "fact_daily_sales") -> str:
-    """The content of ``anomaly_results`` for the raw sales ``rows``."""
+def chain_results(rows: str = "fact_daily_sales", digits: int = 32) -> str:
+    """The scored days of the raw sales ``rows``. The stored ``anomaly_results`` has amounts of 15 ``digits``."""
     totals = f"""(
         SELECT date AS sale_date, weekday, sum(net_sales) AS daily_sales
         FROM {latest(rows)} JOIN dim_date USING (date) GROUP BY ALL
     )"""
     return f"""(
-        SELECT sale_date, weekday, daily_sales::DECIMAL(15, 2) AS daily_sales,
-            {BASELINE}::DECIMAL(15, 2) AS rolling_7day, try_cast({DEVIATION} AS DECIMAL(8, 4)) AS pct_deviation,
-            {label()} AS anomaly_type
+        SELECT sale_date, weekday, daily_sales::DECIMAL({digits}, 2) AS daily_sales,
+            {BASELINE}::DECIMAL({digits}, 2) AS rolling_7day,
+            try_cast({DEVIATION} AS DECIMAL(8, 4)) AS pct_deviation, {label()} AS anomaly_type
         FROM {framed(totals, "ORDER BY sale_date, weekday NULLS LAST")}
     )"""

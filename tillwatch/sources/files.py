@@ -32,15 +32,17 @@ class Location:
         return file_system.exists(path)
 
     def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
         file_system, path = self._resolve()
-        return file_system.getFileStatus(path).getLen()
+        return file_system.getContentSummary(path).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a glob ``pattern``; none if it does not exist."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        matching = file_system.listStatus(path, _java_class(self.spark, "fs.GlobFilter")(pattern))
+        return sorted(status.getPath().getName() for status in matching)
 
     def read_text(self) -> str:
         with self._open() as stream:

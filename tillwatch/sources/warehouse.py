@@ -4,16 +4,18 @@ Spark's overwrite mode empties its target before it writes, so a failed load wou
 good table. Here every write goes to a new folder. A small JSON file, written last, then names the
 folders that make up the table::
 
-    <table>/<write id>/[month_start=2024-03-01/]part-*.parquet
+    <table>/<version>-<write id>/[month_start=2024-03-01/[is_patch=true/]]part-*.parquet
     <table>/_versions/0000000042.json
 
-A table expects one writer at a time; readers may come at any moment.
+A table expects one writer at a time. Publishing deletes nothing, so readers may come at any moment.
 """
 
 import json
+import logging
+import re
 import uuid
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,18 +23,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.dates import month_start, on_days
-from tillwatch.session import literal_rows, scratch_folder
+from tillwatch.operators.dedup import latest_versions
+from tillwatch.operators.skew import join_null_safe
+from tillwatch.schemas import SALE_KEY
+from tillwatch.session import literal_rows, scratch_folder, utc_now
 from tillwatch.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 # A month is named by its first day. None is the month of rows without a date.
 Month = date | None
 
 # The tables that are updated in parts, each with the column by whose month it is split.
 _DATED_BY = {
-    "fact_daily_sales_clean": "date",
+    "fact_daily_sales": "date",
+    "held_deliveries": "delivery_date",
     "store_day_totals": "sale_date",
     "open_store_alerts": "sale_date",
     "region_daily_sales": "sale_date",
+    "predicted_causes": "sale_date",
     "load_marks": "window_start",
     "hourly_load_quality": "window_start",
     "upload_sessions": "session_end",
@@ -41,15 +50,21 @@ _DATED_BY = {
 # The tables that are not stored as Parquet.
 _FORMATS = {"store_dashboards": "json"}
 
-_MONTH_COLUMN = "month_start"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MONTH_COLUMN, PATCH_COLUMN = "month_start", "is_patch"
+_COMPACTED = "-compacted"
+_SMALL_FILE_BYTES = 32 << 20
 
 
 class Batch(NamedTuple):
-    """Names a write, so that a retry can be recognized. Each writer's numbers only grow."""
+    """Names a write, so that a retry can be recognized. A writer's numbers only grow, within one ``series``."""
 
     writer: str
     number: int = 0
+    series: str = ""
+
+
+class LostCheckpointError(RuntimeError):
+    """A writer has begun to number its batches anew, so retries can no longer be told from new rows."""
 
 
 def months_of(days: Collection[date | None]) -> set[Month]:
@@ -57,8 +72,8 @@ def months_of(days: Collection[date | None]) -> set[Month]:
 
 
 def _month_of_folder(folder: str) -> Month:
-    value = folder.partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
+    named = re.search(rf"{_MONTH_COLUMN}=([\d-]+)", folder)
+    return named and date.fromisoformat(named[1])
 
 
 class Table:
@@ -77,33 +92,46 @@ class Table:
         """How many times the table has been published."""
         return self._current()["number"]
 
+    def version_at(self, moment: datetime) -> int:
+        """The version that was current at a UTC time, or the first if there was none yet."""
+        return self._versions_since(moment)[-1]["number"]
+
     def exists(self) -> bool:
         return self.version() > 0
 
+    def folders(self, months: Collection[Month] | None = None) -> list[str]:
+        """The folders in use, relative to ``location``."""
+        return [each for each in self._current()["folders"] if months is None or _month_of_folder(each) in months]
+
     def months(self) -> set[Month]:
-        return {_month_of_folder(folder) for folder in self._current()["folders"]}
+        return set(map(_month_of_folder, self.folders()))
+
+    def holds(self, batch: Batch) -> bool:
+        """Whether ``batch`` has been written already."""
+        number, series = self._current()["batches"].get(batch.writer, (-1, batch.series))
+        if series != batch.series:
+            raise LostCheckpointError(f"{batch.writer} wrote to {self.location.path} from a checkpoint that is gone.")
+        return number >= batch.number
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The published rows, or those of some months without listing the others' files."""
-        version = self._current()
-        if not version["number"]:
-            raise FileNotFoundError(f"No table has been published at {self.location.path}")
-        schema = StructType.fromJson(version["schema"])
-        paths = [
-            (self.location / folder).path
-            for folder in version["folders"]
-            if months is None or _month_of_folder(folder) in months
-        ]
-        if not paths:
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.load(paths, self.file_format, schema)
+        return self.read_folders(self.folders(months))
 
     def read_days(self, days: set[date | None]) -> DataFrame:
         return self.read(months_of(days)).where(on_days(self._day(), days))
 
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """Every row in the files of ``folders``."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been published at {self.location.path}")
+        schema = StructType.fromJson(self._version["schema"])
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.load([(self.location / folder).path for folder in folders], self.file_format, schema)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._publish(rows, replaced=None)
+        self._publish(rows, replaced=self.months())
         return self.read()
 
     def replace_months(self, rows: DataFrame, months: Collection[Month], batch: Batch | None = None) -> None:
@@ -121,16 +149,32 @@ class Table:
         """Add ``rows``. A ``batch`` that the table already holds is skipped, which makes retries safe."""
         self._publish(rows, replaced=(), batch=batch)
 
-    def compact(self) -> None:
-        """Rewrite a table that many small appends have scattered over many folders."""
-        self.replace(self.read())
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier or interrupted writes, for a retention policy to delete between runs."""
-        used = set(self._current()["folders"])
-        writes = [name for name in self.location.names() if not name.startswith(("_", "."))]
-        folders = [folder for write in writes for folder in self._month_folders(write) or [write]]
-        return [(self.location / folder).path for folder in folders if folder not in used]
+    def compact(self) -> set[Month]:
+        """Rewrite the months that are scattered over several folders or over small files, and return them."""
+        if scattered := {month for month in self.months() if self._is_scattered(month)}:
+            rows = self._with_month(self.read(scattered))
+            gathered = rows.hint("rebalance", _MONTH_COLUMN) if self.dated_by else rows.hint("rebalance")
+            self._publish(gathered, replaced=scattered, suffix=_COMPACTED)
+        return scattered
+
+    def expired_folders(self, replaced_before: datetime) -> dict[str, int]:
+        """The bytes in each folder, of replaced or interrupted writes, that nobody has opened since a UTC time."""
+        in_use, under_way = self._folders_since(replaced_before), f"{self.version() + 1:010d}-"
+        writes = [name for name in self.location.names() if not name.startswith(("_", ".", under_way))]
+        folders = [folder for write in writes for folder in self._leaf_folders(write) if folder not in in_use]
+        return {folder: size for folder in folders if (size := (self.location / folder).size())}
+
+    def free_own_copies(self, replaced_before: datetime) -> dict[str, int]:
+        """Delete those expired folders that this very object wrote, and return the bytes of each.
+
+        Folders of other runs are never deleted; ``expired_folders`` lists them for the storage's own tools.
+        """
+        expired = sorted(self._written_here - self._folders_since(replaced_before))
+        freed = {folder: (self.location / folder).size() for folder in expired}
+        for folder in expired:
+            (self.location / folder).remove()
+            self._written_here.remove(folder)
+        return freed
 
     def _day(self) -> Column:
         return F.col(self.dated_by).cast("date")
@@ -148,43 +192,75 @@ class Table:
             self._version = json.loads(successor.read_text())
         return self._version
 
-    def _month_folders(self, write_id: str) -> list[str]:
-        names = (self.location / write_id).names()
-        return [f"{write_id}/{name}" for name in names if name.startswith(f"{_MONTH_COLUMN}=")]
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        write_id = uuid.uuid4().hex
-        target = self.location / write_id
+    def _versions_since(self, moment: datetime) -> list[dict]:
+        """From the current version back to the one that was current at ``moment``."""
+        versions = [self._current()]
+        while versions[-1]["number"] > 1 and datetime.fromisoformat(versions[-1]["published_at"]) >= moment:
+            versions.append(json.loads(self._version_file(versions[-1]["number"] - 1).read_text()))
+        return versions
+
+    def _folders_since(self, moment: datetime) -> set[str]:
+        return {folder for version in self._versions_since(moment) for folder in version["folders"]}
+
+    def _is_scattered(self, month: Month) -> bool:
+        folder, *others = self.folders({month})
+        if others or _COMPACTED in folder:
+            return bool(others)
+        files = sum(name.startswith("part-") for name in (self.location / folder).names())
+        return (self.location / folder).size() < (files - 1) * _SMALL_FILE_BYTES
+
+    def _leaf_folders(self, folder: str) -> list[str]:
+        partitions = [f"{folder}/{name}" for name in (self.location / folder).names("*=*")]
+        return [leaf for partition in partitions for leaf in self._leaf_folders(partition)] or [folder]
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_MONTH_COLUMN, month_start(self._day())) if self.dated_by else rows
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        rows = self._with_month(rows)
+        levels = [name for name in (_MONTH_COLUMN, PATCH_COLUMN) if name in rows.columns]
         try:
-            if self.dated_by is None:
-                rows.write.save(target.path, self.file_format)
-                return [write_id]
-            dated = rows.withColumn(_MONTH_COLUMN, month_start(self._day()))
-            dated.write.partitionBy(_MONTH_COLUMN).save(target.path, self.file_format)
-            return self._month_folders(write_id)
+            rows.write.partitionBy(levels).save((self.location / folder).path, self.file_format)
         except Exception:
-            target.remove()
+            (self.location / folder).remove()
             raise
+        return [leaf for leaf in self._leaf_folders(folder) if leaf.count("/") == len(levels)]
 
-    def _publish(self, rows: DataFrame, replaced: Collection[Month] | None, batch: Batch | None = None) -> None:
-        previous = self._current()
-        if batch and previous["batches"].get(batch.writer, -1) >= batch.number:
+    def _publish(self, rows: DataFrame, replaced: Collection[Month], batch: Batch | None = None, suffix="") -> None:
+        if batch and self.holds(batch):
             return
-        written = self._write(rows)
-        kept = [] if replaced is None else previous["folders"]
+        previous = self._current()
+        number = previous["number"] + 1
+        written = self._write(rows, f"{number:010d}-{uuid.uuid4().hex}{suffix}")
         version = {
-            "number": previous["number"] + 1,
-            "schema": rows.schema.jsonValue(),
-            "folders": [folder for folder in kept if _month_of_folder(folder) not in replaced] + written,
-            "batches": previous["batches"] | dict([batch] if batch else []),
+            "number": number,
+            "published_at": utc_now().isoformat(),
+            "schema": rows.drop(_MONTH_COLUMN, PATCH_COLUMN).schema.jsonValue(),
+            "folders": [each for each in previous["folders"] if _month_of_folder(each) not in replaced] + written,
+            "batches": previous["batches"] | ({batch.writer: (batch.number, batch.series)} if batch else {}),
         }
-        self._version_file(version["number"]).write_text(json.dumps(version), overwrite=False)
-
-        # A stream would pile up copies for ever, so it clears its own, one version behind its readers.
+        self._version_file(number).write_text(json.dumps(version), overwrite=False)
         self._written_here.update(written)
-        for folder in self._written_here - {*version["folders"], *previous["folders"]}:
-            (self.location / folder).remove()
-            self._written_here.remove(folder)
+
+
+class CleanTable(Table):
+    """The clean fact. Appended rows flagged ``is_patch`` stand in for older versions of their sales.
+
+    A merge thus writes only what it changes. Readers pay for that with an anti-join in the patched
+    months, a broadcast as long as the patches are small, until ``compact`` folds them in.
+    """
+
+    def read(self, months: Collection[Month] | None = None) -> DataFrame:
+        folders = self.folders(months)
+        patches = [folder for folder in folders if folder.endswith(f"{PATCH_COLUMN}=true")]
+        if not patches:
+            return self.read_folders(folders)
+        patched_months = set(map(_month_of_folder, patches))
+        settled = [folder for folder in folders if _month_of_folder(folder) not in patched_months]
+        contested = self.read_folders([folder for folder in folders if folder not in (*patches, *settled)])
+        newer = self.read_folders(patches)
+        standing = join_null_safe(contested, newer.select(*SALE_KEY), SALE_KEY, "left_anti")
+        return standing.union(latest_versions(newer)).union(self.read_folders(settled))
 
 
 class Warehouse:
@@ -193,12 +269,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        self._tables: dict[str, Table] = {}
+        self.clean = CleanTable(self.root / "fact_daily_sales_clean", dated_by="date")
+        self._tables: dict[str, Table] = {"fact_daily_sales_clean": self.clean}
         self.calendar = self.table("dim_date")
         self.stores = self.table("dim_store")
         self.products = self.table("dim_product")
         self.raw = self.table("fact_daily_sales")
-        self.clean = self.table("fact_daily_sales_clean")
         self.anomaly_results = self.table("anomaly_results")
         self.load_log = self.table("data_load_log")
         self.dashboard = self.root / "dashboard_data.json"
@@ -206,9 +282,38 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark))
+        return cls.at(spark, None)
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
+        """The warehouse at ``root``, or else a scratch one. The log says where it is."""
+        warehouse = cls(spark, root or scratch_folder(spark))
+        log.info("Storing tables in %s", warehouse.root.path)
+        return warehouse
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
             self._tables[name] = Table(self.root / name, _DATED_BY.get(name), _FORMATS.get(name, "parquet"))
         return self._tables[name]
+
+    def published(self) -> dict[str, Table]:
+        """Every table that any run has published here, by name."""
+        names = [name for name in self.root.names() if name.isidentifier()]
+        return {name: self.table(name) for name in names if self.table(name).exists()}
+
+    def register_views(self) -> None:
+        """Let the session's SQL name every published table. The views show the tables as they are now."""
+        for name, table in self.published().items():
+            table.read().createOrReplaceTempView(name)
+
+    def sql(self, query: str) -> DataFrame:
+        """Answer SQL that names the published tables."""
+        self.register_views()
+        return self.spark.sql(query)
+
+    def free_own_copies(self, replaced_before: datetime) -> int:
+        """``Table.free_own_copies`` for every table; returns the bytes freed."""
+        freed = sum(sum(table.free_own_copies(replaced_before).values()) for table in self._tables.values())
+        if freed:
+            log.info("Freed %d bytes that were replaced before %s", freed, replaced_before)
+        return freed

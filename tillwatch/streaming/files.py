@@ -1,17 +1,23 @@
 """Arriving Parquet files as a stream, and the harness that the streaming jobs share."""
 
+import json
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwatch.schemas import FACT
+from tillwatch.session import utc_now
 from tillwatch.sources.warehouse import Batch, Warehouse
 
 # Applies one micro-batch to the warehouse. Spark may hand it the same batch again after a failure.
 Sink = Callable[[DataFrame, Batch], None]
 
+# A stream that keeps running frees the copies that it replaced this long ago. Readers have that long to finish.
+RETENTION = timedelta(hours=6)
+
 
 def arriving_sales(
     spark: SparkSession, path: str, schema: StructType = FACT, files_per_batch: int | None = None
@@ -28,11 +34,17 @@ def start(stream: DataFrame, warehouse: Warehouse, name: str, sink: Sink, every:
 
     With ``every``, such as ``"5 minutes"``, the query keeps polling. Without it, it ends once the
     files that are there now have been processed.
+
+    Batches are named after the id in the checkpoint. If that is lost, Spark numbers them from zero
+    again, and a table that relies on the numbers stops the stream rather than skip new rows.
     """
+    checkpoint = warehouse.root / f"_streams/{name}"
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        sink(rows, Batch(name, batch_id, json.loads((checkpoint / "metadata").read_text())["id"]))
+        if every:
+            warehouse.free_own_copies(replaced_before=utc_now() - RETENTION)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda rows, batch_id: sink(rows, Batch(name, batch_id)))
-        .option("checkpointLocation", (warehouse.root / f"_streams/{name}").path)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint.path)
+    return writer.trigger(**trigger).start()

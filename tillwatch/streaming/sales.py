@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.dates import date_literal, timestamp_literal
 from tillwatch.functions.money import total
 from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
-from tillwatch.jobs.incremental import Days, refresh_results, upsert
+from tillwatch.jobs.incremental import Arrivals, Days, accept, merge, refresh_results
 from tillwatch.operators.quality import value_problem
 from tillwatch.operators.reports import by_region_and_day
 from tillwatch.operators.skew import Transform
@@ -26,8 +26,8 @@ from tillwatch.session import utc_now
 from tillwatch.sources.warehouse import Batch, Table, Warehouse, months_of
 from tillwatch.streaming.files import start
 
-# Brings a derived table up to date after the clean rows of some days have changed.
-Follower = Callable[[Warehouse, Days], None]
+# Brings a derived table up to date after some rows have been merged into the clean table.
+Follower = Callable[[Warehouse, Arrivals], None]
 
 
 def ingest(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -62,14 +62,25 @@ def ingested_per_delivery(warehouse: Warehouse) -> DataFrame:
 
 
 def keep_clean(
-    stream: DataFrame, warehouse: Warehouse, followers: Sequence[Follower] = (), every: str | None = None
+    stream: DataFrame,
+    warehouse: Warehouse,
+    followers: Sequence[Follower] = (),
+    every: str | None = None,
+    into_raw: bool = True,
 ) -> StreamingQuery:
-    """Upsert arriving rows into the clean table, then let each of the ``followers`` catch up with it."""
+    """Upsert arriving rows into the clean table, then let each of the ``followers`` catch up with it.
 
-    def sink(rows: DataFrame, _: Batch) -> None:
-        days = upsert(warehouse.clean, rows)
+    A raw table, if there is one, gets each row once. Turn ``into_raw`` off where ``ingest`` feeds it.
+    """
+
+    def sink(rows: DataFrame, batch: Batch) -> None:
+        arrivals = Arrivals.of(rows)
+        if into_raw:
+            accept(warehouse, arrivals, batch)
+        else:
+            merge(warehouse.clean, arrivals)
         for follow in followers:
-            follow(warehouse, days)
+            follow(warehouse, arrivals)
 
     return start(stream, warehouse, "clean", sink, every)
 
@@ -82,22 +93,27 @@ def _derive_days(table: Table, clean: Table, days: Days, derive: Transform) -> N
         table.replace(derive(clean.read()))
 
 
-def follow_anomaly_results(warehouse: Warehouse, days: Days, rule: AnomalyRule = STANDARD_RULE) -> None:
+def follow_anomaly_results(warehouse: Warehouse, arrivals: Arrivals, rule: AnomalyRule = STANDARD_RULE) -> None:
     """Keep the chain-wide ``anomaly_results`` current, by the stored calendar."""
-    refresh_results(warehouse, warehouse.calendar.read(), days, rule=rule)
+    refresh_results(warehouse, warehouse.calendar.read(), arrivals.days, rule=rule)
 
 
-def follow_store_alerts(warehouse: Warehouse, days: Days) -> None:
+def follow_store_alerts(warehouse: Warehouse, arrivals: Arrivals) -> None:
     """Keep ``open_store_alerts`` current: an alert is raised for a drop and withdrawn once it is disproved."""
-    totals, alerts = warehouse.table("store_day_totals"), warehouse.table("open_store_alerts")
+    totals, alerts, days = warehouse.table("store_day_totals"), warehouse.table("open_store_alerts"), arrivals.days
     _derive_days(totals, warehouse.clean, days, lambda clean: store_day_totals(clean, warehouse.calendar.read()))
-    # A changed total feeds later baselines, however far off, but never earlier ones.
-    since = min((months_of(days) if alerts.exists() else totals.months()) - {None}, default=date.max)
-    still_open = shortfalls(totals.read()).where(F.col("sale_date") >= date_literal(since))
-    alerts.replace_months(still_open, {month for month in alerts.months() if month >= since})
-
-
-def follow_region_revenue(warehouse: Warehouse, days: Days) -> None:
+    if not alerts.exists():
+        alerts.replace(shortfalls(totals.read()))
+        return
+    # A changed total feeds its store's later baselines, however far off, but never earlier ones.
+    since = min(months_of(days) - {None}, default=date.max)
+    stores, months = arrivals.rows.select("store_id").distinct(), {each for each in alerts.months() if each >= since}
+    rescored = shortfalls(totals.read().join(stores, "store_id", "left_semi"))
+    untouched = alerts.read(months).join(stores, "store_id", "left_anti")
+    alerts.replace_months(rescored.where(F.col("sale_date") >= date_literal(since)).unionByName(untouched), months)
+
+
+def follow_region_revenue(warehouse: Warehouse, arrivals: Arrivals) -> None:
     """Keep ``region_daily_sales`` current, by the stored store list. Superseded amounts leave no trace."""
-    regions = warehouse.table("region_daily_sales")
-    _derive_days(regions, warehouse.clean, days, lambda clean: by_region_and_day(clean, warehouse.stores.read()))
+    regions, stores = warehouse.table("region_daily_sales"), warehouse.stores.read()
+    _derive_days(regions, warehouse.clean, arrivals.days, lambda clean: by_region_and_day(clean, stores))
