@@ -30,6 +30,8 @@ def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     if name in WITH_SQL:
         assert_matches_sql(result, empty_dir, _sql(name))
+    elif name == "reload_retention":
+        assert {row[1:4] for row in result.collect()} == {(1, "FREED", None), (2, "RETAINED", 0), (3, "CURRENT", 0)}
     else:
         assert result.collect() == ([("ALL", 0, 0, None)] if name == "approx_duplicate_rate" else [])
 

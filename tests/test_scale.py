@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import fact, sale
 from tillwatch.cli import ready_made_queries
+from tillwatch.operators import skew
 from tillwatch.operators.history import sale_versions
 from tillwatch.operators.quality import with_reject_reason
 from tillwatch.operators.skew import HOT_GROUP_ROWS_SETTING, running_sums
@@ -50,6 +52,23 @@ def test_no_growing_dimension_is_broadcast_by_force(plan_of, set_conf, name):
     assert not re.search("Broadcast|Cartesian|EvalPython", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["store_performance", "category_sales", "region_sales", "approx_best_sellers"])
+def test_plain_sums_scan_the_fact_once_without_a_probe_or_python(plan_of, name):
+    with mock.patch.object(skew, "_hot_fingerprints", side_effect=AssertionError("probed")):
+        plan = plan_of(name)
+    assert len(re.findall(r"FileScan parquet \[date", plan)) == 1 and not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_the_extract_is_cut_to_the_uploaded_store_days_before_its_shuffle(plan_of):
+    after_join = plan_of("upload_reconciliation").partition("LeftSemi")[2]
+    assert after_join and "Exchange" not in after_join.partition("FileScan parquet")[0]
+
+
+def test_salts_grow_with_the_data_up_to_one_per_task(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 2000)
+    assert [skew.salt_count(spark.range(size), spark.range(1000)) for size in (10, 10**6, 10**12)] == [16, 99, 2000]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_versions_of_one_hot_sale_are_spread_over_tasks(spark, set_conf):
     set_conf("spark.sql.shuffle.partitions", 8)

@@ -5,12 +5,14 @@ import inspect
 import logging
 import time
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.scoring import THRESHOLD_PCT, WINDOW_ROWS, AnomalyRule
 from tillwatch.jobs import daily, incremental
+from tillwatch.jobs.causes import score_touched_days
 from tillwatch.jobs.export import run_export
 from tillwatch.jobs.uploads import LOADED, load_uploads
 from tillwatch.operators.calendar import days_in
@@ -25,10 +27,11 @@ from tillwatch.plans import (
     revenue,
     store_monitoring,
     streams,
+    upkeep,
     uploads,
 )
 from tillwatch.schemas import DELIVERIES, FACT
-from tillwatch.session import build_session
+from tillwatch.session import build_session, utc_now
 from tillwatch.sources.inputs import conform
 from tillwatch.sources.uploads import read_upload_files
 from tillwatch.sources.warehouse import Warehouse
@@ -41,6 +44,7 @@ _QUERY_MODULES = (
     uploads,
     data_quality,
     cleaning,
+    upkeep,
     chain,
     store_monitoring,
     revenue,
@@ -99,6 +103,39 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> int:
+    deliveries = conform(spark.read.parquet(args.input), DELIVERIES)
+    daily.run_incremental(Warehouse(spark, args.warehouse), deliveries, _rule(args))
+    return 0
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, args.warehouse)
+    incremental.release_held(warehouse, after_merge=partial(daily.republish, warehouse, rule=_rule(args)))
+    return 0
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    for name, table in Warehouse(spark, args.warehouse).published().items():
+        if name in (args.tables or [name]):
+            log.info("Compacted %d parts of %s", len(table.compact()), name)
+    return 0
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> int:
+    for table in Warehouse(spark, args.warehouse).published().values():
+        for folder, size in table.expired_folders(utc_now() - timedelta(hours=args.keep_hours)).items():
+            print(f"{size}\t{(table.location / folder).path}")
+    return 0
+
+
+def _score_causes(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse, arrived = Warehouse(spark, args.warehouse), conform(spark.read.parquet(args.input), FACT)
+    all_sales = warehouse.clean.read().unionByName(arrived)
+    score_touched_days(warehouse, all_sales, arrived, warehouse.calendar.read(), warehouse.products.read())
+    return 0
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     days = incremental.backfill_month(warehouse, conform(spark.read.parquet(args.input), FACT), args.month)
@@ -125,13 +162,28 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
         "store-alerts": sales.follow_store_alerts,
         "region-revenue": sales.follow_region_revenue,
     }
-    options = {"followers": [followers[name] for name in args.follow]} if args.job == "clean" else {}
+    clean_options = {"followers": [followers[name] for name in args.follow], "into_raw": not args.skip_raw}
+    options = clean_options if args.job == "clean" else {}
     _STREAMS[args.job](arrivals, Warehouse(spark, args.warehouse), every=args.every, **options).awaitTermination()
     return 0
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    result = ready_made_queries()[args.name](spark, args.input)
+    query = ready_made_queries()[args.name]
+    if args.warehouse:
+        if "warehouse_dir" not in inspect.signature(query).parameters:
+            log.error("%s stores nothing lasting, so it takes no --warehouse", args.name)
+            return 2
+        query = partial(query, warehouse_dir=args.warehouse)
+    return _hand_over(query(spark, args.input), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, args.warehouse)
+    return _hand_over(warehouse.sql(args.statement) if args.statement else upkeep.table_census(warehouse), args)
+
+
+def _hand_over(result: DataFrame, args: argparse.Namespace) -> int:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -148,8 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         if source:
             added.add_argument("--input", required=True, help=source)
-        if action is not _query:
-            added.add_argument("--warehouse", required=True, help="folder of the stored tables and the dashboard")
+        added.add_argument("--warehouse", required=action is not _query, help="folder of the stored tables")
         return added
 
     run = command("daily", _daily, "reload, check, score and publish", "folder of the four <table>.csv extracts")
@@ -161,7 +212,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--require-known-ids", action="store_true", help="fail on unlisted stores and products")
     run.add_argument("--multiline", action=argparse.BooleanOptionalAction, help="whether CSV fields may span lines")
 
-    merge = command("merge", _merge, "merge daily deliveries and rescore", "Parquet sales with a delivery_date")
+    deliveries = "Parquet sales with a delivery_date"
+    update = command("update", _update, "check and merge daily deliveries, rescore and publish", deliveries)
+    release = command("release", _release, "merge the sound rows of held deliveries, rescore and publish", None)
+    merge = command("merge", _merge, "merge daily deliveries and rescore", deliveries)
     merge.add_argument("--unchecked", action="store_true", help="merge deliveries that fail the gate too")
 
     backfill = command("backfill", _backfill, "rebuild one month and rescore", "raw Parquet sales")
@@ -174,16 +228,29 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     followers = ("anomalies", "store-alerts", "region-revenue")
     stream.add_argument("--follow", nargs="+", choices=followers, default=[], help="what else 'clean' keeps current")
+    stream.add_argument("--skip-raw", action="store_true", help="'clean' leaves the raw table to 'ingest'")
     stream.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
 
-    for scoring in (run, merge, backfill, stream):
+    for scoring in (run, update, release, merge, backfill, stream):
         scoring.add_argument("--window-rows", type=int, default=WINDOW_ROWS, help="totals in the chain's baseline")
         scoring.add_argument("--threshold-pct", type=float, default=THRESHOLD_PCT, help="largest normal deviation")
 
+    command("score-causes", _score_causes, "label new store-days with the saved cause model", "new Parquet sales")
+
+    compact = command("compact", _compact, "fold in corrections and combine small files", None)
+    compact.add_argument("tables", nargs="*", metavar="TABLE", help="by default, every table")
+
+    expired = command("expired", _expired, "list the bytes and path of each folder that is safe to delete", None)
+    expired.add_argument("--keep-hours", type=float, default=24, help="how long readers of a replaced table may take")
+
+    sql = command("sql", _sql, "query the stored tables by name", None)
+    sql.add_argument("statement", nargs="?", help="Spark SQL; without it, a census of the tables")
+
     query = command("query", _query, "run a ready-made query", "folder of <table>.parquet inputs")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    for asking in (sql, query):
+        asking.add_argument("--output", help="new folder for the result as Parquet; else the first rows are shown")
     return parser
 
 

@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.calendar import days_in, in_calendar
+from tillwatch.operators.calendar import in_calendar
 from tillwatch.operators.skew import Transform, join_lookup
 from tillwatch.schemas import SALE_KEY, SERIES_KEY
 from tillwatch.session import materialize
@@ -123,20 +123,12 @@ def predict(model: DataFrame, targets: DataFrame, day: str) -> DataFrame:
     return targets.join(model, key).select(*targets.columns, forecast.alias("forecast"))
 
 
-def backtest(
-    rows: DataFrame, day: str, fit: Transform, held_out_days: int, raw_rows: DataFrame | None = None
-) -> DataFrame:
+def backtest(rows: DataFrame, day: str, fit: Transform, held_out_days: int) -> DataFrame:
     """Fit on all but the last ``held_out_days`` calendar days, and return those days' rows with forecasts.
 
-    Finding the last day takes a pass over ``rows``, which are therefore materialized. For large
-    inputs pass the ``raw_rows`` that they are cleaned from: the last day is then found among those
-    rows' dates by cleaning one day at a time, latest first.
+    ``rows`` are computed once, and then serve for finding the last day, for training and as targets.
     """
-    if raw_rows is None:
-        rows = materialize(rows)
-        latest = rows.agg(F.max(day)).first()[0]
-    else:
-        candidates = sorted(days_in(raw_rows, day), reverse=True)
-        latest = next((each for each in candidates if not rows.where(F.col(day) == each).isEmpty()), None)
+    rows = materialize(rows)
+    latest = rows.agg(F.max(day)).first()[0]
     is_training = F.col(day) <= (latest or date.max) - timedelta(days=held_out_days)
     return predict(fit(rows.where(is_training)), rows.where(~is_training), day)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total
 from tillwatch.operators.calendar import in_calendar, numbered_days
+from tillwatch.operators.conforming import usual_spellings
 from tillwatch.operators.reports import totals_per_key
 
 
@@ -89,13 +90,12 @@ def spelling_variants(clean: DataFrame, stores: DataFrame, products: DataFrame)
     totals = totals_per_key(clean)
 
     def variants(attribute: str, key: str, dimension: DataFrame) -> DataFrame:
-        listed = dimension.where(F.isnotnull(attribute)).select(key, F.col(attribute).alias("spelling"))
-        spellings = listed.join(totals[key], key, "left").groupBy("spelling")
-        commonest_first = Window.partitionBy(F.lower(F.trim("spelling"))).orderBy(F.desc("listings"), "spelling")
+        listed = dimension.select(key, F.col(attribute).alias("spelling"))
+        sales = listed.join(totals[key], key, "left").groupBy("spelling").agg(total("net_sales").alias("sales"))
         return (
-            spellings.agg(F.count("*").alias("listings"), total("net_sales").alias("sales"))
-            .withColumn("usual_spelling", F.first("spelling").over(commonest_first))
+            usual_spellings(dimension, attribute)
             .where(F.col("spelling") != F.col("usual_spelling"))
+            .join(sales, "spelling")
             .select(F.lit(attribute).alias("attribute"), "spelling", "usual_spelling", "listings", "sales")
         )
 

@@ -1,8 +1,9 @@
 """Ready-made queries over a folder of Parquet input tables.
 
 Each public function takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables on
-the way use a new scratch warehouse under ``spark.checkpoint.dir``; the functions in ``jobs`` and
-``streaming`` do the same work on a lasting one.
+the way use a new scratch warehouse under ``spark.checkpoint.dir``, and log where it is. Where the stored
+table is the point, an optional ``warehouse_dir`` names a lasting warehouse in which it replaces the
+earlier one. For merges and streams, the functions in ``jobs`` and ``streaming`` work on a lasting one.
 
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL for the tests.
 """

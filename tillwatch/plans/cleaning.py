@@ -70,10 +70,10 @@ def clean_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(history.change_feed(contested, inputs.deliveries))
 
 
-def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stored history of every sale's versions, with the period in which each was current."""
     versions = history.sale_versions(Inputs(spark, data_dir).fact)
-    return Warehouse.scratch(spark).table("sale_versions").replace(versions)
+    return Warehouse.at(spark, warehouse_dir).table("sale_versions").replace(versions)
 
 
 def monthly_sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

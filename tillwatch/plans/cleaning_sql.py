@@ -17,8 +17,7 @@ FROM sides a JOIN sides b ON b.source = 'CLEAN'
 
 CLEAN_UPSERT = f"SELECT * FROM {latest(ALL_SALES)}"
 
-GATED_DELIVERY_MERGE = f"""
-WITH verdicts AS (
+DELIVERY_VERDICTS = """
     SELECT delivery_date, count(*) AS row_count, row_number() OVER (ORDER BY delivery_date) AS step, CASE
         WHEN count(date) < count(*) THEN 'null_date'
         WHEN count(store_id) < count(*) THEN 'null_store_id'
@@ -30,20 +29,27 @@ WITH verdicts AS (
         WHEN 20 * (count(*) - count(DISTINCT (date, store_id, product_id))) > count(*) THEN 'duplicate_rate'
     END AS failed_check
     FROM fact_sales_increment GROUP BY delivery_date
-), admitted AS (
+"""
+
+# The clean rows at each ``step`` of the raw rows ``visible`` then, and what they say about that step's merge.
+MERGE_STATES = f"""
+    SELECT step, net_sales, (units_sold, net_sales, transaction_count, load_timestamp)::VARCHAR AS content,
+        lag(content) OVER (PARTITION BY date, store_id, product_id ORDER BY step) AS earlier
+    FROM {latest("visible", "step,")}
+"""
+MERGE_EFFECTS = f"""count(content) - count(earlier) AS inserted, count(*) FILTER (content <> earlier) AS updated,
+    count(content) AS clean_count, {SALES} AS clean_revenue"""
+
+GATED_DELIVERY_MERGE = f"""
+WITH verdicts AS ({DELIVERY_VERDICTS}), admitted AS (
     SELECT 0 AS since, {FACT_COLUMNS} FROM fact_daily_sales
     UNION ALL SELECT step, {FACT_COLUMNS} FROM fact_sales_increment JOIN verdicts USING (delivery_date)
     WHERE failed_check IS NULL
 ), visible AS (
     SELECT * FROM (SELECT 0 AS step UNION ALL SELECT step FROM verdicts) JOIN admitted ON since <= step
-), states AS (
-    SELECT step, net_sales, (units_sold, net_sales, transaction_count, load_timestamp)::VARCHAR AS content,
-        lag(content) OVER (PARTITION BY date, store_id, product_id ORDER BY step) AS earlier
-    FROM {latest("visible", "step,")}
 )
-SELECT delivery_date, row_count, failed_check, count(content) - count(earlier) AS inserted,
-    count(*) FILTER (content <> earlier) AS updated, count(content) AS clean_count, {SALES} AS clean_revenue
-FROM verdicts LEFT JOIN states USING (step) GROUP BY ALL
+SELECT delivery_date, row_count, failed_check, {MERGE_EFFECTS}
+FROM verdicts LEFT JOIN ({MERGE_STATES}) USING (step) GROUP BY ALL
 """
 
 MONTH_BACKFILL = f"""

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import with_doubles
 from tillwatch.jobs.gate import quarantine_rows
 from tillwatch.operators import integrity, loads, quality
+from tillwatch.operators.conforming import conform_dimension
 from tillwatch.operators.dedup import latest_measures
+from tillwatch.operators.reports import totals_per_key
 from tillwatch.operators.skew import Transform
+from tillwatch.session import materialize
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.warehouse import Warehouse
 
@@ -39,10 +42,10 @@ def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_source(Inputs(spark, data_dir), quality.column_profile)
 
 
-def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split raw sales into accepted and quarantined rows, and return the latter with their reasons."""
     inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, warehouse_dir)
     return quarantine_rows(warehouse, _per_source(inputs), inputs.calendar, inputs.stores, inputs.products)
 
 
@@ -87,3 +90,19 @@ def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed, failed and recovered daily loads in the audit log, and extracts that shrank."""
     return loads.daily_load_health(Inputs(spark, data_dir).load_log)
+
+
+def conform_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store repaired store and product lists beside the loaded ones, and return each id's repair and revenue."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    totals = totals_per_key(latest_measures(inputs.fact, "net_sales"))
+
+    def repaired(name: str, dimension: DataFrame, label: str) -> DataFrame:
+        key = f"{name}_id"
+        members = materialize(conform_dimension(dimension, key, label, totals[key]))
+        warehouse.table(f"dim_{name}_conformed").replace(members.select(*dimension.columns))
+        identity = F.lit(name).alias("dimension"), members[key].alias("member_id"), members[label].alias("label")
+        return members.select(*identity, "listed_rows", "repair", F.zeroifnull("net_sales").alias("sales"))
+
+    stores, products = repaired("store", inputs.stores, "region"), repaired("product", inputs.products, "category")
+    return with_doubles(stores.union(products))

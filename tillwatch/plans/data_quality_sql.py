@@ -162,3 +162,22 @@ SELECT *, CASE
     coalesce(fact_rows < lag(fact_rows IGNORE NULLS) OVER (ORDER BY run_date), false) AS shrank
 FROM figures
 """
+
+CONFORM_DIMENSIONS = " UNION ALL ".join(
+    f"""(WITH usual AS (
+        SELECT {label}, first({label}) OVER (PARTITION BY lower(trim({label}, ' ')) ORDER BY count(*) DESC, {label})
+            AS label
+        FROM dim_{name} GROUP BY {label}
+    ), listed AS (
+        SELECT {name}_id AS member_id, label, sum(count(*)) OVER (PARTITION BY member_id) AS listings,
+            bool_or(label <> {label}) AS respelled
+        FROM dim_{name} LEFT JOIN usual USING ({label}) GROUP BY member_id, label
+        QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY count(label) DESC, label) = 1
+    ), sold AS (SELECT {name}_id AS member_id, {SALES} AS sales FROM {CLEAN} GROUP BY ALL)
+    SELECT '{name}' AS dimension, member_id, label, coalesce(listings, 0)::BIGINT AS listed_rows, CASE
+            WHEN listings IS NULL THEN 'ADDED' WHEN listings > 1 THEN 'MERGED'
+            WHEN respelled THEN 'RESPELLED' ELSE 'NONE'
+        END AS repair, coalesce(sales, 0) AS sales
+    FROM listed FULL JOIN sold USING (member_id) WHERE member_id IS NOT NULL)"""
+    for name, label in (("store", "region"), ("product", "category"))
+)

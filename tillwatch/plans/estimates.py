@@ -20,11 +20,11 @@ def approx_sale_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.sale_quantiles(latest_measures(inputs.fact, "net_sales"), inputs.products)
 
 
-def approx_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_assortment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How many different products sell per region and month and in wider totals, all from stored sketches."""
     inputs = Inputs(spark, data_dir)
     sketches = estimates.assortment_sketches(latest_measures(inputs.fact, "units_sold"), inputs.stores)
-    return estimates.assortment_sizes(Warehouse.scratch(spark).table("assortment_sketches").replace(sketches))
+    return estimates.assortment_sizes(Warehouse.at(spark, warehouse_dir).table("assortment_sketches").replace(sketches))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.functions.money import with_doubles
+from tillwatch.jobs.causes import cause_features, save_model, score_touched_days
 from tillwatch.models import causes, effects, forecast, outliers, regression, segments
-from tillwatch.operators.dedup import per_clean_group
+from tillwatch.operators.dedup import latest_measures, per_clean_group
 from tillwatch.plans.store_monitoring import store_totals
 from tillwatch.schemas import MEASURES, SERIES_KEY
 from tillwatch.session import materialize
@@ -18,20 +19,19 @@ from tillwatch.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sales_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each store's last two weeks of revenue beside a stored forecast made from the days before them."""
     totals = store_totals(Inputs(spark, data_dir))
     forecasts = forecast.backtest(totals, "sale_date", forecast.fit_store_revenue, held_out_days=14)
-    return Warehouse.scratch(spark).table("store_forecasts").replace(with_doubles(forecasts))
+    return Warehouse.at(spark, warehouse_dir).table("store_forecasts").replace(with_doubles(forecasts))
 
 
-def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_demand_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The last week's units per store and product beside a stored forecast made from the days before it."""
     inputs = Inputs(spark, data_dir)
-    usable = partial(forecast.daily_units, calendar=inputs.calendar)
-    units = per_clean_group(inputs.fact, SERIES_KEY, ["units_sold"], usable)
-    forecasts = forecast.backtest(units, "date", forecast.fit_product_demand, 7, raw_rows=usable(inputs.fact))
-    return Warehouse.scratch(spark).table("demand_forecasts").replace(forecasts)
+    units = forecast.daily_units(latest_measures(inputs.fact, "units_sold"), inputs.calendar)
+    forecasts = forecast.backtest(units, "date", forecast.fit_product_demand, held_out_days=7)
+    return Warehouse.at(spark, warehouse_dir).table("demand_forecasts").replace(forecasts)
 
 
 def store_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,36 +51,43 @@ def store_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(effects.expected_sales(store_totals(Inputs(spark, data_dir))))
 
 
-def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_segments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stores clustered by weekly rhythm into four peer groups, whose mean profiles are stored."""
     segmented = segments.assign_segments(segments.weekly_profiles(store_totals(Inputs(spark, data_dir))))
-    Warehouse.scratch(spark).table("segment_profiles").replace(segments.segment_profiles(segmented))
+    Warehouse.at(spark, warehouse_dir).table("segment_profiles").replace(segments.segment_profiles(segmented))
     return segmented
 
 
-def anomaly_cause_classifier(spark: SparkSession, data_dir: str, split: date = date(2024, 2, 15)) -> DataFrame:
+def anomaly_cause_classifier(
+    spark: SparkSession, data_dir: str, split: date = date(2024, 2, 15), warehouse_dir: str | None = None
+) -> DataFrame:
     """The likely cause of every store-day from ``split`` on, learnt from the verdicts on earlier days.
 
     The model is saved, and so is its accuracy on the verdicts that it was not shown.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    figures = per_clean_group(
-        inputs.fact,
-        ["store_id"],
-        outliers.FIGURES,
-        lambda clean: causes.store_day_figures(clean, inputs.calendar, inputs.products),
-    )
-    features = materialize(causes.store_day_features(figures))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    features = materialize(cause_features(inputs.fact, inputs.calendar, inputs.products))
     model = causes.train(features.where(features.sale_date < split), inputs.reviews)
+    save_model(warehouse, model)
     predictions = causes.classify(model, features.where(features.sale_date >= split))
     if model:
-        model.save((warehouse.root / "cause_model").path)
         accuracy = warehouse.table("cause_model_accuracy").replace(causes.accuracy(predictions, inputs.reviews))
         log.info("On %d held-out reviews the cause model's accuracy is %s", *accuracy.first())
     return predictions
 
 
-def store_day_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cause_model_scoring(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Save the cause model of the history, then load it to label the store-days that the deliveries add or touch."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    anomaly_cause_classifier(spark, data_dir, warehouse_dir=warehouse.root.path)
+    sales = inputs.fact.unionByName(inputs.deliveries.drop("delivery_date"))
+    labels = score_touched_days(warehouse, sales, inputs.deliveries, inputs.calendar, inputs.products)
+    known = inputs.fact.select("store_id", F.col("date").alias("sale_date"), F.lit(True).alias("known")).distinct()
+    flagged = labels.join(known, ["store_id", "sale_date"], "left")
+    return flagged.select("store_id", "sale_date", F.isnull("known").alias("is_new"), "predicted_cause", "confidence")
+
+
+def store_day_outlier_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store-days scored by how far they break the stored joint pattern of revenue, units and transactions."""
     inputs = Inputs(spark, data_dir)
     ratios = materialize(
@@ -89,5 +96,5 @@ def store_day_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     pattern = outliers.JointPattern.fit(ratios)
-    Warehouse.scratch(spark).table("store_day_pattern").replace(pattern.to_table(spark))
+    Warehouse.at(spark, warehouse_dir).table("store_day_pattern").replace(pattern.to_table(spark))
     return pattern.score(ratios)

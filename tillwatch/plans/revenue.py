@@ -25,22 +25,19 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units per store, highest revenue first."""
     inputs = Inputs(spark, data_dir)
-    clean = latest_measures(inputs.fact, *MEASURES, together=["store_id"])
-    return with_doubles(reports.by_store(clean, inputs.stores))
+    return with_doubles(reports.by_store(latest_measures(inputs.fact, *MEASURES), inputs.stores))
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units per product category, highest revenue first."""
     inputs = Inputs(spark, data_dir)
-    clean = latest_measures(inputs.fact, *MEASURES, together=["product_id"])
-    return with_doubles(reports.by_category(clean, inputs.products))
+    return with_doubles(reports.by_category(latest_measures(inputs.fact, *MEASURES), inputs.products))
 
 
 def region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per region, highest first."""
     inputs = Inputs(spark, data_dir)
-    clean = latest_measures(inputs.fact, "net_sales", together=["store_id"])
-    return with_doubles(reports.by_region(clean, inputs.stores))
+    return with_doubles(reports.by_region(latest_measures(inputs.fact, "net_sales"), inputs.stores))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +51,11 @@ def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(reports.leaders(latest_measures(inputs.fact, "net_sales"), inputs.stores, inputs.products))
 
 
-def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_enriched(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stored wide table for analysts: clean sales with calendar, store and product attributes."""
     inputs = Inputs(spark, data_dir)
     wide = reports.enrich(latest_measures(inputs.fact, *MEASURES), inputs.calendar, inputs.stores, inputs.products)
-    return Warehouse.scratch(spark).table("sales_enriched").replace(wide)
+    return Warehouse.at(spark, warehouse_dir).table("sales_enriched").replace(wide)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:

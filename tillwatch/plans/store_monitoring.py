@@ -87,9 +87,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.withColumn("threshold_pct", results.threshold_pct.cast("int"))
 
 
-def store_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_dashboards(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish a JSON document per store, and return each one's headline figures and latest day."""
-    documents = publish_store_dashboards(Warehouse.scratch(spark), store_totals(Inputs(spark, data_dir)))
+    documents = publish_store_dashboards(Warehouse.at(spark, warehouse_dir), store_totals(Inputs(spark, data_dir)))
     last = F.element_at("timeline", -1)
     digest = {
         "timeline_days": F.size("timeline"),
