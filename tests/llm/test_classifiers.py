@@ -67,7 +67,7 @@ def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark, classifier):
 def test_the_end_of_a_very_long_text_counts(spark, classifier):
     score, texts, truth = classifier
     ordinary = prose(1, 30_000)
-    plain, extended = score(documents(spark, [ordinary, "\n".join([ordinary, *texts[::3] * 3])])).collect()
+    plain, extended = score(documents(spark, [ordinary, "\n".join([ordinary, *texts[:36:3]])])).collect()
     assert (plain.predicted, extended.predicted) == (truth[1], truth[0])
 
 
@@ -83,7 +83,8 @@ def test_character_rates_equal_a_direct_count():
     for number, text in enumerate(texts):
         padded = f" {''.join(letter if letter.isalnum() else ' ' for letter in text.lower())} "
         grams = Counter(padded[at : at + size] for size in GRAM_SIZES for at in range(len(padded) - size + 1))
-        assert sorted(values[numbers == number] ** 2 * (len(text) + 500) / 1000) == pytest.approx(sorted(grams.values()))
+        counts = values[numbers == number] ** 2 * (len(text) + 500) / 1000
+        assert sorted(counts) == pytest.approx(sorted(grams.values()))
 
 
 def test_log_count_ratios_compare_rates_not_counts():

@@ -118,8 +118,8 @@ def train(
     return LinearModel(features, *solve(_examples(sample, features)))
 
 
-def with_scores(docs: DataFrame, model: LinearModel, threshold: float) -> DataFrame:
-    scored = docs.withColumn("score", per_text(model.scores, "double"))
+def with_scores(docs: DataFrame, score: Callable[[pa.Array], pa.Array], threshold: float) -> DataFrame:
+    scored = docs.withColumn("score", per_text(score, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

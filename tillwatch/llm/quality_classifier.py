@@ -44,7 +44,7 @@ def score_quality(docs: DataFrame, model: LinearModel, threshold: float = 0.3) -
     Every row is scored on its own, without a shuffle. A null text counts as empty and is scored by
     the intercept alone. Existing columns of those two names are replaced; all others are kept.
     """
-    return with_scores(docs, model, threshold)
+    return with_scores(docs, model.scores, threshold)
 
 
 def token_indicators(texts: pa.Array, wanted: np.ndarray) -> Entries:

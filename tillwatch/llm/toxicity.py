@@ -3,6 +3,7 @@
 Character n-grams catch inflected, compounded and misspelt abuse in any language that has examples.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillwatch.llm.arrays import ALPHANUMERIC, fold, ngrams, offsets_of, owners, raw_bytes
+from tillwatch.llm.arrays import ALPHANUMERIC, fold, ngrams, offsets_of, owners, piece_bounds, raw_bytes
 from tillwatch.llm.naive_bayes import Entries, Examples, LinearModel, bucket_counts, sigmoid, train, with_scores
 
 GRAM_SIZES = (4, 5, 6)
@@ -38,13 +39,31 @@ def train_toxicity(
     )
 
 
-def score_toxicity(docs: DataFrame, model: LinearModel, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: LinearModel, threshold: float = 0.5, passage_chars: int = 6000) -> DataFrame:
     """Add ``score``, from 0 to 1 for the whole text, and ``predicted``, which is 1 from ``threshold`` up.
 
-    Every row is scored on its own, without a shuffle. A null text counts as empty and gets the
-    model's base rate. Existing columns of those two names are replaced; all others are kept.
+    A long text is read in equal passages of about ``passage_chars`` at most and gets the score of the
+    worst, so that clean pages around it cannot dilute abuse.
+
+    Every row is scored on its own, without a shuffle. A null text counts as empty and is scored by the
+    intercept alone. Existing columns of those two names are replaced; all others are kept.
     """
-    return with_scores(docs, model, threshold)
+
+    def worst_passage(texts: pa.Array) -> pa.Array:
+        passages = pa.array([_passages(text, passage_chars) for text in texts.to_pylist()], pa.list_(pa.string()))
+        flat = passages.values
+        scores = np.concatenate([model.scores(flat[bounds]) for bounds in piece_bounds(flat)])
+        return pa.array(np.maximum.reduceat(scores, passages.offsets.to_numpy()[:-1]))
+
+    return with_scores(docs, worst_passage, threshold)
+
+
+def _passages(text: str, max_chars: int) -> list[str]:
+    """Equal parts that overlap just enough to lose no n-gram."""
+    if len(text) <= max_chars:
+        return [text]
+    size = math.ceil(len(text) / math.ceil(len(text) / max_chars))
+    return [text[start : start + size + GRAM_SIZES[-1] - 1] for start in range(0, len(text), size)]
 
 
 def character_rates(texts: pa.Array, wanted: np.ndarray) -> Entries:
