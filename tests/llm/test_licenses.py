@@ -25,7 +25,8 @@ def test_every_template_is_told_from_its_look_alikes(spark):
 def test_a_reworded_and_rewrapped_license_is_found_in_part(spark):
     # The changes to the license are made up: six words go, one is replaced and four are added.
     changed = MIT.replace("sublicense, and/or sell copies of", "").replace("charge", "cost")
-    changed = textwrap.fill(changed.replace("any person", "any person or firm at all").upper(), 50).replace("\n", "\n * ")
+    changed = textwrap.fill(changed.replace("any person", "any person or firm at all").upper(), 50)
+    changed = changed.replace("\n", "\n * ")
     whole, partial = scan_licenses(documents(spark, [MIT, f"/* {changed} */", MIT[: len(MIT) // 3]])).collect()
     assert (whole.license, whole.coverage, partial.license) == ("MIT", 1, "MIT")
     assert partial.matched_words == whole.matched_words - 7

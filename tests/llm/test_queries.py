@@ -57,7 +57,8 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_
     texts += [prose(0) + " more", f"{prose(81)} {prose(500, 30)}", prose(82, 20_000), *ODD_TEXTS]
     rows = [(number, text, None, ["a", "b", None][number % 3]) for number, text in enumerate(texts)]
     labels = [(number, int(number in good), None) for number in range(0, 80, 2)]
-    folder = write_corpus(tmp_path, [*rows, rows[5], (None, prose(99), None, "a")], labels, [(1, prose(500, 30)), (2, None)])
+    rows += [rows[5], (None, prose(99), None, "a")]
+    folder = write_corpus(tmp_path, rows, labels, [(1, prose(500, 30)), (2, None)])
 
     docs = with_clutter(queries.read_table(spark, folder, "documents"), "score", "document", "kept", "rate", "shard")
     columns, ids = docs.columns, [Counter(row.doc_id for row in docs.collect())]

@@ -60,8 +60,8 @@ def find_leaks(
     ``contaminated``, the relative BM25 ``score``, ``question_overlap`` and ``answer_overlap``.
 
     Passages overlap so that any item fits inside one. Documents are never shuffled: the items are
-    dealt into indexes of about ``max_index_bytes`` of text, each with its own term statistics and its
-    own pass over the documents.
+    dealt into indexes of about ``max_index_bytes`` of text, which are built one at a time, each with
+    its own term statistics and its own pass over the documents.
 
     Null texts and parts are empty, and an empty part has overlap zero. An item of under two words
     matches nothing. Repeated items count once, repeated documents each time. Other columns are ignored.
@@ -74,14 +74,14 @@ def find_leaks(
     def matches(number: int) -> DataFrame:
         dealt = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number).toArrow()
         searcher = _Searcher(dealt.sort_by("item_id"), rule)
-        return id_and_text(docs).mapInArrow(searcher.matches, from_arrow_schema(_MATCHES))
+        return stored(id_and_text(docs).mapInArrow(searcher.matches, from_arrow_schema(_MATCHES)))
 
     return reduce(lambda found, more: found.unionByName(more), map(matches, range(n_indexes)))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` has no leak. Rows with a null id stay."""
-    leaked = stored(find_leaks(docs, items, rule).where("contaminated").select("doc_id"))
+    leaked = find_leaks(docs, items, rule).where("contaminated").select("doc_id")
     return docs.join(broadcast_if_few(leaked), docs["doc_id"] == leaked["doc_id"], "left_anti")
 
 
