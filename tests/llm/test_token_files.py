@@ -1,12 +1,15 @@
 import os
+import random
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, with_clutter
+from tillwatch.llm import token_encoder
 from tillwatch.llm.token_files import Layout, read_token_range, read_tokens, write_tokens
 
 
@@ -34,10 +37,20 @@ def test_the_files_hold_the_tokenizers_own_ids_in_order(spark, tmp_path, name, w
     assert len(files) > 1 and [own for file in files for own in pq.read_table(file)["token_ids"].to_pylist()] == ids
 
 
+def test_word_by_word_equals_whole_texts_also_after_forgetting(monkeypatch):
+    monkeypatch.setattr(token_encoder, "_MAX_MEMORY_BYTES", 20_000)
+    encoder, rng = token_encoder.TokenEncoder(Path(tokenizer_file()).read_text()), random.Random(0)
+    parts = [*"aAsé1.,'!  \n\x1c\xa0\u0301Σ汉", "re", "<|endoftext|>"]
+    for size in range(60):
+        texts = pa.array(["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(size)], pa.string())
+        assert [each.tolist() for each in encoder.by_word(texts)] == [each.tolist() for each in encoder.whole(texts)]
+
+
 def test_the_layout_allows_selective_reads(spark, tmp_path, capsys, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     path, layout = str(tmp_path / "dataset"), Layout(row_group_bytes=100_000, page_bytes=8000, page_documents=20)
-    write_tokens(documents(spark, [prose(seed) for seed in range(1500)]), path, tokenizer_file(), end_id=1, layout=layout)
+    docs = documents(spark, [prose(seed) for seed in range(1500)])
+    write_tokens(docs, path, tokenizer_file(), end_id=1, layout=layout)
 
     footer = pq.read_metadata(next(Path(path).glob("tokens/*.parquet")))
     columns = {each.path_in_schema: each for each in map(footer.row_group(0).column, range(footer.num_columns))}
@@ -61,5 +74,6 @@ def test_an_empty_dataset_can_be_read_but_not_overwritten(spark, tmp_path):
 
 
 def test_a_tokenizer_that_encodes_spaces_cannot_work_word_by_word(spark, tmp_path):
+    byte_level = tokenizer_file("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="white space"):
-        write_tokens(documents(spark, []), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), end_id=1, word_by_word=True)
+        write_tokens(documents(spark, []), str(tmp_path), byte_level, end_id=1, word_by_word=True)

@@ -7,29 +7,21 @@ few pages, and a query on lengths or metadata reads no tokens. ``shards`` has a
 position of its first token. It is written last, so a dataset that has it is complete.
 """
 
-import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tillwatch.llm.arrays import list_array, pieces, raw_bytes
+from tillwatch.llm.arrays import list_array, pieces
 from tillwatch.llm.frames import broadcast_if_few, text_or_empty
+from tillwatch.llm.token_encoder import TokenEncoder
 
 _PIECE_BYTES = 1 << 21
 
-# Bounds on the words whose ids a Python worker remembers.
-_MAX_KNOWN_WORDS = 500_000
-_MAX_KNOWN_WORD_CHARS = 40
-
-_SPACING_PROBE = " It's 10 o'clock,\tcafé\n\nAND  so on. "
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -65,22 +57,24 @@ def write_tokens(
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library; executors need not see it. No special
     tokens are added. ``word_by_word`` encodes each distinct word once, which is several times faster and
-    gives the same ids for a tokenizer that drops white space; other tokenizers are refused.
+    gives the same ids for a tokenizer that splits at white space and punctuation; others are refused.
 
     A null text is empty and gets the end id alone. Every row is written: null ids come first, and
     rows with the same id follow each other in the order of their texts. The columns named in
     ``metadata`` are stored as one struct of that name, and all others are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if word_by_word and not _drops_white_space(Tokenizer.from_str(definition)):
-        raise ValueError(f"{tokenizer_file} encodes white space, so it cannot work word by word.")
-    # A worker keeps a broadcast value between its tasks, and with it the words that it has learned.
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    if word_by_word and not TokenEncoder(definition).can_work_by_word():
+        raise ValueError(f"{tokenizer_file} does not split at white space and punctuation; it needs whole texts.")
+    # A worker keeps a broadcast value between its tasks, and in it the encoder with the words it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = _Encoder(*shared.value), 0
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TokenEncoder(shared.value["definition"])
+        encoder, written = shared.value["encoder"], 0
         for piece in pieces(batches, _PIECE_BYTES):
-            ids, offsets = encoder.by_word(piece["text"]) if word_by_word else encoder.whole(piece["text"].to_pylist())
+            ids, offsets = (encoder.by_word if word_by_word else encoder.whole)(piece["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             added = {"offset": written + offsets[:-1], "end_offset": written + offsets[1:]}
             kept = {name: piece[name] for name in piece.schema.names if name != "text"}
@@ -129,45 +123,3 @@ def _positioned(tokens: DataFrame, shards: DataFrame) -> DataFrame:
         (F.col("end_offset") - F.col("offset")).alias("n_tokens"),
         *(name for name in ("token_ids", "metadata") if name in tokens.columns),
     )
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    return ids(_SPACING_PROBE) == [token for word in _SPACING_PROBE.split() for token in ids(word)]
-
-
-class _Encoder:
-    """Turns texts into their ids, end to end, and the offset of each text."""
-
-    def __init__(self, definition: str, known_words: dict[str, bytes]):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known = known_words
-
-    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lists = pa.array(ids, pa.large_list(pa.int32()))
-        return lists.values.to_numpy(), lists.offsets.to_numpy()
-
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        data, word_offsets = raw_bytes(packed.take(words.indices))
-        return data.view(np.int32), word_offsets[split.offsets.to_numpy()] // 4
-
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        ids, offsets = self.whole([words[place] for place in new])
-        data, bounds = ids.tobytes(), (4 * offsets).tolist()
-        for place, start, stop in zip(new, bounds, bounds[1:]):
-            packed[place] = data[start:stop]
-            if len(self._known) < _MAX_KNOWN_WORDS and len(words[place]) <= _MAX_KNOWN_WORD_CHARS:
-                self._known[words[place]] = packed[place]
-        return packed
