@@ -50,6 +50,15 @@ def test_line_endings_may_be_mixed(spark, tmp_path, endings, quoting):
     assert_same_rows(read(spark, tmp_path, text, STORES), rows)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("last_name", "is_split"), [('a "b", c', True), ("two\nlines", False), ("lone\rone", False)])
+def test_a_large_list_is_split_between_tasks_unless_a_field_spans_lines(spark, tmp_path, set_conf, last_name, is_split):
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
+    rows = [(number, name, None, None, None) for number, name in enumerate(["One"] * 300 + [last_name])]
+    assert_same_rows(read(spark, tmp_path, csv_text(STORES.names, rows), STORES), rows)
+    assert (read_extract(spark, str(tmp_path), STORES).rdd.getNumPartitions() > 1) == is_split
+
+
 def test_a_short_record_loses_its_line_ending_too(spark, tmp_path):
     assert read(spark, tmp_path, csv_text(STORES.names, [[1, "One"]]), STORES) == [(1, "One", None, None, None)]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwatch.functions.parsing import parse_or_fail
+from tillwatch.operators.skew import fits_broadcast
 
 # Quotes inside a field are doubled, and outer spaces belong to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -26,12 +27,13 @@ def read_extract(
     Records end at LF or CRLF outside quotes, in any mixture; a CR that ends a record's last value is
     taken to be part of that ending.
 
-    A file whose fields may span lines cannot be split between tasks, so by default only tables
-    with text columns are read as ``multiline``. The fact has none and is read in parallel.
+    A file whose fields may span lines cannot be split between tasks, so by default only tables with
+    text columns are read as ``multiline``, and large ones only if some field does. The fact has no
+    text and is always read in parallel.
     """
-    if multiline is None:
-        multiline = any(isinstance(field.dataType, StringType) for field in schema)
     lines = spark.read.text(path, lineSep="\n")
+    if multiline is None:
+        multiline = any(isinstance(field.dataType, StringType) for field in schema) and _may_span_lines(lines)
     (first_line,) = lines.where(~lines.value.isin("", "\r")).first() or ("",)
     header = next(csv.reader([first_line]), [])
     missing = [name for name in schema.names if name not in header]
@@ -58,6 +60,12 @@ def read_extract(
     return texts.select(*(parse_or_fail(fields[names.index(field.name)], field, file_name) for field in schema))
 
 
+def _may_span_lines(lines: DataFrame) -> bool:
+    """Whether a line leaves a quote open or has a CR inside. A small extract is not worth the extra scan."""
+    is_broken = (F.regexp_count("value", F.lit('"')) % 2 == 1) | lines.value.rlike(r"(?s)\r.")
+    return fits_broadcast(lines) or not lines.where(is_broken).isEmpty()
+
+
 def _all_null(fields: list[Column]) -> Column:
     return F.coalesce(*fields, F.lit(None)).isNull()
 
