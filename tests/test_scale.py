@@ -59,6 +59,12 @@ def test_plain_sums_scan_the_fact_once_without_a_probe_or_python(plan_of, name):
     assert len(re.findall(r"FileScan parquet \[date", plan)) == 1 and not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_queries_on_one_input_share_their_probe_for_hot_groups(plan_of):
+    plan_of("store_anomalies")
+    with mock.patch.object(skew, "_probe", side_effect=AssertionError("probed again")):
+        plan_of("anomaly_episodes")
+
+
 def test_the_extract_is_cut_to_the_uploaded_store_days_before_its_shuffle(plan_of):
     after_join = plan_of("upload_reconciliation").partition("LeftSemi")[2]
     assert after_join and "Exchange" not in after_join.partition("FileScan parquet")[0]

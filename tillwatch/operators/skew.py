@@ -24,6 +24,9 @@ _MAX_HOT_GROUPS = 10_000
 
 _MIN_SALTS = 16
 
+# The hot groups of each input and key that has been probed, so that the jobs of one session share a scan.
+_probed: dict[tuple, list[int]] = {}
+
 
 def per_group(
     rows: DataFrame, key: Sequence[str], transform: Transform, hot_transform: Transform | None = None
@@ -49,11 +52,19 @@ def per_group(
 def _hot_fingerprints(groups: DataFrame) -> list[int]:
     conf = groups.sparkSession.conf
     max_rows = int(conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    question = (groups.semanticHash(), _estimated_bytes(groups), max_rows, tasks)
+    if question not in _probed:
+        _probed[question] = _probe(groups, max_rows, tasks)
+    return _probed[question]
+
+
+def _probe(groups: DataFrame, max_rows: int, tasks: int) -> list[int]:
     min_rows = min(max_rows, _MIN_FAIR_SHARE)
     fraction = min(1.0, _PROBE_ROWS / min_rows)
     sizes = groups.sample(fraction, seed=0).rollup("group").agg((F.count("*") / fraction).alias("rows"))
     large = dict(sizes.where(sizes.rows > min_rows).orderBy(F.desc("rows")).limit(_MAX_HOT_GROUPS + 1).collect())
-    fair_share = large.pop(None, 0) / int(conf.get("spark.sql.shuffle.partitions"))
+    fair_share = large.pop(None, 0) / tasks
     return [group for group, rows in large.items() if rows > min(max_rows, fair_share)]
 
 
