@@ -71,6 +71,14 @@ def test_demand_forecasts_are_the_same_without_adaptive_execution(spark, messy_d
     assert sorted(modelling.product_demand_forecast(spark, messy_dir).collect()) == sorted(adaptive) != []
 
 
+def test_demand_forecasts_clean_the_fact_once(spark, messy_dir):
+    inputs, cleaned = Inputs(spark, messy_dir), spark.sparkContext.accumulator(0)
+    units = forecast.daily_units(latest_versions(inputs.fact), inputs.calendar)
+    counted = units.mapInArrow(lambda batches: (cleaned.add(len(batch)) or batch for batch in batches), units.schema)
+    assert forecast.backtest(counted, "date", forecast.fit_product_demand, 7).count() > 0
+    assert cleaned.value == units.count()
+
+
 def test_a_steady_weekly_rhythm_is_forecast_closely(spark):
     week = [100, 100, 100, 100, 150, 250, 0]
     sales = totals(spark, {1: {on: week[on % 7] for on in range(84)}, 2: dict.fromkeys(range(84), 0)})

@@ -98,7 +98,7 @@ def _units_per_weekday(units: DataFrame, max_factor: float) -> DataFrame:
     )
 
 
-def fit_product_demand(units: DataFrame, max_factor: float = 3) -> DataFrame:
+def fit_product_demand(units: DataFrame, max_factor: float = 2) -> DataFrame:
     """A model of daily units for each store and product with enough history.
 
     Units are held within ``max_factor`` of the series' median. A single product sells too little to
