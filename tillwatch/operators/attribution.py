@@ -145,7 +145,9 @@ def _most_telling_slices(cells: DataFrame, contrast: float, min_share_pct: float
     other_frame = F.col("rest_frame") - frame
     own_move, other_move = _move(excess, frame), _move(F.col("rest_excess") - excess, other_frame)
     surplus = (own_move - F.greatest(other_move, F.lit(0.0))) * frame
-    stands_out = (own_move >= contrast * other_move) & (percent(surplus, F.abs("chain_excess")) >= min_share_pct)
+    # Measured against the whole chain too, or taking causes out would leave ordinary slices standing out.
+    outside_move = F.greatest(other_move, _move(F.col("chain_excess") - excess, F.col("chain_frame_cents") - frame))
+    stands_out = (own_move >= contrast * outside_move) & (percent(surplus, F.abs("chain_excess")) >= min_share_pct)
     worth_explaining = _share_of_excess(F.col("rest_excess")) >= min_share_pct
     candidates = (
         _slices_beside_rest(cells, SLICINGS)
