@@ -64,7 +64,7 @@ def test_retrieved_items_are_verified_by_overlap(spark):
         f"Q: {QUESTION.upper().replace(' ', ' – ')}\nA: {ANSWER}",
         QUESTION,
         QUESTION.replace("freezes", "thaws") + " " + ANSWER,
-        " filler ".join(f"{one} {other}" for one, other in zip(words, words[1:])),
+        " filler ".join(map(" ".join, zip(words, words[1:], words[2:]))),
     ]
     found = find_leaks(documents(spark, texts), items(spark, (1, QUESTION, ANSWER))).drop("item_id", "score")
     assert sorted(found.collect()) == [(0, True, 1, 1), (1, True, 1, 0), (2, True, 15 / 16, 1), (3, False, 0, 0)]

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tillwatch.llm.arrays import HashLookup, ranges, run_starts
+from tillwatch.llm.arrays import HashLookup, owners, ranges, run_starts
 
 # The usual saturation of term frequency and strength of length normalization.
 K1, B = 1.2, 0.75
@@ -44,25 +44,27 @@ class Bm25Index:
         pairs = np.sort(queries * n_terms + terms)
         queries, terms = np.divmod(pairs[run_starts(pairs)], n_terms)
         bounds = np.append(run_starts(queries), len(queries))
-        for place in self._with_live_block(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), terms, threshold):
-            for item, score in self.search(terms[bounds[place] : bounds[place + 1]], threshold):
+        places, blocks = self._live_blocks(owners(bounds), terms, threshold)
+        firsts = run_starts(places)
+        for place, live_blocks in zip(places[firsts], np.split(blocks, firsts[1:])):
+            for item, score in self._search(terms[bounds[place] : bounds[place + 1]], live_blocks, threshold):
                 yield int(queries[bounds[place]]), item, score
 
-    def _with_live_block(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> np.ndarray:
-        """The queries that have a pivot, and a block whose maxima reach the threshold. Others cannot match."""
+    def _live_blocks(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each query that has a pivot, with each block in which its maxima reach the threshold."""
         has_pivot = (np.bincount(queries, self._list_max[terms]) >= threshold)[queries]
         queries, terms = queries[has_pivot], terms[has_pivot]
         counts = self._cell_offsets[terms + 1] - self._cell_offsets[terms]
         cells = ranges(self._cell_offsets[terms], counts)
         query_blocks = np.repeat(queries, counts) * self._n_blocks + self._cells[cells] % self._n_blocks
         live = np.flatnonzero(np.bincount(query_blocks, self._block_max[cells]) >= threshold)
-        return np.unique(live // self._n_blocks)
+        return np.divmod(live, self._n_blocks)
 
-    def search(self, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
-        """Every ``(item, score)`` that reaches a positive ``threshold`` for one query's distinct term numbers."""
+    def _search(self, terms: np.ndarray, live_blocks: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
+        """Move one query's cursors from pivot to pivot, past the blocks that cannot hold a match."""
         target = 0
-        while target < self._n_items:
-            terms, places, items = self._cursors(terms, target)
+        while len(live_blocks := live_blocks[np.searchsorted(live_blocks, target // self._block_items) :]):
+            terms, places, items = self._cursors(terms, max(target, live_blocks[0] * self._block_items))
             pivot = np.searchsorted(np.cumsum(self._list_max[terms]), threshold)
             if pivot == len(terms):
                 return

@@ -1,8 +1,8 @@
 """Benchmark decontamination: find the training documents that contain test items.
 
-The items are indexed for BM25, with pairs of successive words as terms. Every passage of every
-document is a query. Each item that it retrieves is verified by how much of its question and of its
-answer the passage repeats. Case, punctuation and spacing are ignored throughout.
+The items are indexed for BM25, with runs of three words as terms, whose posting lists stay short in a
+large benchmark. Every passage of every document is a query. Each item that it retrieves is verified by
+how much of its question and of its answer the passage repeats. Case, punctuation and spacing are ignored.
 """
 
 import math
@@ -20,7 +20,7 @@ from tillwatch.llm.arrays import ALPHANUMERIC, fold, ngrams, pieces, window_hash
 from tillwatch.llm.bm25 import Bm25Index
 from tillwatch.llm.frames import broadcast_if_few, id_and_text, stored, text_or_empty
 
-_TERM_WORDS = 2
+_TERM_WORDS = 3
 _MIN_STRIDE = 64
 
 _MATCHES = pa.schema(
@@ -45,7 +45,7 @@ class LeakRule:
     ``min_overlap`` and the two hold ``min_words`` such words, or all words of a shorter item.
     """
 
-    min_score: float = 0.3
+    min_score: float = 0.25
     run_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 10
@@ -63,7 +63,7 @@ def find_leaks(
     dealt into indexes of about ``max_index_bytes`` of text, which are built one at a time, each with
     its own term statistics and its own pass over the documents.
 
-    Null texts and parts are empty, and an empty part has overlap zero. An item of under two words
+    Null texts and parts are empty, and an empty part has overlap zero. An item of under three words
     matches nothing. Repeated items count once, repeated documents each time. Other columns are ignored.
     """
     parts = [text_or_empty(name).alias(name) for name in ("question", "answer")]
@@ -104,7 +104,8 @@ class _Searcher:
             best = {}
             for first, item, score in self._retrieve(words, text_numbers, offsets):
                 row = int(text_numbers[first])
-                leak, *overlaps = self._verify(item, words[first : min(first + 2 * self._stride + 1, offsets[row + 1])])
+                passage = words[first : min(first + 2 * self._stride + _TERM_WORDS - 1, offsets[row + 1])]
+                leak, *overlaps = self._verify(item, passage)
                 best[row, item] = max(best.get((row, item), ()), (leak, min(score, 1.0), *overlaps))
             found = [(piece["doc_id"][row].as_py(), self._item_ids[item], *rest) for (row, item), rest in best.items()]
             yield pa.RecordBatch.from_pylist([dict(zip(_MATCHES.names, match)) for match in found], _MATCHES)
