@@ -40,6 +40,11 @@ def test_every_place_in_a_very_long_text_is_reported(spark):
     assert scan(spark, [text]) == [*expected, (0, "MIT", 1, "Released” under the MIT license")]
 
 
+def test_a_notice_right_after_its_own_copy_is_reported_too(spark):
+    found = scan(spark, [f"{template.text} {template.text}" for template in COMMON_TEMPLATES])
+    assert [row[1:3] for row in found] == [(template.license, 1) for template in COMMON_TEMPLATES for _ in range(2)]
+
+
 def test_other_texts_have_no_match(spark):
     near_misses = ["Licensed under the Acme License.", "All rights", "reserved", "Small rights reserved"]
     assert scan(spark, [*ODD_TEXTS, prose(1, 2000), *near_misses]) == []

@@ -61,7 +61,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = COMMON_TEMPLA
 
 
 def winnow(folded: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each fingerprint, the number of its text, and the bytes of letters and digits before its window."""
+    """Each fingerprint, the number of its text, and a place within its gram, in bytes of letters and digits."""
     data, offsets = arrays.raw_bytes(folded)
     places = np.flatnonzero(arrays.ALPHANUMERIC.take(data))
     octets, offsets = arrays.eight_bytes_from(data[places]), np.searchsorted(places, offsets)
@@ -76,7 +76,7 @@ def winnow(folded: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     numbers = arrays.owners(np.searchsorted(starts, offsets))
     within = starts + GRAM_BYTES + WINDOW - 1 <= offsets[numbers + 1]
     starts, numbers = starts[within], numbers[within]
-    return arrays.mix(least[starts]), numbers, starts - offsets[numbers]
+    return arrays.mix(least[starts]), numbers, starts + WINDOW - 1 - offsets[numbers]
 
 
 def align(template: Sequence[str], words: Sequence[str | None], low: int, high: int) -> Alignment:
