@@ -22,7 +22,7 @@ FROM (SELECT *, {HAS_NULL} OR {HAS_NEGATIVE} AS bad FROM fact_sales_increment) G
 
 STREAM_DEDUP_LATEST = f"SELECT * FROM {latest(ALL_SALES)}"
 
-STREAM_DAILY_ANOMALIES = f"SELECT * FROM {chain_results(ALL_SALES)}"
+STREAM_DAILY_ANOMALIES = f"SELECT * FROM {chain_results(ALL_SALES, digits=15)}"
 
 STREAM_STORE_ALERTS = f"""
 WITH totals AS (
