@@ -6,6 +6,7 @@ merge safe to repeat. Where the warehouse has a raw table, whatever is merged is
 that both stay what a full reload of the same rows would make them.
 """
 
+import logging
 from calendar import monthrange
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from tillwatch.schemas import FACT, FACT_COLUMNS, SALE_KEY, VERSION_ORDER
 from tillwatch.session import literal_rows, utc_now
 from tillwatch.sources.warehouse import PATCH_COLUMN, Batch, CleanTable, Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 Days = set[date | None]
 
 # The keys of at most this many arriving rows are broadcast, as eight-byte fingerprints.
@@ -178,11 +181,14 @@ def merge_checked_deliveries(
     for delivered, arrivals in Arrivals.per_delivery(deliveries).items():
         failed_check, effect = failed_checks.get(delivered), MergeEffect()
         if audit.table.holds(verdict := arrivals.batch(delivered, failed_check)):
+            log.info("The delivery of %s has been handled before", delivered)
             continue
         if failed_check:
+            log.warning("Holding the delivery of %s, which fails %s", delivered, failed_check)
             rows = arrivals.rows.withColumn("failed_check", F.lit(failed_check))
             warehouse.table("held_deliveries").append(rows, arrivals.batch(delivered))
         else:
+            log.info("Merging the delivery of %s, %d rows", delivered, arrivals.row_count)
             effect = accept(warehouse, arrivals, arrivals.batch(delivered))
             after_merge(arrivals.days)
         audit.add(verdict, effect, delivered, arrivals.row_count, failed_check)

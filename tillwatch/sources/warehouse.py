@@ -209,9 +209,9 @@ class Table:
         files = sum(name.startswith("part-") for name in (self.location / folder).names())
         return (self.location / folder).size() < (files - 1) * _SMALL_FILE_BYTES
 
-    def _leaf_folders(self, folder: str) -> list[str]:
-        partitions = [f"{folder}/{name}" for name in (self.location / folder).names("*=*")]
-        return [leaf for partition in partitions for leaf in self._leaf_folders(partition)] or [folder]
+    def _leaf_folders(self, folder: str, depth: int = 2) -> list[str]:
+        partitions = [f"{folder}/{name}" for name in (self.location / folder).names("*=*")] if depth else []
+        return [leaf for partition in partitions for leaf in self._leaf_folders(partition, depth - 1)] or [folder]
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_MONTH_COLUMN, month_start(self._day())) if self.dated_by else rows
@@ -224,7 +224,7 @@ class Table:
         except Exception:
             (self.location / folder).remove()
             raise
-        return [leaf for leaf in self._leaf_folders(folder) if leaf.count("/") == len(levels)]
+        return [leaf for leaf in self._leaf_folders(folder, len(levels)) if leaf.count("/") == len(levels)]
 
     def _publish(self, rows: DataFrame, replaced: Collection[Month], batch: Batch | None = None, suffix="") -> None:
         if batch and self.holds(batch):
