@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import WORD, stored, text_or_empty
+from tillwatch.llm.frames import WORD, stored, text_or_empty, uniform_hash
 from tillwatch.operators.skew import join_lookup, join_null_safe, running_sums
 
 
@@ -107,6 +107,5 @@ def _with_source_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _copies() -> Column:
-    uniform = F.shiftrightunsigned(F.xxhash64("seed", F.col("doc_id").cast("long")), 11) / float(1 << 53)
-    whole = F.floor("rate")
+    uniform, whole = uniform_hash("seed", F.col("doc_id").cast("long")), F.floor("rate")
     return (whole + (uniform < F.col("rate") - whole).cast("int")).cast("int")
