@@ -6,12 +6,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm import arrays
 from tillwatch.llm.byte_network import PADDING, ByteNetwork
-from tillwatch.llm.frames import per_text, text_or_empty
+from tillwatch.llm.frames import per_text, stored, text_or_empty, uniform_hash
+from tillwatch.operators.skew import join_lookup
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -47,14 +48,16 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``.
 
-    The sample is bounded: ``examples_per_language`` documents of each language and ``max_examples`` in
-    all, drawn by a hash of ``doc_id``, and ``windows_per_example`` windows spread evenly over each.
+    The sample is bounded: about ``examples_per_language`` documents of each language and at most
+    ``max_examples``, drawn by a hash of ``doc_id``, and ``windows_per_example`` windows spread over each.
     Rows with a null id or language, or without a letter, teach nothing; repeated rows count once.
     """
     labelled = docs.select("doc_id", "lang", text_or_empty().alias("text")).dropna(subset=["doc_id", "lang"])
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-    drawn = labelled.select("doc_id", "lang", place.alias("place")).where(F.col("place") <= examples_per_language)
-    drawn = drawn.orderBy("place", "lang").limit(max_examples)
+    # A document's expected rank within its language, which spares gathering the language to rank it.
+    sizes = stored(labelled.groupBy("lang").count())
+    placed = join_lookup(labelled.drop("text"), sizes, ["lang"], spread_by=["doc_id"])
+    placed = placed.withColumn("place", uniform_hash("doc_id") * F.col("count"))
+    drawn = placed.where(F.col("place") < examples_per_language).orderBy("place", "lang").limit(max_examples)
     sample = labelled.join(F.broadcast(drawn), ["doc_id", "lang"], "left_semi")
     sample = sample.groupBy("doc_id", "lang").agg(F.max("text").alias("text"))
 
