@@ -58,6 +58,16 @@ def test_an_item_is_found_wherever_it_lies(spark, max_index_bytes):
     assert sorted(found) == [*((number, 1, True, whole, 1, 1) for number in range(100)), (100, 2, True, whole, 1, 0)]
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    preamble = "Read the passage below with care and then choose the one answer that fits it best"
+    benchmark = items(spark, *((n, f"{preamble} {prose(n, 12 + n * n)}", prose(50 + n, 5)) for n in range(12)))
+    texts = [f"{prose(90 + n, 20 * n)} {preamble} {prose(n, 8 + n * n // 2)}" for n in range(12)]
+    docs = documents(spark, [*texts, preamble])
+    whole, dealt = (sorted(find_leaks(docs, benchmark, max_index_bytes=size).collect()) for size in (8 << 20, 5000))
+    assert len(whole) >= 12 and all(row.score < 1 for row in whole)
+    assert dealt == [(*row[:3], pytest.approx(row.score), *row[4:]) for row in whole]
+
+
 def test_retrieved_items_are_verified_by_overlap(spark):
     words = QUESTION.split()
     texts = [

@@ -1,6 +1,7 @@
 """A BM25 inverted index that finds every item above a threshold by block-max WAND (Ding and Suel, 2011)."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -10,6 +11,28 @@ from tillwatch.llm.arrays import HashLookup, owners, ranges, run_starts
 K1, B = 1.2, 0.75
 
 
+@dataclass(frozen=True)
+class Collection:
+    """All the items, of which an index may hold a part: their number, their terms in all, and each term's holders.
+
+    ``term_hashes`` is ascending, and may leave out the terms that only one item holds.
+    """
+
+    n_items: int
+    n_terms: int
+    term_hashes: np.ndarray
+    holders: np.ndarray
+
+    def rarity(self, term_hashes: np.ndarray) -> np.ndarray:
+        places, known = HashLookup(self.term_hashes).find(term_hashes)
+        holders = np.ones(len(term_hashes))
+        holders[places] = self.holders[known]
+        return np.log1p((self.n_items - holders + 0.5) / (holders + 0.5))
+
+    def damping(self, lengths: np.ndarray) -> np.ndarray:
+        return K1 * (1 - B + B * lengths * self.n_items / max(self.n_terms, 1))
+
+
 class Bm25Index:
     """Posting lists over items numbered from zero.
 
@@ -18,8 +41,18 @@ class Bm25Index:
     the same in every list, which lets their maxima be added up for many queries at once.
     """
 
-    def __init__(self, term_hashes: np.ndarray, item_numbers: np.ndarray, n_items: int, block_items: int = 16):
-        """Index the occurrences of terms, each given by its hash and the number of its item."""
+    def __init__(
+        self,
+        term_hashes: np.ndarray,
+        item_numbers: np.ndarray,
+        n_items: int,
+        block_items: int = 16,
+        collection: Collection | None = None,
+    ):
+        """Index the occurrences of terms, each given by its hash and the number of its item.
+
+        Scores follow the statistics of ``collection``, which by default is just these items.
+        """
         vocabulary, terms = np.unique(term_hashes, return_inverse=True)
         self.vocabulary = HashLookup(vocabulary)
         self._n_items, self._block_items, self._n_blocks = n_items, block_items, n_items // block_items + 1
@@ -27,9 +60,8 @@ class Bm25Index:
         # All lists lie in one sorted array, so that a single binary search moves many cursors.
         self._postings, frequencies = np.unique(terms * n_items + item_numbers, return_counts=True)
         terms, items = np.divmod(self._postings, n_items)
-        lengths, holders = np.bincount(item_numbers, minlength=n_items), np.bincount(terms)
-        rarity = np.log1p((n_items - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths * n_items / max(lengths.sum(), 1))
+        collection = collection or Collection(n_items, len(term_hashes), vocabulary, np.bincount(terms))
+        rarity, damping = collection.rarity(vocabulary), collection.damping(np.bincount(item_numbers))
         weights = rarity[terms] * frequencies * (K1 + 1) / (frequencies + damping[items])
         self._impacts = weights / np.bincount(items, weights)[items]
 

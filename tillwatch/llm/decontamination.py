@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwatch.llm.arrays import ALPHANUMERIC, fold, ngrams, pieces, window_hashes, word_hashes
-from tillwatch.llm.bm25 import Bm25Index
-from tillwatch.llm.frames import broadcast_if_few, id_and_text, stored, text_or_empty
+from tillwatch.llm.arrays import ALPHANUMERIC, fold, list_array, ngrams, pieces, window_hashes, word_hashes
+from tillwatch.llm.bm25 import Bm25Index, Collection
+from tillwatch.llm.frames import broadcast_if_few, id_and_text, per_text, stored, text_or_empty
 
 _TERM_WORDS = 3
 _MIN_STRIDE = 64
@@ -61,7 +61,8 @@ def find_leaks(
 
     Passages overlap so that any item fits inside one. Documents are never shuffled: the items are
     dealt into indexes of about ``max_index_bytes`` of text, which are built one at a time, each with
-    its own term statistics and its own pass over the documents.
+    its own pass over the documents. All use the statistics of the whole benchmark, so their number
+    changes no score.
 
     Null texts and parts are empty, and an empty part has overlap zero. An item of under three words
     matches nothing. Repeated items count once, repeated documents each time. Other columns are ignored.
@@ -70,13 +71,12 @@ def find_leaks(
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 64)).first()[0]
     n_indexes = math.ceil((size or 1) / max_index_bytes)
+    searchers = [_Searcher(items.toArrow(), rule)] if n_indexes == 1 else _dealt_searchers(items, n_indexes, rule)
 
-    def matches(number: int) -> DataFrame:
-        dealt = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number).toArrow()
-        searcher = _Searcher(dealt.sort_by("item_id"), rule)
+    def matches(searcher: _Searcher) -> DataFrame:
         return stored(id_and_text(docs).mapInArrow(searcher.matches, from_arrow_schema(_MATCHES)))
 
-    return reduce(lambda found, more: found.unionByName(more), map(matches, range(n_indexes)))
+    return reduce(lambda found, more: found.unionByName(more), map(matches, searchers))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -88,14 +88,15 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 class _Searcher:
     """One index of items, with their words for verification."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, rule: LeakRule, collection: Collection | None = None, longest_item: int = 0):
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
         # Part 2n is the question of item n, and part 2n + 1 its answer.
         parts = [part for pair in zip(items["question"].to_pylist(), items["answer"].to_pylist()) for part in pair]
         self._words, part_numbers = word_hashes(fold(pa.array(parts, pa.string())), ALPHANUMERIC)
         self._part_offsets = np.searchsorted(part_numbers, np.arange(len(parts) + 1))
-        self._index = Bm25Index(*next(ngrams(self._words, part_numbers // 2, _TERM_WORDS)), len(items))
-        self._stride = int(np.diff(self._part_offsets[::2]).max(initial=_MIN_STRIDE))
+        terms, item_numbers = next(ngrams(self._words, part_numbers // 2, _TERM_WORDS))
+        self._index = Bm25Index(terms, item_numbers, len(items), collection=collection)
+        self._stride = int(np.diff(self._part_offsets[::2]).max(initial=max(longest_item, _MIN_STRIDE)))
 
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -129,6 +130,27 @@ class _Searcher:
         return bool(enough and max(question, answer) >= self._rule.min_overlap), question, answer
 
 
+def _dealt_searchers(items: DataFrame, n_indexes: int, rule: LeakRule) -> Iterator[_Searcher]:
+    """Spark counts the terms of all items; each index fetches only its own items and the counts of their terms."""
+    items = stored(items.withColumn("index", F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))))
+    texts = items.select("index", F.concat_ws(" ", "question", "answer").alias("text"))
+    terms = stored(texts.select("index", per_text(_term_lists, "array<long>").alias("terms")))
+    n_items, n_terms, most_terms = terms.agg(F.count("*"), F.sum(F.size("terms")), F.max(F.size("terms"))).first()
+    by_term = terms.select("index", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+    shared = by_term.agg(F.count("*").alias("holders"), F.collect_set("index").alias("indexes"))
+    shared = stored(shared.where(F.col("holders") > 1))
+    for number in range(n_indexes):
+        counts = shared.where(F.array_contains("indexes", number)).drop("indexes").toArrow()
+        hashes, order = np.unique(counts["term"].to_numpy().view(np.uint64), return_index=True)
+        collection = Collection(n_items, n_terms, hashes, counts["holders"].to_numpy()[order])
+        yield _Searcher(items.where(F.col("index") == number).toArrow(), rule, collection, most_terms + _TERM_WORDS - 1)
+
+
+def _term_lists(texts: pa.Array) -> pa.ListArray:
+    terms, numbers = next(ngrams(*word_hashes(fold(texts), ALPHANUMERIC), _TERM_WORDS))
+    return list_array(terms.view(np.int64), np.searchsorted(numbers, np.arange(len(texts) + 1)))
+
+
 def _words_repeated(part: np.ndarray, passage: np.ndarray, run_words: int) -> int:
     """How many words of ``part`` lie in a run that ``passage`` has too."""
     if not (run := min(run_words, len(part))):
