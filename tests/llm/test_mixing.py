@@ -50,9 +50,11 @@ def test_documents_are_repeated_at_their_sources_rate(spark):
     assert set(mixed) <= set(docs.collect()) and list(mixed[0].asDict()) == docs.columns
     assert Counter(apply_mix(docs.repartition(5), plan).collect()) == Counter(mixed)
     copies, report = Counter(row.doc_id for row in mixed), mix_report(sizes, plan).collect()
-    assert len(report) == 3001 and all(row.taken == copies[row.doc_id] * row.size for row in report)
+    repeats = Counter(row[0] for row in rows)
+    assert Counter(row.doc_id for row in report) == repeats
+    assert all(row.taken * repeats[row.doc_id] == copies[row.doc_id] * row.size for row in report)
     for source, rate, allowed in [("hot", 0.3, {0, 1}), (None, 2.4, {2, 3})]:
         own = [row for row in report if row.source == source]
         assert own[0].rate == pytest.approx(rate, rel=0.01)
-        assert {row.copies for row in own if row.doc_id != 1} == allowed
+        assert {row.copies for row in own} == allowed
         assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.01)

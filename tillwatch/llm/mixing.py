@@ -72,11 +72,14 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mix_report(sizes: DataFrame, plan: DataFrame) -> DataFrame:
-    """For each distinct row of ``sizes``: its source's plan, and the ``copies`` and size ``taken`` by the mix."""
+    """For each row of ``sizes``: its source's plan, and the ``copies`` and size ``taken`` by the mix.
+
+    A repeated row is reported each time with its own copies, so no row exceeds the plan's repeats.
+    """
     document = ["doc_id", "source", "size"]
     rows = sizes.select(*document)
-    emitted = apply_mix(rows, plan).withColumn("copies", F.lit(1)).unionByName(rows.withColumn("copies", F.lit(0)))
-    counted = _with_source_plan(emitted.groupBy(*document).agg(F.sum("copies").alias("copies")), plan)
+    emitted = stored(apply_mix(rows.distinct(), plan).groupBy(*document).agg(F.count("*").alias("copies")))
+    counted = _with_source_plan(join_null_safe(rows, emitted, document, "left").fillna(0, "copies"), plan)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return counted.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
