@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, with_clutter
 from tillwatch.llm import token_encoder
@@ -46,6 +46,19 @@ def test_word_by_word_equals_whole_texts_also_after_forgetting(monkeypatch):
         assert [each.tolist() for each in encoder.by_word(texts)] == [each.tolist() for each in encoder.whole(texts)]
 
 
+@pytest.mark.parametrize("change", ["none", "keeps case", "added word"])
+def test_words_of_plain_letters_get_the_tokenizers_own_ids(change):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    if change == "keeps case":
+        tokenizer.normalizer = normalizers.NFC()
+    if change == "added word":
+        tokenizer.add_tokens(["komi"])
+    encoder = token_encoder.TokenEncoder(tokenizer.to_str())
+    jumble = "".join(random.Random(0).choices([*map(chr, range(0x560)), *" " * 400], k=60_000))
+    texts = pa.array([prose(1, 3000), prose(2, 900, "bb").title(), prose(3, 300, "cc").upper(), jumble, "ΟΔΟΣ", ""])
+    assert [each.tolist() for each in encoder.by_word(texts)] == [each.tolist() for each in encoder.whole(texts)]
+
+
 def test_the_layout_allows_selective_reads(spark, tmp_path, capsys, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     path, layout = str(tmp_path / "dataset"), Layout(row_group_bytes=100_000, page_bytes=8000, page_documents=20)

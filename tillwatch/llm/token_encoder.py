@@ -1,12 +1,15 @@
 """Turning the texts of a task into token ids with the ``tokenizers`` library."""
 
 import os
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tillwatch.llm.arrays import NOT_SPACE, offsets_of, ranges, raw_bytes, span_hashes
+from tillwatch.llm.arrays import NOT_SPACE, list_array, offsets_of, ranges, raw_bytes, span_hashes
 
 # The remembered words are forgotten once they take more than this.
 _MAX_MEMORY_BYTES = 80 << 20
@@ -14,6 +17,12 @@ _MAX_MEMORY_BYTES = 80 << 20
 _LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
 _PROBE = " It's 10 o'clock,\tcafé\n\nAND  so on... e.g. 1,5 "
 
+# The cased Latin, Greek and Cyrillic letters. Unicode normalization joins none of them to a neighbour.
+_ALPHABETS = [letter for letter in map(chr, range(0x530)) if unicodedata.category(letter) in ("Lu", "Ll")]
+
+# The library takes this many words as one text, since it spends more on starting a text than on a word.
+_WORDS_PER_TEXT = 256
+
 
 class TokenEncoder:
     """Both ways of encoding return the ids of all texts end to end, and the offset of each text."""
@@ -24,6 +33,7 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._plain = _PlainWordEncoder(self._tokenizer)
         self._forget()
 
     def can_work_by_word(self) -> bool:
@@ -32,7 +42,7 @@ class TokenEncoder:
         return np.array_equal(self.whole(probe)[0], self.by_word(probe)[0])
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._encode(texts.to_pylist())
+        return _encode(self._tokenizer, texts)
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the tokenizer only the words that it has not seen. Words are remembered by a 64-bit hash."""
@@ -46,31 +56,82 @@ class TokenEncoder:
         hashes, word_numbers = np.unique(span_hashes(data, starts, stops), return_inverse=True)
         examples = np.empty(len(hashes), np.int64)
         examples[word_numbers] = np.arange(len(starts))
-        self._learn(hashes, data.tobytes(), starts[examples], stops[examples])
+        self._learn(hashes, data, starts[examples], stops[examples])
 
         places = np.searchsorted(self._hashes, hashes)
         firsts, counts = self._firsts[places][word_numbers], self._counts[places][word_numbers]
         ids = np.frombuffer(self._ids, np.int32).take(ranges(firsts, counts))
         return ids, offsets_of(counts)[np.searchsorted(starts, offsets)]
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lists = pa.array(ids, pa.large_list(pa.int32()))
-        return lists.values.to_numpy(), lists.offsets.to_numpy()
-
     def _forget(self) -> None:
         # The sorted hashes of the known words, and for each the place and number of its ids in one buffer.
         self._hashes, self._firsts, self._counts = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self._ids = bytearray()
 
-    def _learn(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, stops: np.ndarray) -> None:
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> None:
         if len(self._ids) + 2 * self._hashes.nbytes > _MAX_MEMORY_BYTES:
             self._forget()
         places = np.searchsorted(self._hashes, hashes)
         new = np.flatnonzero(np.searchsorted(self._hashes, hashes, side="right") == places)
-        spans = zip(starts[new].tolist(), stops[new].tolist())
-        ids, offsets = self._encode([data[start:stop].decode() for start, stop in spans])
+        words = _strings(data, starts[new], stops[new])
+        plain = self._plain.are_plain(words)
+        firsts, counts = np.empty((2, len(new)), np.int32)
+        for chosen, encode in ((plain, self._plain.encode), (~plain, self.whole)):
+            ids, offsets = encode(words.filter(chosen))
+            firsts[chosen], counts[chosen] = len(self._ids) // 4 + offsets[:-1], np.diff(offsets)
+            self._ids += ids.tobytes()
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
-        self._firsts = np.insert(self._firsts, places[new], len(self._ids) // 4 + offsets[:-1])
-        self._counts = np.insert(self._counts, places[new], np.diff(offsets))
-        self._ids += ids.tobytes()
+        self._firsts = np.insert(self._firsts, places[new], firsts)
+        self._counts = np.insert(self._counts, places[new], counts)
+
+
+class _PlainWordEncoder:
+    """Gives words made only of letters straight to a tokenizer's model, past its normalizer and split patterns.
+
+    The tokenizer is asked once how it spells each letter. That yields its own ids if it keeps a run of
+    letters together and marks the last token of each word. For any other tokenizer, no word counts as plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+        spelled = {letter: _model_input(tokenizer, letter) for letter in _ALPHABETS}
+        self._spellings = {ord(letter): pieces[0] for letter, pieces in spelled.items() if len(pieces) == 1}
+        self._letters = "".join(map(chr, self._spellings))
+        probe = pa.array([*self._letters, self._letters, self._letters[::-1], "The"])
+        # An added token made of letters would be cut out of a word before the model saw it.
+        cuts_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+        self._usable = not cuts_words and all(map(np.array_equal, self.encode(probe), _encode(tokenizer, probe)))
+
+    def are_plain(self, words: pa.Array) -> np.ndarray:
+        if not self._usable:
+            return np.zeros(len(words), bool)
+        return pc.match_substring_regex(words, f"^[{self._letters}]+$").to_numpy(zero_copy_only=False)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
+        texts = pc.binary_join(list_array(words, bounds), " ").to_pylist()
+        ids, _ = _encode(self._bare, pa.array([text.translate(self._spellings) for text in texts]))
+        return ids, np.append(0, np.flatnonzero(self._ends_word.take(ids)) + 1)
+
+
+def _model_input(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The pieces that the tokenizer's model is given for ``text``."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    text = text if normalizer is None else normalizer.normalize_str(text)
+    return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    lists = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.int32()))
+    return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+
+def _strings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    offsets, letters = offsets_of(stops - starts).astype(np.int32), data.take(ranges(starts, stops - starts))
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters))
