@@ -32,6 +32,9 @@ def test_replies_are_linked_by_what_they_quote(spark):
         ((1, 6, "max", "> Said only later.\n> Never said.\nOdd."), (None, 6, 0, "Odd.")),
         ((1, 7, "max", "Said only later."), (None, 7, 0, None)),
         ((1, 7, "kim", None), (None, 7, 0, "")),
+        ((1, 8, "lee", "> > A test hangs.\n> This one was lost.\nStill?"), (2, 8, 0, "Still?")),
+        ((3, 0, "kim", "Die Straße ist zu。Wer weiß, warum？"), (None, 0, 0, None)),
+        ((3, 1, "lee", "> „DIE STRASSE – IST ZU“\nSchnee."), (0, 0, 1, "Schnee.")),
         ((2, 9, "kim", "> Lunch is at noon.\nWrong list."), (None, 9, 0, "Wrong list.")),
         ((None, None, "kim", long_text), (None, None, 0, None)),
         ((None, 1, "lee", "> The very end.\nAt last."), (None, None, 1, "At last.")),

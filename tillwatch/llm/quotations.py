@@ -5,24 +5,30 @@ sentences are joined, by a hash of their normalized text, to the message that fi
 resulting reply links are followed to lay the messages out as conversations, without their quotes.
 """
 
-import hashlib
 import re
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillwatch.llm.frames import per_text, stored, text_or_empty
+from tillwatch.llm import arrays
+from tillwatch.llm.frames import broadcast_if_few, per_text, stored, text_or_empty
+from tillwatch.operators.dedup import first_per_group
+from tillwatch.operators.skew import join_null_safe
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = ("wrote:", "writes:", "schrieb:", "a écrit :", "escribió:")
-_SENTENCE_END = re.compile(r"[.!?]\s|[。！？]|\n\s*\n")
-_NOT_A_WORD = re.compile(r"[\W_]+")
+_SENTENCE_END = r"[.!?][\s\v\pZ]|[。！？]|\n[\s\v\pZ]*\n"
 
+_BLOCK = pa.struct({"number": pa.int64(), "level": pa.int32(), "text": pa.string()})
 _PASSAGE = pa.struct({"level": pa.int32(), "hash": pa.int64(), "letters": pa.int32()})
-_PARSED = pa.struct({"body": pa.string(), "passages": pa.list_(_PASSAGE)})
+
+# A message's sentences are its own, those at its shallowest quote level, and those quoted deeper.
+_PARSED = pa.struct({"body": pa.string()} | dict.fromkeys(["own", "shallow", "deep"], pa.list_(_PASSAGE)))
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -43,12 +49,13 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     digest = F.xxhash64(F.col("role").isNull(), "role", text_or_empty())
     message = F.struct("conv_id", "turn", digest.alias("digest")).alias("message")
     parsed = messages.select(message, "role", per_text(_parse_all, from_arrow_type(_PARSED)).alias("parsed"))
-    parsed = stored(parsed.select("message", "role", "parsed.*").dropDuplicates(["message"]))
+    parsed = stored(parsed.select("message", "role", "parsed.*"))
 
-    replies = stored(_replies(parsed))
+    replies = _replies(parsed)
     chains = _follow_chains(replies.groupBy("original").agg(F.min("message").alias("message")))
     return (
-        parsed.join(replies, "message", "left")
+        first_per_group(parsed.select("message", "role", "body"), ["message"], ["role"])
+        .join(replies, "message", "left")
         .join(chains, "message", "left")
         .select(
             F.col("message.conv_id"),
@@ -93,31 +100,64 @@ def quote_blocks(text: str) -> list[tuple[int, str]]:
     ]
 
 
-def _parse(text: str) -> dict:
-    """Sentences are reduced to their letters and digits, so that rewrapping or retyping a quote changes nothing."""
-    blocks, passages = quote_blocks(text), {}
-    for level, block in blocks:
-        for sentence in _SENTENCE_END.split(block.casefold()):
-            if letters := _NOT_A_WORD.sub("", sentence):
-                hashed = int.from_bytes(hashlib.blake2b(letters.encode(), digest_size=8).digest(), signed=True)
-                passages[level, hashed] = len(letters)
-    body = "\n".join(block.lstrip("\n") for level, block in blocks if level == 0 and block)
-    return {"body": body, "passages": [(*key, letters) for key, letters in passages.items()]}
+def _parse_all(texts: pa.Array) -> pa.StructArray:
+    messages = [quote_blocks(text) for text in texts.to_pylist()]
+    bodies = ["\n".join(block.lstrip("\n") for level, block in each if level == 0 and block) for each in messages]
+    blocks = [(number, level, block.casefold()) for number, each in enumerate(messages) for level, block in each]
+    passages = _sentences(pa.Table.from_struct_array(pa.array(blocks, _BLOCK)))
+
+    numbers, levels = passages["number"].to_numpy(), passages["level"].to_numpy()
+    shallowest = np.full(len(texts), np.iinfo(levels.dtype).max)
+    np.minimum.at(shallowest, numbers[levels > 0], levels[levels > 0])
+    structs = pa.StructArray.from_arrays([passages[name].combine_chunks() for name in _PASSAGE.names], _PASSAGE.names)
+    lists = [
+        arrays.list_array(structs.filter(chosen), np.searchsorted(numbers[chosen], np.arange(len(texts) + 1)))
+        for chosen in (levels == 0, levels == shallowest[numbers], levels > shallowest[numbers])
+    ]
+    return pa.StructArray.from_arrays([pa.array(bodies, pa.string()), *lists], _PARSED.names)
 
 
-def _parse_all(texts: pa.Array) -> pa.StructArray:
-    return pa.array([_parse(text) for text in texts.to_pylist()], _PARSED)
+def _sentences(blocks: pa.Table) -> pa.Table:
+    """The ``hash`` and ``letters`` of the distinct sentences of each ``number`` and ``level``, by number.
+
+    Sentences are reduced to their letters and digits, so that rewrapping or retyping a quote changes nothing.
+    """
+    split = pc.split_pattern_regex(blocks["text"].combine_chunks(), _SENTENCE_END)
+    data, offsets = arrays.raw_bytes(arrays.fold(split.flatten()))
+    places = np.flatnonzero(arrays.ALPHANUMERIC.take(data))
+    data, offsets = data.take(places), np.searchsorted(places, offsets)
+    hashes = arrays.span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
+    # Every character has one byte that does not continue another.
+    letters = arrays.run_sums(data & 0xC0 != 0x80, offsets).astype(np.int32)
+    sentences = blocks.drop_columns("text").take(pc.list_parent_indices(split))
+    sentences = sentences.append_column("hash", [hashes]).append_column("letters", [letters]).filter(letters > 0)
+    return sentences.group_by(sentences.column_names, use_threads=False).aggregate([]).sort_by("number")
 
 
 def _replies(parsed: DataFrame) -> DataFrame:
-    """Each ``message`` with the ``original`` that it replies to."""
-    passages = parsed.select("message", F.inline("passages")).withColumn("key", F.struct("message.conv_id", "hash"))
+    """Each ``message`` with the ``original`` that it replies to.
+
+    Deeper quotes, which often repeat a whole thread, are looked up only where the shallowest led nowhere.
+    A repeated row multiplies all the evidence of its message alike, and so changes no choice.
+    """
+
+    def passages(messages: DataFrame, kind: str) -> DataFrame:
+        return messages.select("message", F.col("message.conv_id"), F.inline(kind))
+
     # One row per passage, however common, and stored so that adaptive execution can split the join to it.
-    authors = stored(passages.where(F.col("level") == 0).groupBy("key").agg(F.min("message").alias("original")))
-    quoted = passages.where(F.col("level") > 0).join(authors, "key").where(F.col("original") < F.col("message"))
-    evidence = quoted.groupBy("message", "original", "level").agg(F.sum("letters").alias("letters"))
-    strongest = F.max(F.struct(-F.col("level"), "letters", "original"))["original"]
-    return evidence.groupBy("message").agg(strongest.alias("original"))
+    authors = stored(passages(parsed, "own").groupBy("conv_id", "hash").agg(F.min("message").alias("original")))
+
+    def strongest(quotes: DataFrame) -> DataFrame:
+        known = join_null_safe(quotes, authors, ["conv_id", "hash"]).where(F.col("original") < F.col("message"))
+        evidence = known.groupBy("message", "original", "level").agg(F.sum("letters").alias("letters"))
+        original = F.max(F.struct(-F.col("level"), "letters", "original"))["original"]
+        return stored(evidence.groupBy("message").agg(original.alias("original")))
+
+    direct = strongest(passages(parsed, "shallow"))
+    unresolved = stored(parsed.where(F.size("deep") > 0).select("message").join(direct, "message", "left_anti"))
+    if unresolved.isEmpty():
+        return direct
+    return direct.union(strongest(passages(parsed.join(broadcast_if_few(unresolved), "message", "left_semi"), "deep")))
 
 
 def _follow_chains(links: DataFrame) -> DataFrame:
