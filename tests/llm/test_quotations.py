@@ -1,5 +1,7 @@
 """All messages in these tests are made up."""
 
+import random
+
 import pytest
 
 from tests.llm.corpus import prose, with_clutter
@@ -11,6 +13,11 @@ def messages(spark, rows):
     return literal_rows(spark, rows, "conv_id bigint, turn bigint, role string, text string")
 
 
+def links(spark, texts) -> list[int | None]:
+    threaded = thread_messages(messages(spark, [(1, turn, "kim", text) for turn, text in enumerate(texts)]))
+    return [row.reply_to_turn for row in sorted(threaded.select("turn", "reply_to_turn").collect())]
+
+
 def test_quote_levels_are_parsed():
     text = "Hi,\r\nOn Monday, Kim wrote:\n> Lee wrote:\n> > inner\n>> still inner\n  > outer\n\nSo 3 > 2, as I wrote:"
     blocks = [(level, block.split()) for level, block in quote_blocks(text) if block]
@@ -48,6 +55,34 @@ def test_replies_are_linked_by_what_they_quote(spark):
     } == {message[:3]: (*links, message[3] if own is None else own) for message, (*links, own) in cases}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_repeated_turn_is_told_from_its_copies(spark):
+    texts = ["Is it red?", "> Is it red?\nYes.", "> > Is it red?\n> Yes.\nIs it big?", "> Is it big?\nYes."]
+    texts += ["> > Is it big?\n> Yes.\nHow big?", "> > Is it red?\n> Yes.\nHow red?", "> Yes.\nGood."]
+    assert links(spark, texts) == [None, 0, 1, 2, 3, 1, 3]
+
+
+def test_a_long_signature_does_not_draw_replies_to_another_message(spark):
+    signature = "This message is meant only for those to whom it is addressed."
+    texts = [f"{own} {signature}" for own in ("Hello.", "Noon? Or one?", "Bye.")]
+    texts += [f"> {texts[1]}\nOne.", f"> Noon? {signature}\nToo early."]
+    assert links(spark, texts) == [None, None, None, 1, 1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_links_are_those_of_comparing_every_pair(spark):
+    rng, sentences = random.Random(0), [f"{'a' * size}." for size in range(1, 13)]
+    own, quoted = ([set(rng.sample(sentences, rng.randint(1, 4))) for _ in range(150)] for _ in range(2))
+
+    def original(turn: int) -> int | None:
+        weights = [sum(len(each) - 1 for each in earlier & quoted[turn]) for earlier in own[:turn]]
+        ranked = [(own[number] == quoted[turn], weight, number) for number, weight in enumerate(weights) if weight]
+        return max(ranked, default=[None])[-1]
+
+    texts = [f"> {' '.join(sorted(theirs))}\n{' '.join(sorted(mine))}" for theirs, mine in zip(quoted, own)]
+    assert links(spark, texts) == [original(turn) for turn in range(len(texts))]
+
+
 def test_a_long_conversation_is_formatted_in_parts(spark):
     roles = ["user", None]
     rows = [(1, turn, roles[turn % 2], f"> Point {turn - 1}. Bye.\nPoint {turn}. Bye.") for turn in range(21)]

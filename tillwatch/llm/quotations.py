@@ -1,8 +1,8 @@
 """Chat formatting for mail and forum archives, where only quotations show which message answers which.
 
-Each message is split into its own words and the sentences that it quotes at each ``>`` level. Quoted
-sentences are joined, by a hash of their normalized text, to the message that first wrote them. The
-resulting reply links are followed to lay the messages out as conversations, without their quotes.
+Each message is split into its own words and the sentences that it quotes at each ``>`` level. Whole quoted
+passages, or else their sentences, are joined by a hash of their normalized text to the messages that wrote
+them. The resulting reply links are followed to lay the messages out as conversations, without their quotes.
 """
 
 import re
@@ -11,14 +11,14 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillwatch.llm import arrays
 from tillwatch.llm.frames import broadcast_if_few, per_text, stored, text_or_empty
 from tillwatch.operators.dedup import first_per_group
-from tillwatch.operators.skew import join_null_safe
+from tillwatch.operators.skew import OrderedSlices, join_null_safe
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = ("wrote:", "writes:", "schrieb:", "a écrit :", "escribió:")
@@ -35,9 +35,12 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     """Link messages (``conv_id``, ``turn``, ``role``, ``text``) by their quotations; one row per distinct message.
 
     Quotations are looked for within a ``conv_id``, such as a list or a forum, and ``turn`` is the order of
-    sending. A message replies to the earlier one that it quotes at the shallowest level; among several,
-    to the one of which it quotes most, then to the latest. The first reply to a message continues its
-    conversation. A later reply, or a message that quotes nothing known, starts a new one.
+    sending. A message replies to the earlier one that it quotes at the shallowest level. Among several, one
+    whose sentences are exactly the quoted ones comes first, above all if it quotes what the reply has at
+    the next level; then the one of which it quotes most; then the latest.
+
+    The first reply to a message continues its conversation. A later reply, or a message that quotes
+    nothing known, starts a new one.
 
     The result has ``conv_id``, ``conversation`` (which identifies its first message), ``position`` from
     zero, ``turn``, ``reply_to_turn``, ``role``, and ``text`` without quotes and their attribution lines.
@@ -137,27 +140,112 @@ def _sentences(blocks: pa.Table) -> pa.Table:
 def _replies(parsed: DataFrame) -> DataFrame:
     """Each ``message`` with the ``original`` that it replies to.
 
-    Deeper quotes, which often repeat a whole thread, are looked up only where the shallowest led nowhere.
-    A repeated row multiplies all the evidence of its message alike, and so changes no choice.
+    Each lookup gets only the messages that those before it left open, so deeper quotes, which often
+    repeat a whole thread, are taken apart only where the shallowest led nowhere.
     """
+    direct, unresolved = _resolve(parsed, parsed.where(F.size("shallow") > 0).select("message", "shallow", "deep"))
+    unresolved = unresolved.where(F.size("deep") > 0)
+    if unresolved.isEmpty():
+        return direct
+    known = _latest_writers(unresolved.select("message", F.inline("deep")), _written(parsed))
+    promoted = unresolved.join(known.groupBy("message").agg(F.min("level").alias("level")), "message").select(
+        "message",
+        F.filter("deep", lambda sentence: sentence["level"] == F.col("level")).alias("shallow"),
+        F.filter("deep", lambda sentence: sentence["level"] > F.col("level")).alias("deep"),
+    )
+    return direct.unionByName(_resolve(parsed, stored(promoted))[0])
 
-    def passages(messages: DataFrame, kind: str) -> DataFrame:
-        return messages.select("message", F.col("message.conv_id"), F.inline(kind))
 
-    # One row per passage, however common, and stored so that adaptive execution can split the join to it.
-    authors = stored(passages(parsed, "own").groupBy("conv_id", "hash").agg(F.min("message").alias("original")))
+def _resolve(parsed: DataFrame, quoting: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links that the ``shallow`` sentences of ``quoting`` give, and its rows for which they give none."""
 
-    def strongest(quotes: DataFrame) -> DataFrame:
-        known = join_null_safe(quotes, authors, ["conv_id", "hash"]).where(F.col("original") < F.col("message"))
-        evidence = known.groupBy("message", "original", "level").agg(F.sum("letters").alias("letters"))
-        original = F.max(F.struct(-F.col("level"), "letters", "original"))["original"]
-        return stored(evidence.groupBy("message").agg(original.alias("original")))
+    def without(rows: DataFrame, links: DataFrame) -> DataFrame:
+        unlinked = stored(rows.select("message").join(links, "message", "left_anti"))
+        return rows.limit(0) if unlinked.isEmpty() else rows.join(broadcast_if_few(unlinked), "message", "left_semi")
 
-    direct = strongest(passages(parsed, "shallow"))
-    unresolved = stored(parsed.where(F.size("deep") > 0).select("message").join(direct, "message", "left_anti"))
-    if unresolved.isEmpty():
-        return direct
-    return direct.union(strongest(passages(parsed.join(broadcast_if_few(unresolved), "message", "left_semi"), "deep")))
+    whole = stored(_by_passage(parsed, quoting))
+    rest = without(quoting, whole)
+    if rest.isEmpty():
+        return whole, rest
+    rest = stored(rest.dropDuplicates(["message"]))
+    partial = stored(_by_sentences(parsed, rest))
+    return whole.unionByName(partial), without(rest, partial)
+
+
+def _by_passage(parsed: DataFrame, quoting: DataFrame) -> DataFrame:
+    """Links to messages that are quoted whole. What they quote in turn tells equal ones apart."""
+
+    def keys(rows: DataFrame, passage: Column, context: Column) -> DataFrame:
+        alone = F.xxhash64(F.sort_array(passage["hash"]))
+        in_context = F.when(F.size(context) > 0, F.xxhash64(alone, F.sort_array(context["hash"])))
+        hashes = F.posexplode(F.array(alone, in_context)).alias("strength", "hash")
+        return rows.where(F.size(passage) > 0).select("message", hashes).where(F.col("hash").isNotNull())
+
+    quoting = quoting.withColumn("next_level", F.array_min("deep.level"))
+    quoted = keys(quoting, F.col("shallow"), F.filter("deep", lambda each: each["level"] == F.col("next_level")))
+    found = _latest_writers(quoted, keys(parsed, F.col("own"), F.col("shallow")))
+    return found.groupBy("message").agg(F.max_by("original", "strength").alias("original"))
+
+
+def _by_sentences(parsed: DataFrame, quoting: DataFrame) -> DataFrame:
+    """Links to the earlier message that wrote most letters of the ``shallow`` sentences, and then to the latest.
+
+    The latest writer of each sentence is weighed first, and wins if it wrote them all. Otherwise a rival
+    must reach the best weight so far, which it cannot with only the commonest sentences that fall short
+    of it. So only the rarer ones are paired with all their writers.
+    """
+    written = stored(_written(parsed).distinct())
+    known = stored(_latest_writers(quoting.select("message", F.inline("shallow")), written))
+    authors = written.withColumnRenamed("message", "original")
+
+    def strongest(candidates: DataFrame) -> DataFrame:
+        pairs = candidates.select("message", "original").distinct()
+        shared = pairs.join(known.drop("original"), "message").join(authors, ["original", "hash"], "left_semi")
+        evidence = shared.groupBy("message", "original").agg(F.sum("letters").alias("weight"))
+        best = evidence.groupBy("message").agg(F.max(F.struct("weight", "original")).alias("best"))
+        return best.select("message", "best.*")
+
+    leaders = stored(strongest(known))
+    of_message = Window.partitionBy("message")
+    contested = known.join(leaders.drop("original"), "message").withColumn("total", F.sum("letters").over(of_message))
+    contested = contested.where(F.col("weight") < F.col("total")).select("message", "hash", "letters", "weight")
+    writers = authors.withColumn("conv_id", F.col("original.conv_id"))
+    counts = stored(writers.groupBy("conv_id", "hash").count())
+    rarer = (
+        join_null_safe(contested.withColumn("conv_id", F.col("message.conv_id")), counts, ["conv_id", "hash"])
+        .withColumn("reach", F.sum("letters").over(of_message.orderBy(F.desc("count"), "hash")))
+        # A message with only the commonest sentence cannot beat that sentence's latest writer either.
+        .where((F.col("reach") >= F.col("weight")) & (F.col("reach") > F.col("letters")))
+    )
+    rivals = join_null_safe(rarer, writers, ["conv_id", "hash"]).where(F.col("original") < F.col("message"))
+    challenged = strongest(rivals).unionByName(leaders).groupBy("message")
+    return challenged.agg(F.max(F.struct("weight", "original"))["original"].alias("original"))
+
+
+def _written(parsed: DataFrame) -> DataFrame:
+    return parsed.select("message", F.explode("own.hash").alias("hash"))
+
+
+def _latest_writers(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """The rows of ``quoted`` whose ``hash`` was written earlier in their group, with the last writer as ``original``.
+
+    Both sides are sorted together in slices, so a common hash makes neither pairs nor a large task.
+    """
+    writes = written.select("message", "hash", F.lit(True).alias("writes"))
+    events = quoted.withColumn("writes", F.lit(False)).unionByName(writes, allowMissingColumns=True)
+    # A message's quotes sort before its own words, which keeps it from answering itself.
+    slices = OrderedSlices(
+        events.select("*", "message.*").drop("message"), ["hash", "conv_id"], ["turn", "digest", "writes"]
+    )
+    message = F.struct("conv_id", "turn", "digest")
+    latest = F.max(F.when(F.col("writes"), message))
+    carried = F.max("latest").over(slices.across.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        slices.rows_with(slices.summaries(latest.alias("latest")), carried=carried)
+        .withColumns({"message": message, "original": F.coalesce(latest.over(slices.within), "carried")})
+        .where(~F.col("writes") & F.col("original").isNotNull())
+        .select(*quoted.columns, "original")
+    )
 
 
 def _follow_chains(links: DataFrame) -> DataFrame:
