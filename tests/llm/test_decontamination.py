@@ -1,6 +1,7 @@
 """The test items here are made up."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, with_clutter
 from tillwatch.llm.arrays import mix
 from tillwatch.llm.bm25 import Bm25Index
-from tillwatch.llm.decontamination import drop_contaminated, find_leaks
+from tillwatch.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from tillwatch.session import literal_rows
 
 QUESTION = "Which river of the northern plain freezes first when the winter wind turns to the east?"
@@ -80,6 +81,47 @@ def test_retrieved_items_are_verified_by_overlap(spark):
     assert sorted(found.collect()) == [(0, True, 1, 1), (1, True, 1, 0), (2, True, 15 / 16, 1), (3, False, 0, 0)]
 
 
+def test_either_part_alone_is_a_leak_however_long_the_other(spark):
+    benchmark = items(spark, (1, prose(1, 45), prose(2, 12)), (2, prose(3, 30), prose(4, 150)))
+    docs = documents(spark, [f"{prose(5)} {prose(2, 12)} {prose(6)}", f"{prose(7)} {prose(3, 30)} {prose(8)}"])
+    whole = pytest.approx(1)
+    assert sorted(find_leaks(docs, benchmark).collect()) == [(0, 1, True, whole, 0, 1), (1, 2, True, whole, 1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("rule", "max_index_bytes"),
+    [(LeakRule(), 8 << 20), (LeakRule(), 5000), (LeakRule(0.9, run_words=2, min_overlap=0.3, min_words=2), 8 << 20)],
+)
+def test_leaks_are_those_of_verifying_every_pair(spark, rule, max_index_bytes):
+    rng, sizes, preamble = random.Random(0), [0, 1, 2, 3, 5, 12, 30], [f"p{number}" for number in range(15)]
+
+    def part(size: int) -> list[str]:
+        common = preamble[: size // 2] if size > 5 else []
+        return common + [f"w{rng.randrange(500)}" for _ in range(size - len(common))]
+
+    def scraps(words: list[str]) -> list[str]:
+        step = rng.choice([4, 5, 9, 15])
+        runs = [words[start : start + step] for start in range(0, len(words), step)]
+        return [word for run in runs if rng.random() < 0.6 for word in [*run, "gap"]]
+
+    def repeated(words: list[str], text: str) -> int:
+        run = min(rule.run_words, len(words))
+        starts = [start for start in range(len(words) - run + 1) if f" {' '.join(words[start:][:run])} " in text]
+        return len({start + step for start in starts for step in range(run)})
+
+    def leaks(parts: tuple, text: str) -> bool:
+        counts, total = [repeated(words, text) for words in parts], sum(map(len, parts))
+        overlap = max(count / max(len(words), 1) for count, words in zip(counts, parts))
+        return total >= 3 and overlap >= rule.min_overlap and sum(counts) >= min(rule.min_words, total)
+
+    pairs = [(part(asked), part(answered)) for asked in sizes for answered in sizes]
+    texts = [f" {' '.join(scraps(answer) + scraps(question))} " for question, answer in pairs for _ in range(8)]
+    rows = [(number, *map(" ".join, parts)) for number, parts in enumerate(pairs)]
+    found = find_leaks(documents(spark, texts), items(spark, *rows), rule, max_index_bytes).where("contaminated")
+    expected = [(doc, item) for doc, text in enumerate(texts) for item, parts in enumerate(pairs) if leaks(parts, text)]
+    assert expected and sorted(found.select("doc_id", "item_id").collect()) == expected
+
+
 def test_only_leaking_documents_are_dropped(spark):
     rows = [(1, QUESTION, None, None)] * 2 + [(2, "yes", None, None)] * 2 + [(None, None, None, None)]
     docs = with_clutter(document_rows(spark, rows), "contaminated", "item_id")

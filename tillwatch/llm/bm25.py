@@ -10,6 +10,8 @@ from tillwatch.llm.arrays import HashLookup, owners, ranges, run_starts
 # The usual saturation of term frequency and strength of length normalization.
 K1, B = 1.2, 0.75
 
+_ROUNDING_MARGIN = 1 + 1e-9
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -48,10 +50,15 @@ class Bm25Index:
         n_items: int,
         block_items: int = 16,
         collection: Collection | None = None,
+        enough: np.ndarray | None = None,
+        threshold: float = 1.0,
     ):
         """Index the occurrences of terms, each given by its hash and the number of its item.
 
         Scores follow the statistics of ``collection``, which by default is just these items.
+
+        A search at ``threshold`` also finds item ``n`` for every query that holds ``enough[n]`` of its
+        occurrences, however common their terms: the item's bar drops to the least that so many can score.
         """
         vocabulary, terms = np.unique(term_hashes, return_inverse=True)
         self.vocabulary = HashLookup(vocabulary)
@@ -63,7 +70,14 @@ class Bm25Index:
         collection = collection or Collection(n_items, len(term_hashes), vocabulary, np.bincount(terms))
         rarity, damping = collection.rarity(vocabulary), collection.damping(np.bincount(item_numbers))
         weights = rarity[terms] * frequencies * (K1 + 1) / (frequencies + damping[items])
-        self._impacts = weights / np.bincount(items, weights)[items]
+        impacts = weights / np.bincount(items, weights)[items]
+
+        # Raising an item's impacts lowers its bar, and leaves the search with one threshold for all.
+        self._boosts = np.ones(n_items)
+        if enough is not None:
+            least = _least_scores(np.repeat(impacts / frequencies, frequencies), np.repeat(items, frequencies), enough)
+            self._boosts[least > 0] = np.maximum(threshold * _ROUNDING_MARGIN / least[least > 0], 1)
+        self._impacts = impacts * self._boosts[items]
 
         self._list_max = np.maximum.reduceat(self._impacts, run_starts(terms))
         cells = terms * self._n_blocks + items // block_items
@@ -80,7 +94,7 @@ class Bm25Index:
         firsts = run_starts(places)
         for place, live_blocks in zip(places[firsts], np.split(blocks, firsts[1:])):
             for item, score in self._search(terms[bounds[place] : bounds[place + 1]], live_blocks, threshold):
-                yield int(queries[bounds[place]]), item, score
+                yield int(queries[bounds[place]]), item, score / float(self._boosts[item])
 
     def _live_blocks(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """Each query that has a pivot, with each block in which its maxima reach the threshold."""
@@ -123,3 +137,11 @@ class Bm25Index:
         cells = terms * self._n_blocks + block
         places = np.minimum(np.searchsorted(self._cells, cells), len(self._cells) - 1)
         return self._block_max[places[self._cells[places] == cells]].sum()
+
+
+def _least_scores(shares: np.ndarray, items: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each item ``n``, the sum of its ``counts[n]`` smallest shares."""
+    order = np.lexsort((shares, items))
+    shares, items = shares[order], items[order]
+    smallest = np.arange(len(items)) - np.searchsorted(items, items) < counts[items]
+    return np.bincount(items[smallest], shares[smallest], len(counts))

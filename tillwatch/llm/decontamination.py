@@ -1,24 +1,34 @@
 """Benchmark decontamination: find the training documents that contain test items.
 
-The items are indexed for BM25, with runs of three words as terms, whose posting lists stay short in a
-large benchmark. Every passage of every document is a query. Each item that it retrieves is verified by
-how much of its question and of its answer the passage repeats. Case, punctuation and spacing are ignored.
+Questions and answers are indexed apart for BM25, with runs of three words as terms, whose posting lists stay
+short in a large benchmark. Every passage of every document is a query. Each item that it retrieves is verified
+by how much of its question and of its answer the passage repeats. Case, punctuation and spacing are ignored.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwatch.llm.arrays import ALPHANUMERIC, fold, list_array, ngrams, pieces, window_hashes, word_hashes
+from tillwatch.llm.arrays import (
+    ALPHANUMERIC,
+    fold,
+    list_array,
+    ngrams,
+    piece_bounds,
+    pieces,
+    window_hashes,
+    word_hashes,
+)
 from tillwatch.llm.bm25 import Bm25Index, Collection
-from tillwatch.llm.frames import broadcast_if_few, id_and_text, per_text, stored, text_or_empty
+from tillwatch.llm.frames import broadcast_if_few, id_and_text, stored, text_or_empty
 
 _TERM_WORDS = 3
 _MIN_STRIDE = 64
@@ -39,10 +49,12 @@ _MATCHES = pa.schema(
 class LeakRule:
     """When a passage gives an item away.
 
-    The item is retrieved if the passage earns ``min_score`` of the item's own BM25 score. The overlap
-    of its question or answer is the share of its words that lie in runs of ``run_words`` (or of the
-    whole part, if shorter) which the passage has too. It is a leak if either overlap reaches
+    The overlap of a question or answer is the share of its words that lie in runs of ``run_words`` (or of
+    the whole part, if shorter) which the passage has too. It is a leak if either overlap reaches
     ``min_overlap`` and the two hold ``min_words`` such words, or all words of a shorter item.
+
+    The item is retrieved if the passage earns ``min_score`` of either part's own BM25 score. Where a leak
+    could earn less, that part's bar is lowered to match, so ``min_score`` never hides a leak.
     """
 
     min_score: float = 0.25
@@ -57,7 +69,8 @@ def find_leaks(
     """One row for each document and item that it retrieves, with the verdict on its best passage.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. The result has ``doc_id``, ``item_id``,
-    ``contaminated``, the relative BM25 ``score``, ``question_overlap`` and ``answer_overlap``.
+    ``contaminated``, the relative BM25 ``score`` of the best part retrieved, ``question_overlap`` and
+    ``answer_overlap``.
 
     Passages overlap so that any item fits inside one. Documents are never shuffled: the items are
     dealt into indexes of about ``max_index_bytes`` of text, which are built one at a time, each with
@@ -85,41 +98,83 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return docs.join(broadcast_if_few(leaked), docs["doc_id"] == leaked["doc_id"], "left_anti")
 
 
+class _Parts:
+    """The words of items, and the terms by which leaks are found. Part 2n is item n's question, 2n + 1 its answer."""
+
+    def __init__(self, items: pa.Table | pa.RecordBatch, rule: LeakRule):
+        texts = [part for pair in zip(items["question"].to_pylist(), items["answer"].to_pylist()) for part in pair]
+        self.words, numbers = word_hashes(fold(pa.array(texts, pa.string())), ALPHANUMERIC)
+        self.offsets = np.searchsorted(numbers, np.arange(len(texts) + 1))
+        lengths, other = np.diff(self.offsets), np.arange(len(texts)) ^ 1
+        self.item_words = lengths + lengths[other]
+
+        # Every leak repeats at least the needed words of one of its parts.
+        together = np.minimum(rule.min_words, self.item_words)
+        needed = np.maximum(np.ceil(rule.min_overlap * lengths - 1e-9), together - lengths[other])
+        # A word or two occur everywhere. If they are no leak alone, the rest is looked for in the other part.
+        slight = (lengths < _TERM_WORDS) & (lengths < lengths[other]) & (lengths < together)
+        needed = np.where((slight & (lengths > 0))[other], together - lengths[other], needed)
+
+        runs = np.clip(lengths, 1, rule.run_words)
+        sizes = np.minimum(runs, _TERM_WORDS)
+        # Repeated words hold the fewest terms when they lie in separate runs of the least length.
+        self.enough = np.ceil(np.maximum(needed, runs) * (runs - sizes + 1) / runs)
+        sizes[slight | (lengths == 0) | (self.item_words < _TERM_WORDS)] = 0
+        self.term_sizes = sorted({*sizes[sizes > 0].tolist(), _TERM_WORDS})
+        by_size = zip(self.term_sizes, ngrams(self.words, numbers, *self.term_sizes))
+        chosen = [(terms[sizes[parts] == size], parts[sizes[parts] == size]) for size, (terms, parts) in by_size]
+        self.terms, self.term_parts = map(np.concatenate, zip(*chosen))
+
+
 class _Searcher:
     """One index of items, with their words for verification."""
 
     def __init__(self, items: pa.Table, rule: LeakRule, collection: Collection | None = None, longest_item: int = 0):
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
-        # Part 2n is the question of item n, and part 2n + 1 its answer.
-        parts = [part for pair in zip(items["question"].to_pylist(), items["answer"].to_pylist()) for part in pair]
-        self._words, part_numbers = word_hashes(fold(pa.array(parts, pa.string())), ALPHANUMERIC)
-        self._part_offsets = np.searchsorted(part_numbers, np.arange(len(parts) + 1))
-        terms, item_numbers = next(ngrams(self._words, part_numbers // 2, _TERM_WORDS))
-        self._index = Bm25Index(terms, item_numbers, len(items), collection=collection)
-        self._stride = int(np.diff(self._part_offsets[::2]).max(initial=max(longest_item, _MIN_STRIDE)))
+        parts = _Parts(items, rule)
+        self._words, self._part_offsets, self._term_sizes = parts.words, parts.offsets, parts.term_sizes
+        self._index = Bm25Index(
+            parts.terms,
+            parts.term_parts,
+            2 * len(items),
+            collection=collection,
+            enough=parts.enough,
+            threshold=rule.min_score,
+        )
+        self._stride = int(parts.item_words.max(initial=max(longest_item, _MIN_STRIDE)))
 
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             words, text_numbers = word_hashes(fold(piece["text"]), ALPHANUMERIC)
             offsets = np.searchsorted(text_numbers, np.arange(len(piece) + 1))
             best = {}
-            for first, item, score in self._retrieve(words, text_numbers, offsets):
+            for (first, item), score in self._retrieve(words, text_numbers, offsets).items():
                 row = int(text_numbers[first])
                 passage = words[first : min(first + 2 * self._stride + _TERM_WORDS - 1, offsets[row + 1])]
                 leak, *overlaps = self._verify(item, passage)
-                best[row, item] = max(best.get((row, item), ()), (leak, min(score, 1.0), *overlaps))
-            found = [(piece["doc_id"][row].as_py(), self._item_ids[item], *rest) for (row, item), rest in best.items()]
+                best[row, item] = max(best.get((row, item), ()), (leak, sum(overlaps), min(score, 1.0), *overlaps))
+            found = [
+                (piece["doc_id"][row].as_py(), self._item_ids[item], leak, *figures)
+                for (row, item), (leak, _, *figures) in best.items()
+            ]
             yield pa.RecordBatch.from_pylist([dict(zip(_MATCHES.names, match)) for match in found], _MATCHES)
 
-    def _retrieve(self, words: np.ndarray, text_numbers: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """A passage is two strides long and is known by the place of its first word."""
-        places, terms = self._index.vocabulary.find(next(window_hashes(words, _TERM_WORDS)))
-        within = text_numbers[places] == text_numbers[places + _TERM_WORDS - 1]
-        places, terms = places[within], terms[within]
-        text_starts = offsets[text_numbers[places]]
-        later = places - (places - text_starts) % self._stride
-        earlier = np.maximum(later - self._stride, text_starts)
-        return self._index.search_all(np.concatenate([earlier, later]), np.tile(terms, 2), self._rule.min_score)
+    def _retrieve(self, words: np.ndarray, text_numbers: np.ndarray, offsets: np.ndarray) -> dict[tuple, float]:
+        """Scores by passage and item. A passage is two strides long and is known by the place of its first word."""
+        passages, held = [], []
+        for size, hashes in zip(self._term_sizes, window_hashes(words, *self._term_sizes)):
+            places, terms = self._index.vocabulary.find(hashes)
+            within = text_numbers[places] == text_numbers[places + size - 1]
+            places, terms = places[within], terms[within]
+            text_starts = offsets[text_numbers[places]]
+            for back in {0, self._stride, self._stride + _TERM_WORDS - size}:
+                passages.append(text_starts + np.maximum(places - text_starts - back, 0) // self._stride * self._stride)
+                held.append(terms)
+        found = self._index.search_all(np.concatenate(passages), np.concatenate(held), self._rule.min_score)
+        scores = {}
+        for first, part, score in found:
+            scores[first, part // 2] = max(scores.get((first, part // 2), 0), score)
+        return scores
 
     def _verify(self, item: int, passage: np.ndarray) -> tuple[bool, float, float]:
         start, middle, stop = self._part_offsets[2 * item : 2 * item + 3]
@@ -133,22 +188,28 @@ class _Searcher:
 def _dealt_searchers(items: DataFrame, n_indexes: int, rule: LeakRule) -> Iterator[_Searcher]:
     """Spark counts the terms of all items; each index fetches only its own items and the counts of their terms."""
     items = stored(items.withColumn("index", F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))))
-    texts = items.select("index", F.concat_ws(" ", "question", "answer").alias("text"))
-    terms = stored(texts.select("index", per_text(_term_lists, "array<long>").alias("terms")))
-    n_items, n_terms, most_terms = terms.agg(F.count("*"), F.sum(F.size("terms")), F.max(F.size("terms"))).first()
+    terms = stored(items.mapInArrow(partial(_term_lists, rule), "index long, item_words long, terms array<long>"))
+    n_parts, n_terms, longest_item = terms.agg(F.count("*"), F.sum(F.size("terms")), F.max("item_words")).first()
     by_term = terms.select("index", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
     shared = by_term.agg(F.count("*").alias("holders"), F.collect_set("index").alias("indexes"))
     shared = stored(shared.where(F.col("holders") > 1))
     for number in range(n_indexes):
         counts = shared.where(F.array_contains("indexes", number)).drop("indexes").toArrow()
         hashes, order = np.unique(counts["term"].to_numpy().view(np.uint64), return_index=True)
-        collection = Collection(n_items, n_terms, hashes, counts["holders"].to_numpy()[order])
-        yield _Searcher(items.where(F.col("index") == number).toArrow(), rule, collection, most_terms + _TERM_WORDS - 1)
-
-
-def _term_lists(texts: pa.Array) -> pa.ListArray:
-    terms, numbers = next(ngrams(*word_hashes(fold(texts), ALPHANUMERIC), _TERM_WORDS))
-    return list_array(terms.view(np.int64), np.searchsorted(numbers, np.arange(len(texts) + 1)))
+        collection = Collection(n_parts, n_terms, hashes, counts["holders"].to_numpy()[order])
+        yield _Searcher(items.where(F.col("index") == number).toArrow(), rule, collection, longest_item)
+
+
+def _term_lists(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each part, with its item's ``index`` and length."""
+    for batch in batches:
+        for bounds in piece_bounds(pc.binary_join_element_wise(batch["question"], batch["answer"], "")):
+            parts = _Parts(batch[bounds], rule)
+            order = np.argsort(parts.term_parts)
+            offsets = np.searchsorted(parts.term_parts[order], np.arange(len(parts.offsets)))
+            terms = list_array(parts.terms[order].view(np.int64), offsets)
+            index = np.repeat(batch["index"][bounds].to_numpy(), 2)
+            yield pa.record_batch({"index": index, "item_words": parts.item_words, "terms": terms})
 
 
 def _words_repeated(part: np.ndarray, passage: np.ndarray, run_words: int) -> int:
