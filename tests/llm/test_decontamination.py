@@ -69,6 +69,22 @@ def test_scores_do_not_depend_on_the_number_of_indexes(spark):
     assert dealt == [(*row[:3], pytest.approx(row.score), *row[4:]) for row in whole]
 
 
+@pytest.mark.parametrize("max_index_bytes", [5000, 8 << 20])
+def test_items_stay_in_tasks_and_documents_are_read_once(spark, monkeypatch, max_index_bytes):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs, benchmark = documents(spark, [QUESTION, prose(1)]), items(spark, (1, QUESTION, ANSWER))
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("A table was collected."))
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark, max_index_bytes=max_index_bytes)
+    assert [row[:3] for row in found.collect()] == [(0, 1, True)]
+    assert rows_read.value == 2
+
+
 def test_retrieved_items_are_verified_by_overlap(spark):
     words = QUESTION.split()
     texts = [

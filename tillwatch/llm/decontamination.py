@@ -6,13 +6,18 @@ by how much of its question and of its answer the passage repeats. Case, punctua
 """
 
 import math
-from collections.abc import Iterator
+import os
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial
+from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,10 +34,17 @@ from tillwatch.llm.arrays import (
 )
 from tillwatch.llm.bm25 import Bm25Index, Collection
 from tillwatch.llm.frames import broadcast_if_few, id_and_text, stored, text_or_empty
+from tillwatch.session import scratch_folder
 
 _TERM_WORDS = 3
 _MIN_STRIDE = 64
 
+# A task gathers so many bytes of hashed words before it takes the indexes in turn, to spread the cost of loading.
+_GATHERED_BYTES = 64 << 20
+
+# An index is stored as rows of this many bytes.
+_CHUNK_BYTES = 1 << 20
+
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -73,9 +85,9 @@ def find_leaks(
     ``answer_overlap``.
 
     Passages overlap so that any item fits inside one. Documents are never shuffled: the items are
-    dealt into indexes of about ``max_index_bytes`` of text, which are built one at a time, each with
-    its own pass over the documents. All use the statistics of the whole benchmark, so their number
-    changes no score.
+    dealt into indexes of about ``max_index_bytes`` of text, which tasks build and store in the shared folder.
+    The documents are read once, by tasks that load one index at a time. All indexes use the statistics of
+    the whole benchmark, so their number changes no score.
 
     Null texts and parts are empty, and an empty part has overlap zero. An item of under three words
     matches nothing. Repeated items count once, repeated documents each time. Other columns are ignored.
@@ -84,12 +96,8 @@ def find_leaks(
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 64)).first()[0]
     n_indexes = math.ceil((size or 1) / max_index_bytes)
-    searchers = [_Searcher(items.toArrow(), rule)] if n_indexes == 1 else _dealt_searchers(items, n_indexes, rule)
-
-    def matches(searcher: _Searcher) -> DataFrame:
-        return stored(id_and_text(docs).mapInArrow(searcher.matches, from_arrow_schema(_MATCHES)))
-
-    return reduce(lambda found, more: found.unionByName(more), map(matches, searchers))
+    search = partial(_search, _index_files(_built_indexes(items, n_indexes, rule)))
+    return stored(id_and_text(docs).mapInArrow(search, from_arrow_schema(_MATCHES)))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -98,6 +106,14 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return docs.join(broadcast_if_few(leaked), docs["doc_id"] == leaked["doc_id"], "left_anti")
 
 
+class _Texts(NamedTuple):
+    """Some documents, with the hash of each word and the number of the text that it is in."""
+
+    doc_ids: list[int | None]
+    words: np.ndarray
+    text_numbers: np.ndarray
+
+
 class _Parts:
     """The words of items, and the terms by which leaks are found. Part 2n is item n's question, 2n + 1 its answer."""
 
@@ -143,21 +159,17 @@ class _Searcher:
         )
         self._stride = int(parts.item_words.max(initial=max(longest_item, _MIN_STRIDE)))
 
-    def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            words, text_numbers = word_hashes(fold(piece["text"]), ALPHANUMERIC)
-            offsets = np.searchsorted(text_numbers, np.arange(len(piece) + 1))
-            best = {}
-            for (first, item), score in self._retrieve(words, text_numbers, offsets).items():
-                row = int(text_numbers[first])
-                passage = words[first : min(first + 2 * self._stride + _TERM_WORDS - 1, offsets[row + 1])]
-                leak, *overlaps = self._verify(item, passage)
-                best[row, item] = max(best.get((row, item), ()), (leak, sum(overlaps), min(score, 1.0), *overlaps))
-            found = [
-                (piece["doc_id"][row].as_py(), self._item_ids[item], leak, *figures)
-                for (row, item), (leak, _, *figures) in best.items()
-            ]
-            yield pa.RecordBatch.from_pylist([dict(zip(_MATCHES.names, match)) for match in found], _MATCHES)
+    def matches(self, texts: _Texts) -> pa.RecordBatch:
+        doc_ids, words, text_numbers = texts
+        offsets = np.searchsorted(text_numbers, np.arange(len(doc_ids) + 1))
+        best = {}
+        for (first, item), score in self._retrieve(words, text_numbers, offsets).items():
+            row = int(text_numbers[first])
+            passage = words[first : min(first + 2 * self._stride + _TERM_WORDS - 1, offsets[row + 1])]
+            leak, *overlaps = self._verify(item, passage)
+            best[row, item] = max(best.get((row, item), ()), (leak, sum(overlaps), min(score, 1.0), *overlaps))
+        found = [(doc_ids[row], self._item_ids[item], leak, *rest) for (row, item), (leak, _, *rest) in best.items()]
+        return pa.RecordBatch.from_pylist([dict(zip(_MATCHES.names, match)) for match in found], _MATCHES)
 
     def _retrieve(self, words: np.ndarray, text_numbers: np.ndarray, offsets: np.ndarray) -> dict[tuple, float]:
         """Scores by passage and item. A passage is two strides long and is known by the place of its first word."""
@@ -185,19 +197,73 @@ class _Searcher:
         return bool(enough and max(question, answer) >= self._rule.min_overlap), question, answer
 
 
-def _dealt_searchers(items: DataFrame, n_indexes: int, rule: LeakRule) -> Iterator[_Searcher]:
-    """Spark counts the terms of all items; each index fetches only its own items and the counts of their terms."""
+def _search(index_files: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    load = lru_cache(maxsize=1)(_load_index)
+    for gathered in _gather(batches):
+        for path in index_files:
+            yield from map(load(path).matches, gathered)
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Texts]]:
+    gathered, size = [], 0
+    for piece in pieces(batches):
+        words, numbers = word_hashes(fold(piece["text"]), ALPHANUMERIC)
+        gathered.append(_Texts(piece["doc_id"].to_pylist(), words, numbers))
+        size += words.nbytes + numbers.nbytes + 64 * len(piece)
+        if size >= _GATHERED_BYTES:
+            yield gathered
+            gathered.clear()
+            size = 0
+    if gathered:
+        yield gathered
+
+
+def _load_index(path: str) -> _Searcher:
+    with pq.ParquetFile(path if os.path.isabs(path) else SparkFiles.get(path)) as file:
+        chunks = file.read(use_threads=False).sort_by("place")["chunk"].to_pylist()
+    return cloudpickle.loads(b"".join(chunks))
+
+
+def _index_files(chunks: DataFrame) -> list[str]:
+    """Store each index as one file. The result has its path if the shared folder is mounted, or else its name.
+
+    From any other file system Spark fetches the files for the tasks, since Python may have no client for it.
+    """
+    spark, folder = chunks.sparkSession, scratch_folder(chunks.sparkSession)
+    chunks.write.option("maxRecordsPerFile", 0).partitionBy("index").parquet(folder)
+    files = [urlparse(uri) for uri in sorted(spark.read.schema(chunks.schema).parquet(folder).inputFiles())]
+    if all(file.scheme == "file" for file in files):
+        return [unquote(file.path) for file in files]
+    spark.sparkContext.addFile(files[0].geturl().rsplit("/", 2)[0], recursive=True)
+    return ["/".join(file.path.split("/")[-3:]) for file in files]
+
+
+def _index_chunks(items: pa.Table, rule: LeakRule, collection: Collection | None = None, longest: int = 0) -> pa.Table:
+    data = cloudpickle.dumps(_Searcher(items, rule, collection, longest))
+    places = range(0, len(data), _CHUNK_BYTES)
+    chunks = [data[place : place + _CHUNK_BYTES] for place in places]
+    return pa.table({"index": [items["index"][0].as_py()] * len(places), "place": list(places), "chunk": chunks})
+
+
+def _built_indexes(items: DataFrame, n_indexes: int, rule: LeakRule) -> DataFrame:
+    """Spark counts the terms of all items; an index's task gets only its own items and the counts of their terms."""
+    schema = "index long, place long, chunk binary"
+    if n_indexes == 1:
+        together = items.withColumn("index", F.lit(0).cast("long")).groupBy("index")
+        return together.applyInArrow(lambda own: _index_chunks(own, rule), schema)
     items = stored(items.withColumn("index", F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))))
     terms = stored(items.mapInArrow(partial(_term_lists, rule), "index long, item_words long, terms array<long>"))
     n_parts, n_terms, longest_item = terms.agg(F.count("*"), F.sum(F.size("terms")), F.max("item_words")).first()
     by_term = terms.select("index", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
     shared = by_term.agg(F.count("*").alias("holders"), F.collect_set("index").alias("indexes"))
-    shared = stored(shared.where(F.col("holders") > 1))
-    for number in range(n_indexes):
-        counts = shared.where(F.array_contains("indexes", number)).drop("indexes").toArrow()
+    shared = shared.where(F.col("holders") > 1).select(F.explode("indexes").alias("index"), "term", "holders")
+
+    def build(own: pa.Table, counts: pa.Table) -> pa.Table:
         hashes, order = np.unique(counts["term"].to_numpy().view(np.uint64), return_index=True)
         collection = Collection(n_parts, n_terms, hashes, counts["holders"].to_numpy()[order])
-        yield _Searcher(items.where(F.col("index") == number).toArrow(), rule, collection, longest_item)
+        return _index_chunks(own, rule, collection, longest_item)
+
+    return items.groupBy("index").cogroup(shared.groupBy("index")).applyInArrow(build, schema)
 
 
 def _term_lists(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
