@@ -40,7 +40,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     the next level; then the one of which it quotes most; then the latest.
 
     The first reply to a message continues its conversation. A later reply, or a message that quotes
-    nothing known, starts a new one.
+    nothing known, starts a new one. Replies without words of their own cannot be quoted, so they do not
+    end a conversation: it runs through them to the first reply that has some.
 
     The result has ``conv_id``, ``conversation`` (which identifies its first message), ``position`` from
     zero, ``turn``, ``reply_to_turn``, ``role``, and ``text`` without quotes and their attribution lines.
@@ -55,7 +56,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     parsed = stored(parsed.select("message", "role", "parsed.*"))
 
     replies = _replies(parsed)
-    chains = _follow_chains(replies.groupBy("original").agg(F.min("message").alias("message")))
+    chains = _follow_chains(_continuations(parsed, replies))
     return (
         first_per_group(parsed.select("message", "role", "body"), ["message"], ["role"])
         .join(replies, "message", "left")
@@ -248,6 +249,23 @@ def _latest_writers(quoted: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
+def _continuations(parsed: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each ``message`` that continues a conversation, with the one before it there as ``original``."""
+
+    def first_of(links: DataFrame) -> DataFrame:
+        return links.groupBy("original").agg(F.min("message").alias("message"))
+
+    wordless = parsed.where(F.size("own") == 0).select("message")
+    if wordless.isEmpty():
+        return first_of(replies)
+    worded = stored(first_of(replies.join(wordless, "message", "left_anti")))
+    silent = replies.join(wordless, "message", "left_semi").join(worded.toDF("original", "limit"), "original", "left")
+    keyed = ["message", F.xxhash64("original").alias("hash")]
+    leading = stored(silent.where(F.col("limit").isNull() | (F.col("message") < F.col("limit"))).select(*keyed))
+    following = _latest_writers(leading.union(worded.select(*keyed)), leading)
+    return first_of(replies).unionByName(following.drop("hash"))
+
+
 def _follow_chains(links: DataFrame) -> DataFrame:
     """For each ``message`` in chains of links, the first ``ancestor`` of its chain and the ``steps`` from there.
 
