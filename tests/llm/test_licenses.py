@@ -34,6 +34,23 @@ def test_a_reworded_and_rewrapped_license_is_found_in_part(spark):
     assert (partial.span_start, partial.span_end) == (3, len(changed) + 2)
 
 
+def test_a_notice_survives_a_word_inserted_anywhere(spark):
+    # The interrupted notices are made up for the test.
+    cases = [("MIT", "Licensed under the terms of the MIT License")]
+    for notice in (template for template in COMMON_TEMPLATES if template.min_coverage == 1):
+        words = notice.text.split()
+        cases += [(notice.license, " ".join([*words[:cut], "hereby", *words[cut:]])) for cut in range(1, len(words))]
+    found = scan(spark, [f"{prose(1)} {text}. {prose(2)}" for _, text in cases])
+    assert found == [(number, name, 1, text) for number, (name, text) in enumerate(cases)]
+
+
+def test_an_inserted_qualifier_does_not_pass_for_the_plain_notice(spark):
+    # These notices are made up for the test.
+    texts = ["Released under the GNU Lesser General Public License, version 2.1", "All rights not reserved"]
+    texts += ["Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"]
+    assert scan(spark, texts) == []
+
+
 def test_every_place_in_a_very_long_text_is_reported(spark):
     text = "All rights reserved. " * 300 + prose(1, 40_000) + " “Released” under the MIT license"
     expected = [(0, "All-Rights-Reserved", 1, "All rights reserved")] * 300

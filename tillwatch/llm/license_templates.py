@@ -34,6 +34,11 @@ _NAMES = {
     "MPL-2.0": ("the Mozilla Public License 2.0",),
 }
 
+# Put into a notice that lacks it, any of these words denies it or names another license.
+QUALIFIERS = frozenset(
+    "not no non affero lesser library nc nd sa noncommercial noderivatives noderivs sharealike alike".split()
+)
+
 # The granting paragraphs and standard file headers, as their stewards publish them.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without

@@ -3,6 +3,7 @@
 Texts and templates are winnowed (Schleimer, Wilkerson and Aiken, 2003) after dropping case, spacing and
 punctuation, so comment marks and line wrapping hide nothing. An inverted index of the templates'
 fingerprints picks the candidates and says roughly where they lie. Only there are words aligned, in a band.
+One inserted word can break every fingerprint of a short notice, so notices are picked by their words instead.
 """
 
 import re
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.llm import arrays
 from tillwatch.llm.frames import id_and_text
-from tillwatch.llm.license_templates import COMMON_TEMPLATES, Template
+from tillwatch.llm.license_templates import COMMON_TEMPLATES, QUALIFIERS, Template
 
 # Any shared stretch of GRAM_BYTES + WINDOW - 1 letters and digits yields a shared fingerprint.
 GRAM_BYTES, WINDOW = 12, 6
@@ -51,8 +52,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = COMMON_TEMPLA
 
     The columns are ``doc_id``, ``license``, ``matched_words``, their share ``coverage`` of the template,
     and the characters from ``span_start`` up to ``span_end``, counted from zero. A match survives at
-    least ``band`` inserted or missing words. Of overlapping matches the best aligned is reported; ties
-    go to the greater coverage, then to the earlier template.
+    least ``band`` inserted or missing words, if the words on each side of a gap outweigh it: a matched word
+    earns two points and a skipped one costs one. A notice, which is a template that needs all its words,
+    does not survive an inserted qualifier such as "not" or "Lesser". Of overlapping matches the best
+    aligned is reported; ties go to the greater coverage, then to the earlier template.
 
     Documents without a match, null and empty ones included, have no row. Repeated rows are reported
     each time. Other columns are ignored. A template too short to have a fingerprint is refused.
@@ -138,13 +141,23 @@ class _Scanner:
         # A fingerprint spans about four words, and is lost if any of them is.
         self._needed = np.ceil(counts * np.array([template.min_coverage for template in templates]) ** 4)
 
+        self._notices = np.flatnonzero([template.min_coverage >= 1 for template in templates])
+        self._needed[self._notices] = np.inf
+        hashes, numbers = arrays.word_hashes(folded.take(self._notices), arrays.ALPHANUMERIC)
+        vocabulary, words = np.unique(hashes, return_inverse=True)
+        self._notice_vocabulary = arrays.HashLookup(vocabulary)
+        self._notice_words = np.zeros((len(self._notices), len(vocabulary)), bool)
+        self._notice_words[numbers, words] = True
+
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches):
             folded = arrays.fold(piece["text"])
+            hits, notices = {row: own for row, *own in self._candidates(folded)}, self._notice_candidates(folded)
+            no_hits = np.zeros((2, 0), np.int64)
             found = [
                 dict(zip(_MATCHES.names, (piece["doc_id"][row].as_py(), *match)))
-                for row, postings, letters in self._candidates(folded)
-                for match in self._best_matches(_Words(folded[row].as_py()), postings, letters)
+                for row in sorted({*hits, *notices})
+                for match in self._best_matches(_Words(folded[row].as_py()), *hits.get(row, no_hits), notices[row])
             ]
             yield pa.RecordBatch.from_pylist(found, _MATCHES)
 
@@ -163,12 +176,34 @@ class _Scanner:
         for start, stop in zip(bounds, bounds[1:]):
             yield int(rows[hits[start]]), postings[start:stop], letters[hits[start:stop]]
 
-    def _best_matches(self, text: _Words, postings: np.ndarray, letters: np.ndarray) -> Iterator[tuple]:
-        templates, places, ranked = self._template_of[postings], text.at(letters), []
+    def _notice_candidates(self, folded: pa.Array) -> defaultdict[int, list[int]]:
+        """For each text, the notices of which it has every word."""
+        hashes, rows = arrays.word_hashes(folded, arrays.ALPHANUMERIC)
+        places, words = self._notice_vocabulary.find(hashes)
+        present = np.zeros((self._notice_words.shape[1], len(folded)), bool)
+        present[words, rows[places]] = True
+        possible = ~self._notice_words[:, ~present.any(axis=1)].any(axis=1)
+        notices = defaultdict(list)
+        for number, wanted in zip(self._notices[possible].tolist(), self._notice_words[possible]):
+            for row in np.flatnonzero(present[wanted].all(axis=0)).tolist():
+                notices[row].append(number)
+        return notices
+
+    def _best_matches(self, text: _Words, postings: np.ndarray, letters: np.ndarray, notices: list) -> Iterator[tuple]:
+        templates, places, candidates = self._template_of[postings], text.at(letters), []
         for number in np.unique(templates).tolist():
-            own = templates == number
-            for found in self._occurrences(number, list(text.words), postings[own], places[own]):
-                ranked.append((found.score, found.matched / len(self._words[number]), -number, found))
+            hits = np.column_stack([postings, self._word_of[postings], places])[templates == number]
+            candidates.append((number, hits.tolist(), self._needed[number]))
+        for number in notices:
+            notice = self._words[number]
+            shared = [(place, word) for place, word in enumerate(text.words) if word in notice]
+            hits = [(i, i, place) for place, word in shared for i, wanted in enumerate(notice) if word == wanted]
+            candidates.append((number, hits, len(notice)))
+        ranked = [
+            (found.score, found.matched / len(self._words[number]), -number, found)
+            for number, hits, needed in candidates
+            for found in self._occurrences(number, list(text.words), hits, needed)
+        ]
         taken = np.zeros(len(text.words), bool)
         for _, coverage, negated, found in sorted(ranked, reverse=True):
             if not taken[found.start : found.stop].any():
@@ -176,16 +211,28 @@ class _Scanner:
                 span = text.found[found.start].start(), text.found[found.stop - 1].end()
                 yield self._templates[-negated].license, coverage, found.matched, *span
 
-    def _occurrences(self, number: int, words: list, postings: np.ndarray, places: np.ndarray) -> Iterator[Alignment]:
-        """Align one template along each strip of diagonals with enough hits, striking out the words it matches."""
+    def _occurrences(self, number: int, words: list, hits: list, needed: float) -> Iterator[Alignment]:
+        """Align one template along each strip of diagonals with enough hits, striking out the words it matches.
+
+        A hit is the number of a shared fingerprint or word, its place in the template and its place in the text.
+        """
         template, band, strips = self._words[number], self._band, defaultdict(list)
-        for posting, place in zip(postings.tolist(), places.tolist()):
-            strips[(place - int(self._word_of[posting])) // band].append((posting, place))
+        min_coverage = self._templates[number].min_coverage
+        forbidden = QUALIFIERS.difference(template) if min_coverage >= 1 else frozenset()
+        for key, word, place in hits:
+            strips[(place - word) // band].append((key, place))
         for strip in sorted(strips, key=lambda strip: -len(strips[strip])):
-            near = [hit for step in (-1, 0, 1) for hit in strips.get(strip + step, ())]
-            while len({posting for posting, place in near if words[place] is not None}) >= self._needed[number]:
+            near, set_aside = [hit for step in (-1, 0, 1) for hit in strips.get(strip + step, ())], []
+            while len({key for key, place in near if words[place] is not None}) >= needed:
                 found = align(template, words, (strip - 1) * band, (strip + 2) * band)
-                if not found.matched or found.matched < self._templates[number].min_coverage * len(template):
+                span = slice(found.start, found.stop)
+                if found.matched >= max(min_coverage * len(template), 1) and forbidden.isdisjoint(words[span]):
+                    yield found
+                elif found.matched and min_coverage >= 1:
+                    # A near miss can outscore an interrupted notice beside it.
+                    set_aside.append((span, words[span]))
+                else:
                     break
-                words[found.start : found.stop] = [None] * (found.stop - found.start)
-                yield found
+                words[span] = [None] * (found.stop - found.start)
+            for span, struck in set_aside:
+                words[span] = struck
