@@ -71,6 +71,15 @@ def test_numbers_and_times_survive_a_round_trip(spark, tmp_path):
     assert_same_rows(read_extract(spark, str(tmp_path / "fact"), FACT).collect(), rows)
 
 
+def test_a_compressed_extract_holds_the_same_rows_in_far_fewer_bytes(spark, tmp_path):
+    stores = [(number, text, text, text, None) for number, text in enumerate(AWKWARD_TEXTS)]
+    sales = [(None,) * 7, *(sale(product=number, amount=number * 1.37) for number in range(1000))]
+    for name, rows, schema in [("stores", stores, STORES), ("sales", sales, FACT)]:
+        write_extract(literal_rows(spark, rows, schema), str(tmp_path / name), compressed=True)
+        assert_same_rows(read_extract(spark, str(tmp_path / name), schema).collect(), rows)
+        assert sum(part.stat().st_size for part in (tmp_path / name).iterdir()) < len(csv_text(schema.names, rows)) / 3
+
+
 def test_empty_text_becomes_null(spark, tmp_path):
     assert read(spark, tmp_path, ",".join(STORES.names) + '\n1,"",,"",\n', STORES) == [(1, None, None, None, None)]
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import day, fact, sale
@@ -48,6 +49,20 @@ def test_replacing_days_keeps_other_days_and_does_not_rewrite_other_months(spark
     assert table.read({day(31)}).inputFiles() == february
 
 
+def test_months_are_written_side_by_side_and_the_session_is_left_as_it_was(spark, warehouse):
+    setting, save, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+
+    def watched_save(*arguments):
+        seen.append(int(spark.conf.get(setting)))
+        save(*arguments)
+
+    rows = [sale(31 * month, product=product) for product in (1, 2) for month in range(30)]
+    with mock.patch.object(DataFrameWriter, "save", watched_save):
+        assert_same_rows(warehouse.raw.replace(fact(spark, rows)).collect(), rows)
+    assert 12 < min(seen) < len(warehouse.raw.months())
+    assert spark.conf.get(setting, None) is None
+
+
 def test_a_batch_is_appended_once(spark, warehouse):
     for batch in [Batch("a"), Batch("a"), Batch("b"), Batch("a", 1), Batch("a")]:
         warehouse.raw.append(fact(spark, [sale()]), batch)

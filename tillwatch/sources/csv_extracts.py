@@ -12,6 +12,9 @@ from tillwatch.operators.skew import fits_broadcast
 # Quotes inside a field are doubled, and outer spaces belong to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A gzip file cannot be split between tasks, so its parts are kept short.
+_GZIP_PARTS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 500_000}
+
 
 class HeaderError(ValueError):
     """A CSV header from which the declared columns cannot be bound."""
@@ -92,9 +95,10 @@ def _unambiguous(header: list[str], schema: StructType) -> list[str]:
     ]
 
 
-def write_extract(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to a new folder as an extract that ``read_extract`` restores exactly."""
+def write_extract(rows: DataFrame, path: str, *, compressed: bool = False) -> None:
+    """Write ``rows`` to a new folder as an extract that ``read_extract`` restores exactly, plain or in gzip parts."""
     has_text = any(isinstance(field.dataType, StringType) for field in rows.schema)
+    packing = _GZIP_PARTS if compressed else {}
     rows.write.options(
-        **_DIALECT, header=True, quoteAll=has_text, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
+        **_DIALECT, **packing, header=True, quoteAll=has_text, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
     ).csv(path)

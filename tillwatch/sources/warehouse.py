@@ -26,7 +26,7 @@ from tillwatch.functions.dates import month_start, on_days
 from tillwatch.operators.dedup import latest_versions
 from tillwatch.operators.skew import join_null_safe
 from tillwatch.schemas import SALE_KEY
-from tillwatch.session import literal_rows, scratch_folder, utc_now
+from tillwatch.session import default_setting, literal_rows, scratch_folder, utc_now
 from tillwatch.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -54,6 +54,9 @@ _MONTH_COLUMN, PATCH_COLUMN = "month_start", "is_patch"
 _COMPACTED = "-compacted"
 _SMALL_FILE_BYTES = 32 << 20
 
+# A task writes to this many folders at once. Only beyond that does it sort, and perhaps spill, its rows.
+_OPEN_FILES = 24
+
 
 class Batch(NamedTuple):
     """Names a write, so that a retry can be recognized. A writer's numbers only grow, within one ``series``."""
@@ -220,7 +223,8 @@ class Table:
         rows = self._with_month(rows)
         levels = [name for name in (_MONTH_COLUMN, PATCH_COLUMN) if name in rows.columns]
         try:
-            rows.write.partitionBy(levels).save((self.location / folder).path, self.file_format)
+            with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
+                rows.write.partitionBy(levels).save((self.location / folder).path, self.file_format)
         except Exception:
             (self.location / folder).remove()
             raise
