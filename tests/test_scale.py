@@ -12,8 +12,9 @@ from tests.builders import fact, sale
 from tillwatch.cli import ready_made_queries
 from tillwatch.operators import skew
 from tillwatch.operators.history import sale_versions
+from tillwatch.operators.loads import arrival_lags
 from tillwatch.operators.quality import with_reject_reason
-from tillwatch.operators.skew import HOT_GROUP_ROWS_SETTING, running_sums
+from tillwatch.operators.skew import HOT_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, running_sums
 from tillwatch.session import literal_rows
 from tillwatch.sources.inputs import Inputs
 
@@ -32,6 +33,12 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def sales_of_many_stores(spark, stores: int) -> DataFrame:
+    """A hundred different sales per store, all loaded an hour after their day."""
+    numbered = spark.range(100 * stores).crossJoin(F.broadcast(fact(spark, [sale()])))
+    return numbered.withColumns({"store_id": numbered.id % stores, "product_id": numbered.id}).drop("id")
+
+
 def test_duplicates_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(plan_of):
     plan = plan_of("anomaly_days")
     assert re.search(r"WindowGroupLimit .* Partial", plan)
@@ -102,3 +109,10 @@ def test_running_sums_over_slices_equal_direct_sums(spark):
         team = [(place, points) for team, place, points in rows if team == row.team]
         assert row.points_before == sum(points for place, points in team if place > row.place)
         assert row.points_total == sum(points for _, points in team)
+
+
+def test_more_sales_are_timed_in_more_tasks_rather_than_in_larger_ones(spark, set_conf):
+    set_conf(TASK_ROWS_SETTING, 1000)
+    lags = arrival_lags(sales_of_many_stores(spark, 300))
+    assert lags.rdd.getNumPartitions() > 20
+    assert sorted(lags.collect()) == [(store, 100, 0, 3600, 3600, 3600) for store in range(300)]
