@@ -2,7 +2,9 @@ import pytest
 
 from tests.builders import fact, sale
 from tests.comparison import assert_same_rows
-from tillwatch.operators.dedup import latest_measures, latest_versions
+from tillwatch.jobs.transform import rebuild_clean
+from tillwatch.operators import dedup
+from tillwatch.operators.dedup import latest_measures, latest_versions, without_old_versions
 from tillwatch.schemas import SALE_KEY
 from tillwatch.sources.inputs import Inputs
 
@@ -37,3 +39,20 @@ def test_cleaning_twice_or_in_another_order_changes_nothing(spark, messy_dir):
 def test_the_narrow_form_gives_the_same_values(spark, messy_dir, measure):
     raw = Inputs(spark, messy_dir).fact
     assert_same_rows(latest_measures(raw, measure).collect(), latest_versions(raw).select(*SALE_KEY, measure).collect())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_rebuild_shuffles_only_the_sales_that_repeat(spark, warehouse):
+    single, correction = [sale(product=number) for number in range(200)], sale(40, amount=5, hours=99)
+    clean = rebuild_clean(warehouse, fact(spark, [sale(40), *single, correction, correction]))
+    assert_same_rows(clean.collect(), [*single, correction])
+    january = warehouse.clean.read({single[0][0]})
+    assert len(january.inputFiles()) == 1 and january.collect() == single
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("word_bits", [0, 4, 20])
+def test_a_crowded_filter_of_repeats_changes_no_row(spark, messy_dir, monkeypatch, word_bits):
+    monkeypatch.setattr(dedup, "_WORD_BITS", word_bits)
+    raw = Inputs(spark, messy_dir).fact.union(fact(spark, [sale(None, None, None)] * 400))
+    assert_same_rows(without_old_versions(raw).collect(), latest_versions(raw).collect())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.dates import timestamp_literal
 from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
 from tillwatch.operators.anomalies import daily_totals, impact_by_type, score_chain
-from tillwatch.operators.dedup import latest_versions, reconcile
+from tillwatch.operators.dedup import reconcile, without_old_versions
 from tillwatch.session import utc_now
 from tillwatch.sources.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 def rebuild_clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace the clean table with the latest version of each sale in ``raw``."""
-    return warehouse.clean.replace(latest_versions(raw))
+    return warehouse.clean.replace(without_old_versions(raw))
 
 
 def store_results(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
