@@ -63,6 +63,13 @@ def test_months_are_written_side_by_side_and_the_session_is_left_as_it_was(spark
     assert spark.conf.get(setting, None) is None
 
 
+def test_a_stored_copy_is_smaller_than_default_parquet(spark, warehouse, tmp_path):
+    rows = fact(spark, [sale(product=number, amount=number * 1.37) for number in range(5000)])
+    rows.write.parquet(str(tmp_path / "plain"))
+    assert warehouse.raw.replace(rows).collect() == rows.collect()
+    assert warehouse.raw.location.size() < 0.8 * Location(spark, str(tmp_path / "plain")).size()
+
+
 def test_a_batch_is_appended_once(spark, warehouse):
     for batch in [Batch("a"), Batch("a"), Batch("b"), Batch("a", 1), Batch("a")]:
         warehouse.raw.append(fact(spark, [sale()]), batch)

@@ -50,6 +50,9 @@ _DATED_BY = {
 # The tables that are not stored as Parquet.
 _FORMATS = {"store_dashboards": "json"}
 
+# Replaced copies are kept for their readers, so a table's size is paid for several times over.
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}}
+
 _MONTH_COLUMN, PATCH_COLUMN = "month_start", "is_patch"
 _COMPACTED = "-compacted"
 _SMALL_FILE_BYTES = 32 << 20
@@ -222,9 +225,10 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         rows = self._with_month(rows)
         levels = [name for name in (_MONTH_COLUMN, PATCH_COLUMN) if name in rows.columns]
+        writer = rows.write.partitionBy(levels).options(**_WRITE_OPTIONS.get(self.file_format, {}))
         try:
             with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
-                rows.write.partitionBy(levels).save((self.location / folder).path, self.file_format)
+                writer.save((self.location / folder).path, self.file_format)
         except Exception:
             (self.location / folder).remove()
             raise
