@@ -12,7 +12,7 @@ from tests.builders import fact, sale
 from tillwatch.cli import ready_made_queries
 from tillwatch.operators import skew
 from tillwatch.operators.history import sale_versions
-from tillwatch.operators.loads import arrival_lags
+from tillwatch.operators.loads import arrival_lags, hourly_quality, quality_marks
 from tillwatch.operators.quality import with_reject_reason
 from tillwatch.operators.skew import HOT_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, running_sums
 from tillwatch.session import literal_rows
@@ -39,6 +39,13 @@ def sales_of_many_stores(spark, stores: int) -> DataFrame:
     return numbered.withColumns({"store_id": numbered.id % stores, "product_id": numbered.id}).drop("id")
 
 
+def tasks_that_count_keys(rows: DataFrame, capsys) -> int:
+    """The number of tasks over which the rows are dealt before any aggregate holds their keys."""
+    rows.explain()
+    dealt = re.search(r"HashAggregate.*product_id.*\n.*Exchange .* (\d+)\), REPARTITION", capsys.readouterr().out)
+    return int(dealt[1]) if dealt else 0
+
+
 def test_duplicates_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(plan_of):
     plan = plan_of("anomaly_days")
     assert re.search(r"WindowGroupLimit .* Partial", plan)
@@ -116,3 +123,10 @@ def test_more_sales_are_timed_in_more_tasks_rather_than_in_larger_ones(spark, se
     lags = arrival_lags(sales_of_many_stores(spark, 300))
     assert lags.rdd.getNumPartitions() > 20
     assert sorted(lags.collect()) == [(store, 100, 0, 3600, 3600, 3600) for store in range(300)]
+
+
+def test_the_keys_of_one_load_hour_are_counted_in_tasks_of_bounded_size(spark, set_conf, capsys):
+    set_conf(TASK_ROWS_SETTING, 1000)
+    hours = hourly_quality(quality_marks(sales_of_many_stores(spark, 300).union(fact(spark, [sale(units=-1)]))))
+    assert tasks_that_count_keys(hours, capsys) > 20
+    assert [hour[1:] for hour in hours.collect()] == [(30_001, 0, 1, 1, False)]

@@ -87,11 +87,16 @@ def quality_marks(fact: DataFrame) -> DataFrame:
 
 def hourly_quality(marks: DataFrame, rules: GateRules = EXTRACT_RULES) -> DataFrame:
     """Null, negative and surplus rows per hour of load time, and whether the hour would pass the gate."""
-    sales = marks.groupBy("window_start", *SALE_KEY).agg(
-        F.count("*").alias("copies"),
-        F.count_if("has_null").alias("nulls"),
-        F.count_if("has_negative").alias("negatives"),
-    )
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", *SALE_KEY).agg(
+            F.count("*").alias("copies"),
+            F.count_if("has_null").alias("nulls"),
+            F.count_if("has_negative").alias("negatives"),
+        )
+
+    # Nearly all keys differ, so counting them where they are read would only fill that task's memory.
+    sales = per_group(marks, ["window_start", "store_id"], count_copies)
     hours = sales.groupBy("window_start").agg(
         F.sum("copies").alias("row_count"),
         F.sum("nulls").alias("null_rows"),
