@@ -13,7 +13,7 @@ from tillwatch.cli import ready_made_queries
 from tillwatch.operators import skew
 from tillwatch.operators.history import sale_versions
 from tillwatch.operators.loads import arrival_lags, hourly_quality, quality_marks
-from tillwatch.operators.quality import with_reject_reason
+from tillwatch.operators.quality import gate_report, with_reject_reason
 from tillwatch.operators.skew import HOT_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, running_sums
 from tillwatch.session import literal_rows
 from tillwatch.sources.inputs import Inputs
@@ -130,3 +130,12 @@ def test_the_keys_of_one_load_hour_are_counted_in_tasks_of_bounded_size(spark, s
     hours = hourly_quality(quality_marks(sales_of_many_stores(spark, 300).union(fact(spark, [sale(units=-1)]))))
     assert tasks_that_count_keys(hours, capsys) > 20
     assert [hour[1:] for hour in hours.collect()] == [(30_001, 0, 1, 1, False)]
+
+
+def test_the_gate_counts_the_keys_of_a_large_extract_in_tasks_of_bounded_size(spark, set_conf, capsys):
+    set_conf(TASK_ROWS_SETTING, 1000)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    report = gate_report(sales_of_many_stores(spark, 300).union(fact(spark, [sale(store=None)] * 20_000)))
+    assert tasks_that_count_keys(report, capsys) > 20
+    observed = dict(report.select("check_name", "observed").collect())
+    assert (observed["row_count"], observed["null_store_id"], observed["duplicate_rate"]) == (50_000, 20_000, 39.998)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import percent, total
-from tillwatch.operators.skew import join_lookup
+from tillwatch.operators.skew import fits_broadcast, join_lookup, per_group
 from tillwatch.schemas import FACT_COLUMNS, MEASURES, REQUIRED_COLUMNS, SALE_KEY
 
 
@@ -44,11 +44,20 @@ def value_problem() -> Column:
     return F.when(has_null(), "NULL_VALUE").when(has_negative(), "NEGATIVE_VALUE")
 
 
+def _copies_per_sale(fact: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Nearly all keys differ, so a large table's are not counted, and spilled, by the tasks that read them."""
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by, *SALE_KEY).agg(F.count("*").alias("copies"))
+
+    keys = fact.select(*dict.fromkeys([*by, *SALE_KEY]))
+    return count_copies(keys) if fits_broadcast(keys) else per_group(keys, ["date", "store_id"], count_copies)
+
+
 def _gate_statistics(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     """Everything that the gate looks at. Each column is scanned once and only keys are shuffled."""
     keys = (
-        fact.groupBy(*by, *SALE_KEY)
-        .agg(F.count("*").alias("copies"))
+        _copies_per_sale(fact, by)
         .groupBy(*by)
         .agg(
             total("copies").alias("row_count"),
