@@ -1,10 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import fact, sale
 from tests.comparison import assert_same_rows
 from tillwatch.jobs.transform import rebuild_clean
 from tillwatch.operators import dedup
-from tillwatch.operators.dedup import latest_measures, latest_versions, without_old_versions
+from tillwatch.operators.dedup import latest_measures, latest_versions, possible_rivals, without_old_versions
 from tillwatch.schemas import SALE_KEY
 from tillwatch.sources.inputs import Inputs
 
@@ -56,3 +57,9 @@ def test_a_crowded_filter_of_repeats_changes_no_row(spark, messy_dir, monkeypatc
     monkeypatch.setattr(dedup, "_WORD_BITS", word_bits)
     raw = Inputs(spark, messy_dir).fact.union(fact(spark, [sale(None, None, None)] * 400))
     assert_same_rows(without_old_versions(raw).collect(), latest_versions(raw).collect())
+
+
+def test_rivals_are_found_whatever_the_width_of_the_arriving_ids(spark):
+    rivals, others = [sale(), sale(None, None, None)], [sale(product=number) for number in range(2, 99)]
+    arriving = fact(spark, [*rivals, sale(5)]).withColumn("store_id", F.col("store_id").cast("int"))
+    assert_same_rows(possible_rivals(fact(spark, rivals + others), arriving).collect(), rivals)

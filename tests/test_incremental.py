@@ -1,6 +1,7 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import calendar, day, fact, moment, sale
 from tests.comparison import assert_same_rows
@@ -113,3 +114,9 @@ def test_a_refresh_restamps_only_the_changed_day_and_those_it_feeds(spark, wareh
     assert {row.sale_date for row in refreshed if row.run_date == moment(51)} == set(map(day, range(5, 12)))
     rebuilt = rebuild_results(warehouse, calendar(spark)).collect()
     assert_same_rows([row[1:] for row in refreshed], [row[1:] for row in rebuilt])
+
+
+def test_the_digest_of_arrivals_is_the_exact_sum_of_their_row_hashes(spark):
+    rows = fact(spark, [(None,) * 7, *(sale(number % 2, product=number) for number in range(200))])
+    hashes = rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))).collect()
+    assert incremental.Arrivals.of(rows).digest == sum(row[0] for row in hashes)

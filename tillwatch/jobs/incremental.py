@@ -14,7 +14,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import on_days, timestamp_literal
@@ -22,7 +22,7 @@ from tillwatch.functions.money import total
 from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
 from tillwatch.jobs.transform import rebuild_results, store_results
 from tillwatch.operators.anomalies import chain_trailing, daily_totals, score_chain
-from tillwatch.operators.dedup import latest_versions, rows_and_revenue, sale_fingerprint
+from tillwatch.operators.dedup import FILTER_KEYS, latest_versions, possible_rivals, rows_and_revenue, sale_fingerprint
 from tillwatch.operators.quality import GateRules, gate_report, value_problem
 from tillwatch.schemas import FACT, FACT_COLUMNS, SALE_KEY, VERSION_ORDER
 from tillwatch.session import literal_rows, utc_now
@@ -43,6 +43,13 @@ _DELIVERY_LOG = f"checked_at timestamp_ntz, delivery_date date, row_count bigint
 _RELEASE_LOG = f"released_at timestamp_ntz, delivery_date date, released_rows bigint, still_held bigint, {_EFFECTS}"
 
 
+def _wide_sum(number: Column) -> Column:
+    """Aggregate: the exact sum of 64-bit numbers. Adding their thirds as longs is far faster than adding decimals."""
+    low, middle, high = (F.shiftright(number, shift) for shift in (0, 21, 42))
+    thirds = {0: low.bitwiseAND(2**21 - 1), 21: middle.bitwiseAND(2**21 - 1), 42: high}
+    return sum(F.sum(third).cast("decimal(19,0)") * Decimal(2**shift) for shift, third in thirds.items())
+
+
 @dataclass(frozen=True)
 class Arrivals:
     """Raw sales that are about to be merged, with their number, their sale dates and a digest of them.
@@ -70,8 +77,9 @@ class Arrivals:
 
     @staticmethod
     def _per_day(rows: DataFrame, *by: str) -> DataFrame:
-        row_hash = F.xxhash64(*FACT_COLUMNS, *map(F.isnull, FACT_COLUMNS)).cast("decimal(28,0)")
-        return rows.groupBy(*by, "date").agg(F.count("*").alias("rows"), F.sum(row_hash).alias("digest"))
+        row_hash = F.xxhash64(*FACT_COLUMNS, *map(F.isnull, FACT_COLUMNS))
+        days = rows.select(*by, "date", row_hash.alias("hash")).groupBy(*by, "date")
+        return days.agg(F.count("*").alias("rows"), _wide_sum(F.col("hash")).alias("digest"))
 
     @classmethod
     def _summed(cls, rows: DataFrame, days: list) -> "Arrivals":
@@ -102,6 +110,8 @@ def merge(clean: CleanTable, arrivals: Arrivals) -> MergeEffect:
     if arrivals.row_count <= MAX_BROADCAST_KEYS:
         keys = F.broadcast(arrivals.rows.select(sale_fingerprint().alias("arriving")))
         contested = contested.join(keys, sale_fingerprint() == F.col("arriving"), "left_semi")
+    elif arrivals.row_count <= FILTER_KEYS:
+        contested = possible_rivals(contested, arrivals.rows)
 
     old, new, version = F.col("old"), F.col("new"), F.struct(*VERSION_ORDER)
     sales = (
