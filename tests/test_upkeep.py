@@ -1,6 +1,7 @@
 """A warehouse over several days, driven through the command line."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
@@ -11,6 +12,7 @@ from tests.comparison import assert_same_rows
 from tillwatch.cli import main
 from tillwatch.jobs import daily
 from tillwatch.jobs.export import run_export
+from tillwatch.jobs.incremental import merge_deliveries
 from tillwatch.jobs.transform import run_transform
 from tillwatch.plans import modelling, upkeep
 from tillwatch.schemas import DELIVERIES, FACT, PRODUCTS, STORES
@@ -57,6 +59,32 @@ def test_deliveries_publish_what_a_full_reload_would(spark, warehouse, tmp_path)
         assert_same_rows(by_name.collect(), reloaded.table(name).read().collect())
 
 
+def test_a_later_run_republishes_without_summing_untouched_months(spark, warehouse, tmp_path):
+    history = [*HISTORY, sale(70), sale(None, None, None)]
+    first = [*DELIVERED, sale(None, None, None, amount=3, hours=60), sale(0, amount=None, units=None, hours=60)]
+    second, third = [sale(41, amount=8, hours=70), sale(1, amount=9, hours=70)], [sale(1, amount=2, units=5, hours=80)]
+    march = set(reload(warehouse, history).clean.folders({day(60)}))
+    for batches in ([first, second], [third]):
+        later = Warehouse(spark, warehouse.root.path)
+        delivered = [(*row, day(80 + number)) for number, rows in enumerate(batches) for row in rows]
+        merge_deliveries(later, literal_rows(spark, delivered, DELIVERIES))
+        with mock.patch.object(later.clean, "read_folders", wraps=later.clean.read_folders) as reads:
+            daily.republish(later, {row[0] for row in delivered})
+        assert march and not any(march & set(read.args[0]) for read in reads.call_args_list)
+
+    reloaded = reload(Warehouse(spark, str(tmp_path / "reloaded")), history + first + second + third)
+    assert document(warehouse) == document(reloaded)
+
+
+def test_a_reload_replaces_the_dashboard_sums_and_lets_the_old_ones_expire(warehouse):
+    reload(reload(warehouse, HISTORY), DELIVERED)
+    assert (document(warehouse)["clean_count"], document(warehouse)["total_revenue"]) == (2, 170)
+    expired = warehouse.clean.expired_folders(datetime.max)
+    assert sum(folder.startswith("_totals/") for folder in expired) == 1
+    assert warehouse.clean.free_own_copies(datetime.max) == expired
+    assert warehouse.clean.totals.read().count() == 4
+
+
 def test_unchecked_merges_streams_and_backfills_keep_the_raw_table_in_step(spark, warehouse, tmp_path):
     def command(*words: str) -> list:
         assert main([*words, "--input", str(tmp_path / "input"), "--warehouse", warehouse.root.path]) == 0

@@ -1,6 +1,7 @@
 """The export stage: the chain's dashboard document, and one document per store."""
 
 import logging
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from tillwatch.operators.dedup import side_by_side
 from tillwatch.session import utc_now
 from tillwatch.sources.files import Location
 from tillwatch.sources.json_document import read_leaves, write_document
-from tillwatch.sources.warehouse import Warehouse
+from tillwatch.sources.warehouse import CleanTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +41,30 @@ def timeline(results: DataFrame) -> DataFrame:
     )
 
 
+def _current_totals(clean: CleanTable) -> DataFrame:
+    """The stored sums per date, store and product, brought up to the clean table's present version.
+
+    They are published together with the version that they sum, so no merge is missed or counted
+    twice. Only the first time, and after a month was rewritten, is all history summed.
+    """
+    summed, version = clean.summed_version(), clean.version()
+    if not summed or summed < version:
+        if changes := summed and clean.changes(summed, version):
+            totals = reports.updated_totals(clean.totals.read(), *changes)
+        else:
+            totals = reports.stacked_totals(clean.read_version(version))
+        # An export that runs beside this one may publish the sums first.
+        with suppress(FileExistsError):
+            clean.store_totals(totals, version)
+    return clean.totals.read()
+
+
 def publish_dashboard(
     warehouse: Warehouse, raw: DataFrame, stores: DataFrame, products: DataFrame, run_time: datetime | None = None
 ) -> None:
-    """Replace the dashboard document, reading the stored clean table once for all its sections."""
+    """Replace the dashboard document. All its sections come from one set of sums of the stored clean table."""
     results = warehouse.anomaly_results.read()
-    totals = reports.totals_per_key(warehouse.clean.read())
+    totals = reports.unstack_totals(_current_totals(warehouse.clean))
     figures = side_by_side(
         raw.agg(F.count("*").alias("raw_count")),
         totals["date"].agg(total("row_count").alias("clean_count"), total("net_sales").alias("total_revenue")),

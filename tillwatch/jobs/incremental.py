@@ -24,6 +24,7 @@ from tillwatch.jobs.transform import rebuild_results, store_results
 from tillwatch.operators.anomalies import chain_trailing, daily_totals, score_chain
 from tillwatch.operators.dedup import FILTER_KEYS, latest_versions, possible_rivals, rows_and_revenue, sale_fingerprint
 from tillwatch.operators.quality import GateRules, gate_report, value_problem
+from tillwatch.operators.reports import unstack_totals
 from tillwatch.schemas import FACT, FACT_COLUMNS, SALE_KEY, VERSION_ORDER
 from tillwatch.session import literal_rows, utc_now
 from tillwatch.sources.warehouse import PATCH_COLUMN, Batch, CleanTable, Table, Warehouse
@@ -156,12 +157,21 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     return warehouse.clean.read()
 
 
+def _clean_size(clean: CleanTable) -> tuple[int, Decimal]:
+    """The clean table's rows and revenue, from its stored sums if those are current."""
+    if not clean.exists():
+        return 0, Decimal(0)
+    if clean.summed_version() != clean.version():
+        return rows_and_revenue(clean.read()).first()
+    return unstack_totals(clean.totals.read())["date"].agg(total("row_count"), total("net_sales")).first()
+
+
 class _EffectLog:
     """An audit table whose rows end with what a merge did, and with the clean table's size after it."""
 
     def __init__(self, table: Table, schema: str, clean: CleanTable):
         self.table, self._schema = table, schema
-        self._rows, self._revenue = rows_and_revenue(clean.read()).first() if clean.exists() else (0, Decimal(0))
+        self._rows, self._revenue = _clean_size(clean)
 
     def add(self, batch: Batch, effect: MergeEffect, *details: object) -> None:
         self._rows += effect.inserted

@@ -81,13 +81,29 @@ def totals_per_key(clean: DataFrame) -> dict[str, DataFrame]:
 
     Each of the three can stand in for the clean fact in a report on that column alone.
     """
+    return unstack_totals(materialize(stacked_totals(clean)))
+
+
+def stacked_totals(clean: DataFrame) -> DataFrame:
+    """``totals_per_key`` as one table, in which ``kept`` names the column that a row sums by."""
     sums = [F.sum(name).alias(name) for name in MEASURES if name in clean.columns]
     kept = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in SALE_KEY))
-    totals = materialize(
-        clean.groupingSets([[name] for name in SALE_KEY], *SALE_KEY).agg(
-            kept.alias("kept"), F.count("*").alias("row_count"), *sums
-        )
+    return clean.groupingSets([[name] for name in SALE_KEY], *SALE_KEY).agg(
+        kept.alias("kept"), F.count("*").alias("row_count"), *sums
     )
+
+
+def updated_totals(totals: DataFrame, added: DataFrame, superseded: DataFrame) -> DataFrame:
+    """``stacked_totals`` after a merge, from those before it. A sum whose last value is superseded becomes 0."""
+    amounts = ["row_count", *MEASURES]
+    taken_off = stacked_totals(superseded).withColumns({name: -F.col(name) for name in amounts})
+    entries = totals.unionByName(stacked_totals(added)).unionByName(taken_off)
+    sums = [F.sum(name).cast(totals.schema[name].dataType).alias(name) for name in amounts]
+    return entries.groupBy(*SALE_KEY, "kept").agg(*sums)
+
+
+def unstack_totals(totals: DataFrame) -> dict[str, DataFrame]:
+    """The three parts of ``stacked_totals``, by the column that each sums by."""
     return {name: totals.where(totals.kept == name).drop("kept", *(set(SALE_KEY) - {name})) for name in SALE_KEY}
 
 

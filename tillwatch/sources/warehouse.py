@@ -55,6 +55,7 @@ _WRITE_OPTIONS = {"parquet": {"compression": "zstd", "parquet.compression.codec.
 
 _MONTH_COLUMN, PATCH_COLUMN = "month_start", "is_patch"
 _COMPACTED = "-compacted"
+_TOTALS = "_totals"
 _SMALL_FILE_BYTES = 32 << 20
 
 # A task writes to this many folders at once. Only beyond that does it sort, and perhaps spill, its rows.
@@ -82,6 +83,10 @@ def _month_of_folder(folder: str) -> Month:
     return named and date.fromisoformat(named[1])
 
 
+def _patches_among(folders: Collection[str]) -> list[str]:
+    return [folder for folder in folders if folder.endswith(f"{PATCH_COLUMN}=true")]
+
+
 class Table:
     """One stored table. With ``dated_by`` it is split by that column's month."""
 
@@ -256,11 +261,56 @@ class CleanTable(Table):
 
     A merge thus writes only what it changes. Readers pay for that with an anti-join in the patched
     months, a broadcast as long as the patches are small, until ``compact`` folds them in.
+
+    ``totals`` holds the sums behind the dashboard. It lies in this table's folder and expires with it.
     """
 
+    def __init__(self, location: Location, dated_by: str | None = None, file_format: str = "parquet"):
+        super().__init__(location, dated_by, file_format)
+        self.totals = Table(location / _TOTALS)
+
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
-        folders = self.folders(months)
-        patches = [folder for folder in folders if folder.endswith(f"{PATCH_COLUMN}=true")]
+        return self._visible(self.folders(months))
+
+    def read_version(self, number: int) -> DataFrame:
+        """The rows that were published as version ``number``."""
+        return self._visible(self._folders_at(number))
+
+    def summed_version(self) -> int:
+        """The version that ``totals`` sums, or 0 if there is none."""
+        return self.totals._current()["batches"].get(_TOTALS, (0,))[0]
+
+    def store_totals(self, totals: DataFrame, version: int) -> None:
+        """Publish ``totals`` as those of ``version``, unless it or a later one has been summed meanwhile."""
+        self.totals._publish(totals, replaced=self.totals.months(), batch=Batch(_TOTALS, version))
+
+    def changes(self, since: int, until: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows that merges added and superseded between two versions; None if any month was rewritten."""
+        before, after = set(self._folders_at(since)), set(self._folders_at(until))
+        if not before <= after:
+            return None
+        appended = sorted(after - before)
+        patches = _patches_among(appended)
+        patched_months = set(map(_month_of_folder, patches))
+        contested = self._visible([folder for folder in sorted(before) if _month_of_folder(folder) in patched_months])
+        corrected = self.read_folders(patches).select(*SALE_KEY)
+        return self._visible(appended), join_null_safe(contested, corrected, SALE_KEY, "left_semi")
+
+    def expired_folders(self, replaced_before: datetime) -> dict[str, int]:
+        return super().expired_folders(replaced_before) | self._of_totals(self.totals.expired_folders(replaced_before))
+
+    def free_own_copies(self, replaced_before: datetime) -> dict[str, int]:
+        return super().free_own_copies(replaced_before) | self._of_totals(self.totals.free_own_copies(replaced_before))
+
+    @staticmethod
+    def _of_totals(sizes: dict[str, int]) -> dict[str, int]:
+        return {f"{_TOTALS}/{folder}": size for folder, size in sizes.items()}
+
+    def _folders_at(self, number: int) -> list[str]:
+        return json.loads(self._version_file(number).read_text())["folders"] if number else []
+
+    def _visible(self, folders: Collection[str]) -> DataFrame:
+        patches = _patches_among(folders)
         if not patches:
             return self.read_folders(folders)
         patched_months = set(map(_month_of_folder, patches))
