@@ -59,6 +59,17 @@ def test_a_crowded_filter_of_repeats_changes_no_row(spark, messy_dir, monkeypatc
     assert_same_rows(without_old_versions(raw).collect(), latest_versions(raw).collect())
 
 
+@pytest.mark.parametrize("repeats", [500, 3000, 8000])
+def test_more_repeats_draw_no_greater_share_of_single_versions_into_the_shuffle(spark, monkeypatch, repeats):
+    # With so few words, thousands of repeats load the filter as tens of millions do at its full size.
+    monkeypatch.setattr(dedup, "_WORD_BITS", 8)
+    products = spark.range(repeats + 50_000).union(spark.range(repeats)).toDF("product_id")
+    single, rest = dedup.split_repeats(products.crossJoin(F.broadcast(fact(spark, [sale()]).drop("product_id"))))
+    false_matches = rest.where(F.col("product_id") >= repeats).count()
+    assert false_matches < 250
+    assert (single.count(), rest.count()) == (50_000 - false_matches, 2 * repeats + false_matches)
+
+
 def test_rivals_are_found_whatever_the_width_of_the_arriving_ids(spark):
     rivals, others = [sale(), sale(None, None, None)], [sale(product=number) for number in range(2, 99)]
     arriving = fact(spark, [*rivals, sale(5)]).withColumn("store_id", F.col("store_id").cast("int"))
