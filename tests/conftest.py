@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.builders import messy_tables, write_tables
 from tillwatch.operators.skew import HOT_GROUP_ROWS_SETTING
-from tillwatch.sources.warehouse import Warehouse
+from tillwatch.sources.warehouse import Table, Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +58,26 @@ def as_if_large(set_conf):
     set_conf("spark.sql.shuffle.partitions", 3)
 
 
+@pytest.fixture
+def scans_of(spark, set_conf):
+    """Count how often the queries that ran in this test scanned a stored table."""
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = history.executionsList()
+        return [listed.apply(place) for place in range(listed.size())]
+
+    def count(table: Table) -> int:
+        graphs = [history.planGraph(each.executionId()) for each in executions() if each.executionId() not in earlier]
+        steps = [nodes.apply(place) for nodes in (each.allNodes() for each in graphs) for place in range(nodes.size())]
+        return sum(step.name().startswith("Scan") and f"{table.location.path}/0" in step.desc() for step in steps)
+
+    earlier = {each.executionId() for each in executions()}
+    return count
+
+
 def _sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)

@@ -7,12 +7,16 @@ from unittest import mock
 import pytest
 
 from tests.builders import calendar_rows, csv_text, fact, sale
+from tests.comparison import assert_same_rows
 from tillwatch.cli import main
 from tillwatch.jobs.daily import Settings, SupersededRunError, run_daily
+from tillwatch.jobs.export import totals_per_date
 from tillwatch.jobs.ingest import LoadError, csv_sources, reload_tables
-from tillwatch.operators.quality import GateRules
+from tillwatch.jobs.transform import run_transform
+from tillwatch.operators.quality import GateRules, RawProfile, gate_report
 from tillwatch.schemas import STAR_SCHEMA
 from tillwatch.session import utc_now
+from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.warehouse import Warehouse
 
 SALES = [
@@ -100,6 +104,30 @@ def test_a_good_run_publishes_and_a_bad_extract_then_changes_nothing_published(w
     assert (downstream(), warehouse.raw.read().count(), len(audit_trail(warehouse))) == (before, 7, 8)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_no_stage_scans_the_sales_for_what_another_has_found(warehouse, tmp_path, scans_of):
+    run_daily(warehouse, write_extracts(tmp_path / "input"), settings=LENIENT)
+    assert published(warehouse) == DOCUMENT
+    # The gate probes, counts keys and sums measures; the rebuild reads the single and the repeated sales.
+    assert (scans_of(warehouse.raw), scans_of(warehouse.clean)) == (5, 1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
+def test_shared_work_changes_nothing_for_nulls_repeats_or_no_rows(spark, warehouse, request, caplog, tables):
+    def transform(**shared) -> tuple:
+        caplog.clear()
+        results = run_transform(warehouse, inputs.fact, inputs.calendar, **shared).drop("run_date")
+        return warehouse.clean.read().collect(), results.collect(), results.dtypes, [caplog.messages]
+
+    caplog.set_level(logging.INFO, "tillwatch")
+    inputs = Inputs(spark, request.getfixturevalue(tables))
+    profile = RawProfile(inputs.fact)
+    assert gate_report(inputs.fact, profile=profile).collect() == gate_report(inputs.fact).collect()
+    for shared, alone in zip(transform(profile=profile, sum_per_date=totals_per_date), transform()):
+        assert_same_rows(shared, alone)
+
+
 def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, warehouse, tmp_path):
     folder = write_extracts(tmp_path / "input")
     with mock.patch.object(warehouse.anomaly_results, "replace", side_effect=KeyboardInterrupt):

@@ -134,3 +134,10 @@ def test_a_document_is_written_and_read_in_parts(spark, tmp_path, set_conf):
         leaves.append(("rows", position, "id", None, float(record["id"])))
         leaves.append(("rows", position, "name", record["name"], None))
     assert_same_rows(read_leaves(target, {"id": "rows"}).collect(), leaves)
+
+
+@pytest.mark.parametrize("rows", [[], [sale(), sale(), sale(40), sale(None, None, None, None, None, None, None)]])
+def test_rows_are_counted_from_the_footers(spark, warehouse, scans_of, rows):
+    warehouse.raw.replace(fact(spark, rows))
+    assert (warehouse.raw.row_count(), scans_of(warehouse.raw)) == (len(rows), 0)
+    assert spark.conf.get("spark.sql.sources.useV1SourceList", None) is None

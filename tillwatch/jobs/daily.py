@@ -4,17 +4,17 @@ import json
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
-from tillwatch.jobs.export import run_export
+from tillwatch.jobs.export import run_export, totals_per_date
 from tillwatch.jobs.gate import GateError, run_gate
 from tillwatch.jobs.incremental import Days, merge_checked_deliveries, refresh_results
 from tillwatch.jobs.ingest import csv_sources, reload_tables
 from tillwatch.jobs.transform import run_transform
-from tillwatch.operators.quality import EXTRACT_RULES, GateRules
+from tillwatch.operators.quality import EXTRACT_RULES, GateRules, RawProfile
 from tillwatch.schemas import STAR_SCHEMA
 from tillwatch.session import utc_now
 from tillwatch.sources.warehouse import Warehouse
@@ -63,11 +63,17 @@ def new_run_id() -> str:
 def _stages(warehouse: Warehouse, csv_folder: str, settings: Settings) -> dict[str, Callable[[], object]]:
     sources = csv_sources(warehouse.spark, csv_folder, multiline=settings.multiline)
     raw, calendar = warehouse.raw, warehouse.calendar
+    # Opened by the first stage that needs it, and so only after this run's ingest.
+    profile = cache(lambda: RawProfile(raw.read()))
     return {
         "ingest": lambda: reload_tables(warehouse, sources),
-        "dq_checks": lambda: run_gate(warehouse, settings.gate, require_known_ids=settings.require_known_ids),
-        "transform": lambda: run_transform(warehouse, raw.read(), calendar.read(), rule=settings.rule),
-        "export": lambda: run_export(warehouse),
+        "dq_checks": lambda: run_gate(
+            warehouse, settings.gate, require_known_ids=settings.require_known_ids, profile=profile()
+        ),
+        "transform": lambda: run_transform(
+            warehouse, raw.read(), calendar.read(), rule=settings.rule, profile=profile(), sum_per_date=totals_per_date
+        ),
+        "export": lambda: run_export(warehouse, profile=profile()),
     }
 
 

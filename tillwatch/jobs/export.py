@@ -11,7 +11,8 @@ from tillwatch.functions.money import total, with_doubles
 from tillwatch.functions.scoring import DROP, SPIKE
 from tillwatch.operators import reports
 from tillwatch.operators.anomalies import compare, headline_figures, trailing
-from tillwatch.operators.dedup import side_by_side
+from tillwatch.operators.dedup import count_sales, side_by_side
+from tillwatch.operators.quality import RawProfile
 from tillwatch.session import utc_now
 from tillwatch.sources.files import Location
 from tillwatch.sources.json_document import read_leaves, write_document
@@ -59,6 +60,11 @@ def _current_totals(clean: CleanTable) -> DataFrame:
     return clean.totals.read()
 
 
+def totals_per_date(clean: CleanTable) -> DataFrame:
+    """The clean table's sums and ``row_count`` per date, from the stored sums that the dashboard is made of."""
+    return reports.unstack_totals(_current_totals(clean))["date"]
+
+
 def publish_dashboard(
     warehouse: Warehouse, raw: DataFrame, stores: DataFrame, products: DataFrame, run_time: datetime | None = None
 ) -> None:
@@ -66,7 +72,7 @@ def publish_dashboard(
     results = warehouse.anomaly_results.read()
     totals = reports.unstack_totals(_current_totals(warehouse.clean))
     figures = side_by_side(
-        raw.agg(F.count("*").alias("raw_count")),
+        raw.agg(count_sales(raw).alias("raw_count")),
         totals["date"].agg(total("row_count").alias("clean_count"), total("net_sales").alias("total_revenue")),
         headline_figures(results),
     )
@@ -84,9 +90,10 @@ def publish_dashboard(
     log.info("Published %s: %s", warehouse.dashboard.path, summary)
 
 
-def run_export(warehouse: Warehouse, run_time: datetime | None = None) -> None:
-    """Publish the dashboard from the tables that the earlier stages stored."""
-    publish_dashboard(warehouse, warehouse.raw.read(), warehouse.stores.read(), warehouse.products.read(), run_time)
+def run_export(warehouse: Warehouse, run_time: datetime | None = None, *, profile: RawProfile | None = None) -> None:
+    """Publish the dashboard from the tables that the earlier stages stored. A ``profile`` spares the raw one a scan."""
+    raw = profile.totals if profile else warehouse.raw.read()
+    publish_dashboard(warehouse, raw, warehouse.stores.read(), warehouse.products.read(), run_time)
 
 
 def read_dashboard(document: Location) -> DataFrame:

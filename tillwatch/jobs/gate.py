@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from tillwatch.operators.integrity import orphan_ids
-from tillwatch.operators.quality import EXTRACT_RULES, GateRules, gate_report, with_reject_reason
+from tillwatch.operators.quality import EXTRACT_RULES, GateRules, RawProfile, gate_report, with_reject_reason
 from tillwatch.operators.skew import fits_broadcast
 from tillwatch.schemas import FACT
 from tillwatch.session import materialize
@@ -23,18 +23,24 @@ class GateError(RuntimeError):
         self.check_name = check_name
 
 
-def enforce_gate(fact: DataFrame, rules: GateRules = EXTRACT_RULES) -> None:
+def enforce_gate(fact: DataFrame, rules: GateRules = EXTRACT_RULES, *, profile: RawProfile | None = None) -> None:
     """Raise a ``GateError`` for the first check that ``fact`` fails. No row is changed or filtered."""
-    for check in sorted(gate_report(conform(fact, FACT), rules).collect()):
+    for check in sorted(gate_report(conform(fact, FACT), rules, profile=profile).collect()):
         if check.stops_run:
             raise GateError(check.check_name, check.observed)
         log.info("Check %s passed with %s", check.check_name, check.observed)
 
 
-def run_gate(warehouse: Warehouse, rules: GateRules = EXTRACT_RULES, *, require_known_ids: bool = False) -> None:
+def run_gate(
+    warehouse: Warehouse,
+    rules: GateRules = EXTRACT_RULES,
+    *,
+    require_known_ids: bool = False,
+    profile: RawProfile | None = None,
+) -> None:
     """Gate the stored raw fact and, on request, require its stores and products to be listed."""
     raw = warehouse.raw.read()
-    enforce_gate(raw, rules)
+    enforce_gate(raw, rules, profile=profile)
     if require_known_ids:
         unknown = orphan_ids(raw, warehouse.stores.read(), warehouse.products.read()).count()
         if unknown:

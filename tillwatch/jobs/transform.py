@@ -1,6 +1,7 @@
 """The transform stage: store the clean fact, then score every day's revenue."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,15 +10,16 @@ from tillwatch.functions.dates import timestamp_literal
 from tillwatch.functions.scoring import STANDARD_RULE, AnomalyRule
 from tillwatch.operators.anomalies import daily_totals, impact_by_type, score_chain
 from tillwatch.operators.dedup import reconcile, without_old_versions
+from tillwatch.operators.quality import RawProfile
 from tillwatch.session import utc_now
-from tillwatch.sources.warehouse import Warehouse
+from tillwatch.sources.warehouse import CleanTable, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def rebuild_clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def rebuild_clean(warehouse: Warehouse, raw: DataFrame, repeated_keys: DataFrame | None = None) -> DataFrame:
     """Replace the clean table with the latest version of each sale in ``raw``."""
-    return warehouse.clean.replace(without_old_versions(raw))
+    return warehouse.clean.replace(without_old_versions(raw, repeated_keys))
 
 
 def store_results(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
@@ -27,10 +29,18 @@ def store_results(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
 
 
 def rebuild_results(
-    warehouse: Warehouse, calendar: DataFrame, run_time: datetime | None = None, rule: AnomalyRule = STANDARD_RULE
+    warehouse: Warehouse,
+    calendar: DataFrame,
+    run_time: datetime | None = None,
+    rule: AnomalyRule = STANDARD_RULE,
+    *,
+    clean: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace ``anomaly_results`` from the stored clean table, with one ``run_date`` on every row."""
-    scored = score_chain(daily_totals(warehouse.clean.read(), calendar), rule)
+    """Replace ``anomaly_results`` from the stored clean table, with one ``run_date`` on every row.
+
+    A caller that already has that table's rows, or their sums per date, can pass them as ``clean``.
+    """
+    scored = score_chain(daily_totals(warehouse.clean.read() if clean is None else clean, calendar), rule)
     run_date = timestamp_literal(run_time or utc_now()).alias("run_date")
     return store_results(warehouse, scored.select(run_date, "*"))
 
@@ -41,11 +51,20 @@ def run_transform(
     calendar: DataFrame,
     run_time: datetime | None = None,
     rule: AnomalyRule = STANDARD_RULE,
+    *,
+    profile: RawProfile | None = None,
+    sum_per_date: Callable[[CleanTable], DataFrame] | None = None,
 ) -> DataFrame:
-    """Rebuild both tables, log what duplicates and anomalies amount to, and return the stored results."""
-    clean = rebuild_clean(warehouse, raw)
-    results = rebuild_results(warehouse, calendar, run_time, rule)
-    for line in reconcile(raw, clean).collect():
+    """Rebuild both tables, log what duplicates and anomalies amount to, and return the stored results.
+
+    A job with other stages can share their work: a ``profile`` of ``raw`` supplies its repeated keys and its
+    totals, and ``sum_per_date`` the new clean table's ``net_sales`` and ``row_count`` per date.
+    """
+    clean = rebuild_clean(warehouse, raw, profile.doubtful_keys if profile else None)
+    if sum_per_date:
+        clean = sum_per_date(warehouse.clean)
+    results = rebuild_results(warehouse, calendar, run_time, rule, clean=clean)
+    for line in reconcile(profile.totals if profile else raw, clean).collect():
         log.info("%s: %d rows, revenue %s, %d duplicates inflating it by %s%%", *line)
     for line in impact_by_type(results).collect():
         log.info("%s: %d days, impact %s", *line)

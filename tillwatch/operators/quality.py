@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import percent, total
 from tillwatch.operators.skew import fits_broadcast, join_lookup, per_group
 from tillwatch.schemas import FACT_COLUMNS, MEASURES, REQUIRED_COLUMNS, SALE_KEY
+from tillwatch.session import materialize
 
 
 @dataclass(frozen=True)
@@ -54,30 +55,55 @@ def _copies_per_sale(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     return count_copies(keys) if fits_broadcast(keys) else per_group(keys, ["date", "store_id"], count_copies)
 
 
-def _gate_statistics(fact: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Everything that the gate looks at. Each column is scanned once and only keys are shuffled."""
-    keys = (
-        _copies_per_sale(fact, by)
-        .groupBy(*by)
-        .agg(
-            total("copies").alias("row_count"),
-            total(F.col("copies") - 1).alias("surplus_rows"),
-            *(total(F.when(F.isnull(name), F.col("copies"))).alias(f"null_{name}") for name in SALE_KEY),
-        )
-    )
-    measures = fact.groupBy(*by).agg(
+def _doubtful_keys(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The keys that repeat or hold a null, with their ``copies``."""
+    return _copies_per_sale(fact, by).where(reduce(or_, map(F.isnull, SALE_KEY), F.col("copies") > 1))
+
+
+def _measure_totals(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``row_count``, the sum of ``net_sales``, and each measure's nulls and minimum."""
+    return fact.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        F.sum("net_sales").alias("net_sales"),
         *(F.count_if(F.isnull(name)).alias(f"null_{name}") for name in MEASURES),
         *(F.min(name).alias(f"min_{name}") for name in MEASURES),
     )
+
+
+class RawProfile:
+    """What the gate learns about raw sales, kept for the stages after it. Each part is computed on first use."""
+
+    def __init__(self, fact: DataFrame):
+        self._fact = fact
+
+    @cached_property
+    def doubtful_keys(self) -> DataFrame:
+        return materialize(_doubtful_keys(self._fact))
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        return materialize(_measure_totals(self._fact))
+
+
+def _gate_statistics(fact: DataFrame, by: Sequence[str], profile: RawProfile | None) -> DataFrame:
+    """Everything that the gate looks at. Each column is scanned once and only keys are shuffled."""
+    keys = profile.doubtful_keys if profile else _doubtful_keys(fact, by)
+    measures = profile.totals if profile else _measure_totals(fact, by)
     both = keys.unionByName(measures, allowMissingColumns=True)
-    return both.groupBy(*by).agg(*(F.max(name).alias(name) for name in both.columns if name not in by))
+    return both.groupBy(*by).agg(
+        total(F.col("copies") - 1).alias("surplus_rows"),
+        *(total(F.when(F.isnull(name), F.col("copies"))).alias(f"null_{name}") for name in SALE_KEY),
+        *(F.max(name).alias(name) for name in measures.columns if name not in by),
+    )
 
 
-def gate_report(fact: DataFrame, rules: GateRules = EXTRACT_RULES, by: Sequence[str] = ()) -> DataFrame:
+def gate_report(
+    fact: DataFrame, rules: GateRules = EXTRACT_RULES, by: Sequence[str] = (), *, profile: RawProfile | None = None
+) -> DataFrame:
     """The nine checks of the gate, for the whole of ``fact`` or for each ``by`` group.
 
     All nine are always reported. One without an observed value fails, and ``stops_run`` marks the
-    first failure.
+    first failure. A ``profile`` of ``fact`` serves only the report on the whole.
     """
     rows, surplus = F.col("row_count"), F.col("surplus_rows")
     null_counts = [f"null_{name}" for name in REQUIRED_COLUMNS]
@@ -98,7 +124,7 @@ def gate_report(fact: DataFrame, rules: GateRules = EXTRACT_RULES, by: Sequence[
         for number, (name, observed, holds) in enumerate(checks, start=1)
     ]
     return (
-        _gate_statistics(fact, by)
+        _gate_statistics(fact, by, profile)
         .select(*by, F.array(*outcomes).alias("outcomes"))
         .select("*", F.inline("outcomes"))
         .withColumn("stops_run", F.col("check_no") == F.array_position("outcomes.passed", False))

@@ -128,6 +128,15 @@ class Table:
         """The published rows, or those of some months without listing the others' files."""
         return self.read_folders(self.folders(months))
 
+    def row_count(self) -> int:
+        """The number of published rows, which Spark takes from the Parquet files' footers where it can."""
+        # Only Spark's newer file reader passes a count on to the footers.
+        with (
+            default_setting(self.spark, "spark.sql.sources.useV1SourceList", "avro,csv,json,kafka,orc,text"),
+            default_setting(self.spark, "spark.sql.parquet.aggregatePushdown", "true"),
+        ):
+            return self.read().count()
+
     def read_days(self, days: set[date | None]) -> DataFrame:
         return self.read(months_of(days)).where(on_days(self._day(), days))
 
