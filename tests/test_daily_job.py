@@ -141,6 +141,23 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, warehouse, tmp_pat
     assert (published(warehouse), len(audit_trail(warehouse))) == (DOCUMENT, 4)
 
 
+@pytest.mark.parametrize("changed_meanwhile", [False, True])
+def test_a_resumed_run_keeps_its_clean_table_unless_that_has_changed(spark, warehouse, tmp_path, changed_meanwhile):
+    # The repeated sale's older version has nulls wherever the gate allows them.
+    sales = [*SALES[:2], sale(30, 1, 1, amount=999, transactions=None, hours=None), *SALES[3:]]
+    folder = write_extracts(tmp_path / "input", fact_daily_sales=sales)
+    with mock.patch.object(warehouse.anomaly_results, "replace", side_effect=KeyboardInterrupt):
+        with pytest.raises(KeyboardInterrupt):
+            run_daily(warehouse, folder, "monday", LENIENT)
+    stored = warehouse.clean.folders()
+    if changed_meanwhile:
+        warehouse.clean.append(fact(spark, [sale(35)]))
+
+    run_daily(Warehouse(spark, warehouse.root.path), folder, "monday", LENIENT)
+    assert set(stored).isdisjoint(warehouse.clean.folders()) == changed_meanwhile
+    assert published(warehouse) == DOCUMENT
+
+
 def test_a_failed_stage_is_retried_only_once(warehouse, tmp_path):
     folder = write_extracts(tmp_path / "input", dim_product=[(1, "Lamp", "Home", 10)])
     for attempts in (1, 2, 2):

daily_run_restart: keep the stored clean table on resume

Symptom: A run that stopped after storing the clean table built that table again when it was resumed.
Evidence: On 1M sales the second attempt repeated the key count, the rebuild's two scans and the clean sums: 4.0M rows read and 9.3 MB shuffled.
Fix: The run's record notes which version of the clean table it stored. A retry keeps that version while it is current, and rebuilds if anything has been published since.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3269 -> 1748 s, shuffle 2.67 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 10.26 -> 6.83 GB, longest task 64 -> 44 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 14866 -> 9550 s, shuffle 17.14 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 61.55 -> 40.91 GB, longest task 59 -> 49 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1374 -> 1242 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.59 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import cache, partial
 
@@ -21,6 +21,7 @@ from tillwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+STAGES = ("ingest", "dq_checks", "transform", "export")
 SUCCESS, FAILED, SKIPPED = "SUCCESS", "FAILED", "SKIPPED"
 
 # A stage gets its first attempt and one more.
@@ -60,7 +61,9 @@ def new_run_id() -> str:
     return f"{utc_now():%Y%m%dT%H%M%S%f}"
 
 
-def _stages(warehouse: Warehouse, csv_folder: str, settings: Settings) -> dict[str, Callable[[], object]]:
+def _stages(
+    warehouse: Warehouse, csv_folder: str, settings: Settings, record: "_RunRecord"
+) -> dict[str, Callable[[], object]]:
     sources = csv_sources(warehouse.spark, csv_folder, multiline=settings.multiline)
     raw, calendar = warehouse.raw, warehouse.calendar
     # Opened by the first stage that needs it, and so only after this run's ingest.
@@ -71,7 +74,13 @@ def _stages(warehouse: Warehouse, csv_folder: str, settings: Settings) -> dict[s
             warehouse, settings.gate, require_known_ids=settings.require_known_ids, profile=profile()
         ),
         "transform": lambda: run_transform(
-            warehouse, raw.read(), calendar.read(), rule=settings.rule, profile=profile(), sum_per_date=totals_per_date
+            warehouse,
+            raw.read(),
+            calendar.read(),
+            rule=settings.rule,
+            profile=profile(),
+            sum_per_date=totals_per_date,
+            ensure_clean=record.ensure_clean,
         ),
         "export": lambda: run_export(warehouse, profile=profile()),
     }
@@ -80,13 +89,15 @@ def _stages(warehouse: Warehouse, csv_folder: str, settings: Settings) -> dict[s
 class _RunRecord:
     """A run's progress, kept in the warehouse so that it outlives the process."""
 
-    def __init__(self, warehouse: Warehouse, run_id: str, stages: Iterable[str]):
+    def __init__(self, warehouse: Warehouse, run_id: str):
         self._warehouse = warehouse
         self._file = warehouse.root / f"_runs/{run_id}.json"
-        self.outcomes = [StageOutcome(name) for name in stages]
+        self.outcomes = [StageOutcome(name) for name in STAGES]
+        self._clean_version: int | None = None
         if self._file.exists():
             saved = json.loads(self._file.read_text())
             self.outcomes = [StageOutcome(**outcome) for outcome in saved["outcomes"]]
+            self._clean_version = saved.get("clean_version")
             relies_on_its_load = self.outcomes[0].status == SUCCESS and not succeeded(self.outcomes)
             if relies_on_its_load and saved["input_versions"] != self._input_versions():
                 raise SupersededRunError(f"The tables that run {run_id} loaded have been replaced since.")
@@ -94,8 +105,21 @@ class _RunRecord:
     def _input_versions(self) -> dict[str, int]:
         return {name: self._warehouse.table(name).version() for name in STAR_SCHEMA}
 
+    def ensure_clean(self, rebuild: Callable[[], DataFrame]) -> DataFrame:
+        """The clean table that this run has stored, if nothing has changed it since; otherwise ``rebuild`` it."""
+        if self._clean_version == self._warehouse.clean.version():
+            return self._warehouse.clean.read()
+        clean = rebuild()
+        self._clean_version = self._warehouse.clean.version()
+        self.save()
+        return clean
+
     def save(self) -> None:
-        record = {"input_versions": self._input_versions(), "outcomes": [asdict(each) for each in self.outcomes]}
+        record = {
+            "input_versions": self._input_versions(),
+            "clean_version": self._clean_version,
+            "outcomes": [asdict(each) for each in self.outcomes],
+        }
         self._file.write_text(json.dumps(record, indent=2))
 
 
@@ -105,10 +129,10 @@ def run_daily(
     """Run the four stages in order until one fails, and return the outcome of each.
 
     Starting the same ``run_id`` again skips the stages that succeeded and gives the one that failed
-    or was cut off a second, last attempt.
+    or was cut off a second, last attempt. A clean table that the first attempt stored is kept.
     """
-    stages = _stages(warehouse, csv_folder, settings)
-    record = _RunRecord(warehouse, run_id or new_run_id(), stages)
+    record = _RunRecord(warehouse, run_id or new_run_id())
+    stages = _stages(warehouse, csv_folder, settings, record)
     for outcome in record.outcomes:
         if outcome.status != SUCCESS and outcome.attempts < MAX_ATTEMPTS:
             # Saved as failed beforehand, because a process that is killed cannot say so afterwards.

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from operator import call
 
 from pyspark.sql import DataFrame
 
@@ -54,13 +55,15 @@ def run_transform(
     *,
     profile: RawProfile | None = None,
     sum_per_date: Callable[[CleanTable], DataFrame] | None = None,
+    ensure_clean: Callable[[Callable[[], DataFrame]], DataFrame] = call,
 ) -> DataFrame:
     """Rebuild both tables, log what duplicates and anomalies amount to, and return the stored results.
 
     A job with other stages can share their work: a ``profile`` of ``raw`` supplies its repeated keys and its
     totals, and ``sum_per_date`` the new clean table's ``net_sales`` and ``row_count`` per date.
+    ``ensure_clean`` is handed the rebuild and returns the clean rows, so that a retry can keep those it has stored.
     """
-    clean = rebuild_clean(warehouse, raw, profile.doubtful_keys if profile else None)
+    clean = ensure_clean(lambda: rebuild_clean(warehouse, raw, profile.doubtful_keys if profile else None))
     if sum_per_date:
         clean = sum_per_date(warehouse.clean)
     results = rebuild_results(warehouse, calendar, run_time, rule, clean=clean)
