@@ -7,7 +7,7 @@ from unittest import mock
 
 import pytest
 
-from tests.builders import calendar, day, fact, money, sale, write_parquet, write_tables
+from tests.builders import calendar, calendar_rows, day, fact, money, sale, write_parquet, write_tables
 from tests.comparison import assert_same_rows
 from tillwatch.cli import main
 from tillwatch.jobs import daily
@@ -114,6 +114,24 @@ def test_retention_frees_the_first_of_three_copies(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("sales", "raw", "clean", "results"),
+    [
+        ([], (0, 0), (0, 0), (0, 0)),
+        ([sale(), sale(), sale(1, amount=None), *[sale(None, None, None)] * 2], (5, 400), (3, 200), (2, 100)),
+    ],
+)
+def test_retention_sums_all_kept_copies_in_one_query(spark, tmp_path, sales, raw, clean, results):
+    folder = write_tables(tmp_path, fact_daily_sales=sales, dim_date=calendar_rows(range(2)))
+    frame = type(spark.range(0))
+    with mock.patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as collect:
+        report = upkeep.reload_retention(spark, folder)
+    assert collect.call_count == 1
+    kept = {"fact_daily_sales": raw, "fact_daily_sales_clean": clean, "anomaly_results": results}
+    expected = {(name, run_no): kept[name] if run_no > 1 else (None, None) for name in kept for run_no in (1, 2, 3)}
+    assert {copy[:2]: copy[3:5] for copy in report.collect()} == expected
+
+
 def test_a_query_replaces_its_earlier_output_in_a_named_warehouse(warehouse, tmp_path, capsys):
     place = ["--warehouse", warehouse.root.path]
     for number, sales in enumerate([HISTORY, DELIVERED]):

@@ -91,16 +91,23 @@ def reload_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         copies += [(name, run_no, table.folders(), table.read()) for name, table in warehouse.published().items()]
     warehouse.free_own_copies(replaced_before=last_run_began)
 
-    def describe(name: str, run_no: int, folders: list[str], reader: DataFrame) -> tuple:
+    kept = [
+        reader.agg(F.lit(name), F.lit(run_no), F.count("*"), total(_REVENUE_COLUMNS[name]).cast("double"))
+        for name, run_no, _, reader in copies
+        if run_no >= warehouse.table(name).version_at(last_run_began)
+    ]
+    figures = {row[:2]: row[2:] for row in reduce(DataFrame.union, kept).collect()}
+
+    def describe(name: str, run_no: int, folders: list[str]) -> tuple:
         table = warehouse.table(name)
         stored_bytes = sum(each.size() for folder in folders if (each := table.location / folder).exists())
-        if run_no < table.version_at(last_run_began):
+        if (name, run_no) not in figures:
             return name, run_no, "FREED", None, None, stored_bytes
-        figures = reader.agg(F.count("*"), total(_REVENUE_COLUMNS[name]).cast("double")).first()
-        return name, run_no, "CURRENT" if run_no == table.version() else "RETAINED", *figures, stored_bytes
+        state = "CURRENT" if run_no == table.version() else "RETAINED"
+        return name, run_no, state, *figures[name, run_no], stored_bytes
 
     schema = "table_name string, run_no int, state string, row_count bigint, revenue double, stored_bytes bigint"
-    return literal_rows(spark, [describe(*copy) for copy in copies], schema)
+    return literal_rows(spark, [describe(name, run_no, folders) for name, run_no, folders, _ in copies], schema)
 
 
 def table_census(warehouse: Warehouse) -> DataFrame:
